@@ -50,7 +50,7 @@ def property_segments(reservations: DataFrame, properties: DataFrame, count: int
     profiles = _standardized(checkpoint(booking_profiles(reservations, properties)))
     points = checkpoint(profiles.groupBy("features").count())
     wanted = points.limit(count).count()
-    if wanted == 0:
+    if wanted < 2:
         return profiles.select("property_id", *MEASURES, F.lit(1).alias("segment"))
     model = _cluster(points, count, wanted)
     centres = [tuple(centre) for centre in model.clusterCenters()]

@@ -33,3 +33,24 @@ def exports(spark, tmp_path):
 def open_warehouse(spark, tmp_path):
     """Open the test's warehouse afresh, as a new job would."""
     return lambda seed=None, name="warehouse": Warehouse(spark, str(tmp_path / name), seed)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def spread_out(configure):
+    """Treat small inputs as large ones: no broadcasts, and no merging of small partitions."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staylytics.functions.money import MONEY
 
-_ISO_TIME = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
 
 
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -25,14 +25,18 @@ def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
     return rows.select("*", F.inline(F.array(values)))
 
 
-def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Parse column `text` into the variant `name`; null unless the whole text is one JSON object."""
+def with_json_values(rows: DataFrame, text: str, paths: Mapping[str, str]) -> DataFrame:
+    """Parse column `text` once, and add a variant column for each of the named, dotted `paths`.
+
+    `is_object` says whether the whole text is one JSON object. If it is not, the values are null.
+    """
     # The parser stops after the first value. Reaching a marker behind the text shows that the
     # object was all there was.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    is_whole = F.try_variant_get("_marked", "$[1]", "string") == "end"
-    value = F.when(is_whole & F.col(text).rlike(r"^\s*\{"), json_at("_marked", "$[0]"))
-    return with_computed_once(rows, {"_marked": marked}).withColumn(name, value).drop("_marked")
+    marked = F.when(F.col(text).rlike(r"^\s*\{"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
+    is_object = F.try_variant_get("_marked", "$[1]", "string").eqNullSafe("end")
+    found = {name: F.when(is_object, json_at("_marked", f"$[0].{path}")) for name, path in paths.items()}
+    parsed = rows.withColumn("_marked", marked)
+    return with_computed_once(parsed, found | {"is_object": is_object}).drop("_marked")
 
 
 def json_at(value: Column | str, path: str) -> Column:
@@ -87,9 +91,16 @@ def truthy_text(value: Column) -> Column:
     return F.when(_is_truthy(text, value), text)
 
 
-def truthy_fields(fields: Column) -> Column:
-    """The truthy values of an object as a map from key to text, found in one pass."""
-    texts = F.transform_values(fields, lambda _, value: as_text(value))
+def truthy_fields(value: Column | str) -> Column:
+    """The truthy values of an object as a map from key to `as_text`, found in one pass."""
+    # The text nearly always settles the matter, so the typed value is looked up only when in doubt.
+    fields = json_fields(value)
+
+    def plain(key: Column, text: Column) -> Column:
+        may_be_float = (text < ":") & (text.contains("E") | text.endswith(".0"))
+        return F.when(may_be_float, as_text(fields[key])).otherwise(text)
+
+    texts = F.transform_values(F.try_variant_get(value, "$", "map<string,string>"), plain)
     return F.map_filter(texts, lambda key, text: _is_truthy(text, fields[key]))
 
 
@@ -124,8 +135,7 @@ def parse_date(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """An ISO 8601 time, with a T or a space; UTC unless it carries an offset."""
-    parts = F.regexp_replace(text, _ISO_TIME, "$1T$2|$3|$4")
-    for omitted, default in ((r"T\|", "T00:00|"), (r"\|\|", "|:00|"), (r"\|$", "|Z")):
-        parts = F.regexp_replace(parts, omitted, default)
-    is_readable = text.rlike(_ISO_TIME) & ~text.startswith("0000")
-    return F.when(is_readable, F.replace(parts, F.lit("|")).try_cast("timestamp"))
+    to_the_minute, rest = F.rpad(text, 16, "T00:00"), F.substr(text, F.lit(17))
+    missing_seconds, missing_zone = F.when(~rest.startswith(":"), ":00"), F.when(~rest.rlike("[Z+-]"), "Z")
+    complete = F.concat_ws("", to_the_minute, missing_seconds, rest, missing_zone)
+    return F.when(text.rlike(_ISO_TIME), complete.try_cast("timestamp"))

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from datetime import date
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,11 +58,15 @@ def place_lots(stays: Iterable[Lot], windows: Iterable[Lot]) -> Iterator[tuple[i
                 free.insert(tightest, window._replace(first=window.first + size, size=window.size - size))
 
 
-def _plan_property(stays: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
-    lots = (map(Lot._make, frame[list(Lot._fields)].to_numpy().tolist()) for frame in (stays, windows))
-    return pd.DataFrame(list(place_lots(*lots)), columns=["stay", "slot", "size"]).assign(
-        property_id=stays["property_id"].iloc[0]
-    )
+def _plan_properties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        placements = [
+            {"property_id": row["property_id"], "stay": stay, "slot": slot, "size": size}
+            for row in batch.to_pylist()
+            for stay, slot, size in place_lots(*([Lot(**lot) for lot in row[side]] for side in ("stays", "slots")))
+        ]
+        if placements:
+            yield pa.RecordBatch.from_pylist(placements)
 
 
 def open_stays(reservations: DataFrame, as_of: date) -> DataFrame:
@@ -90,8 +94,10 @@ def free_windows(reservations: DataFrame, units: DataFrame, availability: DataFr
 
 
 def _lots(numbered: DataFrame, start: str, end: str, number: str) -> DataFrame:
+    """Each property's lots as one array, with at most one element per pair of dates."""
     days = (F.unix_date(start).alias("start"), F.unix_date(end).alias("end"))
-    return numbered.groupBy("property_id", *days).agg(F.min(number).alias("first"), F.count("*").alias("size"))
+    lots = numbered.groupBy("property_id", *days).agg(F.min(number).alias("first"), F.count("*").alias("size"))
+    return lots.groupBy("property_id").agg(F.collect_list(F.struct(*Lot._fields)).alias(f"{number}s"))
 
 
 def assign_open_stays(reservations: DataFrame, units: DataFrame, availability: DataFrame, as_of: date) -> DataFrame:
@@ -102,9 +108,8 @@ def assign_open_stays(reservations: DataFrame, units: DataFrame, availability: D
     windows = with_position(wanted, ["free_from", "free_until", "unit_id"], within, "slot")
     plan = (
         _lots(stays, "check_in", "check_out", "stay")
-        .groupBy(within)
-        .cogroup(_lots(windows, "free_from", "free_until", "slot").groupBy(within))
-        .applyInPandas(self_contained(_plan_property), "stay bigint, slot bigint, size bigint, property_id string")
+        .join(_lots(windows, "free_from", "free_until", "slot"), within)
+        .mapInArrow(self_contained(_plan_properties), "property_id string, stay bigint, slot bigint, size bigint")
     )
     placements = (
         plan.repartition("property_id", "stay")

@@ -8,7 +8,7 @@ grows, and no task holds a whole component.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylytics.sources.scratch import checkpoint
+from staylytics.sources.scratch import scratch_table
 
 
 def connected_components(edges: DataFrame, scope: str) -> DataFrame:
@@ -16,9 +16,10 @@ def connected_components(edges: DataFrame, scope: str) -> DataFrame:
 
     `edges` holds `scope`, `node` and `parent`, with `parent < node`. Scopes are separate graphs.
     """
-    edges = checkpoint(edges.select(scope, "node", "parent").distinct())
+    # Written tables cut the lineage and also reset the size estimate, which each join would multiply.
+    edges = scratch_table(edges.select(scope, "node", "parent").distinct())
     while not _are_stars(edges, scope):
-        edges = checkpoint(_small_star(_large_star(edges, scope), scope))
+        edges = scratch_table(_small_star(_large_star(edges, scope), scope))
     return edges.withColumnRenamed("parent", "root")
 
 

@@ -1,6 +1,6 @@
 """Guests, who are known only by name. A few names, such as crew desks, book everywhere."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.functions.channels import FLAT_COMMISSION, FRONT_DESK_SOURCES, sold_through
@@ -99,9 +99,30 @@ def guest_name_keys(reservations: DataFrame) -> DataFrame:
     return names.where("length(name_key) >= 2")
 
 
-def _without_letter(cut: Column) -> Column:
-    """`name_key` without the letter at place `cut`, counted from 1; all of it for 0."""
-    return F.concat(F.left("name_key", cut - 1), F.substr("name_key", cut + 1))
+def _sharing_a_digest(rows: DataFrame) -> DataFrame:
+    """The rows whose `digest` occurs more than once. Only digests are shuffled to rule out the others."""
+    shared = scratch_table(rows.groupBy("digest").count().where("count > 1").select("digest"))
+    return rows.join(shared, "digest", "left_semi").drop("digest")
+
+
+def _possible_variants(names: DataFrame) -> DataFrame:
+    """The names that may be one edit from another name of their property. No such name is left out.
+
+    One edit touches only one third of the shorter name, so the two names agree before and after
+    that third. Six digests per name test for this, however long the name is.
+    """
+    digests = (
+        f"""xxhash64(property_id, {shorter}, {third}, left(name_key, int({shorter} * {third} / 3)),
+                     right(name_key, {shorter} - int({shorter} * {third + 1} / 3)))"""
+        for shorter in ("letters", "(letters - 1)")
+        for third in range(3)
+    )
+    outlines = (
+        names.withColumn("letters", F.length("name_key"))
+        .where(F.col("letters") >= MIN_LINKED_NAME_LENGTH)
+        .selectExpr("property_id", "name_key", f"explode(array({', '.join(digests)})) AS digest")
+    )
+    return checkpoint(_sharing_a_digest(outlines).distinct())
 
 
 def spelling_links(names: DataFrame) -> DataFrame:
@@ -112,19 +133,17 @@ def spelling_links(names: DataFrame) -> DataFrame:
     tied to one of them, which connects them as well as all their pairs would.
     """
     stems = (
-        names.where(F.length("name_key") >= MIN_LINKED_NAME_LENGTH)
-        .selectExpr("property_id", "name_key", "explode(sequence(0, length(name_key))) AS cut")
-        .withColumn("stem", _without_letter(F.col("cut")))
+        _possible_variants(names)
+        .withColumn("cut", F.expr("explode(sequence(0, length(name_key)))"))
+        .withColumn("stem", F.expr("left(name_key, cut - 1) || substr(name_key, cut + 1)"))
         .withColumn("digest", F.xxhash64("property_id", "stem"))
     )
-    # Nearly every stem occurs once. Those are ruled out by digest, so that their text is not shuffled.
-    repeated = scratch_table(stems.groupBy("digest").count().where("count > 1").select("digest"))
     # A stem has at most one name for each place and letter of the alphabet, whatever the table's size.
     around_stem = Window.partitionBy("property_id", "stem").orderBy("cut")
     is_a_name = F.first("cut").over(around_stem) == 0
     lowest_with_same_cut = F.min("name_key").over(around_stem.rangeBetween(0, 0))
     return (
-        stems.join(repeated, "digest", "left_semi")
+        _sharing_a_digest(stems)
         .withColumn("hub", F.when(is_a_name, F.col("stem")).otherwise(lowest_with_same_cut))
         .where("hub != name_key")
         .selectExpr("property_id", "greatest(name_key, hub) AS node", "least(name_key, hub) AS parent")
@@ -133,12 +152,15 @@ def spelling_links(names: DataFrame) -> DataFrame:
 
 def guest_name_clusters(reservations: DataFrame) -> DataFrame:
     """Group the names of each property that a chain of one-letter edits connects."""
+    name, cluster = ["property_id", "name_key"], ["property_id", "cluster_key"]
     names = checkpoint(guest_name_keys(reservations))
-    roots = connected_components(spelling_links(names), "property_id").withColumnRenamed("node", "name_key")
-    members = names.join(roots, ["property_id", "name_key"], "left").withColumn("cluster_key", F.coalesce("root", "name_key"))
-    clusters = members.groupBy("property_id", "cluster_key").agg(
-        F.count("*").alias("cluster_names"), F.sum("stays").alias("cluster_stays")
-    )
-    return members.join(clusters, ["property_id", "cluster_key"]).select(
-        "property_id", "name_key", "stays", "cluster_key", "cluster_names", "cluster_stays"
+    variants = connected_components(spelling_links(names), "property_id").toDF(*name, "cluster_key")
+    linked = variants.union(variants.select(*cluster, "cluster_key").distinct()).join(names, name)
+    sizes = linked.groupBy(cluster).agg(F.count("*").alias("names"), F.sum("stays").alias("all_stays"))
+    return names.join(linked.drop("stays").join(sizes, cluster), name, "left").selectExpr(
+        *name,
+        "stays",
+        "coalesce(cluster_key, name_key) AS cluster_key",
+        "coalesce(names, 1) AS cluster_names",
+        "coalesce(all_stays, stays) AS cluster_stays",
     )

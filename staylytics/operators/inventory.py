@@ -9,6 +9,9 @@ from staylytics.functions.dates import month_of
 from staylytics.functions.stays import has_nights
 from staylytics.operators.kpis import PROPERTY_MONTH, available_room_nights
 from staylytics.operators.scope import active_units, live_reservations
+from staylytics.sources.scratch import checkpoint
+
+_PERIOD_DAYS = 64
 
 
 def blocked_nights(availability: DataFrame) -> DataFrame:
@@ -36,17 +39,38 @@ def strict_occupancy(sales: DataFrame, units: DataFrame, availability: DataFrame
     )
 
 
+def _clashing_stays(reservations: DataFrame) -> DataFrame:
+    """Each `stay` that overlaps another on its unit, once for each `period` of the calendar that both touch.
+
+    One walk in check-in order finds them, and the periods split that walk for a busy unit.
+    """
+    first, last = (F.floor(F.unix_date(day) / _PERIOD_DAYS) for day in ("check_in", F.date_sub("check_out", 1)))
+    in_order = Window.partitionBy("unit_id", "period").orderBy("check_in")
+    held_until = F.max("check_out").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    clashes = (F.col("check_in") < held_until) | (F.lead("check_in").over(in_order) < F.col("check_out"))
+    return (
+        unit_stays(reservations)
+        .withColumn("period", F.explode(F.sequence(first, last)))
+        .withColumn("clashes", clashes)
+        .where("clashes")
+        .select("unit_id", "period", F.struct("id", "check_in", "check_out", "guest_name").alias("stay"))
+    )
+
+
 def double_bookings(reservations: DataFrame) -> DataFrame:
     """Each pair of live stays that hold one unit on the same night.
 
     Two stays overlap exactly when the later check-in is a night of the other stay. Joining nights
     to check-ins finds just those pairs, so stays of a unit that do not clash are never compared.
     """
-    stays = unit_stays(reservations).select("unit_id", F.struct("id", "check_in", "check_out", "guest_name").alias("stay"))
-    held = stays.selectExpr("*", "explode(sequence(0, datediff(stay.check_out, stay.check_in) - 1)) AS offset").selectExpr(
-        "unit_id", "date_add(stay.check_in, offset) AS night", "stay AS holder"
+    nights = F.expr("explode(sequence(unix_date(stay.check_in), unix_date(stay.check_out) - 1))")
+    held = checkpoint(
+        _clashing_stays(reservations)
+        .withColumn("day", nights)
+        .where(F.floor(F.col("day") / _PERIOD_DAYS) == F.col("period"))
+        .selectExpr("unit_id", "date_from_unix_date(day) AS night", "stay AS holder")
     )
-    arriving = stays.selectExpr("unit_id", "stay.check_in AS night", "stay AS arrival")
+    arriving = held.where("night = holder.check_in").withColumnRenamed("holder", "arrival")
     clashes = held.join(arriving, ["unit_id", "night"]).where("holder.check_in < night OR holder.id < arrival.id")
     return clashes.selectExpr(
         "least(holder.id, arrival.id) AS first_id",

@@ -39,10 +39,10 @@ BOOKING_KEYS = {
 
 def normalize_rooms(records: DataFrame) -> DataFrame:
     """Typed room rows with their `raw_payload`. A room without an id is kept and marked `rejected`."""
-    fields, truthy = F.col("fields"), F.col("truthy")
-    guests = F.when(F.map_contains_key(truthy, "maxGuests"), fields["maxGuests"]).otherwise(fields["maxOccupancy"])
-    opened = records.withColumn("fields", json_fields("record"))
-    return with_computed_once(opened, {"truthy": truthy_fields(fields)}).select(
+    truthy = F.col("truthy")
+    max_guests = F.when(F.map_contains_key(truthy, "maxGuests"), json_at("record", "$.maxGuests"))
+    guests = F.coalesce(max_guests, json_at("record", "$.maxOccupancy"))
+    return with_computed_once(records, {"truthy": truthy_fields("record")}).select(
         *RECORD_ORIGIN,
         first_truthy(truthy, "roomID", "roomTypeID").alias("external_room_id"),
         or_text(first_truthy(truthy, "roomName", "roomTypeName"), "Unit").alias("name"),
@@ -53,32 +53,27 @@ def normalize_rooms(records: DataFrame) -> DataFrame:
 
 
 def backfill_totals(records: DataFrame, details: DataFrame) -> DataFrame:
-    """Add each record's `fields`, patched from its detail response if it `lacks_total`.
+    """Add each record as `patched` from its detail response, which happens only if it `lacks_total`.
 
     The detail's total replaces the record's. Its grand total is taken only if the record has no
     such key at all, so an explicit null or 0 stays. Values keep their JSON type.
     """
-    offers = details.selectExpr(
-        "batch", "property_id", "reservation_id AS external_id", "struct(total, grand_total) AS detail"
-    )
-    sent, patch = F.col("sent"), F.col("patch")
-    totals = F.array(*(F.element_at(sent, key) for key in BOOKING_KEYS["gross_amount"]))
-    accepted_offers = F.map_filter(
-        F.expr("map('total', detail.total, 'grandTotal', detail.grand_total)"),
-        lambda key, value: value.isNotNull()
-        & ~F.is_variant_null(value)
-        & ((key == "total") | ~F.map_contains_key(sent, key)),
-    )
-    patched = F.map_zip_with(sent, patch, lambda _, old, new: F.coalesce(new, old))
-    joined = records.join(offers, ["batch", "property_id", "external_id"], "left")
-    return (
-        with_computed_once(joined, {"sent": json_fields("record")})
-        .withColumn("lacks_total", F.forall(totals, lambda value: truthy_text(value).isNull()))
-        .withColumn("detail_found", F.isnotnull("detail"))
-        .withColumn("patch", F.when(F.expr("detail_found AND lacks_total"), accepted_offers))
-        .withColumn("fields", F.coalesce(patched, sent))
-        .drop("detail", "sent", "patch")
-    )
+
+    def chosen(key: Column, sent: Column, offered: Column) -> Column:
+        is_wanted = (key == "total") | sent.isNull()
+        return F.when(is_wanted & offered.isNotNull() & ~F.is_variant_null(offered), offered).otherwise(sent)
+
+    offer = "map('total', total, 'grandTotal', grand_total) AS offer"
+    offers = details.selectExpr("batch", "property_id", "reservation_id AS external_id", offer)
+    totals = F.array(*(json_at("record", f"$.{key}") for key in BOOKING_KEYS["gross_amount"]))
+    lacks_total = F.forall(totals, lambda value: truthy_text(value).isNull())
+    fields = F.map_filter(F.map_zip_with(json_fields("record"), "offer", chosen), lambda _, value: value.isNotNull())
+    added = {
+        "lacks_total": lacks_total,
+        "detail_found": F.isnotnull("offer"),
+        "patched": F.when(F.isnotnull("offer") & lacks_total, F.to_variant_object(fields)).otherwise(F.col("record")),
+    }
+    return records.join(offers, ["batch", "property_id", "external_id"], "left").withColumns(added).drop("offer")
 
 
 def _amount_or_zero(value: Column) -> Column:
@@ -86,12 +81,12 @@ def _amount_or_zero(value: Column) -> Column:
     return F.when(value.isNull(), "0").otherwise(as_text(value))
 
 
-def _booking_texts(fields: Column, truthy: Column) -> dict[str, Column]:
+def _booking_texts(record: Column, truthy: Column) -> dict[str, Column]:
     """The text chosen for each booking column, before it is given a type."""
     sent = {name: first_truthy(truthy, *keys) for name, keys in BOOKING_KEYS.items()}
-    name_parts = (or_text(as_text(fields[key]), "") for key in ("firstName", "lastName"))
+    name_parts = (or_text(as_text(json_at(record, path)), "") for path in ("$.firstName", "$.lastName"))
     return {
-        "room_key": F.coalesce(sent["room_key"], truthy_text(json_at(fields["assigned"], "$[0].roomID"))),
+        "room_key": F.coalesce(sent["room_key"], truthy_text(json_at(record, "$.assigned[0].roomID"))),
         "source": F.lower(or_text(sent["source"], "direct")),
         "status": F.lower(or_text(sent["status"], "")),
         "check_in": sent["check_in"],
@@ -99,9 +94,9 @@ def _booking_texts(fields: Column, truthy: Column) -> dict[str, Column]:
         "guest_name": F.coalesce(sent["guest_name"], F.concat_ws(" ", *name_parts)),
         "gross_amount": or_text(sent["gross_amount"], "0"),
         "net_amount": or_text(sent["net_amount"], "0"),
-        "ota_commission": _amount_or_zero(json_at(fields["commissions"], "$.total")),
-        "cleaning_fee_charged": _amount_or_zero(fields["cleaningFee"]),
-        "currency": as_text(fields["currency"]),
+        "ota_commission": _amount_or_zero(json_at(record, "$.commissions.total")),
+        "cleaning_fee_charged": _amount_or_zero(json_at(record, "$.cleaningFee")),
+        "currency": as_text(json_at(record, "$.currency")),
         "booked_at": sent["booked_at"],
         "modified_at": sent["modified_at"],
     }
@@ -124,14 +119,13 @@ def type_bookings(records: DataFrame) -> DataFrame:
 
     The first truthy spelling of a field is final: a later one never rescues an unreadable value.
     """
-    fields = F.col("fields")
-    texts = _booking_texts(fields, F.col("truthy"))
-    chosen = records.withColumn("truthy", truthy_fields(fields)).select(
+    texts = _booking_texts(F.col("patched"), F.col("truthy"))
+    chosen = records.withColumn("truthy", truthy_fields("patched")).select(
         *RECORD_ORIGIN,
         "external_id",
         "record",
-        as_string(fields["status"]).alias("sent_status"),
-        F.coalesce(F.to_json(fields), F.to_json("record")).alias("raw_payload"),
+        as_string(json_at("record", "$.status")).alias("sent_status"),
+        F.to_json("patched").alias("raw_payload"),
         F.struct(*(text.alias(name) for name, text in texts.items())).alias("text"),
     )
     typed = {name: F.col(f"text.{name}") for name in texts}

@@ -16,7 +16,7 @@ from staylytics.functions.formatting import (
     format_short,
     or_text,
 )
-from staylytics.functions.json_values import as_text, json_at, parse_amount, with_json_object
+from staylytics.functions.json_values import as_text, parse_amount, with_json_values
 from staylytics.functions.money import TOTAL, rounded
 from staylytics.functions.text import first_word, stable_id
 from staylytics.operators.comparisons import COMPARED_MEASURES, DIRECTED_MEASURES, change_from, direction
@@ -189,11 +189,9 @@ def report_restatements(sales: DataFrame, audit: DataFrame, properties: DataFram
     """Each closed month's revenue as it stands now against what its report said, if there was one."""
     is_closed = F.col("month") < month_start(as_of)
     earned = sales.where(is_closed & (F.col("room_revenue") != 0)).select(*PROPERTY_MONTH, "room_revenue")
-    reported = with_json_object(audit.where(is_closed), "kpis_snapshot", "snapshot").select(
-        *PROPERTY_MONTH,
-        "id",
-        parse_amount(as_text(json_at("snapshot", "$.kpis.room_revenue")), TOTAL).alias("reported_revenue"),
-    )
+    snapshots = with_json_values(audit.where(is_closed), "kpis_snapshot", {"figure": "kpis.room_revenue"})
+    figure = parse_amount(as_text(F.col("figure")), TOTAL)
+    reported = snapshots.select(*PROPERTY_MONTH, "id", figure.alias("reported_revenue"))
     state = (
         F.when(F.isnull("id"), "missing")
         .when(F.isnull("reported_revenue"), "no_snapshot")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.functions.json_values import as_text, json_fields, parse_amount
+from staylytics.functions.json_values import as_text, json_at, json_fields, parse_amount
 from staylytics.operators import feed_audit, normalize, upserts
 from staylytics.plans import sync
 from staylytics.queries.defaults import AS_OF, trial_warehouse
@@ -70,8 +70,8 @@ def backfill_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "position",
         "external_id",
         "detail_found",
-        parse_amount(as_text(F.col("fields")["total"])).alias("total"),
-        parse_amount(as_text(F.col("fields")["grandTotal"])).alias("grand_total"),
+        parse_amount(as_text(json_at("patched", "$.total"))).alias("total"),
+        parse_amount(as_text(json_at("patched", "$.grandTotal"))).alias("grand_total"),
     )
 
 

@@ -14,7 +14,7 @@ from staylytics.functions.json_values import (
     json_elements,
     truthy_text,
     with_computed_once,
-    with_json_object,
+    with_json_values,
 )
 
 ARRIVAL_ORDER = ("batch", "response_id", "position")
@@ -27,15 +27,14 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     A response is unreadable unless it is one JSON object, and refused if that object has a falsy
     `success`. An absent flag means success. The data of a refusal is not trusted.
     """
-    success = json_at("body", "$.success")
-    is_refused = success.isNotNull() & truthy_text(success).isNull()
-    reason = F.when(F.isnull("body"), "unreadable").when(is_refused, "refused")
+    opened = with_json_values(responses, "response", {key: key for key in ("success", "message", "data")})
+    is_refused = F.isnotnull("success") & truthy_text(F.col("success")).isNull()
+    reason = F.when(~F.col("is_object"), "unreadable").when(is_refused, "refused")
     contents = {
-        "message": F.when(F.col("reason") == "refused", as_string(json_at("body", "$.message"))),
-        "data": F.when(F.isnull("reason"), json_at("body", "$.data")),
+        "message": F.when(F.expr("reason = 'refused'"), as_string(F.col("message"))),
+        "data": F.expr("if(reason IS NULL, data, NULL)"),
     }
-    opened = with_json_object(responses, "response", "body").withColumn("reason", reason)
-    return opened.withColumns(contents).drop("body")
+    return opened.withColumn("reason", reason).withColumns(contents).drop("success", "is_object")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

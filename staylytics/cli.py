@@ -57,7 +57,7 @@ def _sync(args: argparse.Namespace) -> bool:
     """Merge the landed responses and refresh the KPI tables; fails if a page could not be read."""
     warehouse = _warehouse(args)
     job = sync.delta_sync if args.delta else sync.daily_sync
-    result = job(warehouse, warehouse.read("pms_responses"), args.as_of)
+    result = job(warehouse, warehouse.read("pms_responses"), args.as_of, keep_history=args.history)
     return "failed" not in _count_by(result.closed_runs, "status")
 
 
@@ -150,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     command("create-warehouse", _create_warehouse, publishing)
     syncing = command("sync", _sync, publishing)
     syncing.add_argument("--delta", action="store_true", help="take only bookings modified since the last success")
+    syncing.add_argument("--history", action="store_true", help="also record each change in reservation_history")
     command("refresh-kpis", _refresh_kpis, publishing)
     report = command("monthly-report", _monthly_report, publishing)
     report.add_argument("--portal-url", required=True, help="address of the owner portal, for links")

@@ -22,23 +22,32 @@ def read_ledger(tables: Tables, months: MonthRange | None = None) -> DataFrame:
     return ledger if months is None else ledger.where(F.col("month").between(*months))
 
 
-def refresh_kpi_tables(warehouse: Warehouse, as_of: date, ledger: DataFrame | None = None) -> None:
-    """Replace `unit_nights`, `monthly_kpis` and `monthly_source_mix`, all three or none.
+def refresh_kpi_tables(warehouse: Warehouse, as_of: date) -> None:
+    """Rebuild `unit_nights`, `monthly_kpis` and `monthly_source_mix` from all reservations."""
+    reservations = warehouse.read("reservations")
+    _publish(warehouse, as_of, kpis.consolidate(kpis.stay_months(reservations)), kpis.unit_nights(reservations))
+
+
+def update_kpi_tables(warehouse: Warehouse, as_of: date, before: DataFrame, after: DataFrame) -> None:
+    """Bring the published tables up to date now that the stays `before` have become the stays `after`.
 
-    The monthly tables come from the `ledger`, which is rebuilt from the reservations unless the
-    caller has kept it current.
+    The changed stays are reversed and entered anew in the ledger, and only their years of nights are
+    written again.
     """
-    reservations = warehouse.read("reservations")
-    if ledger is None:
-        ledger = kpis.consolidate(kpis.stay_months(reservations))
+    since = warehouse.rewrite_start("unit_nights", before.select("check_in").union(after.select("check_in")))
+    nights = kpis.unit_nights(warehouse.read("reservations").where(F.col("check_out") > since))
+    _publish(warehouse, as_of, kpis.restate(warehouse.read(LEDGER), before, after), nights, since)
+
+
+def _publish(warehouse: Warehouse, as_of: date, ledger: DataFrame, nights: DataFrame, since: date | None = None) -> None:
     with warehouse.transaction():
         # Sorted files let Parquet statistics skip the months that a reader does not ask for.
-        warehouse.publish({LEDGER: ledger.sortWithinPartitions("month"), "unit_nights": kpis.unit_nights(reservations)})
-        ledger = warehouse.read(LEDGER)
+        warehouse.publish({LEDGER: ledger.sortWithinPartitions("month"), "unit_nights": nights}, since=since)
+        written = warehouse.read(LEDGER)
         warehouse.publish(
             {
-                "monthly_kpis": kpis.monthly_kpis(ledger, warehouse.read("rental_units"), as_of),
-                "monthly_source_mix": kpis.monthly_source_mix(ledger),
+                "monthly_kpis": kpis.monthly_kpis(written, warehouse.read("rental_units"), as_of),
+                "monthly_source_mix": kpis.monthly_source_mix(written),
             }
         )
 

@@ -78,11 +78,6 @@ def export_reports(warehouse: Warehouse, records: DataFrame, options: ReportOpti
     warehouse.publish_per_property(options.table("owner_reports"), records, "json")
 
 
-def export_documents(warehouse: Warehouse, rendered: DataFrame, options: ReportOptions) -> None:
-    """Store each rendered document as a file under its month and property, replacing that month's."""
-    warehouse.publish_per_property(options.table("report_documents"), rendered.select("document", "property_id"), "text")
-
-
 def audit_reports(warehouse: Warehouse, produced: DataFrame, options: ReportOptions) -> DataFrame:
     """Merge the produced reports into `monthly_reports`, and return the changes."""
     audit = warehouse.read("monthly_reports")
@@ -98,8 +93,12 @@ def monthly_report_run(warehouse: Warehouse, options: ReportOptions) -> DataFram
     records = checkpoint(reports.owner_report(produced))
     with warehouse.transaction():
         export_reports(warehouse, records, options)
-        export_documents(warehouse, documents.render_documents(records, options.portal_url), options)
-        warehouse.publish({options.table("outbox"): reports.delivery_outbox(produced, options.portal_url)})
+        warehouse.publish(
+            {
+                options.table("report_documents"): documents.render_documents(records, options.portal_url),
+                options.table("outbox"): reports.delivery_outbox(produced, options.portal_url),
+            }
+        )
         audit_reports(warehouse, produced, options)
     amounts = (f"if(outcome = 'produced', this.pnl.{name}, NULL) AS {name}" for name in ("gross_revenue", "net_profit_owner"))
     return pack.selectExpr("property_id", "month", "outcome", "recipient", "report_key", *amounts)

@@ -12,13 +12,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylytics.operators import history, kpis, normalize, runs, upserts
-from staylytics.plans.kpi_tables import LEDGER, refresh_kpi_tables
+from staylytics.operators import history, normalize, runs, upserts
+from staylytics.operators.merge import replace_rows
+from staylytics.operators.scope import checking_in
+from staylytics.plans.kpi_tables import LEDGER, refresh_kpi_tables, update_kpi_tables
 from staylytics.sources import feed
 from staylytics.sources.exports import Tables
 from staylytics.sources.scratch import checkpoint
 from staylytics.sources.warehouse import Warehouse
 
+HISTORY = "reservation_history"
+_HISTORY_RECEIPTS = f"state/{HISTORY}/receipts"
+
 FAILED_PAGES = "quarantine/failed_pages"
 REJECTED_ROOMS = "quarantine/rooms"
 REJECTED_RESERVATIONS = "quarantine/reservations"
@@ -77,8 +82,9 @@ class Sync:
         return checkpoint(upserts.reservation_changes(self.stored_reservations, self.accepted, self.known_rooms, now))
 
     @cached_property
-    def versions(self) -> DataFrame:
-        return checkpoint(history.booking_versions(self.stored_reservations, self.accepted))
+    def overwritten(self) -> DataFrame:
+        """The stored reservations that the sync changes, as they were."""
+        return history.of_bookings(self.stored_reservations, self.reservation_changes)
 
     @cached_property
     def landed_runs(self) -> DataFrame:
@@ -108,13 +114,23 @@ def merge_reservations(warehouse: Warehouse, sync: Sync) -> None:
         FAILED_PAGES: feed.failed_pages(sync.parsed),
         REJECTED_RESERVATIONS: normalize.rejected_reservations(sync.records),
     }
-    merged = upserts.upsert_reservations(sync.stored_reservations, sync.reservation_changes)
-    warehouse.publish(replace={"reservations": merged}, append=quarantine(warehouse, rejects))
+    changes, stored = sync.reservation_changes, sync.stored_reservations
+    since = warehouse.rewrite_start("reservations", changes.select("check_in").union(sync.overwritten.select("check_in")))
+    merged = upserts.upsert_reservations(stored if since is None else checking_in(stored, since), changes)
+    warehouse.publish(replace={"reservations": merged}, append=quarantine(warehouse, rejects), since=since)
 
 
 def record_history(warehouse: Warehouse, sync: Sync) -> None:
-    """Publish the versions through which the sync takes each booking. Run it before the merge."""
-    warehouse.publish({"reservation_history": history.reservation_history(sync.versions)})
+    """Extend `reservation_history` by the versions that the sync brings. Each response counts once, ever."""
+    accepted = warehouse.unseen(_HISTORY_RECEIPTS, sync.accepted, ["response_id"])
+    versions = history.booking_versions(sync.stored_reservations, accepted)
+    if warehouse.has(HISTORY):
+        known = warehouse.read(HISTORY)
+        extended = history.reservation_history(checkpoint(history.after_history(known, versions)))
+        rows = replace_rows(known, extended, ["external_id"])
+    else:
+        rows = history.reservation_history(checkpoint(versions))
+    warehouse.publish(replace={HISTORY: rows}, append={_HISTORY_RECEIPTS: accepted.select("response_id").distinct()})
 
 
 @contextmanager
@@ -134,27 +150,30 @@ def logged(warehouse: Warehouse, sync: Sync) -> Iterator[None]:
         raise
 
 
-def _restated_ledger(warehouse: Warehouse, sync: Sync) -> DataFrame | None:
-    """The published ledger with the changed stays taken out as they were and put back as they are."""
-    if not warehouse.has(LEDGER):
-        return None
-    before = history.of_bookings(sync.stored_reservations, sync.reservation_changes)
-    after = upserts.upsert_reservations(before, sync.reservation_changes)
-    return kpis.restate(warehouse.read(LEDGER), before, after)
-
-
-def apply_sync(warehouse: Warehouse, sync: Sync) -> None:
+def apply_sync(warehouse: Warehouse, sync: Sync, keep_history: bool = False) -> None:
     """Merge units, then reservations, and bring the KPI tables up to date."""
     merge_units(warehouse, sync)
     merge_reservations(warehouse, sync)
-    refresh_kpi_tables(warehouse, sync.as_of, _restated_ledger(warehouse, sync))
-
-
-def daily_sync(warehouse: Warehouse, responses: DataFrame, as_of: date, modified_from: datetime | None = None) -> Sync:
+    if warehouse.is_published(LEDGER):
+        before = checkpoint(sync.overwritten)
+        update_kpi_tables(warehouse, sync.as_of, before, upserts.upsert_reservations(before, sync.reservation_changes))
+    else:
+        refresh_kpi_tables(warehouse, sync.as_of)
+    if keep_history:
+        record_history(warehouse, sync)
+
+
+def daily_sync(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    as_of: date,
+    modified_from: datetime | None = None,
+    keep_history: bool = False,
+) -> Sync:
     """Apply the responses to the warehouse. Bad pages and records are set aside and stop nothing."""
     sync = Sync(warehouse, responses, as_of, modified_from)
     with logged(warehouse, sync):
-        apply_sync(warehouse, sync)
+        apply_sync(warehouse, sync, keep_history)
     return sync
 
 
@@ -166,8 +185,8 @@ def delta_start(log: DataFrame, as_of: date) -> datetime:
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last_success) - DELTA_OVERLAP
 
 
-def delta_sync(warehouse: Warehouse, responses: DataFrame, as_of: date) -> Sync:
+def delta_sync(warehouse: Warehouse, responses: DataFrame, as_of: date, keep_history: bool = False) -> Sync:
     """A `daily_sync` of only the bookings that were modified since the last successful run."""
     # An earlier attempt at these same batches must not change which records they bring.
     other_runs = warehouse.read("sync_runs").join(runs.landed_runs(responses), "id", "left_anti")
-    return daily_sync(warehouse, responses, as_of, delta_start(other_runs, as_of))
+    return daily_sync(warehouse, responses, as_of, delta_start(other_runs, as_of), keep_history)

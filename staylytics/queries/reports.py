@@ -74,11 +74,11 @@ def export_reports(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 
 def render_report_documents(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Render and store last month's reports as printable HTML with cards, tables and charts."""
-    options = job.ReportOptions(as_of, PORTAL_URL)
+    warehouse, options = trial_warehouse(spark, data_dir), job.ReportOptions(as_of, PORTAL_URL)
     records = checkpoint(reports.owner_report(_produced(spark, data_dir, options)))
-    rendered = documents.render_documents(records, PORTAL_URL)
-    job.export_documents(trial_warehouse(spark, data_dir), rendered, options)
-    return rendered
+    table = options.table("report_documents")
+    warehouse.publish({table: documents.render_documents(records, PORTAL_URL)})
+    return warehouse.read(table)
 
 
 def commentary_inputs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -17,10 +17,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among those that match a glob."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def names(self, pattern: str, last: int | None = None) -> list[str]:
+        """The names that match a glob, in order; only the `last` few if that is given."""
+        matches = self._files.globStatus(self._child(pattern)) or []
+        return [matches[place].getPath().getName() for place in range(len(matches))[-(last or 0) :]]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

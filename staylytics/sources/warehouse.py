@@ -4,7 +4,7 @@ Plain Parquet cannot be updated in place, and overwriting a folder destroys it b
 is complete. So each write goes to a fresh folder, and a small manifest says which folders are
 current. A job that stops half way has published nothing, and readers keep the earlier tables.
 
-    <location>/<table>/<write id>/part-*.parquet
+    <location>/<table>/<write id>/[year=<year>/]part-*.parquet
     <location>/_manifests/<version>.json
 
 Nothing is ever deleted here. One job writes to a warehouse at a time.
@@ -16,14 +16,21 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylytics.sources.exports import Tables
 from staylytics.sources.folders import Folder
 
+# The tables that grow without end, each with the date by whose year it is split into folders and
+# by which its files are sorted. A job rewrites only the years it changes, and a date filter skips
+# the other files by their Parquet statistics.
+YEARLY_TABLES = {"reservations": "check_in", "unit_nights": "night", "booking_pickup": "period_start"}
+
 
 class Warehouse:
     """Published tables, as they were when the warehouse was opened plus this object's own writes.
@@ -38,8 +45,9 @@ class Warehouse:
         self._seed = seed
         self._manifests = Folder(spark, f"{self.location}/_manifests")
         self._in_transaction = False
-        latest = self._manifests.last_name("[0-9]*.json")
-        self._state = json.loads(self._manifests.read_text(latest)) if latest else {"version": 0, "tables": {}}
+        self._state = {"version": 0, "tables": {}}
+        for latest in self._manifests.names("[0-9]*.json", last=1):
+            self._state = json.loads(self._manifests.read_text(latest))
 
     def is_published(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -57,8 +65,7 @@ class Warehouse:
         if not self.is_published(name):
             return self._seed.read(name)
         table = self._state["tables"][name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"])).format(table["format"])
-        return reader.option("wholetext", table["format"] == "text").load(self.folders(name))
+        return self.spark.read.load(self.folders(name), table["format"], StructType.fromJson(table["schema"]))
 
     def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the table yet. Appending only these makes a rerun harmless."""
@@ -89,9 +96,19 @@ class Warehouse:
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
+        since: date | None = None,
     ) -> None:
-        """Replace some tables and add rows to others. The writes run side by side."""
-        writes = {name: (rows, []) for name, rows in (replace or {}).items()}
+        """Replace some tables and add rows to others. The writes run side by side.
+
+        With `since` from `rewrite_start`, a yearly table keeps its earlier years as they are.
+        """
+        writes = {}
+        for name, rows in (replace or {}).items():
+            writes[name] = (rows, [])
+            if since is not None and name in YEARLY_TABLES:
+                folders = self._state["tables"][name]["folders"]
+                earlier = [folder for folder in folders if int(folder.rpartition("=")[2]) < since.year]
+                writes[name] = (rows.where(F.col(YEARLY_TABLES[name]) >= since), earlier)
         for name, rows in (append or {}).items():
             if self.is_published(name):
                 writes[name] = (rows, self._state["tables"][name]["folders"])
@@ -100,15 +117,23 @@ class Warehouse:
 
         def write(name: str) -> None:
             rows, kept_folders = writes[name]
-            folder = self._fresh_folder(name)
-            rows.write.parquet(f"{self.location}/{folder}")
-            self._record(name, rows, "parquet", [*kept_folders, folder])
+            self._record(name, rows, "parquet", kept_folders + self._write_parquet(name, rows))
 
         with self.transaction(), ThreadPoolExecutor() as pool:
             jobs = [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in writes]
             for job in jobs:
                 job.result()
 
+    def rewrite_start(self, name: str, changed_days: DataFrame) -> date | None:
+        """The first of January from which a yearly table must be written to cover a column of days.
+
+        It is None if the table has not been published yet and has to be written whole.
+        """
+        if not self.is_published(name):
+            return None
+        earliest = changed_days.toDF("day").agg(F.min("day")).first()[0]
+        return date((earliest or date.max).year, 1, 1)
+
     def publish_per_property(self, name: str, rows: DataFrame, file_format: str) -> None:
         """Replace a table that is handed out property by property, giving each its own folder."""
         folder = self._fresh_folder(name)
@@ -121,6 +146,17 @@ class Warehouse:
     def _fresh_folder(self, name: str) -> str:
         return f"{name}/{self._state['version'] + 1}-{uuid.uuid4().hex[:12]}"
 
+    def _write_parquet(self, name: str, rows: DataFrame) -> list[str]:
+        folder = self._fresh_folder(name)
+        path = f"{self.location}/{folder}"
+        if name not in YEARLY_TABLES:
+            rows.write.parquet(path)
+            return [folder]
+        day = YEARLY_TABLES[name]
+        by_year = rows.withColumn("year", F.zeroifnull(F.year(day))).sortWithinPartitions("year", day)
+        by_year.write.partitionBy("year").parquet(path)
+        return [f"{folder}/{year}" for year in Folder(self.spark, path).names("year=*")]
+
     def _record(self, name: str, rows: DataFrame, file_format: str, folders: list[str]) -> None:
         schema = rows.schema.jsonValue()
         self._state["tables"][name] = {"folders": folders, "format": file_format, "schema": schema}

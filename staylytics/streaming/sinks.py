@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylytics.operators.merge import replace_rows
 from staylytics.sources.scratch import scratch_table
-from staylytics.sources.warehouse import Warehouse
+from staylytics.sources.warehouse import YEARLY_TABLES, Warehouse
 
 
 def start_stream(
@@ -38,10 +38,13 @@ def start_aggregate(
     """Keep table `name` equal to a streaming aggregate, by merging in the groups that changed."""
 
     def merge(changed: DataFrame) -> None:
-        if warehouse.has(name):
-            # The merge reads the changes twice, but a stateful micro-batch should run only once.
-            changed = replace_rows(warehouse.read(name), scratch_table(changed, warehouse.spark), key)
-        warehouse.publish({name: changed})
+        if not warehouse.is_published(name):
+            warehouse.publish({name: changed})
+            return
+        # The merge reads the changes repeatedly, but a stateful micro-batch should run only once.
+        changed = scratch_table(changed, warehouse.spark)
+        since = warehouse.rewrite_start(name, changed.select(YEARLY_TABLES[name])) if name in YEARLY_TABLES else None
+        warehouse.publish({name: replace_rows(warehouse.read(name), changed, key)}, since=since)
 
     return start_stream(groups, warehouse, name, merge, every, output_mode="update")
 

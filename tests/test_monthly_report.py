@@ -59,11 +59,6 @@ def run(spark, seed, tmp_path_factory) -> tuple[Warehouse, list[tuple]]:
     return warehouse, values(monthly_report_run(warehouse, OPTIONS).drop("month"))
 
 
-def stored_text(warehouse: Warehouse, table: str, property_id: str) -> str:
-    [path] = Path(warehouse.folders(table)[0]).glob(f"property_id={property_id}/part-*")
-    return path.read_text(encoding="utf-8")
-
-
 def test_a_failed_property_does_not_stop_the_others(run):
     assert run[1] == [
         ("idle", "skipped", None, None, None, None),
@@ -74,7 +69,8 @@ def test_a_failed_property_does_not_stop_the_others(run):
 
 
 def test_the_stored_record_is_ready_to_display(run):
-    record = json.loads(stored_text(run[0], "owner_reports/2025-02", "p1"))
+    [path] = Path(run[0].folders("owner_reports/2025-02")[0]).glob("property_id=p1/*.json")
+    record = json.loads(path.read_text(encoding="utf-8"))
     assert record["report_key"] == "p1/2025-02"
     assert [(card["value"], card["mom"], card.get("mom_direction"), card["yoy"]) for card in record["cards"]] == [
         ("£2,000.00", "+0.0%", "pos", "—"),
@@ -96,7 +92,7 @@ def test_the_stored_record_is_ready_to_display(run):
 
 
 def test_the_document_is_well_formed_and_escapes_what_people_wrote(run):
-    document = ElementTree.fromstring(stored_text(run[0], "report_documents/2025-02", "p1"))
+    document = ElementTree.fromstring(keyed(run[0].read("report_documents/2025-02"), "report_key")["p1/2025-02"]["document"])
     figures, trends, text = document.findall("body/section")
     assert figures.findtext("h1") == "Sea & <Sky> 100%"
     assert len(figures.findall("div/div")) == 6

@@ -8,6 +8,7 @@ import pytest
 from staylytics.operators import kpis
 from staylytics.plans import sync as job
 from staylytics.plans.kpi_tables import control_totals, refresh_kpi_tables
+from staylytics.plans.maintenance import create_warehouse
 from staylytics.sources.exports import Exports
 from staylytics.sources.warehouse import Warehouse
 from tests.builders import TODAY, booking, moment, page, prop, response, stay, unit, write_tables
@@ -106,7 +107,7 @@ def test_a_crash_a_stop_and_a_rerun_end_in_the_same_tables(seed, synced, open_wa
 
         with monkeypatch.context() as patch:
             if interruption:
-                patch.setattr(job, "refresh_kpi_tables", interrupt)
+                patch.setattr(job, "update_kpi_tables", interrupt)
             job.daily_sync(open_warehouse(seed), seed.read("pms_responses"), TODAY)
 
     def new_runs() -> list[tuple]:
@@ -145,11 +146,13 @@ def test_only_a_successful_run_moves_the_start_of_the_next_delta(synced):
     assert job.delta_start(log.where("status = 'failed'"), TODAY) == moment("2025-03-07 00:00")
 
 
-def test_history_is_not_repeated_by_a_rerun(seed, open_warehouse):
+def test_history_grows_from_sync_to_sync_and_not_on_a_rerun(seed, open_warehouse):
+    responses = seed.read("pms_responses")
+    job.daily_sync(open_warehouse(seed), responses.where("batch = 1"), TODAY, keep_history=True)
     for _ in range(2):
         warehouse = open_warehouse(seed)
-        job.record_history(warehouse, job.Sync(warehouse, seed.read("pms_responses"), TODAY))
-        assert values(warehouse.read("reservation_history"), "external_id", "version", "from_batch", "to_batch") == [
+        job.record_history(warehouse, job.Sync(warehouse, responses, TODAY))
+        assert values(warehouse.read(job.HISTORY), "external_id", "version", "from_batch", "to_batch") == [
             ("moved", 1, None, 1),
             ("moved", 2, 1, None),
             ("roomed", 1, 2, None),
@@ -158,6 +161,28 @@ def test_history_is_not_repeated_by_a_rerun(seed, open_warehouse):
         ]
 
 
+def test_a_sync_rewrites_only_the_years_it_changes(exports, open_warehouse):
+    seed = exports(
+        rental_properties=[prop()],
+        reservations=[
+            stay("2022-06-01", "2022-06-03"),
+            stay("2023-12-30", "2024-01-03"),
+            stay("2024-12-31", "2025-01-02", external_id="moved"),
+            stay("2025-05-01", "2025-05-02"),
+        ],
+        pms_responses=[page(1, booking("moved", total=50))],
+    )
+    warehouse, rebuilt = open_warehouse(seed), open_warehouse(seed, name="rebuilt")
+    create_warehouse(warehouse, seed)
+    refresh_kpi_tables(warehouse, TODAY)
+    before = {name: warehouse.folders(name) for name in ("reservations", "unit_nights")}
+    for target in (warehouse, rebuilt):
+        job.daily_sync(target, seed.read("pms_responses"), TODAY)
+    assert_same_tables(warehouse, rebuilt)
+    for name, folders in before.items():
+        assert [folder[-4:] for folder in warehouse.folders(name) if folder in folders] == ["2022", "2023"]
+
+
 def test_reversing_the_last_priced_stay_makes_revenue_unknown_again(exports):
     stays = [stay("2025-01-30", "2025-02-02", 100, id="priced"), stay("2025-02-05", "2025-02-06", None)]
     reservations = exports(reservations=stays).read("reservations")

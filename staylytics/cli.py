@@ -134,9 +134,13 @@ def _list_queries(args: argparse.Namespace) -> bool:
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--input", required=True, help="folder of exported and landed tables")
-    reading.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today in UTC")
+    reading.add_argument(
+        "--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today in UTC"
+    )
     publishing = argparse.ArgumentParser(add_help=False, parents=[reading])
-    publishing.add_argument("--output", required=True, help="warehouse folder; its tables take precedence over the input's")
+    publishing.add_argument(
+        "--output", required=True, help="warehouse folder; its tables take precedence over the input's"
+    )
     publishing.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="file format of the input")
 
     parser = argparse.ArgumentParser(prog="staylytics", description=__doc__)

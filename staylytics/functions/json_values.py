@@ -29,7 +29,10 @@ def with_json_values(rows: DataFrame, text: str, paths: Mapping[str, str]) -> Da
     """Parse column `text` once, and add a variant column for each of the named, dotted `paths`.
 
     `is_object` says whether the whole text is one JSON object. If it is not, the values are null.
+    A repeated key keeps its last value.
     """
+    # Without this setting, one key repeated within an object would make the whole text unreadable.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Reaching a marker behind the text shows that the
     # object was all there was.
     marked = F.when(F.col(text).rlike(r"^\s*\{"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))

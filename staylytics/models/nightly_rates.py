@@ -9,6 +9,7 @@ from staylytics.functions.channels import channel
 from staylytics.functions.dates import weekday
 from staylytics.functions.stays import is_priced, stay_nights
 from staylytics.models.effects import Factor, fit_effects
+from staylytics.operators.joins import join_summary
 from staylytics.operators.scope import all_properties, live_reservations
 from staylytics.sources.scratch import checkpoint
 
@@ -52,11 +53,13 @@ def nightly_rate_model(reservations: DataFrame, properties: DataFrame, score_fro
         "weight": F.pow(0.5, F.datediff(F.lit(score_from), "check_in") / HALF_LIFE_DAYS),
     }
     history = checkpoint(stays.where(F.col("check_in") < score_from).withColumns(training).drop("id", "check_in"))
-    level, overall_mean = history.selectExpr("try_divide(sum(weight * log_rate), sum(weight))", "avg(actual_rate)").first()
+    level, overall_mean = history.selectExpr(
+        "try_divide(sum(weight * log_rate), sum(weight))", "avg(actual_rate)"
+    ).first()
     model = fit_effects(history, level or 0.0, FACTORS, F.expr("weight * (log_rate - score)"), F.col("weight"))
     means = history.groupBy("property_id").agg(F.avg("actual_rate").alias("property_mean"))
-    scored = model.score(stays.where(F.col("check_in") >= score_from)).join(means, "property_id", "left")
-    return scored.select(
+    scored = model.score(stays.where(F.col("check_in") >= score_from))
+    return join_summary(scored, means, ["property_id"], "left").select(
         F.col("id").alias("reservation_id"),
         "actual_rate",
         F.coalesce("property_mean", F.lit(overall_mean)).alias("mean_rate"),

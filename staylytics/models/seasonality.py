@@ -38,7 +38,9 @@ def _eliminate_months(entries: pd.DataFrame) -> pd.DataFrame:
     system[entries["i"], entries["j"]] = entries["value"]
     months = _least_squares(system[:_MONTHS, :_MONTHS], system[:_MONTHS, _MONTHS:], system[_LAST, _LAST])
     remainder = system[_MONTHS:, _MONTHS:] - system[_MONTHS:, :_MONTHS] @ months
-    return pd.DataFrame({"place": entries["place"].iloc[0], "months": [months.tolist()], "remainder": [remainder.ravel()]})
+    return pd.DataFrame(
+        {"place": entries["place"].iloc[0], "months": [months.tolist()], "remainder": [remainder.ravel()]}
+    )
 
 
 def _cells(reservations: DataFrame, properties: DataFrame) -> DataFrame:
@@ -89,7 +91,9 @@ def rate_seasonality(reservations: DataFrame, properties: DataFrame) -> DataFram
     locations = checkpoint(
         _normal_equations(cells)
         .groupBy("place")
-        .applyInPandas(self_contained(_eliminate_months), "place string, months array<array<double>>, remainder array<double>")
+        .applyInPandas(
+            self_contained(_eliminate_months), "place string, months array<array<double>>, remainder array<double>"
+        )
     )
     weekdays = _weekday_effects(locations)
     substitution = F.lit([-effect for effect in weekdays] + [1.0])

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from staylytics.functions.stays import has_nights
 from staylytics.functions.workers import self_contained
 from staylytics.operators.inventory import blocked_nights, unit_stays
+from staylytics.operators.joins import join_summary
 from staylytics.operators.ordering import with_position
 from staylytics.operators.scope import active_units, checking_in, live_reservations
+from staylytics.sources.scratch import checkpoint
 
 # A placement is expanded to one row per stay within a task, so long ones are cut into pieces.
 _MAX_PLACEMENT = 10_000
@@ -83,7 +85,9 @@ def free_windows(reservations: DataFrame, units: DataFrame, availability: DataFr
     held = unit_stays(reservations).where(F.col("check_out") > as_of).select("unit_id", "check_in", "check_out")
     blocked = blocked_nights(availability).where(F.col("night") >= as_of).select("*", F.date_add("night", 1))
     end_of_time = rentable.select("unit_id", F.lit(date.max), F.lit(date.max))
-    busy = held.union(blocked).union(end_of_time).groupBy("unit_id", "check_in").agg(F.max("check_out").alias("check_out"))
+    busy = held.union(blocked).union(end_of_time).groupBy("unit_id", "check_in").agg(
+        F.max("check_out").alias("check_out")
+    )
     earlier = Window.partitionBy("unit_id").orderBy("check_in").rowsBetween(Window.unboundedPreceding, -1)
     spans = busy.select(
         "unit_id",
@@ -104,12 +108,11 @@ def assign_open_stays(reservations: DataFrame, units: DataFrame, availability: D
     """Each open stay with its `assigned_unit_id`, null if no unit is free. Other stays never move."""
     within = ["property_id"]
     stays = with_position(open_stays(reservations, as_of), ["check_in", "check_out", "reservation_id"], within, "stay")
-    wanted = free_windows(reservations, units, availability, as_of).join(stays.select(within).distinct(), within)
-    windows = with_position(wanted, ["free_from", "free_until", "unit_id"], within, "slot")
-    plan = (
-        _lots(stays, "check_in", "check_out", "stay")
-        .join(_lots(windows, "free_from", "free_until", "slot"), within)
-        .mapInArrow(self_contained(_plan_properties), "property_id string, stay bigint, slot bigint, size bigint")
+    demand = checkpoint(_lots(stays, "check_in", "check_out", "stay"))
+    free = free_windows(reservations, join_summary(units, demand, within, "left_semi"), availability, as_of)
+    windows = with_position(free, ["free_from", "free_until", "unit_id"], within, "slot")
+    plan = demand.join(_lots(windows, "free_from", "free_until", "slot"), within).mapInArrow(
+        self_contained(_plan_properties), "property_id string, stay bigint, slot bigint, size bigint"
     )
     placements = (
         plan.repartition("property_id", "stay")

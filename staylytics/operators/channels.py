@@ -51,7 +51,11 @@ def with_commission_rate(rows: DataFrame, rates: Rates = COMMISSION_RATES) -> Da
 
 
 def channel_totals(
-    reservations: DataFrame, as_of: date, days_back: int = 90, until: date | None = None, rates: Rates = COMMISSION_RATES
+    reservations: DataFrame,
+    as_of: date,
+    days_back: int = 90,
+    until: date | None = None,
+    rates: Rates = COMMISSION_RATES,
 ) -> DataFrame:
     """Recent bookings, revenue and estimated fees per source. Sources compare exactly as stored."""
     stays = checking_in(live_reservations(reservations), as_of - timedelta(days=days_back), until)
@@ -63,8 +67,9 @@ def channel_totals(
 
 def channel_mix(totals: DataFrame) -> DataFrame:
     """`channel_totals` ranked by revenue, with shares. There are no rows if nothing was earned."""
-    ranked = with_position(totals.withColumn("whole", totals.agg(total("revenue")).scalar()), [F.desc("revenue"), "source"])
-    return ranked.where("whole != 0").select(
+    ranked = with_position(totals, [F.desc("revenue"), "source"])
+    with_whole = ranked.withColumn("whole", ranked.agg(total("revenue")).scalar())
+    return with_whole.where("whole != 0").select(
         "source",
         F.col("position").cast("int"),
         "bookings",

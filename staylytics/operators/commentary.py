@@ -153,5 +153,7 @@ def attach_commentary(reports: DataFrame, replies: DataFrame) -> DataFrame:
 
 def commentary_paragraphs(commented: DataFrame) -> DataFrame:
     """One numbered row per paragraph of `attach_commentary`."""
-    pieces = commented.select("property_id", F.posexplode_outer("paragraphs").alias("place", "paragraph"), "is_fallback")
+    pieces = commented.select(
+        "property_id", F.posexplode_outer("paragraphs").alias("place", "paragraph"), "is_fallback"
+    )
     return pieces.selectExpr("property_id", "place + 1 AS paragraph_no", "paragraph", "is_fallback")

@@ -8,6 +8,7 @@ grows, and no task holds a whole component.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylytics.operators.joins import join_summary
 from staylytics.sources.scratch import scratch_table
 
 
@@ -30,12 +31,13 @@ def _lowest_parents(edges: DataFrame, scope: str) -> DataFrame:
 def _large_star(edges: DataFrame, scope: str) -> DataFrame:
     """Move each edge from its parent to that parent's lowest parent."""
     lowest = _lowest_parents(edges, scope).withColumnRenamed("node", "parent")
-    return edges.join(lowest, [scope, "parent"], "left").selectExpr(scope, "node", "coalesce(lowest, parent) AS parent")
+    moved = join_summary(edges, lowest, [scope, "parent"], "left")
+    return moved.selectExpr(scope, "node", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(edges: DataFrame, scope: str) -> DataFrame:
     """Leave each node its lowest parent, and hang its other parents under that one."""
-    moved = edges.join(_lowest_parents(edges, scope), [scope, "node"])
+    moved = join_summary(edges, _lowest_parents(edges, scope), [scope, "node"])
     return moved.selectExpr(scope, "if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 

@@ -7,6 +7,7 @@ from staylytics.functions.channels import FLAT_COMMISSION, FRONT_DESK_SOURCES, s
 from staylytics.functions.dates import month_of
 from staylytics.functions.money import rounded, total
 from staylytics.operators.components import connected_components
+from staylytics.operators.joins import join_summary
 from staylytics.operators.ordering import top_rows
 from staylytics.operators.scope import live_reservations
 from staylytics.sources.scratch import checkpoint, scratch_table
@@ -87,7 +88,9 @@ def approx_frequent_guests(reservations: DataFrame, min_share: float = 0.001) ->
         .agg(F.count("guest").alias("stays"), F.expr(f"approx_top_k_accumulate(guest, {tracked}) AS sketch"))
     )
     merged = sketches.selectExpr("sum(stays) AS total_stays", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-    frequent = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reportable})) AS (guest, stays)", "total_stays")
+    frequent = merged.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {reportable})) AS (guest, stays)", "total_stays"
+    )
     return frequent.where(F.isnotnull("guest") & (F.col("stays") >= F.col("total_stays") * (0.8 * min_share)))
 
 
@@ -157,7 +160,7 @@ def guest_name_clusters(reservations: DataFrame) -> DataFrame:
     variants = connected_components(spelling_links(names), "property_id").toDF(*name, "cluster_key")
     linked = variants.union(variants.select(*cluster, "cluster_key").distinct()).join(names, name)
     sizes = linked.groupBy(cluster).agg(F.count("*").alias("names"), F.sum("stays").alias("all_stays"))
-    return names.join(linked.drop("stays").join(sizes, cluster), name, "left").selectExpr(
+    return names.join(join_summary(linked.drop("stays"), sizes, cluster), name, "left").selectExpr(
         *name,
         "stays",
         "coalesce(cluster_key, name_key) AS cluster_key",

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from staylytics.operators.joins import join_summary
 from staylytics.sources.schemas import TABLES
 
 Frames = Mapping[str, DataFrame]
@@ -49,12 +50,14 @@ def _table_violations(name: str, tables: Frames) -> Iterator[DataFrame]:
 
     for key in (table.key, *table.unique):
         repeated = rows.dropna(subset=key).groupBy(*key).count().where("count > 1")
-        offenders = repeated if key == table.key else rows.join(repeated, list(key), "left_semi")
+        offenders = repeated if key == table.key else join_summary(rows, repeated, key, "left_semi")
         yield findings(offenders, f"'{'/'.join(key)}'", "primary_key" if key == table.key else "unique", _key_text(key))
 
     for column, parent in table.references.items():
         if parent in tables:
-            dangling = rows.where(F.isnotnull(column)).join(tables[parent].selectExpr(f"id AS {column}"), column, "left_anti")
+            dangling = rows.where(F.isnotnull(column)).join(
+                tables[parent].selectExpr(f"id AS {column}"), column, "left_anti"
+            )
             yield findings(dangling, f"'{column}'", "foreign_key", column)
 
     for column, values in table.allowed.items():
@@ -76,7 +79,9 @@ def column_profile(tables: Frames) -> DataFrame:
     def values(name: str, rows: DataFrame) -> DataFrame:
         # A timestamp's text depends on the time zone and can repeat when the clocks go back.
         texts = (
-            f"string(unix_micros({field.name}))" if isinstance(field.dataType, TimestampType) else f"string({field.name})"
+            f"string(unix_micros({field.name}))" if isinstance(
+                field.dataType, TimestampType
+            ) else f"string({field.name})"
             for field in rows.schema
         )
         cells = rows.selectExpr(f"posexplode(array({', '.join(texts)})) AS (place, value)")

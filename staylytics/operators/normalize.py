@@ -18,6 +18,7 @@ from staylytics.functions.json_values import (
     truthy_text,
     with_computed_once,
 )
+from staylytics.operators.joins import join_summary
 from staylytics.sources.feed import read_reservation_details, read_reservation_pages
 
 RECORD_ORIGIN = ("response_id", "position", "batch", "property_id")
@@ -73,7 +74,8 @@ def backfill_totals(records: DataFrame, details: DataFrame) -> DataFrame:
         "detail_found": F.isnotnull("offer"),
         "patched": F.when(F.isnotnull("offer") & lacks_total, F.to_variant_object(fields)).otherwise(F.col("record")),
     }
-    return records.join(offers, ["batch", "property_id", "external_id"], "left").withColumns(added).drop("offer")
+    matched = join_summary(records, offers, ["batch", "property_id", "external_id"], "left")
+    return matched.withColumns(added).drop("offer")
 
 
 def _amount_or_zero(value: Column) -> Column:

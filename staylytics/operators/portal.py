@@ -12,6 +12,7 @@ from staylytics.functions.stays import stay_nights
 from staylytics.functions.text import stable_id
 from staylytics.operators.comparisons import latest_kpis
 from staylytics.operators.finance import idle_pnl
+from staylytics.operators.joins import join_summary
 from staylytics.operators.kpis import PROPERTY_MONTH, active_unit_counts
 from staylytics.operators.ordering import with_position
 from staylytics.operators.scope import active_properties, all_properties, checking_in
@@ -35,7 +36,7 @@ def visible_properties(properties: DataFrame, access: DataFrame, users: DataFram
         .join(details, "property_id")
     )
     rights = links.groupBy("email").agg(F.bool_or("admin_link").alias("is_admin"))
-    return links.join(rights, "email").drop("admin_link")
+    return join_summary(links, rights, ["email"]).drop("admin_link")
 
 
 def user_access(properties: DataFrame, access: DataFrame, users: DataFrame) -> DataFrame:
@@ -59,7 +60,11 @@ def property_settings(properties: DataFrame, units: DataFrame) -> DataFrame:
     listed = with_position(all_properties(properties).select("property_id", *settings), ["name", "property_id"])
     counted = listed.join(active_unit_counts(units), "property_id", "left").fillna({"active_units": 0})
     return counted.selectExpr(
-        "property_id", "position", *settings, "active_units", "total_units IS DISTINCT FROM active_units AS units_differ"
+        "property_id",
+        "position",
+        *settings,
+        "active_units",
+        "total_units IS DISTINCT FROM active_units AS units_differ",
     )
 
 
@@ -103,10 +108,10 @@ def owner_dashboard(
     listed = checking_in(reservations, *listing_period(as_of)).groupBy("property_id").agg(F.count("*").alias("listed"))
     last_month = books.where(F.col("month") == report_month(as_of)).select("property_id", "dashboard")
     downloads = report_history(reports).groupBy("property_id").agg(F.count_if("available").alias("downloads"))
-    figures = visible
-    for tab in (latest, listed, last_month, downloads):
-        figures = figures.join(tab, "property_id", "left")
-    return figures.select(
+    figures = latest
+    for tab in (listed, last_month, downloads):
+        figures = figures.join(tab, "property_id", "full")
+    return join_summary(visible, figures, ["property_id"], "left").select(
         "email",
         "property_id",
         "is_admin",
@@ -131,7 +136,9 @@ def check_expense_entries(entries: DataFrame, visible: DataFrame) -> DataFrame:
         .when(F.expr("amount IS NULL OR amount < 0"), "bad_amount")
         .otherwise("appended")
     )
-    return entries.join(rights, ["user_email", "property_id"], "left").select(*entries.columns, outcome.alias("outcome"))
+    return entries.join(rights, ["user_email", "property_id"], "left").select(
+        *entries.columns, outcome.alias("outcome")
+    )
 
 
 def new_expenses(checked: DataFrame) -> DataFrame:
@@ -152,7 +159,7 @@ def expense_receipts(checked: DataFrame, expenses: DataFrame) -> DataFrame:
     """The outcome of each form and, if it was accepted, the new total of its month and category."""
     key = [*PROPERTY_MONTH, "category"]
     totals = expenses.groupBy(*key).agg(total("amount").alias("total"))
-    receipts = checked.withColumn("month", month_of("month")).join(totals, key, "left")
+    receipts = join_summary(checked.withColumn("month", month_of("month")), totals, key, "left")
     return receipts.selectExpr(
         "entry_id", "outcome", *key, "amount", "if(outcome = 'appended', total, NULL) AS category_total"
     )

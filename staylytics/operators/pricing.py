@@ -121,38 +121,41 @@ def _advice(ladder: Sequence[Tier], part: str) -> Column:
     return F.coalesce(*(F.when(F.expr(tier.condition), getattr(tier, part)) for tier in ladder))
 
 
-def pricing_recommendations(
-    occupancy: DataFrame, baselines: DataFrame, count_empty_as_zero: bool = False, ladder: Sequence[Tier] = LADDER
-) -> DataFrame:
-    """A rate change and a target price for each row of `forward_occupancy`.
+def rate_advice(occupancy: DataFrame, count_empty_as_zero: bool = False, ladder: Sequence[Tier] = LADDER) -> DataFrame:
+    """The step of the ladder for each row of `forward_occupancy`.
 
     By default an empty night counts as one booking, so an empty one-unit property looks full.
     `count_empty_as_zero` is the better choice; `advice_differs` shows where it changes the advice.
     """
     rate_change = _advice(ladder, "rate_change").cast("decimal(3,2)")
-    nights = occupancy.withColumns({"weekday": weekday("night"), "default_change": rate_change})
+    nights = occupancy.withColumn("default_change", rate_change)
     if count_empty_as_zero:
         nights = nights.withColumns({"booked": F.col("stays"), "occupancy_pct": F.col("true_occupancy_pct")})
-    advice = {"bucket": _advice(ladder, "bucket"), "rate_change": rate_change, "suggestion": _advice(ladder, "suggestion")}
+    advice = {
+        "bucket": _advice(ladder, "bucket"),
+        "rate_change": rate_change,
+        "suggestion": _advice(ladder, "suggestion"),
+        "advice_differs": rate_change != F.col("default_change"),
+        "booked_text": F.concat_ws("/", "booked", "units"),
+        "occupancy_text": F.concat(format_fixed(F.col("occupancy_pct"), 0), F.lit("%")),
+    }
+    return nights.withColumns(advice).drop("default_change")
+
+
+def pricing_recommendations(advice: DataFrame, baselines: DataFrame) -> DataFrame:
+    """`rate_advice` in money: the baseline of each night's weekday, and the target if there is a baseline."""
+    key = ["property_id", "weekday"]
     return (
-        nights.join(baselines.select("property_id", "weekday", "baseline_rate"), ["property_id", "weekday"], "left")
-        .withColumns(advice)
+        advice.withColumn("weekday", weekday("night"))
+        .join(baselines.select(*key, "baseline_rate"), key, "left")
         .withColumn("target_rate", F.expr("nullif(baseline_rate, 0) * (1 + rate_change)"))
-        .withColumns(
-            {
-                "rate_text": rate_text(F.col("baseline_rate"), F.col("target_rate")),
-                "booked_text": F.concat_ws("/", "booked", "units"),
-                "occupancy_text": F.concat(format_fixed(F.col("occupancy_pct"), 0), F.lit("%")),
-                "advice_differs": F.expr("rate_change != default_change"),
-            }
-        )
-        .drop("weekday", "default_change")
+        .withColumn("rate_text", rate_text(F.col("baseline_rate"), F.col("target_rate")))
     )
 
 
-def pricing_buckets(recommendations: DataFrame, properties: DataFrame) -> DataFrame:
+def pricing_buckets(advice: DataFrame, properties: DataFrame) -> DataFrame:
     """The advice as portfolio-wide work lists, one per bucket, in date order and with their sizes."""
-    named = recommendations.join(properties.selectExpr("id AS property_id", "name AS property_name"), "property_id")
+    named = advice.join(properties.selectExpr("id AS property_id", "name AS property_name"), "property_id")
     details = ("property_id", "property_name", "night", "day_name", "booked_text", "rate_change")
     items = named.withColumn("day_name", date_label("night", "short_day")).select("bucket", *details)
     listed = with_position(items, ["night", "property_name", "property_id"], within=["bucket"], size="bucket_size")

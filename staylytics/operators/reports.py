@@ -91,7 +91,10 @@ def printed_figure(period: str, measure: str, places: int = 2, is_ratio: bool =
 
 def _card(measure: str, is_ratio: bool) -> Column:
     """A headline figure with its two comparisons. Length of stay shows the earlier values, not changes."""
-    parts = [F.lit(CARD_LABELS[measure]).alias("label"), or_text(printed_figure("this", measure, 2, is_ratio)).alias("value")]
+    parts = [
+        F.lit(CARD_LABELS[measure]).alias("label"),
+        or_text(printed_figure("this", measure, 2, is_ratio)).alias("value"),
+    ]
     for name, period in (("mom", "prev"), ("yoy", "yoy")):
         is_compared = measure in COMPARED_MEASURES
         text = format_change(change_from(period, measure)) if is_compared else printed_figure(period, measure)

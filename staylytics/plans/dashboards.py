@@ -19,7 +19,9 @@ def _logins(tables: Tables) -> list[DataFrame]:
 
 
 def _recent_kpis(tables: Tables, as_of: date) -> DataFrame:
-    return kpis.monthly_kpis(read_ledger(tables, comparisons.overview_months(as_of)), tables.read("rental_units"), as_of)
+    return kpis.monthly_kpis(
+        read_ledger(tables, comparisons.overview_months(as_of)), tables.read("rental_units"), as_of
+    )
 
 
 def owner_dashboard(tables: Tables, as_of: date) -> DataFrame:
@@ -56,16 +58,14 @@ def owner_pages(tables: Tables, as_of: date) -> dict[str, DataFrame]:
 def manager_pages(tables: Tables, as_of: date) -> dict[str, DataFrame]:
     """One table for each panel of the portfolio, pricing, channel, trend and settings pages."""
     reservations, properties = tables.read("reservations"), tables.read("rental_properties")
-    advice = pricing.pricing_recommendations(
-        pricing.forward_occupancy(reservations, properties, as_of), pricing.baseline_rates(reservations, properties, as_of)
-    )
+    advice = pricing.rate_advice(pricing.forward_occupancy(reservations, properties, as_of))
     channel_totals = checkpoint(channels.channel_totals(reservations, as_of))
     sales = kpis.monthly_sales(read_ledger(tables, comparisons.pivot_months(as_of)))
     return {
         "headline": portfolio.portfolio_headline(reservations, properties, as_of),
         "alerts": portfolio.alert_feed(reservations, properties, as_of),
         "property_cards": portfolio.property_cards(reservations, properties, as_of),
-        "pricing": advice,
+        "pricing": pricing.pricing_recommendations(advice, pricing.baseline_rates(reservations, properties, as_of)),
         "channel_mix": channels.channel_mix(channel_totals),
         "channel_summary": channels.channel_summary(channel_totals),
         "repeat_guests": guests.repeat_ota_guests(reservations),

@@ -39,7 +39,9 @@ def update_kpi_tables(warehouse: Warehouse, as_of: date, before: DataFrame, afte
     _publish(warehouse, as_of, kpis.restate(warehouse.read(LEDGER), before, after), nights, since)
 
 
-def _publish(warehouse: Warehouse, as_of: date, ledger: DataFrame, nights: DataFrame, since: date | None = None) -> None:
+def _publish(
+    warehouse: Warehouse, as_of: date, ledger: DataFrame, nights: DataFrame, since: date | None = None
+) -> None:
     with warehouse.transaction():
         # Sorted files let Parquet statistics skip the months that a reader does not ask for.
         warehouse.publish({LEDGER: ledger.sortWithinPartitions("month"), "unit_nights": nights}, since=since)
@@ -57,7 +59,9 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
     def measures(name: str, day: str, nights: str, revenue: str) -> DataFrame:
         rows = warehouse.read(name).withColumn("month", month_of(day))
-        return rows.selectExpr(f"'{name}' AS table_name", "month", f"{nights} AS nights", f"double({revenue}) AS revenue")
+        return rows.selectExpr(
+            f"'{name}' AS table_name", "month", f"{nights} AS nights", f"double({revenue}) AS revenue"
+        )
 
     return (
         measures("unit_nights", "night", "1", "room_revenue_for_night")

@@ -100,5 +100,7 @@ def monthly_report_run(warehouse: Warehouse, options: ReportOptions) -> DataFram
             }
         )
         audit_reports(warehouse, produced, options)
-    amounts = (f"if(outcome = 'produced', this.pnl.{name}, NULL) AS {name}" for name in ("gross_revenue", "net_profit_owner"))
+    amounts = (
+        f"if(outcome = 'produced', this.pnl.{name}, NULL) AS {name}" for name in ("gross_revenue", "net_profit_owner")
+    )
     return pack.selectExpr("property_id", "month", "outcome", "recipient", "report_key", *amounts)

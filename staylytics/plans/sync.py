@@ -92,7 +92,9 @@ class Sync:
 
     @cached_property
     def closed_runs(self) -> DataFrame:
-        return checkpoint(runs.sync_run_log(self.landed_runs, self.accepted, feed.failed_pages(self.parsed), self.properties))
+        return checkpoint(
+            runs.sync_run_log(self.landed_runs, self.accepted, feed.failed_pages(self.parsed), self.properties)
+        )
 
 
 def quarantine(warehouse: Warehouse, rejects: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -104,7 +106,9 @@ def merge_units(warehouse: Warehouse, sync: Sync) -> None:
     """Publish the merged units, and quarantine the rooms that have no id."""
     warehouse.publish(
         replace={"rental_units": upserts.upsert_units(sync.stored_units, sync.unit_changes)},
-        append=quarantine(warehouse, {REJECTED_ROOMS: sync.rooms.where("rejected").withColumn("reason", F.lit("missing_id"))}),
+        append=quarantine(
+            warehouse, {REJECTED_ROOMS: sync.rooms.where("rejected").withColumn("reason", F.lit("missing_id"))}
+        ),
     )
 
 
@@ -115,7 +119,9 @@ def merge_reservations(warehouse: Warehouse, sync: Sync) -> None:
         REJECTED_RESERVATIONS: normalize.rejected_reservations(sync.records),
     }
     changes, stored = sync.reservation_changes, sync.stored_reservations
-    since = warehouse.rewrite_start("reservations", changes.select("check_in").union(sync.overwritten.select("check_in")))
+    since = warehouse.rewrite_start(
+        "reservations", changes.select("check_in").union(sync.overwritten.select("check_in"))
+    )
     merged = upserts.upsert_reservations(stored if since is None else checking_in(stored, since), changes)
     warehouse.publish(replace={"reservations": merged}, append=quarantine(warehouse, rejects), since=since)
 

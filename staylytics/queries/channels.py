@@ -55,7 +55,9 @@ def lead_time_distribution(spark: SparkSession, data_dir: str, as_of: date = AS_
 
 def lead_time_distribution_corrected(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """`lead_time_distribution` over the past year only, with bookings made on the day as 'Same day'."""
-    return channels.lead_time_distribution(_reservations(spark, data_dir), as_of, until=as_of, same_day_includes_zero=True)
+    return channels.lead_time_distribution(
+        _reservations(spark, data_dir), as_of, until=as_of, same_day_includes_zero=True
+    )
 
 
 def approx_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def _quarantined(spark: SparkSession, data_dir: str, table: str, rows: DataFrame
 def _as_json_text(records: DataFrame) -> DataFrame:
     others = [name for name in records.columns if name not in ("response_id", "position", "record")]
     key_count = F.zeroifnull(F.array_size(F.map_keys(json_fields("record"))))
-    return records.select("response_id", "position", *others, key_count.alias("key_count"), F.to_json("record").alias("record"))
+    return records.select(
+        "response_id", "position", *others, key_count.alias("key_count"), F.to_json("record").alias("record")
+    )
 
 
 def read_reservation_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,9 @@ def read_reservation_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the refused and unreadable responses, and list them for fetching again."""
-    return _quarantined(spark, data_dir, sync.FAILED_PAGES, feed.failed_pages(_parsed(spark, data_dir))).drop("response")
+    return _quarantined(
+        spark, data_dir, sync.FAILED_PAGES, feed.failed_pages(_parsed(spark, data_dir))
+    ).drop("response")
 
 
 def normalize_rooms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ def expenses_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimated_ota_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's monthly agency fees at the standard rates."""
-    return finance.estimated_ota_fees(kpis.monthly_source_mix(kpis.stay_months(scan_table(spark, data_dir, "reservations"))))
+    return finance.estimated_ota_fees(
+        kpis.monthly_source_mix(kpis.stay_months(scan_table(spark, data_dir, "reservations")))
+    )
 
 
 def turnover_costs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,4 +128,6 @@ def latest_kpis_to_date(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def revenue_pivot(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The month-by-property revenue matrix of the last 14 months in long form, with gaps as 0."""
     sales = kpis.monthly_sales(_ledger(spark, data_dir, comparisons.pivot_months(as_of)))
-    return unrounded_as_double(comparisons.revenue_pivot(sales, scan_table(spark, data_dir, "rental_properties"), as_of))
+    return unrounded_as_double(
+        comparisons.revenue_pivot(sales, scan_table(spark, data_dir, "rental_properties"), as_of)
+    )

@@ -21,7 +21,15 @@ def active_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reservations that earn revenue: those that are confirmed or checked out."""
     return scope.live_reservations(scan_table(spark, data_dir, "reservations")).selectExpr(
-        "id AS reservation_id", "property_id", "unit_id", "source", "status", "check_in", "check_out", "nights", "net_amount"
+        "id AS reservation_id",
+        "property_id",
+        "unit_id",
+        "source",
+        "status",
+        "check_in",
+        "check_out",
+        "nights",
+        "net_amount",
     )
 
 

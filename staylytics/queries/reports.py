@@ -32,7 +32,11 @@ def monthly_report_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def monthly_report_test_run(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, month: str = "2024-12", recipient: str = "review@ops.example"
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    month: str = "2024-12",
+    recipient: str = "review@ops.example",
 ) -> DataFrame:
     """Run the monthly job in test mode for a past month, with every report addressed to `recipient`."""
     options = job.ReportOptions(as_of, PORTAL_URL, month_override=month, test_mode=True, test_recipient=recipient)
@@ -102,7 +106,9 @@ def attach_commentary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     properties, replies = scan_tables(spark, data_dir, "rental_properties", "commentary_replies")
     month = report_month(as_of)
     wanted = active_properties(properties).withColumn("month", F.lit(month))
-    return commentary.commentary_paragraphs(commentary.attach_commentary(wanted, replies.where(F.col("month") == month)))
+    return commentary.commentary_paragraphs(
+        commentary.attach_commentary(wanted, replies.where(F.col("month") == month))
+    )
 
 
 def delivery_outbox(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -123,5 +129,7 @@ def upsert_report_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def report_restatements(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Past reports that are missing or whose revenue has changed since they were sent."""
-    reservations, audit, properties = scan_tables(spark, data_dir, "reservations", "monthly_reports", "rental_properties")
+    reservations, audit, properties = scan_tables(
+        spark, data_dir, "reservations", "monthly_reports", "rental_properties"
+    )
     return reports.report_restatements(kpis.monthly_sales(kpis.stay_months(reservations)), audit, properties, as_of)

@@ -19,9 +19,8 @@ def _stays_and_properties(spark: SparkSession, data_dir: str) -> list[DataFrame]
 
 def _recommendations(spark: SparkSession, data_dir: str, as_of: date, count_empty_as_zero: bool = False) -> DataFrame:
     tables = _stays_and_properties(spark, data_dir)
-    return pricing.pricing_recommendations(
-        pricing.forward_occupancy(*tables, as_of), pricing.baseline_rates(*tables, as_of), count_empty_as_zero
-    )
+    advice = pricing.rate_advice(pricing.forward_occupancy(*tables, as_of), count_empty_as_zero)
+    return pricing.pricing_recommendations(advice, pricing.baseline_rates(*tables, as_of))
 
 
 def portfolio_headline(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -119,4 +118,6 @@ def pricing_recommendations_corrected(spark: SparkSession, data_dir: str, as_of:
 
 def pricing_buckets(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The advice as raise, drop and steady work lists, each in date order with its size."""
-    return pricing.pricing_buckets(_recommendations(spark, data_dir, as_of), scan_table(spark, data_dir, "rental_properties"))
+    reservations, properties = _stays_and_properties(spark, data_dir)
+    advice = pricing.rate_advice(pricing.forward_occupancy(reservations, properties, as_of))
+    return pricing.pricing_buckets(advice, properties)

@@ -2,10 +2,12 @@ WITH checked AS (
     SELECT
         entry_id,
         CASE
-            WHEN NOT EXISTS (FROM ${user_access} WHERE email = user_email AND property_id = forms.property_id AND is_admin)
+            WHEN NOT EXISTS (FROM ${user_access} WHERE email = user_email AND property_id = forms.property_id
+                AND is_admin)
                 THEN 'forbidden'
             WHEN month IS NULL THEN 'bad_month'
-            WHEN coalesce(category, '') NOT IN ('cleaning', 'linen', 'maintenance', 'utilities', 'other') THEN 'bad_category'
+            WHEN coalesce(category, '') NOT IN ('cleaning', 'linen', 'maintenance', 'utilities', 'other')
+                THEN 'bad_category'
             WHEN amount >= 0 THEN 'appended'
             ELSE 'bad_amount'
         END AS outcome,

@@ -13,5 +13,9 @@ WITH latest AS (
     FROM ${managed}
     LEFT JOIN latest USING (property_id)
 )
-SELECT property_id, unnest(range(1, len(paragraphs) + 1))::INT AS paragraph_no, unnest(paragraphs) AS paragraph, is_fallback
+SELECT
+    property_id,
+    unnest(range(1, len(paragraphs) + 1))::INT AS paragraph_no,
+    unnest(paragraphs) AS paragraph,
+    is_fallback
 FROM texts

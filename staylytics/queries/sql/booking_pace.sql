@@ -4,7 +4,8 @@ WITH pace AS (
         month,
         days_before,
         count(*) FILTER (booked_on < month - days_before) AS nights_on_books,
-        coalesce(fsum(revenue) FILTER (booked_on < month - days_before), 0)::DECIMAL(30, 8)::DECIMAL(22, 2) AS revenue_on_books,
+        coalesce(fsum(revenue) FILTER (booked_on < month - days_before), 0)::DECIMAL(30, 8)::DECIMAL(22, 2)
+            AS revenue_on_books,
         count(*) AS total_nights
     FROM (
         SELECT

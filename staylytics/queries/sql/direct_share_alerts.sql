@@ -1,7 +1,8 @@
 SELECT
     property_id,
     sum(net_amount)::DECIMAL(22, 2) AS revenue,
-    coalesce(sum(net_amount) FILTER (source IS NULL OR lower(source) IN ('direct', 'walk-in')), 0)::DECIMAL(22, 2) AS direct_revenue,
+    coalesce(sum(net_amount) FILTER (source IS NULL OR lower(source) IN ('direct', 'walk-in')), 0)::DECIMAL(22, 2)
+        AS direct_revenue,
     100 * direct_revenue::DOUBLE / revenue AS direct_pct,
     'amber' AS level
 FROM ${live_stays}

@@ -5,7 +5,8 @@ WITH layouts AS (
         'report' AS layout,
         ['Gross Revenue', 'OTA Fees', 'Cleaning Wages', 'Linen (weighted avg)', 'Maintenance', 'Other',
             'Management Fee (' || mgmt_fee_pct::DOUBLE || '%)', 'Net Profit for Owner'] AS labels,
-        [gross_revenue, -ota_fees, -cleaning, -linen, -maintenance, -other_expenses, -mgmt_fee, net_profit_owner] AS amounts
+        [gross_revenue, -ota_fees, -cleaning, -linen, -maintenance, -other_expenses, -mgmt_fee, net_profit_owner]
+            AS amounts
     FROM ${owner_pnl}
     JOIN rental_properties ON id = property_id AND mgmt_fee_pct IS NOT NULL
     UNION ALL

@@ -1,7 +1,8 @@
 WITH scoped AS (
     SELECT 'all' AS scope, check_in, source, net_amount FROM ${live_stays}
     UNION ALL SELECT 'all', NULL, NULL, NULL
-    UNION ALL SELECT property_id, check_in, source, net_amount FROM ${managed} LEFT JOIN ${live_stays} USING (property_id)
+    UNION ALL SELECT property_id, check_in, source,
+        net_amount FROM ${managed} LEFT JOIN ${live_stays} USING (property_id)
 )
 SELECT
     scope,
@@ -12,6 +13,7 @@ SELECT
         check_in BETWEEN '2025-03-01' AND '2025-03-14'
         AND lower(source) IN ('booking.com', 'expedia', 'airbnb', 'airbnb (api)', 'agoda')
     ), 0))::DECIMAL(22, 2) AS ota_leakage,
-    coalesce(sum(net_amount) FILTER (check_in BETWEEN '2025-03-15' AND '2025-06-12'), 0)::DECIMAL(22, 2) AS booked_next_90
+    coalesce(sum(net_amount) FILTER (check_in BETWEEN '2025-03-15' AND '2025-06-12'), 0)::DECIMAL(22, 2)
+        AS booked_next_90
 FROM scoped
 GROUP BY scope

@@ -1,4 +1,5 @@
-WITH placed AS (SELECT kpis.*, currency, location FROM ${monthly_kpis} AS kpis JOIN rental_properties ON id = property_id)
+WITH placed AS (SELECT kpis.*, currency,
+    location FROM ${monthly_kpis} AS kpis JOIN rental_properties ON id = property_id)
 SELECT
     month,
     level,

@@ -14,7 +14,14 @@ SELECT
     CASE sign(rate_change) WHEN 1 THEN 'raise' WHEN -1 THEN 'drop' ELSE 'steady' END AS bucket,
     nullif(baseline_rate, 0) * (1 + rate_change) AS target_rate
 FROM (
-    SELECT property_id, night, days_out, units, baseline_rate, unnest([false, true]) AS corrected, unnest([booked, nights.stays]) AS booked
+    SELECT
+        property_id,
+        night,
+        days_out,
+        units,
+        baseline_rate,
+        unnest([false, true]) AS corrected,
+        unnest([booked, nights.stays]) AS booked
     FROM ${forward_occupancy} AS nights
     JOIN ${baseline_rates} USING (property_id)
     WHERE weekday = dayofweek(night)

@@ -11,7 +11,8 @@ SELECT
     END AS suggestion,
     CASE
         WHEN baseline_rate = 0 THEN '—'
-        ELSE '€' || round(baseline_rate::DECIMAL(30, 8)) || if(bucket = 'steady', '', ' → €' || round(target_rate::DECIMAL(30, 8)))
+        ELSE '€' || round(baseline_rate::DECIMAL(30, 8))
+            || if(bucket = 'steady', '', ' → €' || round(target_rate::DECIMAL(30, 8)))
     END AS rate_text
 FROM ${pricing_advice}
 WHERE NOT corrected

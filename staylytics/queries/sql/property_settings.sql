@@ -4,6 +4,7 @@ FROM (
         id AS property_id,
         row_number() OVER (ORDER BY name, id) AS position,
         name, location, currency, mgmt_fee_pct, cleaning_fee_per_turnover, linen_fee_per_turnover, total_units, active,
-        (SELECT count(*) FROM rental_units AS units WHERE units.property_id = properties.id AND units.active) AS active_units
+        (SELECT count(*) FROM rental_units AS units WHERE units.property_id = properties.id AND units.active)
+            AS active_units
     FROM rental_properties AS properties
 )

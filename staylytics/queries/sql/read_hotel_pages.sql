@@ -1,5 +1,7 @@
 WITH listed AS (
-    SELECT external_id, if(json_type(record, 'propertyName') = 'VARCHAR', record ->> 'propertyName', NULL) AS listed_name
+    SELECT
+        external_id,
+        if(json_type(record, 'propertyName') = 'VARCHAR', record ->> 'propertyName', NULL) AS listed_name
     FROM ${sent_records}
     WHERE endpoint = 'hotels' AND external_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY external_id ORDER BY batch DESC, response_id DESC, position DESC) = 1

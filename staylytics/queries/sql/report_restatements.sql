@@ -16,4 +16,5 @@ SELECT
     END AS state
 FROM ${monthly_kpis}
 FULL JOIN reported USING (property_id, month)
-WHERE month < '2025-03-01' AND (id IS NOT NULL OR room_revenue <> 0) AND property_id IN (SELECT property_id FROM ${managed})
+WHERE month < '2025-03-01' AND (id IS NOT NULL OR room_revenue <> 0)
+    AND property_id IN (SELECT property_id FROM ${managed})

@@ -7,8 +7,10 @@ WITH nights AS (
     FROM ${unit_nights}
     JOIN ${live_stays} AS stays ON id = reservation_id
 ), movements AS (
-    SELECT property_id, date_trunc('month', check_in) AS month, 'arrival' AS kind, net_amount::DOUBLE AS amount FROM ${live_stays}
-    UNION ALL SELECT property_id, date_trunc('month', check_in), 'nightless', net_amount FROM ${live_stays} WHERE nights <= 0
+    SELECT property_id, date_trunc('month', check_in) AS month, 'arrival' AS kind, net_amount::DOUBLE AS amount
+    FROM ${live_stays}
+    UNION ALL SELECT property_id, date_trunc('month', check_in), 'nightless', net_amount
+    FROM ${live_stays} WHERE nights <= 0
     UNION ALL SELECT property_id, arrival_month, 'out', amount FROM nights WHERE night_month > arrival_month
     UNION ALL SELECT property_id, night_month, 'in', amount FROM nights WHERE night_month > arrival_month
     UNION ALL SELECT property_id, night_month, 'stay', amount FROM nights

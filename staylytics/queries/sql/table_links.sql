@@ -1,5 +1,9 @@
 -- Every reference that a stored row holds, with the table it points to.
-SELECT 'rental_units' AS table_name, id AS row_key, 'property_id' AS column_name, property_id AS target FROM rental_units
+SELECT
+    'rental_units' AS table_name,
+    id AS row_key,
+    'property_id' AS column_name,
+    property_id AS target FROM rental_units
 UNION ALL SELECT 'reservations', id, 'property_id', property_id FROM reservations
 UNION ALL SELECT 'reservations', id, 'unit_id', unit_id FROM reservations
 UNION ALL SELECT 'expenses', id, 'property_id', property_id FROM expenses

@@ -13,8 +13,10 @@ WITH totals AS (
         coalesce(truthy['roomID'], if(assigned IN ('false', '0', '""'), NULL, assigned::JSON ->> '$')) AS room_key,
         lower(coalesce(truthy['sourceName'], truthy['source'], 'direct')) AS source,
         lower(coalesce(truthy['status'], '')) AS status,
-        coalesce(truthy['startDate'], truthy['checkIn'], truthy['checkin'], truthy['arrivalDate'], truthy['start_date']) AS arrival,
-        coalesce(truthy['endDate'], truthy['checkOut'], truthy['checkout'], truthy['departureDate'], truthy['end_date']) AS departure,
+        coalesce(truthy['startDate'], truthy['checkIn'], truthy['checkin'], truthy['arrivalDate'], truthy['start_date'])
+            AS arrival,
+        coalesce(truthy['endDate'], truthy['checkOut'], truthy['checkout'], truthy['departureDate'], truthy['end_date'])
+            AS departure,
         coalesce(truthy['guestName'], concat(record ->> 'firstName', ' ', record ->> 'lastName')) AS guest_name,
         coalesce(grand_total, truthy['totalRevenue'], truthy['roomRevenue'], total, '0') AS gross_amount,
         coalesce(grand_total, total, truthy['balance'], '0') AS net_amount,

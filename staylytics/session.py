@@ -12,9 +12,12 @@ SETTINGS = {
     # when that costs the next step a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A key repeated within a JSON object keeps its last value instead of spoiling the whole page.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs dozens of plans, so compiling their generated code should be quick and done once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only ever interprets a method longer than this, which is slower than not fusing it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for each expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

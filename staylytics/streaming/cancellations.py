@@ -16,7 +16,9 @@ from staylytics.streaming.sinks import StreamState, start_stream
 CANCELLATIONS = "cancellation_events"
 
 
-def stream_cancellations(responses: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None) -> StreamingQuery:
+def stream_cancellations(
+    responses: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None
+) -> StreamingQuery:
     """Append each cancellation once to `cancellation_events`, with the nights and revenue lost.
 
     Each batch must land whole, and batches in ascending order. The stream remembers the first and
@@ -33,4 +35,6 @@ def stream_cancellations(responses: DataFrame, warehouse: Warehouse, as_of: date
         remembered = {state.table("versions"): first_and_last(arrived, "external_id", ARRIVAL_ORDER)}
         warehouse.publish(append={CANCELLATIONS: events} | remembered | state.receipts(sync.parsed))
 
-    return start_stream(responses.where("endpoint IN ('reservations', 'detail')"), warehouse, CANCELLATIONS, apply, every)
+    return start_stream(
+        responses.where("endpoint IN ('reservations', 'detail')"), warehouse, CANCELLATIONS, apply, every
+    )

@@ -10,11 +10,13 @@ from staylytics.functions.dates import utc_date, utc_hour
 from staylytics.functions.json_values import json_elements, json_fields
 from staylytics.functions.money import carried, total
 from staylytics.functions.stays import listed_units, nightly_rate, stay_nights
+from staylytics.operators.joins import join_summary
 from staylytics.operators.pricing import HORIZON_DAYS, coming_nights
 from staylytics.operators.scope import active_properties, live_reservations
 from staylytics.sources.feed import open_envelopes
+from staylytics.sources.scratch import scratch_table
 from staylytics.sources.warehouse import Warehouse
-from staylytics.streaming.sinks import start_aggregate
+from staylytics.streaming.sinks import StreamState, merge_groups, start_aggregate, start_stream
 
 FORWARD_OCCUPANCY = "live_forward_occupancy"
 BOOKING_PICKUP = "booking_pickup"
@@ -55,32 +57,36 @@ def stream_booking_pickup(
             total("net_amount").alias("revenue"),
         )
     )
-    pickup = periods.select("property_id", utc_date("window.start").alias("period_start"), "bookings", "room_nights", "revenue")
+    pickup = periods.select(
+        "property_id", utc_date("window.start").alias("period_start"), "bookings", "room_nights", "revenue"
+    )
     return start_aggregate(pickup, warehouse, BOOKING_PICKUP, ["property_id", "period_start"], every)
 
 
 def stream_feed_health(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the feed's volume, repeats and failures per hour and endpoint in `feed_health`.
 
-    Bodies are reduced to counts where they are read; only those and the ids reach the state store.
+    Spark's state counts the copies of each call. Bodies and copies are reduced to counts where they
+    are read, so neither is shuffled. The hours that a micro-batch touches are then summed up again.
     """
-    where_and_when = (utc_hour("fetched_at").alias("hour_start"), "endpoint")
+    key, state = ["hour_start", "endpoint"], StreamState(warehouse, FEED_HEALTH)
+    call = [*key, "response_id", "reason", "records"]
     record_count = F.coalesce(F.array_size(json_elements("data")), json_fields("data").isNotNull().cast("int"))
-    calls = (
-        open_envelopes(responses)
-        .select(*where_and_when, "response_id", "reason", record_count.alias("records"))
-        .dropDuplicates(["response_id"])
-    )
-    # Each landed row is counted once without its id, and each different call once with it.
-    counts = (
-        calls.unionByName(responses.select(*where_and_when), allowMissingColumns=True)
-        .groupBy("hour_start", "endpoint")
-        .agg(
-            F.expr("count(response_id) AS responses"),
-            F.expr("count_if(response_id IS NULL) - count(response_id) AS repeats"),
+    landed = open_envelopes(responses).withColumns({"hour_start": utc_hour("fetched_at"), "records": record_count})
+
+    def apply(batch: DataFrame) -> None:
+        changed = scratch_table(batch, warehouse.spark)
+        earlier = join_summary(state.read("calls", like=changed), changed.select(key).distinct(), key, "left_semi")
+        calls = changed.unionByName(earlier).groupBy(call).agg(F.max("count").alias("copies"))
+        hours = calls.groupBy(key).agg(
+            F.expr("count(*) AS responses"),
+            F.expr("sum(copies - 1) AS repeats"),
             F.expr("count(reason) AS failed"),
-            F.expr("try_divide(count(reason), count(response_id)) AS failure_rate"),
+            F.expr("count(reason) / count(*) AS failure_rate"),
             F.expr("sum(records) AS records"),
         )
-    )
-    return start_aggregate(counts, warehouse, FEED_HEALTH, ["hour_start", "endpoint"], every)
+        with warehouse.transaction():
+            merge_groups(warehouse, FEED_HEALTH, key, hours)
+            warehouse.publish(append={state.table("calls"): changed})
+
+    return start_stream(landed.groupBy(call).count(), warehouse, FEED_HEALTH, apply, every, "update")

@@ -1,6 +1,7 @@
 """How a stream writes to a warehouse."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -32,21 +33,22 @@ def start_stream(
     )
 
 
+def merge_groups(warehouse: Warehouse, name: str, key: Sequence[str], changed: DataFrame) -> None:
+    """Replace or add the changed rows of table `name`."""
+    if not warehouse.is_published(name):
+        warehouse.publish({name: changed})
+        return
+    # The merge reads the changes repeatedly, but a stateful micro-batch should run only once.
+    changed = scratch_table(changed, warehouse.spark)
+    since = warehouse.rewrite_start(name, changed.select(YEARLY_TABLES[name])) if name in YEARLY_TABLES else None
+    warehouse.publish({name: replace_rows(warehouse.read(name), changed, key)}, since=since)
+
+
 def start_aggregate(
     groups: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
-    """Keep table `name` equal to a streaming aggregate, by merging in the groups that changed."""
-
-    def merge(changed: DataFrame) -> None:
-        if not warehouse.is_published(name):
-            warehouse.publish({name: changed})
-            return
-        # The merge reads the changes repeatedly, but a stateful micro-batch should run only once.
-        changed = scratch_table(changed, warehouse.spark)
-        since = warehouse.rewrite_start(name, changed.select(YEARLY_TABLES[name])) if name in YEARLY_TABLES else None
-        warehouse.publish({name: replace_rows(warehouse.read(name), changed, key)}, since=since)
-
-    return start_stream(groups, warehouse, name, merge, every, output_mode="update")
+    """Keep table `name` equal to a streaming aggregate."""
+    return start_stream(groups, warehouse, name, partial(merge_groups, warehouse, name, key), every, "update")
 
 
 class StreamState:

@@ -16,7 +16,9 @@ from staylytics.streaming.sinks import StreamState, start_stream
 SOURCE_MIX = "live_source_mix"
 
 
-def stream_source_mix(responses: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None) -> StreamingQuery:
+def stream_source_mix(
+    responses: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None
+) -> StreamingQuery:
     """Keep `live_source_mix` equal to the source mix that a sync of all responses so far would give.
 
     Responses may come in any order. The stream remembers the first and last record of each booking
@@ -40,7 +42,9 @@ def stream_source_mix(responses: DataFrame, warehouse: Warehouse, as_of: date, e
         earlier_details = state.read("details", like=new_details).join(
             touched.toDF("reservation_id"), "reservation_id", "left_semi"
         )
-        candidates = priced(pages.unionByName(earlier_records.select(pages.columns)), new_details.unionByName(earlier_details))
+        candidates = priced(
+            pages.unionByName(earlier_records.select(pages.columns)), new_details.unionByName(earlier_details)
+        )
         records = checkpoint(first_and_last(candidates, "external_id", feed.ARRIVAL_ORDER))
         known_records = state.read("records", like=records)
 

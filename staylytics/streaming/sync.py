@@ -12,7 +12,9 @@ from staylytics.streaming.sinks import StreamState, start_stream
 _NAME = "incremental_sync"
 
 
-def incremental_sync(responses: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None) -> StreamingQuery:
+def incremental_sync(
+    responses: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None
+) -> StreamingQuery:
     """Apply landed batches to the warehouse, with the same result as one `daily_sync` over all of them.
 
     Each batch must land whole, and batches in ascending order. A changed stay is taken out of its

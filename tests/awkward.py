@@ -12,7 +12,35 @@ from tests.builders import TODAY, detail, expense, page, prop, response, stay, u
 _SOURCES = ("booking.com", "Booking.com ", "vrbo", "\tVRBO", "airbnb (api)", "direct", "Walk-In", "phone", "", None)
 _STATUSES = ("confirmed",) * 4 + ("checked_out",) * 3 + ("cancelled", "cancelled", "canceled", "Confirmed", None)
 _GUESTS = ("Ann Lee", " Ann Lee ", "ann  lee", "Anne Lee", "Anne Lea", "Ann Lee\t", "Bo", "X", " ", "", "Zoë Ōta", None)
-_EDGE_DAYS = (-366, -365, -182, -181, -91, -90, -31, -30, -14, -13, -1, 0, 1, 6, 7, 8, 30, 31, 60, 61, 62, 90, 91, 184, 185, 365, 366)
+_EDGE_DAYS = (
+    -366,
+    -365,
+    -182,
+    -181,
+    -91,
+    -90,
+    -31,
+    -30,
+    -14,
+    -13,
+    -1,
+    0,
+    1,
+    6,
+    7,
+    8,
+    30,
+    31,
+    60,
+    61,
+    62,
+    90,
+    91,
+    184,
+    185,
+    365,
+    366,
+)
 _CATEGORIES = ("cleaning", "linen", "maintenance", "utilities", "other", "Other", "insurance")
 _FALSY = (None, "", 0, 0.0, False, [], {})
 
@@ -27,13 +55,25 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return pick(["p0"] * 6 + property_ids[:-1] + ["ghost", None])
 
     def any_day() -> date:
-        return TODAY + timedelta(days=pick((pick(_EDGE_DAYS), pick(range(-80, 40)), pick(range(-430, -370)), pick(range(-1200, 400)))))
+        return TODAY + timedelta(
+            days=pick((pick(_EDGE_DAYS), pick(range(-80, 40)), pick(range(-430, -370)), pick(range(-1200, 400))))
+        )
 
     def any_month() -> date:
         return any_day().replace(day=pick((1, 1, 1, 15)))
 
     def amount() -> Decimal | None:
-        return pick((None, 0, 100, -100, Decimal("0.01"), Decimal("100.10"), *(Decimal(pick(range(99999))) / 100 for _ in range(6))))
+        return pick(
+            (
+                None,
+                0,
+                100,
+                -100,
+                Decimal("0.01"),
+                Decimal("100.10"),
+                *(Decimal(pick(range(99999))) / 100 for _ in range(6)),
+            )
+        )
 
     def dates() -> tuple[date, date]:
         check_in = any_day()
@@ -82,10 +122,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             dateCreated=times,
             dateModified=times,
         )
-        return record | details | some_of(grandTotal=totals, total=totals) | pick(({}, {}, {"firstName": "Ann", "cleaningFee": None}))
+        return record | details | some_of(grandTotal=totals, total=totals) | pick(
+            ({}, {}, {"firstName": "Ann", "cleaningFee": None})
+        )
 
     def raw_room() -> dict:
-        return some_of(roomID=(f"room-u{pick(range(30))}",), roomTypeID=(1, 2, "3"), roomName=("Loft", "Attic"), maxGuests=(2, "4", "many"))
+        return some_of(
+            roomID=(f"room-u{pick(range(30))}",),
+            roomTypeID=(1, 2, "3"),
+            roomName=("Loft", "Attic"),
+            maxGuests=(2, "4", "many"),
+        )
 
     def raw_response(number: int) -> dict:
         origin = {"batch": 1 + number % 3, "property_id": any_property()}
@@ -98,12 +145,23 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 *(detail(number, str(pick(range(580, 620))), totals, **origin) for _ in range(6)),
                 page(number, raw_room(), raw_room(), endpoint="rooms", **origin),
                 page(number, hotel, endpoint="hotels", **origin),
-                response(number, pick(("reservations", "detail")), pick((refusal, None, "", "[]", '{"data":[{', "{} {}")), **origin),
+                response(
+                    number,
+                    pick(("reservations", "detail")),
+                    pick((refusal, None, "", "[]", '{"data":[{', "{} {}")),
+                    **origin,
+                ),
             )
         )
 
     responses = [raw_response(number) for number in range(300)]
-    snapshots = ('{"kpis":{"room_revenue":"100.005"}}', '{"kpis":{"room_revenue":0}}', '{"kpis":{"room_revenue":"n/a"}}', "{", None)
+    snapshots = (
+        '{"kpis":{"room_revenue":"100.005"}}',
+        '{"kpis":{"room_revenue":0}}',
+        '{"kpis":{"room_revenue":"n/a"}}',
+        "{",
+        None,
+    )
     replies = (" One.\n\nTwo.\n\n\n\nThree.\t", "\n \t", "Plain.", None)
     return {
         "rental_properties": [
@@ -121,7 +179,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             )
             for property_id in property_ids
         ],
-        "rental_units": [unit(unit_id, any_property(), active=pick((True,) * 4 + (False, None))) for unit_id in unit_ids],
+        "rental_units": [
+            unit(unit_id, any_property(), active=pick((True,) * 4 + (False, None))) for unit_id in unit_ids
+        ],
         "reservations": [stored_stay(number) for number in range(1, 600)],
         "pms_responses": responses + responses[::7],
         "expenses": [expense(any_month(), pick(_CATEGORIES), amount() or 0, any_property()) for _ in range(200)],
@@ -142,7 +202,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for unit_id, night in sorted({(pick([*unit_ids, "lost"]), any_day()) for _ in range(400)})
         ],
         "monthly_reports": [
-            {"id": f"m{number}", "property_id": key[0], "month": key[1], "pdf_url": pick(("a.pdf", "", None)), "kpis_snapshot": pick(snapshots)}
+            {
+                "id": f"m{number}",
+                "property_id": key[0],
+                "month": key[1],
+                "pdf_url": pick(("a.pdf", "", None)),
+                "kpis_snapshot": pick(snapshots),
+            }
             for number, key in enumerate(dict.fromkeys((any_property(), any_month()) for _ in range(300)))
         ],
         "commentary_replies": [

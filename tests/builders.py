@@ -66,7 +66,13 @@ def prop(property_id: str = "p1", **columns) -> dict:
 
 
 def unit(unit_id: str, property_id: str | None = "p1", **columns) -> dict:
-    return {"id": unit_id, "property_id": property_id, "external_room_id": f"room-{unit_id}", "name": unit_id, "active": True} | columns
+    return {
+        "id": unit_id,
+        "property_id": property_id,
+        "external_room_id": f"room-{unit_id}",
+        "name": unit_id,
+        "active": True,
+    } | columns
 
 
 def stay(check_in, check_out, net_amount=100, **columns) -> dict:
@@ -83,7 +89,13 @@ def stay(check_in, check_out, net_amount=100, **columns) -> dict:
 
 
 def expense(month, category: str, amount, property_id: str | None = "p1") -> dict:
-    return {"id": f"e{next(_serial)}", "property_id": property_id, "month": month, "category": category, "amount": amount}
+    return {
+        "id": f"e{next(_serial)}",
+        "property_id": property_id,
+        "month": month,
+        "category": category,
+        "amount": amount,
+    }
 
 
 def response(response_id: int, endpoint: str, body, batch: int = 1, property_id: str | None = "p1", **columns) -> dict:
@@ -108,4 +120,9 @@ def detail(response_id: int, reservation_id: str, data, **columns) -> dict:
 
 def booking(external_id, **fields) -> dict:
     """A raw record for a confirmed two-night stay in February 2025."""
-    return {"reservationID": external_id, "status": "confirmed", "startDate": "2025-02-10", "endDate": "2025-02-12"} | fields
+    return {
+        "reservationID": external_id,
+        "status": "confirmed",
+        "startDate": "2025-02-10",
+        "endDate": "2025-02-12",
+    } | fields

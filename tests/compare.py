@@ -40,7 +40,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
     def in_order(rows: list[dict]) -> list[dict]:
         def order(row: dict) -> list:
-            return [(value is not None, round(value, 5) if isinstance(value, float) else value) for value in row.values()]
+            return [
+                (value is not None, round(value, 5) if isinstance(value, float) else value) for value in row.values()
+            ]
 
         return sorted(rows, key=order)
 

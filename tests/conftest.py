@@ -2,11 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from staylytics.session import build_session
 from staylytics.sources.exports import Exports
 from staylytics.sources.warehouse import Warehouse
 from tests.builders import write_tables
+from tests.plan_checks import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,23 @@ def open_warehouse(spark, tmp_path):
     return lambda seed=None, name="warehouse": Warehouse(spark, str(tmp_path / name), seed)
 
 
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """The plan of everything that the test checkpoints or writes."""
+    seen, checkpoint, write = [], DataFrame.checkpoint, DataFrame.write.fget
+
+    def noting(action):
+        def run(frame: DataFrame):
+            seen.append(physical_plan(frame))
+            return action(frame)
+
+        return run
+
+    monkeypatch.setattr(DataFrame, "checkpoint", noting(checkpoint))
+    monkeypatch.setattr(DataFrame, "write", property(noting(write)))
+    return seen
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

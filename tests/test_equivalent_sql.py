@@ -6,6 +6,7 @@ from staylytics.queries.catalog import all_queries, has_sql
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 from tests.compare import assert_same_rows, records, sql_result
+from tests.plan_checks import assert_scalable, physical_plan
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 
@@ -16,8 +17,10 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_portfolio(spark, sample_dir, name):
-    assert_same_rows(records(QUERIES[name](spark, sample_dir)), sql_result(sample_dir, name))
+def test_on_the_sample_portfolio(spark, sample_dir, plans, name):
+    result = QUERIES[name](spark, sample_dir)
+    assert_scalable([*plans, physical_plan(result)])
+    assert_same_rows(records(result), sql_result(sample_dir, name))
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -59,7 +59,11 @@ def test_one_long_stay_has_the_same_rate_in_every_month(spark, exports):
 @pytest.mark.parametrize(
     ("format_value", "value", "expected"),
     [
-        (lambda value: formatting.format_currency(value, formatting.currency_symbol(F.lit("GBP"))), "-1234.495", "£-1,234.50"),
+        (
+            lambda value: formatting.format_currency(value, formatting.currency_symbol(F.lit("GBP"))),
+            "-1234.495",
+            "£-1,234.50",
+        ),
         (lambda value: formatting.format_currency(value, formatting.currency_symbol(F.lit("gbp")), 0), "2.5", "3"),
         (formatting.format_pct, "1", "100.0%"),
         (formatting.format_pct, "1.2", "1.2%"),

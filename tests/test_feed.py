@@ -44,9 +44,17 @@ CASES = [
     ({"total": True}, None, {"net_amount": None}),
     ({"commissions": [5]}, None, {"ota_commission": 0, "cleaning_fee_charged": 0}),
     ({"commissions": {"total": 5}}, None, {"ota_commission": 5}),
-    ({"commissions": {"total": None}, "cleaningFee": None}, None, {"ota_commission": None, "cleaning_fee_charged": None}),
+    (
+        {"commissions": {"total": None}, "cleaningFee": None},
+        None,
+        {"ota_commission": None, "cleaning_fee_charged": None},
+    ),
     ({"status": None}, None, {"source": "direct", "status": "", "guest_name": " ", "net_amount": 0, "room_key": None}),
-    ({"sourceName": "", "source": " AirBnB", "status": "CANCELLED"}, None, {"source": " airbnb", "status": "cancelled"}),
+    (
+        {"sourceName": "", "source": " AirBnB", "status": "CANCELLED"},
+        None,
+        {"source": " airbnb", "status": "cancelled"},
+    ),
     ({"guestName": "false"}, None, {"guest_name": "false"}),
     ({"firstName": None, "lastName": "Lee", "currency": ""}, None, {"guest_name": " Lee", "currency": ""}),
     ({"roomID": 0, "assigned": [{"roomID": 7}, {"roomID": 8}]}, None, {"room_key": "7"}),
@@ -105,6 +113,17 @@ def test_failed_responses(spark, exports):
     assert records(queries.read_reservation_pages(spark, tables.location)) == []
 
 
+def test_a_repeated_key_keeps_its_last_value_and_any_element_is_a_record(spark, exports):
+    body = '{"data": [{"reservationID": 1, "reservationID": 2}, null, [1]]}'
+    tables = exports(pms_responses=[response(1, "reservations", body)])
+    sent = queries.read_reservation_pages(spark, tables.location)
+    assert values(sent, "position", "external_id", "key_count", "record") == [
+        (0, "2", 1, '{"reservationID":2}'),
+        (1, None, 0, "null"),
+        (2, None, 0, "[1]"),
+    ]
+
+
 def test_rooms(spark, exports):
     rooms = (
         {"roomID": 7, "roomName": "", "roomTypeName": "Twin", "maxGuests": "04"},
@@ -124,7 +143,9 @@ def test_rooms(spark, exports):
     ]
 
 
-@pytest.mark.parametrize(("query", "endpoint"), [(queries.read_reservation_pages, "reservations"), (queries.read_room_pages, "rooms")])
+@pytest.mark.parametrize(
+    ("query", "endpoint"), [(queries.read_reservation_pages, "reservations"), (queries.read_room_pages, "rooms")]
+)
 def test_records_keep_their_json_value(spark, sample_dir, query, endpoint):
     actual = keyed(query(spark, sample_dir), "response_id", "position")
     sent = [row for row in sql_result(sample_dir, "sent_records") if row["endpoint"] == endpoint]

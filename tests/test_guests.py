@@ -28,19 +28,37 @@ def clusters_by_brute_force(names: list[str]) -> list[tuple]:
         if len(short) >= 6 and one_edit_apart(short, long):
             merged = cluster[short] | cluster[long]
             cluster.update(dict.fromkeys(merged, merged))
-    return [(key, stays[key], min(keys), len(keys), sum(stays[other] for other in keys)) for key, keys in cluster.items()]
+    return [
+        (key, stays[key], min(keys), len(keys), sum(stays[other] for other in keys)) for key, keys in cluster.items()
+    ]
 
 
 def test_clusters_equal_brute_force(spark, exports):
     rng = random.Random(3)
-    odd = ["ANNA  Lee", " anna\tlee\n", "anna le", "annal", "annale", "anna ele", "Zoë Ōta", "zoe ōta", "X", " ", "", "Bo"]
+    odd = [
+        "ANNA  Lee",
+        " anna\tlee\n",
+        "anna le",
+        "annal",
+        "annale",
+        "anna ele",
+        "Zoë Ōta",
+        "zoe ōta",
+        "X",
+        " ",
+        "",
+        "Bo",
+    ]
     long = ["q" * 400 + ending for ending in ("a", "b", "", "cc")]
     names = {
         "p1": odd + long + ["".join(rng.choices("ab😀", k=rng.randint(5, 8))) for _ in range(300)],
         "p2": ["anna lea"] + ["".join(rng.choices("ab", k=rng.randint(5, 12))) for _ in range(300)],
     }
     stays = [stay("2025-02-01", "2025-02-02", property_id=key, guest_name=name) for key in names for name in names[key]]
-    ignored = [stay("2025-02-01", "2025-02-02", guest_name="anna lee", **{column: None}) for column in ("property_id", "status")]
+    ignored = [
+        stay("2025-02-01", "2025-02-02", guest_name="anna lee", **{column: None})
+        for column in ("property_id", "status")
+    ]
     expected = sorted((key, *row) for key in names for row in clusters_by_brute_force(names[key]))
     assert max(row[4] for row in expected) > 20
     assert values(queries.guest_name_clusters(spark, exports(reservations=stays + ignored).location)) == expected

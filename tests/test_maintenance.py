@@ -68,8 +68,14 @@ def test_no_expense_form_is_appended_twice(exports, open_warehouse):
     for _ in range(2):
         warehouse = open_warehouse(seed)
         receipts = maintenance.append_expenses(warehouse, seed.read("expense_entries"))
-        assert values(receipts, "outcome", "category_total") == [("appended", 11), ("appended", 11), ("forbidden", None)]
-        assert values(warehouse.read("expenses"), "created_by", "note", "month")[1:] == [(admin, "Towels", date(2025, 2, 1))] * 2
+        assert values(receipts, "outcome", "category_total") == [
+            ("appended", 11),
+            ("appended", 11),
+            ("forbidden", None),
+        ]
+        assert values(warehouse.read("expenses"), "created_by", "note", "month")[1:] == [
+            (admin, "Towels", date(2025, 2, 1))
+        ] * 2
         assert len(set(values(warehouse.read("expenses"), "id"))) == 3
         assert values(warehouse.read(maintenance.REFUSED_ENTRIES), "entry_id", "outcome") == [(2, "forbidden")]
 
@@ -89,10 +95,18 @@ def test_offboarding_reaches_the_kpis_and_a_rerun_removes_nothing_more(spark, ex
     for _ in range(2):
         warehouse = open_warehouse(seed)
         maintenance.offboard(warehouse, TODAY)
-        assert values(warehouse.read("reservations"), "id", "unit_id") == [("borrowed", None), ("dangling", "ghost"), ("own", "u1")]
+        assert values(warehouse.read("reservations"), "id", "unit_id") == [
+            ("borrowed", None),
+            ("dangling", "ghost"),
+            ("own", "u1"),
+        ]
         assert values(warehouse.read("monthly_kpis"), "property_id") == [("ghost",), ("p1",)]
         assert warehouse.read(maintenance.REMOVAL_LOG).count() == 4
 
     chosen = spark.sql("VALUES 'u1', 'u1', 'ghost' t(id)")
     maintenance.offboard(warehouse, TODAY, property_ids=chosen, unit_ids=chosen)
-    assert values(warehouse.read("reservations"), "id", "unit_id") == [("borrowed", None), ("dangling", "ghost"), ("own", None)]
+    assert values(warehouse.read("reservations"), "id", "unit_id") == [
+        ("borrowed", None),
+        ("dangling", "ghost"),
+        ("own", None),
+    ]

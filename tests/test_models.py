@@ -80,7 +80,9 @@ def test_cancellation_risk_beats_the_base_rate(spark, sample_dir):
 def test_risk_is_a_probability_that_ignores_the_outcome_it_predicts(awkward, score_from):
     reservations, _ = awkward
     altered = reservations.withColumn("status", from_day(score_from, "status", "cancelled"))
-    scores = [values(cancellation_risk(rows, score_from), "reservation_id", "probability") for rows in (reservations, altered)]
+    scores = [
+        values(cancellation_risk(rows, score_from), "reservation_id", "probability") for rows in (reservations, altered)
+    ]
     assert scores[0] == scores[1] and all(0 < probability < 1 for _, probability in scores[0])
 
 
@@ -97,12 +99,17 @@ def test_predicted_rates_ignore_the_amounts_they_predict(awkward):
     reservations, properties = awkward
     score_from = date(2025, 1, 1)
     altered = reservations.withColumn("net_amount", from_day(score_from, "net_amount", F.col("net_amount") * 3))
-    rates = [values(nightly_rate_model(rows, properties, score_from).drop("actual_rate")) for rows in (reservations, altered)]
+    rates = [
+        values(nightly_rate_model(rows, properties, score_from).drop("actual_rate")) for rows in (reservations, altered)
+    ]
     assert rates[0] == rates[1] and all(0 < predicted < math.inf for _, _, predicted in rates[0])
 
 
 def test_a_new_property_is_compared_with_the_mean_of_all(spark, exports):
-    earlier = [stay("2024-05-01", "2024-05-03", amount, property_id=key) for key, amount in (("a", 100), ("a", 300), ("b", 800))]
+    earlier = [
+        stay("2024-05-01", "2024-05-03", amount, property_id=key)
+        for key, amount in (("a", 100), ("a", 300), ("b", 800))
+    ]
     later = [stay("2025-01-01", "2025-01-05", 100, id=key, property_id=key) for key in ("a", "new", "unknown")]
     tables = exports(rental_properties=[prop("a"), prop("b"), prop("new")], reservations=earlier + later)
     scored = queries.nightly_rate_model(spark, tables.location)
@@ -111,7 +118,9 @@ def test_a_new_property_is_compared_with_the_mean_of_all(spark, exports):
 
 def test_the_forecast_beats_the_books(spark, sample_dir):
     forecast = queries.occupancy_forecast(spark, sample_dir)
-    assert values(forecast.drop("forecast_stays")) == sorted(tuple(row.values()) for row in sql_result(sample_dir, "books_and_outcome"))
+    assert values(forecast.drop("forecast_stays")) == sorted(
+        tuple(row.values()) for row in sql_result(sample_dir, "books_and_outcome")
+    )
     nights = forecast.toPandas()
 
     def error(column: str) -> float:
@@ -123,7 +132,10 @@ def test_the_forecast_beats_the_books(spark, sample_dir):
 def test_the_forecast_ignores_later_bookings(awkward):
     reservations, properties = awkward
     known = reservations.where(F.isnull("booked_at") | (F.col("booked_at") < moment("2025-02-01 00:00")))
-    forecasts = [values(occupancy_forecast(rows, properties, date(2025, 2, 1)).drop("actual_stays")) for rows in (reservations, known)]
+    forecasts = [
+        values(occupancy_forecast(rows, properties, date(2025, 2, 1)).drop("actual_stays"))
+        for rows in (reservations, known)
+    ]
     assert forecasts[0] == forecasts[1] and all(on_books <= stays < math.inf for _, _, on_books, stays in forecasts[0])
 
 
@@ -138,7 +150,9 @@ def test_each_property_is_nearest_to_its_own_segment(spark, sample_dir):
     assert (nearest == segments["segment"]).all()
 
 
-@pytest.mark.parametrize(("lengths", "expected"), [([], []), ([2, 2], [1, 1]), ([1, 1, 1, 1, 2, 3, 9], [1, 1, 1, 1, 2, 3, 4])])
+@pytest.mark.parametrize(
+    ("lengths", "expected"), [([], []), ([2, 2], [1, 1]), ([1, 1, 1, 1, 2, 3, 9], [1, 1, 1, 1, 2, 3, 4])]
+)
 def test_segments_of_few_different_profiles(spark, exports, lengths, expected):
     tables = exports(
         rental_properties=[prop(f"p{number}") for number in range(len(lengths))],

@@ -85,14 +85,23 @@ def test_the_stored_record_is_ready_to_display(run):
         ("Management Fee (20.0%)", "£-400.00"),
         ("Net Profit for Owner", "£1,610.00"),
     ]
-    assert [tuple(point.values()) for point in record["revenue_series"]] == [("Jun 24", 0), ("Jan 25", 2000), ("Feb 25", 2000)]
+    assert [tuple(point.values()) for point in record["revenue_series"]] == [
+        ("Jun 24", 0),
+        ("Jan 25", 2000),
+        ("Feb 25", 2000),
+    ]
     assert [point["value"] for point in record["occupancy_series"]] == [3.3, 6.5, 10.7]
-    assert [(source["source"], source["text"]) for source in record["sources"]] == [("<b>vrbo", "£2,000.00"), ("agoda", "—")]
+    assert [(source["source"], source["text"]) for source in record["sources"]] == [
+        ("<b>vrbo", "£2,000.00"),
+        ("agoda", "—"),
+    ]
     assert record["paragraphs"] == ["First <i>.", "Second."]
 
 
 def test_the_document_is_well_formed_and_escapes_what_people_wrote(run):
-    document = ElementTree.fromstring(keyed(run[0].read("report_documents/2025-02"), "report_key")["p1/2025-02"]["document"])
+    document = ElementTree.fromstring(
+        keyed(run[0].read("report_documents/2025-02"), "report_key")["p1/2025-02"]["document"]
+    )
     figures, trends, text = document.findall("body/section")
     assert figures.findtext("h1") == "Sea & <Sky> 100%"
     assert len(figures.findall("div/div")) == 6
@@ -136,7 +145,9 @@ def test_a_test_run_addresses_no_owner_and_a_rerun_replaces_only_its_month(seed,
     assert len(keyed(warehouse.read("monthly_reports"), "property_id", "month")) == 6
 
 
-@pytest.mark.parametrize("mistake", [{"test_mode": True}, {"month_override": "2025-13"}, {"month_override": "2025-02-01"}])
+@pytest.mark.parametrize(
+    "mistake", [{"test_mode": True}, {"month_override": "2025-13"}, {"month_override": "2025-02-01"}]
+)
 def test_bad_options_are_refused(mistake):
     with pytest.raises(ValueError):
         replace(OPTIONS, **mistake)
@@ -155,7 +166,9 @@ def test_a_failing_model_is_retried_and_then_reported(spark):
             raise TimeoutError("no answer")
         return "Fine."
 
-    digests = spark.sql("SELECT digest AS property_id, DATE '2025-02-01' AS month, digest FROM VALUES 'slow', 'broken' t(digest)")
+    digests = spark.sql(
+        "SELECT digest AS property_id, DATE '2025-02-01' AS month, digest FROM VALUES 'slow', 'broken' t(digest)"
+    )
     replies = commentary.generate_commentary(digests, flaky, moment("2025-03-01 06:00"), pause=0)
     assert values(replies, "property_id", "reply_text", "error_message") == [
         ("broken", None, "TimeoutError: no answer"),

@@ -12,7 +12,10 @@ from tests.compare import values
 @pytest.mark.parametrize("within", [[], ["key"], ["key", "parity"]])
 def test_positions_equal_a_window_when_a_hot_group_spans_partitions(spark, within):
     rows = spark.range(3000).selectExpr(
-        "id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN id % 40 END AS key", "id % 2 AS parity", "nullif(id % 11, 0) AS rank"
+        "id",
+        "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN id % 40 END AS key",
+        "id % 2 AS parity",
+        "nullif(id % 11, 0) AS rank",
     )
     order, group = [F.desc("rank"), "id"], Window.partitionBy(*within)
     expected = rows.select("id", F.row_number().over(group.orderBy(*order)).alias("position"), F.count("*").over(group))

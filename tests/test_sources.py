@@ -1,6 +1,5 @@
 """Reading exports, publishing to a warehouse, and scratch space."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -34,9 +33,17 @@ def test_a_table_that_is_a_single_file_can_be_streamed(spark, tmp_path):
 
 
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
-    rows = spark.sql("SELECT 1 id, 'x' external_id, 'House' name, 'o@owners.example' owner_email, NULL currency, 0 extra")
+    rows = spark.sql(
+        "SELECT 1 id, 'x' external_id, 'House' name, 'o@owners.example' owner_email, NULL currency, 0 extra"
+    )
     [row] = records(conform_table(rows, "rental_properties"))
-    assert (row["id"], row["currency"], row["mgmt_fee_pct"], row["active"], row["location"]) == ("1", None, 20, True, None)
+    assert (row["id"], row["currency"], row["mgmt_fee_pct"], row["active"], row["location"]) == (
+        "1",
+        None,
+        20,
+        True,
+        None,
+    )
     assert "extra" not in row
     with pytest.raises(ValueError, match="owner_email"):
         conform_table(rows.drop("owner_email"), "rental_properties")

@@ -71,7 +71,12 @@ def dated(start: Callable) -> Callable:
     [
         ("stream_source_mix", dated(source_mix.stream_source_mix), "pms_responses", source_mix.SOURCE_MIX),
         ("stream_feed_health", monitors.stream_feed_health, "pms_responses", monitors.FEED_HEALTH),
-        ("stream_forward_occupancy", dated(monitors.stream_forward_occupancy), "reservations", monitors.FORWARD_OCCUPANCY),
+        (
+            "stream_forward_occupancy",
+            dated(monitors.stream_forward_occupancy),
+            "reservations",
+            monitors.FORWARD_OCCUPANCY,
+        ),
         ("stream_booking_pickup", monitors.stream_booking_pickup, "reservations", monitors.BOOKING_PICKUP),
     ],
 )
@@ -100,7 +105,9 @@ def test_syncing_batch_by_batch_equals_one_sync(deliver, open_warehouse):
         (warehouse.read("rental_units"), "upsert_units"),
         (warehouse.read("sync_runs").where("id NOT LIKE 's%'").drop("id"), "sync_run_log"),
     ):
-        assert_same_rows(records(rows), [{column: row[column] for column in rows.columns} for row in sql_result(data_dir, name)])
+        assert_same_rows(
+            records(rows), [{column: row[column] for column in rows.columns} for row in sql_result(data_dir, name)]
+        )
     assert warehouse.read("unit_nights").count() == len(sql_result(data_dir, "merged_nights"))
 
 

@@ -40,7 +40,9 @@ def seed(spark, tmp_path_factory) -> Exports:
                 booking("too old", startDate="2024-03-13"),
             ),
             page(13, booking("not managed"), property_id="closed"),
-            page(21, booking("twice", source="expedia", status="cancelled", dateModified="2025-03-01 00:00:00"), batch=2),
+            page(
+                21, booking("twice", source="expedia", status="cancelled", dateModified="2025-03-01 00:00:00"), batch=2
+            ),
             page(22, booking("roomed", total=80, roomID="new", dateModified="2025-03-09 03:00:00"), batch=2),
             page(23, {"roomID": "new"}, endpoint="rooms", batch=2),
             response(24, "reservations", {"success": False, "message": "Slow down " * 60}, batch=2),
@@ -67,12 +69,19 @@ def test_first_arrival_fixes_some_columns_and_last_arrival_the_others(synced):
     twice, moved = merged["twice"], merged["moved"]
     assert (twice["source"], twice["status"], twice["net_amount"]) == ("airbnb", "cancelled", 0)
     assert json.loads(twice["raw_payload"])["source"] == "expedia"
-    assert (moved["id"], moved["source"], moved["check_in"], moved["nights"]) == ("stored", "vrbo", date(2025, 2, 10), 2)
+    assert (moved["id"], moved["source"], moved["check_in"], moved["nights"]) == (
+        "stored",
+        "vrbo",
+        date(2025, 2, 10),
+        2,
+    )
     assert moved["synced_at"] is not None and merged["untouched"]["synced_at"] is None
 
 
 def test_a_room_counts_from_the_batch_that_sends_it(synced):
-    units, merged = keyed(synced.read("rental_units"), "external_room_id"), keyed(synced.read("reservations"), "external_id")
+    units, merged = keyed(synced.read("rental_units"), "external_room_id"), keyed(
+        synced.read("reservations"), "external_id"
+    )
     assert (merged["twice"]["unit_id"], merged["roomed"]["unit_id"]) == (None, units["new"]["id"])
     assert units["room-u1"] == unit("u1", active=False, name="Renamed", max_occupancy=None)
 

@@ -51,7 +51,9 @@ def test_a_direct_share_of_exactly_five_percent_raises_no_alert(spark, exports):
     direct = {"at": "5.00", "below": "4.99", "refunded": "-95.00"}
     tables = exports(
         rental_properties=[prop(name) for name in direct],
-        reservations=[night(-30, property_id=name, net_amount=amount, source="Walk-In") for name, amount in direct.items()]
+        reservations=[
+            night(-30, property_id=name, net_amount=amount, source="Walk-In") for name, amount in direct.items()
+        ]
         + [night(0, property_id=name, net_amount=95, source="phone") for name in direct],
     )
     assert values(revenue.direct_share_alerts(spark, tables.location), "property_id") == [("below",)]

@@ -23,7 +23,14 @@ def data_dir(tmp_path_factory) -> str:
     return write_tables(
         tmp_path_factory.mktemp("worked"),
         rental_properties=[
-            prop("p1", name="Quay House", location="Bay", total_units=2, cleaning_fee_per_turnover=30, linen_fee_per_turnover=10),
+            prop(
+                "p1",
+                name="Quay House",
+                location="Bay",
+                total_units=2,
+                cleaning_fee_per_turnover=30,
+                linen_fee_per_turnover=10,
+            ),
             prop("p2", currency="EUR", mgmt_fee_pct=15),
         ],
         rental_units=[unit("u1"), unit("u2"), unit("u3", active=False)],
@@ -88,7 +95,19 @@ def test_a_pack_holds_every_period_with_the_sources_and_the_trend(spark, data_di
 
 def test_printed_report(spark, data_dir):
     assert values(reports.owner_report(spark, data_dir, AS_OF)) == [
-        ("p1", "Quay House — February 2024", "£646.67", "12.1%", "£92.38", "£11.15", "3", "2.33", "+223.3%", "+304.2%", "£292.01")
+        (
+            "p1",
+            "Quay House — February 2024",
+            "£646.67",
+            "12.1%",
+            "£92.38",
+            "£11.15",
+            "3",
+            "2.33",
+            "+223.3%",
+            "+304.2%",
+            "£292.01",
+        )
     ]
 
 
@@ -129,7 +148,9 @@ def test_alerts(spark, data_dir):
         ("p2", "amber", "Direct bookings only 0.0% of revenue — heavy OTA dependence"),
         ("p2", "red", "7 unsold nights in next 7 days (100% empty)"),
     ]
-    assert values(revenue.unsold_alerts_exact_week(spark, data_dir, AS_OF), "property_id", "unsold") == [("p1", 13), ("p2", 7)]
+    assert values(
+        revenue.unsold_alerts_exact_week(spark, data_dir, AS_OF), "property_id", "unsold"
+    ) == [("p1", 13), ("p2", 7)]
 
 
 def test_an_empty_single_unit_is_only_marked_down_by_the_corrected_advice(spark, data_dir):
@@ -142,7 +163,9 @@ def test_an_empty_single_unit_is_only_marked_down_by_the_corrected_advice(spark,
 
 
 def test_repeat_guests(spark, data_dir):
-    assert values(channels.repeat_ota_guests(spark, data_dir)) == [(1, "Guest A", "booking.com", 2, date(2024, 1, 30), 460, 69)]
+    assert values(channels.repeat_ota_guests(spark, data_dir)) == [
+        (1, "Guest A", "booking.com", 2, date(2024, 1, 30), 460, 69)
+    ]
 
 
 def test_narrowing_to_one_property_gives_its_own_row(spark, data_dir):

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from staylytics.operators.scope import property_scope
 from staylytics.plans import dashboards, kpi_tables, maintenance, monthly_report, sync
 from staylytics.queries.catalog import all_queries
 from staylytics.session import build_session
@@ -116,7 +117,8 @@ def _stream(args: argparse.Namespace) -> bool:
 
 def _query(args: argparse.Namespace) -> bool:
     """Run a ready-made query on Parquet exports, and show its first rows or write all of them."""
-    rows = _dated(all_queries()[args.name], args.as_of)(build_session(), args.input)
+    query = _dated(all_queries()[args.name], args.as_of)
+    rows = property_scope(query(build_session(), args.input), args.property)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -173,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, reading)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--output", help="new folder for the result as Parquet")
+    query.add_argument("--property", help="keep the rows of this property id only")
     command("list-queries", _list_queries)
     return parser
 

@@ -14,9 +14,14 @@ from staylytics.sources.warehouse import Warehouse
 LEDGER = "stay_ledger"
 
 
+def has_current_ledger(tables: Tables) -> bool:
+    """Whether a ledger was published from the reservations as they are. Exports can change unseen."""
+    return isinstance(tables, Warehouse) and 0 < tables.version("reservations") <= tables.version(LEDGER)
+
+
 def read_ledger(tables: Tables, months: MonthRange | None = None) -> DataFrame:
-    """The published ledger if there is one, which is far smaller than the reservations it comes from."""
-    if not tables.has(LEDGER):
+    """The published ledger if it is current, being far smaller than the reservations; else a new one."""
+    if not has_current_ledger(tables):
         return kpis.stay_months(tables.read("reservations"), months)
     ledger = tables.read(LEDGER)
     return ledger if months is None else ledger.where(F.col("month").between(*months))

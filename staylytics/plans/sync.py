@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staylytics.operators import history, normalize, runs, upserts
 from staylytics.operators.merge import replace_rows
 from staylytics.operators.scope import checking_in
-from staylytics.plans.kpi_tables import LEDGER, refresh_kpi_tables, update_kpi_tables
+from staylytics.plans.kpi_tables import has_current_ledger, refresh_kpi_tables, update_kpi_tables
 from staylytics.sources import feed
 from staylytics.sources.exports import Tables
 from staylytics.sources.scratch import checkpoint
@@ -158,9 +158,10 @@ def logged(warehouse: Warehouse, sync: Sync) -> Iterator[None]:
 
 def apply_sync(warehouse: Warehouse, sync: Sync, keep_history: bool = False) -> None:
     """Merge units, then reservations, and bring the KPI tables up to date."""
+    can_update_kpis = has_current_ledger(warehouse)
     merge_units(warehouse, sync)
     merge_reservations(warehouse, sync)
-    if warehouse.is_published(LEDGER):
+    if can_update_kpis:
         before = checkpoint(sync.overwritten)
         update_kpi_tables(warehouse, sync.as_of, before, upserts.upsert_reservations(before, sync.reservation_changes))
     else:

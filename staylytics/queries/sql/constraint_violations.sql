@@ -1,4 +1,4 @@
--- States the reference and category rules, for tables whose keys and required columns are sound.
+-- States the foreign-key and category rules, for tables whose keys and required columns are sound.
 SELECT table_name, row_key, column_name, 'foreign_key' AS rule, target AS bad_value
 FROM ${table_links}
 ANTI JOIN (

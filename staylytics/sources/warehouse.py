@@ -52,6 +52,10 @@ class Warehouse:
     def is_published(self, name: str) -> bool:
         return name in self._state["tables"]
 
+    def version(self, name: str) -> int:
+        """The version of the manifest that last changed a table; 0 if it has not been published."""
+        return self._state["tables"][name]["version"] if self.is_published(name) else 0
+
     def has(self, name: str) -> bool:
         return self.is_published(name) or (self._seed is not None and self._seed.has(name))
 
@@ -158,5 +162,9 @@ class Warehouse:
         return [f"{folder}/{year}" for year in Folder(self.spark, path).names("year=*")]
 
     def _record(self, name: str, rows: DataFrame, file_format: str, folders: list[str]) -> None:
-        schema = rows.schema.jsonValue()
-        self._state["tables"][name] = {"folders": folders, "format": file_format, "schema": schema}
+        self._state["tables"][name] = {
+            "version": self._state["version"] + 1,
+            "folders": folders,
+            "format": file_format,
+            "schema": rows.schema.jsonValue(),
+        }

@@ -49,9 +49,9 @@ def test_problems_show_in_the_exit_status(run, exports):
 
 
 def test_a_query_is_run_by_name(run, exports, spark, tmp_path):
-    exports(reservations=[stay("2025-03-14", "2025-03-15", 140)])
-    assert run("query", "pace_forecast") == 0
-    assert values(spark.read.parquet(str(tmp_path / "warehouse"))) == [(310,)]
+    exports(rental_properties=[prop("p1"), prop("p2")], reservations=[stay("2025-03-14", "2025-03-15", 140)])
+    assert run("query", "property_cards", "--property", "p1") == 0
+    assert values(spark.read.parquet(str(tmp_path / "warehouse")), "property_id", "revenue_mtd") == [("p1", 140)]
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from staylytics.sources.database import Database
 from staylytics.sources.exports import FORMAT_OPTIONS, Exports, conform_table
 from staylytics.sources.scratch import shared_folder
 from tests.builders import prop, stay, write_rows
@@ -49,6 +50,22 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark):
         conform_table(rows.drop("owner_email"), "rental_properties")
 
 
+@pytest.mark.parametrize("connections", [1, 2, 5])
+def test_the_ranges_read_from_a_database_hold_each_row_once(spark, connections):
+    logins = spark.range(200).selectExpr("if(id > 0, md5(string(id)), NULL) AS id")
+    sizes = []
+
+    def jdbc(url, table, predicates, properties):
+        """Stands in for a database: Spark itself answers each connection's condition."""
+        sizes.extend(logins.where(condition).count() for condition in predicates)
+        return logins.where(" OR ".join(predicates))
+
+    session = SimpleNamespace(read=SimpleNamespace(jdbc=jdbc))
+    users = Database(session, "jdbc:none", {"portal_users": "logins"}, connections=connections).read("portal_users")
+    assert (users.columns, users.count(), sum(sizes), len(sizes)) == (["id", "email"], 200, 200, connections)
+    assert min(sizes) > 100 / connections
+
+
 def test_a_table_comes_from_the_seed_until_it_is_published(exports, open_warehouse):
     seed = exports(rental_properties=[prop("p1")])
     warehouse = open_warehouse(seed)

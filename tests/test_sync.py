@@ -11,7 +11,7 @@ from staylytics.plans.kpi_tables import control_totals, refresh_kpi_tables
 from staylytics.plans.maintenance import create_warehouse
 from staylytics.sources.exports import Exports
 from staylytics.sources.warehouse import Warehouse
-from tests.builders import TODAY, booking, moment, page, prop, response, stay, unit, write_tables
+from tests.builders import TODAY, booking, land, moment, page, prop, response, stay, unit, write_tables
 from tests.compare import assert_same_rows, keyed, records, values
 
 PUBLISHED = ("rental_units", "reservations", "unit_nights", "monthly_kpis", "monthly_source_mix", "sync_runs")
@@ -122,14 +122,16 @@ def test_a_crash_a_stop_and_a_rerun_end_in_the_same_tables(seed, synced, open_wa
     def new_runs() -> list[tuple]:
         return values(open_warehouse().read("sync_runs").where("id != 'earlier'"), "status", "error_message")
 
-    refresh_kpi_tables(open_warehouse(seed), TODAY)
+    create_warehouse(open_warehouse(), seed)
+    refresh_kpi_tables(open_warehouse(), TODAY)
     with pytest.raises(OSError):
         run(OSError("disk full"))
     assert new_runs() == [("failed", "OSError: disk full")] * 2
     with pytest.raises(SystemExit):
         run(SystemExit())
     assert new_runs() == [("running", None)] * 2
-    assert not open_warehouse().has("reservations")
+    for name in ("rental_units", "reservations"):
+        assert_same_rows(records(open_warehouse().read(name)), records(seed.read(name)))
     assert values(open_warehouse().read("monthly_kpis"), "month") == [(date(2024, 11, 1),), (date(2025, 1, 1),)]
 
     for _ in range(2):
@@ -192,6 +194,14 @@ def test_a_sync_rewrites_only_the_years_it_changes(exports, open_warehouse):
         assert [folder[-4:] for folder in warehouse.folders(name) if folder in folders] == ["2022", "2023"]
 
 
+def test_a_ledger_from_older_exports_is_not_carried_forward(exports, open_warehouse):
+    seed = exports(reservations=[stay("2025-02-01", "2025-02-02", 100)])
+    refresh_kpi_tables(open_warehouse(seed), TODAY)
+    land(seed.location, "reservations", [stay("2025-02-03", "2025-02-04", 50)])
+    job.daily_sync(open_warehouse(seed), seed.read("pms_responses"), TODAY)
+    assert values(open_warehouse().read("monthly_kpis"), "room_revenue") == [(150,)]
+
+
 def test_reversing_the_last_priced_stay_makes_revenue_unknown_again(exports):
     stays = [stay("2025-01-30", "2025-02-02", 100, id="priced"), stay("2025-02-05", "2025-02-06", None)]
     reservations = exports(reservations=stays).read("reservations")

@@ -79,13 +79,15 @@ def approx_frequent_guests(reservations: DataFrame, min_share: float = 0.001) ->
     may be too high by a quarter of `min_share` of all stays, and is never too low.
     """
     tracked, reportable = round(11 / min_share), round(2 / min_share)
-    # Spark cannot combine zero sketches, so one nameless row is always there.
+    # Spark fails in any task that has no sketch to combine. So one nameless row is always there, and
+    # the few sketches of the merge groups are brought together before they are combined.
     nobody = reservations.sparkSession.range(0, 1, numPartitions=1).selectExpr("string(NULL) AS guest")
     names = guest_stays(reservations).select("guest").union(nobody)
     sketches = (
         names.withColumn("merge_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.count("guest").alias("stays"), F.expr(f"approx_top_k_accumulate(guest, {tracked}) AS sketch"))
+        .repartition(1)
     )
     merged = sketches.selectExpr("sum(stays) AS total_stays", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     frequent = merged.selectExpr(

@@ -84,7 +84,7 @@ class Sync:
     @cached_property
     def overwritten(self) -> DataFrame:
         """The stored reservations that the sync changes, as they were."""
-        return history.of_bookings(self.stored_reservations, self.reservation_changes)
+        return history.of_bookings(self.stored_reservations.select(*history.REVENUE_COLUMNS), self.reservation_changes)
 
     @cached_property
     def landed_runs(self) -> DataFrame:
@@ -104,12 +104,9 @@ def quarantine(warehouse: Warehouse, rejects: dict[str, DataFrame]) -> dict[str,
 
 def merge_units(warehouse: Warehouse, sync: Sync) -> None:
     """Publish the merged units, and quarantine the rooms that have no id."""
-    warehouse.publish(
-        replace={"rental_units": upserts.upsert_units(sync.stored_units, sync.unit_changes)},
-        append=quarantine(
-            warehouse, {REJECTED_ROOMS: sync.rooms.where("rejected").withColumn("reason", F.lit("missing_id"))}
-        ),
-    )
+    merged = upserts.upsert_units(sync.stored_units, sync.unit_changes)
+    rejects = {REJECTED_ROOMS: sync.rooms.where("rejected").withColumn("reason", F.lit("missing_id"))}
+    warehouse.publish(replace={"rental_units": merged}, append=quarantine(warehouse, rejects))
 
 
 def merge_reservations(warehouse: Warehouse, sync: Sync) -> None:

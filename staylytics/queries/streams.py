@@ -35,7 +35,7 @@ def stream_forward_occupancy(spark: SparkSession, data_dir: str, as_of: date = A
     """The booked nights and revenue of the next 60 days, from a stream of reservations."""
     warehouse, reservations = trial_warehouse(spark, data_dir), Exports(spark, data_dir).stream("reservations")
     monitors.stream_forward_occupancy(reservations, warehouse, as_of).awaitTermination()
-    return unrounded_as_double(warehouse.read(monitors.FORWARD_OCCUPANCY))
+    return unrounded_as_double(warehouse.read(monitors.forward_occupancy_table(as_of)))
 
 
 def stream_booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:

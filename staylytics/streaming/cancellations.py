@@ -23,13 +23,14 @@ def stream_cancellations(
 
     Each batch must land whole, and batches in ascending order. The stream remembers the first and
     last version that each micro-batch brought of a booking, and all it writes are appends.
+    The stored reservations must date from before the responses, so do not sync the same warehouse.
     """
     state = StreamState(warehouse, CANCELLATIONS)
 
     def apply(landed: DataFrame) -> None:
         sync = Sync(warehouse, state.unapplied(landed), as_of)
         arrived = sync.accepted.select(*history.VERSION_COLUMNS)
-        earlier = history.of_bookings(state.read("versions", like=arrived), arrived)
+        earlier = history.of_bookings(state.read_or_empty("versions", like=arrived), arrived)
         versions = checkpoint(history.booking_versions(sync.stored_reservations, arrived.unionByName(earlier)))
         events = history.cancellations(versions).join(sync.parsed, "response_id", "left_semi")
         remembered = {state.table("versions"): first_and_last(arrived, "external_id", ARRIVAL_ORDER)}

@@ -18,15 +18,19 @@ from staylytics.sources.scratch import scratch_table
 from staylytics.sources.warehouse import Warehouse
 from staylytics.streaming.sinks import StreamState, merge_groups, start_aggregate, start_stream
 
-FORWARD_OCCUPANCY = "live_forward_occupancy"
 BOOKING_PICKUP = "booking_pickup"
 FEED_HEALTH = "feed_health"
 
 
+def forward_occupancy_table(as_of: date, horizon: int = HORIZON_DAYS) -> str:
+    """Each range of nights has a table and a stream of its own, as state kept for one is wrong for another."""
+    return f"live_forward_occupancy/{as_of}_{horizon}"
+
+
 def stream_forward_occupancy(
     reservations: DataFrame, warehouse: Warehouse, as_of: date, horizon: int = HORIZON_DAYS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the stays and revenue of each active property's booked coming nights in `live_forward_occupancy`."""
+    """Keep the stays and revenue of each active property's booked coming nights in `forward_occupancy_table`."""
     nights = (
         coming_nights(reservations, as_of, horizon)
         .groupBy("property_id", "days_out")
@@ -40,7 +44,8 @@ def stream_forward_occupancy(
         carried(F.zeroifnull("revenue")).alias("revenue"),
         (100 * F.col("stays") / listed_units()).alias("occupancy_pct"),
     )
-    return start_aggregate(occupancy, warehouse, FORWARD_OCCUPANCY, ["property_id", "night"], every)
+    table = forward_occupancy_table(as_of, horizon)
+    return start_aggregate(occupancy, warehouse, table, ["property_id", "night"], every)
 
 
 def stream_booking_pickup(
@@ -76,7 +81,9 @@ def stream_feed_health(responses: DataFrame, warehouse: Warehouse, every: str |
 
     def apply(batch: DataFrame) -> None:
         changed = scratch_table(batch, warehouse.spark)
-        earlier = join_summary(state.read("calls", like=changed), changed.select(key).distinct(), key, "left_semi")
+        earlier = join_summary(
+            state.read_or_empty("calls", like=changed), changed.select(key).distinct(), key, "left_semi"
+        )
         calls = changed.unionByName(earlier).groupBy(call).agg(F.max("count").alias("copies"))
         hours = calls.groupBy(key).agg(
             F.expr("count(*) AS responses"),

@@ -61,9 +61,15 @@ class StreamState:
     def table(self, part: str) -> str:
         return f"state/{self._stream}/{part}"
 
-    def read(self, part: str, like: DataFrame) -> DataFrame:
+    def has(self, part: str) -> bool:
+        return self._warehouse.is_published(self.table(part))
+
+    def read(self, part: str) -> DataFrame:
+        return self._warehouse.read(self.table(part))
+
+    def read_or_empty(self, part: str, like: DataFrame) -> DataFrame:
         """A state table or, before the first micro-batch, no rows of the same shape as `like`."""
-        return self._warehouse.read(self.table(part)) if self._warehouse.has(self.table(part)) else like.limit(0)
+        return self.read(part) if self.has(part) else like.limit(0)
 
     def unapplied(self, responses: DataFrame) -> DataFrame:
         """The responses for which no `receipts` have been published."""

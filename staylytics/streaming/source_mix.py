@@ -16,6 +16,27 @@ from staylytics.streaming.sinks import StreamState, start_stream
 SOURCE_MIX = "live_source_mix"
 
 
+def _priced(records: DataFrame, details: DataFrame) -> DataFrame:
+    return normalize.type_bookings(normalize.backfill_totals(records, feed.last_details(details)))
+
+
+def _deciding_records(state: StreamState, parsed: DataFrame, properties: DataFrame, as_of: date) -> DataFrame:
+    """The first and last accepted record of each booking that the responses name, priced as now known."""
+    pages, details = feed.read_reservation_pages(parsed).drop("page"), feed.detail_responses(parsed)
+    named = pages.select("external_id").union(details.select("reservation_id"))
+    if state.has("details"):
+        named = checkpoint(named.distinct())
+        details = details.unionByName(
+            state.read("details").join(named.toDF("reservation_id"), "reservation_id", "left_semi")
+        )
+    columns = (*history.VERSION_COLUMNS, "record")
+    records = upserts.accepted_records(_priced(pages, details), properties, as_of).select(*columns)
+    if state.has("records"):
+        remembered = history.of_bookings(state.read("records"), named).select(pages.columns)
+        records = records.union(_priced(remembered, details).select(*columns))
+    return checkpoint(first_and_last(records, "external_id", feed.ARRIVAL_ORDER))
+
+
 def stream_source_mix(
     responses: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None
 ) -> StreamingQuery:
@@ -24,44 +45,30 @@ def stream_source_mix(
     Responses may come in any order. The stream remembers the first and last record of each booking
     as sent, and the detail responses, so a late detail can still price its booking. A micro-batch
     reworks only the bookings it names: they leave the ledger as they were and enter it as they are.
+    The stored reservations are its starting point and must not change afterwards.
     """
+    if 0 < warehouse.version(SOURCE_MIX) < warehouse.version("reservations"):
+        raise ValueError("The reservations have changed under this stream; start it on a warehouse of its own")
     state = StreamState(warehouse, SOURCE_MIX)
-    properties, reservations = warehouse.read("rental_properties"), warehouse.read("reservations")
 
     def apply(landed: DataFrame) -> None:
         parsed = checkpoint(feed.parse_responses(landed))
-        pages = feed.read_reservation_pages(parsed).drop("page")
-        new_details = feed.detail_responses(parsed)
-        touched = checkpoint(pages.select("external_id").union(new_details.select("reservation_id")).distinct())
-
-        def priced(records: DataFrame, details: DataFrame) -> DataFrame:
-            typed = normalize.type_bookings(normalize.backfill_totals(records, feed.last_details(details)))
-            return upserts.accepted_records(typed, properties, as_of).select(*history.VERSION_COLUMNS, "record")
-
-        earlier_records = history.of_bookings(state.read("records", like=pages), touched)
-        earlier_details = state.read("details", like=new_details).join(
-            touched.toDF("reservation_id"), "reservation_id", "left_semi"
-        )
-        candidates = priced(
-            pages.unionByName(earlier_records.select(pages.columns)), new_details.unionByName(earlier_details)
-        )
-        records = checkpoint(first_and_last(candidates, "external_id", feed.ARRIVAL_ORDER))
-        known_records = state.read("records", like=records)
-
-        stored = history.of_bookings(reservations, records)
+        records = _deciding_records(state, parsed, warehouse.read("rental_properties"), as_of)
+        remembered = state.read_or_empty("records", like=records)
+        stored = history.of_bookings(warehouse.read("reservations"), records)
         ledger = kpis.restate(
-            warehouse.read(state.table("ledger")) if warehouse.has(SOURCE_MIX) else read_ledger(warehouse),
-            before=history.current_stays(history.as_versions(stored, history.of_bookings(known_records, records))),
+            state.read("ledger") if state.has("ledger") else read_ledger(warehouse),
+            before=history.current_stays(history.as_versions(stored, history.of_bookings(remembered, records))),
             after=history.current_stays(history.as_versions(stored, records)),
         )
         with warehouse.transaction():
             warehouse.publish(
                 replace={
                     state.table("ledger"): ledger,
-                    state.table("records"): replace_rows(known_records, records, ["external_id"]),
+                    state.table("records"): replace_rows(remembered, records, ["external_id"]),
                 },
-                append={state.table("details"): new_details},
+                append={state.table("details"): feed.detail_responses(parsed)},
             )
-            warehouse.publish({SOURCE_MIX: kpis.monthly_source_mix(warehouse.read(state.table("ledger")))})
+            warehouse.publish({SOURCE_MIX: kpis.monthly_source_mix(state.read("ledger"))})
 
     return start_stream(responses.where("endpoint IN ('reservations', 'detail')"), warehouse, SOURCE_MIX, apply, every)

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -75,7 +76,7 @@ def dated(start: Callable) -> Callable:
             "stream_forward_occupancy",
             dated(monitors.stream_forward_occupancy),
             "reservations",
-            monitors.FORWARD_OCCUPANCY,
+            monitors.forward_occupancy_table(TODAY),
         ),
         ("stream_booking_pickup", monitors.stream_booking_pickup, "reservations", monitors.BOOKING_PICKUP),
     ],
@@ -131,3 +132,20 @@ def test_a_late_detail_prices_its_booking_and_a_late_first_version_moves_it(deli
     ]
     deliver(dated(source_mix.stream_source_mix), "pms_responses", pieces, source_mix.SOURCE_MIX, tables)
     assert values(open_warehouse().read(source_mix.SOURCE_MIX), "source", "revenue", "nights") == [("agoda", 90, 2)]
+
+
+def test_the_source_mix_refuses_to_go_on_from_other_reservations(exports, open_warehouse):
+    seed = exports(reservations=[stay("2025-01-05", "2025-01-06")])
+    warehouse = open_warehouse(seed)
+    source_mix.stream_source_mix(seed.stream("pms_responses"), warehouse, TODAY).awaitTermination()
+    warehouse.publish({"reservations": seed.read("reservations").limit(0)})
+    with pytest.raises(ValueError, match="reservations have changed"):
+        source_mix.stream_source_mix(seed.stream("pms_responses"), warehouse, TODAY)
+
+
+def test_forward_occupancy_takes_in_a_night_that_enters_the_horizon_the_next_day(exports, open_warehouse):
+    last_night, tomorrow = TODAY + timedelta(days=60), TODAY + timedelta(days=1)
+    seed = exports(rental_properties=[prop()], reservations=[stay(last_night, last_night + timedelta(days=5))])
+    for as_of, nights in ((TODAY, 1), (tomorrow, 2)):
+        monitors.stream_forward_occupancy(seed.stream("reservations"), open_warehouse(seed), as_of).awaitTermination()
+        assert open_warehouse().read(monitors.forward_occupancy_table(as_of)).count() == nights

@@ -48,9 +48,9 @@ def occupancy_forecast(
     calendar = active_properties(properties).selectExpr(
         "property_id", f"explode(sequence(0, {nights - 1})) AS days_out"
     )
-    figures = calendar.join(outcome, key, "left").join(pickup, key, "left").join(
-        capacity, "property_id", "left"
-    ).fillna(0)
+    figures = (
+        calendar.join(outcome, key, "left").join(pickup, key, "left").join(capacity, "property_id", "left").fillna(0)
+    )
     sold_late = F.sum("picked_up").over(Window.partitionBy("property_id").orderBy("days_out"))
     fill_rate = F.zeroifnull(F.try_divide(sold_late, sold_late + F.col("never_sold")))
     return figures.select(

@@ -85,9 +85,8 @@ def free_windows(reservations: DataFrame, units: DataFrame, availability: DataFr
     held = unit_stays(reservations).where(F.col("check_out") > as_of).select("unit_id", "check_in", "check_out")
     blocked = blocked_nights(availability).where(F.col("night") >= as_of).select("*", F.date_add("night", 1))
     end_of_time = rentable.select("unit_id", F.lit(date.max), F.lit(date.max))
-    busy = held.union(blocked).union(end_of_time).groupBy("unit_id", "check_in").agg(
-        F.max("check_out").alias("check_out")
-    )
+    obstacles = held.union(blocked).union(end_of_time)
+    busy = obstacles.groupBy("unit_id", "check_in").agg(F.max("check_out").alias("check_out"))
     earlier = Window.partitionBy("unit_id").orderBy("check_in").rowsBetween(Window.unboundedPreceding, -1)
     spans = busy.select(
         "unit_id",

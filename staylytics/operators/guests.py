@@ -105,7 +105,7 @@ def guest_name_keys(reservations: DataFrame) -> DataFrame:
 
 
 def _sharing_a_digest(rows: DataFrame) -> DataFrame:
-    """The rows whose `digest` occurs more than once. Only digests are shuffled to rule out the others."""
+    """The rows whose `digest` occurs more than once. Counting digests is far cheaper than grouping text."""
     shared = scratch_table(rows.groupBy("digest").count().where("count > 1").select("digest"))
     return rows.join(shared, "digest", "left_semi").drop("digest")
 

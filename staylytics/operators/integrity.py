@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructField, TimestampType
 
 from staylytics.operators.joins import join_summary
 from staylytics.sources.schemas import TABLES
@@ -55,9 +55,8 @@ def _table_violations(name: str, tables: Frames) -> Iterator[DataFrame]:
 
     for column, parent in table.references.items():
         if parent in tables:
-            dangling = rows.where(F.isnotnull(column)).join(
-                tables[parent].selectExpr(f"id AS {column}"), column, "left_anti"
-            )
+            known = tables[parent].selectExpr(f"id AS {column}")
+            dangling = rows.where(F.isnotnull(column)).join(known, column, "left_anti")
             yield findings(dangling, f"'{column}'", "foreign_key", column)
 
     for column, values in table.allowed.items():
@@ -73,21 +72,20 @@ def constraint_violations(tables: Frames) -> DataFrame:
     return _union(found for name in tables for found in _table_violations(name, tables))
 
 
+def _distinct_text(field: StructField) -> str:
+    """SQL for a column as text. A timestamp's own text would repeat when the clocks go back."""
+    value = f"unix_micros({field.name})" if isinstance(field.dataType, TimestampType) else field.name
+    return f"string({value})"
+
+
 def column_profile(tables: Frames) -> DataFrame:
     """Exact counts of rows, nulls and different values for each column, from one scan of each table."""
+    columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
 
     def values(name: str, rows: DataFrame) -> DataFrame:
-        # A timestamp's text depends on the time zone and can repeat when the clocks go back.
-        texts = (
-            f"string(unix_micros({field.name}))" if isinstance(
-                field.dataType, TimestampType
-            ) else f"string({field.name})"
-            for field in rows.schema
-        )
-        cells = rows.selectExpr(f"posexplode(array({', '.join(texts)})) AS (place, value)")
+        cells = rows.selectExpr(f"posexplode(array({', '.join(map(_distinct_text, rows.schema))})) AS (place, value)")
         return cells.selectExpr(f"{columns.index((name, rows.columns[0]))} + place AS column_no", "value")
 
-    columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
     frequencies = _union(values(name, rows) for name, rows in tables.items()).groupBy("column_no", "value").count()
     counts = frequencies.groupBy("column_no").agg(
         F.sum("count").alias("row_count"),

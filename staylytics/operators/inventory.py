@@ -28,9 +28,8 @@ def strict_occupancy(sales: DataFrame, units: DataFrame, availability: DataFrame
     """Occupancy and revenue per room against the nights that were not blocked, for every full month."""
     blocks = blocked_nights(availability).join(active_units(units), "unit_id")
     blocked = blocks.groupBy("property_id", month_of("night").alias("month")).agg(F.count("*").alias("blocks"))
-    months = available_room_nights(units, as_of).join(blocked, PROPERTY_MONTH, "left").join(
-        sales, PROPERTY_MONTH, "left"
-    )
+    capacity = available_room_nights(units, as_of)
+    months = capacity.join(blocked, PROPERTY_MONTH, "left").join(sales, PROPERTY_MONTH, "left")
     return months.selectExpr(
         *PROPERTY_MONTH,
         "full_month_room_nights AS capacity_nights",

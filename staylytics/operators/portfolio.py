@@ -91,9 +91,8 @@ def portfolio_headline(reservations: DataFrame, properties: DataFrame, as_of: da
     figures = _arrivals(reservations, as_of, days_ahead).join(scopes, "property_id", "full")
     scoped = figures.withColumn("scope", F.explode(F.array_compact(F.array("own_scope", F.lit(WHOLE_PORTFOLIO)))))
     even_if_idle = properties.sparkSession.range(0, 1, numPartitions=1).select(F.lit(WHOLE_PORTFOLIO).alias("scope"))
-    return scoped.unionByName(even_if_idle, allowMissingColumns=True).groupBy("scope").agg(
-        *_headline(as_of, days_ahead)
-    )
+    by_scope = scoped.unionByName(even_if_idle, allowMissingColumns=True).groupBy("scope")
+    return by_scope.agg(*_headline(as_of, days_ahead))
 
 
 def property_cards(reservations: DataFrame, properties: DataFrame, as_of: date, days_ahead: int = 30) -> DataFrame:

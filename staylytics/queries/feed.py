@@ -55,9 +55,8 @@ def read_reservation_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the refused and unreadable responses, and list them for fetching again."""
-    return _quarantined(
-        spark, data_dir, sync.FAILED_PAGES, feed.failed_pages(_parsed(spark, data_dir))
-    ).drop("response")
+    failures = feed.failed_pages(_parsed(spark, data_dir))
+    return _quarantined(spark, data_dir, sync.FAILED_PAGES, failures).drop("response")
 
 
 def normalize_rooms(spark: SparkSession, data_dir: str) -> DataFrame:

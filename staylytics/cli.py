@@ -115,6 +115,13 @@ def _stream(args: argparse.Namespace) -> bool:
     return True
 
 
+def _superseded(args: argparse.Namespace) -> bool:
+    """List the folders of a warehouse that no table uses any more, without removing them."""
+    for folder in Warehouse(build_session(), args.warehouse).superseded_folders():
+        print(folder)
+    return True
+
+
 def _query(args: argparse.Namespace) -> bool:
     """Run a ready-made query on Parquet exports, and show its first rows or write all of them."""
     query = _dated(all_queries()[args.name], args.as_of)
@@ -172,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--max-files", type=int, help="most files in one micro-batch")
+    command("superseded", _superseded).add_argument("warehouse")
     query = command("query", _query, reading)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--output", help="new folder for the result as Parquet")

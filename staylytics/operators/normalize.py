@@ -156,3 +156,9 @@ def rejected_reservations(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL").selectExpr(
         *RECORD_ORIGIN, "external_id", "sent_status AS status", "reason", "raw_payload"
     )
+
+
+def reject_undated(records: DataFrame) -> DataFrame:
+    """The bookings that were sent without a stay date, which the PMS can still be asked to complete."""
+    undated = rejected_reservations(records).where("reason = 'missing_date'")
+    return undated.select("response_id", "position", "external_id", "status")

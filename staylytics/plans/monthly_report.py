@@ -86,21 +86,25 @@ def audit_reports(warehouse: Warehouse, produced: DataFrame, options: ReportOpti
     return changes
 
 
+def _outcomes(pack: DataFrame) -> DataFrame:
+    amounts = (
+        f"if(outcome = 'produced', this.pnl.{name}, NULL) AS {name}" for name in ("gross_revenue", "net_profit_owner")
+    )
+    return pack.selectExpr("property_id", "month", "outcome", "recipient", "report_key", *amounts)
+
+
 def monthly_report_run(warehouse: Warehouse, options: ReportOptions) -> DataFrame:
-    """Run the job and return one outcome per active property. A failed property stops no other."""
+    """Run the job, and publish and return one outcome per active property. A failed one stops no other."""
     pack = commented_pack(warehouse, options)
     produced = reports.report_candidates(pack)
     records = checkpoint(reports.owner_report(produced))
+    tables = {
+        "report_documents": documents.render_documents(records, options.portal_url),
+        "outbox": reports.delivery_outbox(produced, options.portal_url),
+        "report_outcomes": _outcomes(pack),
+    }
     with warehouse.transaction():
         export_reports(warehouse, records, options)
-        warehouse.publish(
-            {
-                options.table("report_documents"): documents.render_documents(records, options.portal_url),
-                options.table("outbox"): reports.delivery_outbox(produced, options.portal_url),
-            }
-        )
+        warehouse.publish({options.table(kind): rows for kind, rows in tables.items()})
         audit_reports(warehouse, produced, options)
-    amounts = (
-        f"if(outcome = 'produced', this.pnl.{name}, NULL) AS {name}" for name in ("gross_revenue", "net_profit_owner")
-    )
-    return pack.selectExpr("property_id", "month", "outcome", "recipient", "report_key", *amounts)
+    return warehouse.read(options.table("report_outcomes"))

@@ -89,6 +89,11 @@ def rejected_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quarantined(spark, data_dir, sync.REJECTED_RESERVATIONS, rejects).drop("raw_payload")
 
 
+def reject_undated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and status of each booking that a sync skips because it came without a stay date."""
+    return normalize.reject_undated(normalize.booking_records(_parsed(spark, data_dir)))
+
+
 def sync_window(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The usable booking records that check in within a year of `as_of`."""
     return upserts.sync_window(normalize_reservations(spark, data_dir), as_of)

@@ -18,6 +18,11 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.column_profile({name: warehouse.read(name) for name in STORED_TABLES})
 
 
+def conform_table(spark: SparkSession, data_dir: str, name: str = "reservations") -> DataFrame:
+    """One export as the warehouse would load it: declared types, defaults filled in and nights derived."""
+    return Exports(spark, data_dir).read_conformed(name)
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows that break a required column, a key, a reference or the list of categories."""
     return maintenance.check_constraints(Exports(spark, data_dir))

@@ -12,6 +12,8 @@ SETTINGS = {
     # when that costs the next step a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed JSON is seconds of work, so small partitions are still worth a core each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "200k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs dozens of plans, so compiling their generated code should be quick and done once.
     "spark.sql.artifact.isolation.enabled": "false",

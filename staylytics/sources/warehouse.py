@@ -63,6 +63,14 @@ class Warehouse:
         """The folders that make up a published table, for any other tool to read."""
         return [f"{self.location}/{folder}" for folder in self._state["tables"][name]["folders"]]
 
+    def superseded_folders(self) -> Iterator[str]:
+        """Folders of earlier versions that no table uses any more. Those of a running job are left out."""
+        for name, table in self._state["tables"].items():
+            for write_id in Folder(self.spark, f"{self.location}/{name}").names("[0-9]*-*"):
+                if int(write_id.partition("-")[0]) <= self._state["version"]:
+                    unused = set(self._data_folders(name, f"{name}/{write_id}")) - set(table["folders"])
+                    yield from (f"{self.location}/{folder}" for folder in sorted(unused))
+
     def read(self, name: str) -> DataFrame:
         if not self.has(name):
             raise LookupError(f"There is no table {name} in {self.location} or its input")
@@ -152,14 +160,17 @@ class Warehouse:
 
     def _write_parquet(self, name: str, rows: DataFrame) -> list[str]:
         folder = self._fresh_folder(name)
-        path = f"{self.location}/{folder}"
+        if day := YEARLY_TABLES.get(name):
+            by_year = rows.withColumn("year", F.zeroifnull(F.year(day))).sortWithinPartitions("year", day)
+            by_year.write.partitionBy("year").parquet(f"{self.location}/{folder}")
+        else:
+            rows.write.parquet(f"{self.location}/{folder}")
+        return self._data_folders(name, folder)
+
+    def _data_folders(self, name: str, folder: str) -> list[str]:
         if name not in YEARLY_TABLES:
-            rows.write.parquet(path)
             return [folder]
-        day = YEARLY_TABLES[name]
-        by_year = rows.withColumn("year", F.zeroifnull(F.year(day))).sortWithinPartitions("year", day)
-        by_year.write.partitionBy("year").parquet(path)
-        return [f"{folder}/{year}" for year in Folder(self.spark, path).names("year=*")]
+        return [f"{folder}/{year}" for year in Folder(self.spark, f"{self.location}/{folder}").names("year=*")]
 
     def _record(self, name: str, rows: DataFrame, file_format: str, folders: list[str]) -> None:
         self._state["tables"][name] = {

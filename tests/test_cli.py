@@ -32,6 +32,7 @@ def test_a_day_of_jobs_on_one_warehouse(run, exports, open_warehouse):
     assert run("monthly-report", "--portal-url", "https://portal.example") == 0
     assert run("stream", "feed-health") == 0
     warehouse = open_warehouse()
+    assert main(["superseded", warehouse.location]) == 0
     assert values(
         warehouse.read("dashboards/owner/summary"), "latest_month", "net_profit_owner"
     ) == [(date(2025, 2, 1), 400)]
@@ -40,12 +41,13 @@ def test_a_day_of_jobs_on_one_warehouse(run, exports, open_warehouse):
     assert values(warehouse.read("feed_health"), "responses", "records") == [(1, 1)]
 
 
-def test_problems_show_in_the_exit_status(run, exports):
+def test_problems_show_in_the_exit_status(run, exports, open_warehouse):
     seed = exports(
         rental_properties=[prop(mgmt_fee_pct=None)], reservations=[stay("2025-02-01", "2025-02-02", unit_id="lost")]
     )
     land(seed.location, "pms_responses", [response(1, "rooms", {"success": False})])
     assert run("sync") == run("check") == run("monthly-report", "--portal-url", "https://portal.example") == 1
+    assert values(open_warehouse().read("report_outcomes/2025-02"), "property_id", "outcome") == [("p1", "failed")]
 
 
 def test_a_query_is_run_by_name(run, exports, spark, tmp_path):

@@ -1,5 +1,6 @@
 """Reading exports, publishing to a warehouse, and scratch space."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -88,6 +89,17 @@ def test_a_failed_transaction_publishes_nothing(spark, open_warehouse):
         assert values(reader.read("a")) == values(reader.read("b")) == [(0,)]
 
 
+def test_only_folders_that_nothing_needs_are_listed_as_superseded(exports, open_warehouse):
+    stays = [stay("2023-05-01", "2023-05-02"), stay("2025-05-01", "2025-05-02")]
+    rows, warehouse = exports(reservations=stays).read("reservations"), open_warehouse()
+    warehouse.publish({"reservations": rows, "copy": rows})
+    [old_copy], [_, old_2025] = warehouse.folders("copy"), warehouse.folders("reservations")
+    warehouse.publish({"reservations": rows, "copy": rows}, since=date(2025, 1, 1))
+    with warehouse.transaction():
+        warehouse.publish({"copy": rows})
+        assert sorted(open_warehouse().superseded_folders()) == [old_copy, old_2025]
+
+
 def test_a_writer_that_missed_a_publication_is_refused(spark, open_warehouse):
     first, second = open_warehouse(), open_warehouse()
     first.publish({"a": spark.range(1)})

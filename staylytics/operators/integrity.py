@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, TimestampType
 
 from staylytics.operators.joins import join_summary
 from staylytics.sources.schemas import TABLES
+from staylytics.sources.scratch import scratch_table
 
 Frames = Mapping[str, DataFrame]
 
@@ -112,7 +113,7 @@ def cascade_delete(tables: Frames, property_ids: DataFrame, unit_ids: DataFrame)
         return rows.select(*tables[name].columns, action.alias("action"))
 
     properties = flagged(tables["rental_properties"], "id", property_ids.select("id").distinct(), "gone")
-    gone_properties = properties.where("gone")
+    gone_properties = scratch_table(properties.where("gone").select("id"))
     owned = {
         name: flagged(tables[name], "property_id", gone_properties, "gone")
         for name in PROPERTY_TABLES
@@ -120,7 +121,7 @@ def cascade_delete(tables: Frames, property_ids: DataFrame, unit_ids: DataFrame)
     }
     units = flagged(owned["rental_units"], "id", unit_ids.select("id").distinct(), "retired")
     units = units.withColumn("gone", F.expr("gone OR retired"))
-    gone_units = units.where("gone")
+    gone_units = scratch_table(units.where("gone").select("id"))
     reached = owned | {
         "rental_properties": properties,
         "rental_units": units,

@@ -18,7 +18,7 @@ from staylytics.operators.scope import checking_in
 from staylytics.plans.kpi_tables import has_current_ledger, refresh_kpi_tables, update_kpi_tables
 from staylytics.sources import feed
 from staylytics.sources.exports import Tables
-from staylytics.sources.scratch import checkpoint
+from staylytics.sources.scratch import checkpoint, scratch_table
 from staylytics.sources.warehouse import Warehouse
 
 HISTORY = "reservation_history"
@@ -78,8 +78,11 @@ class Sync:
 
     @cached_property
     def reservation_changes(self) -> DataFrame:
-        now = datetime.now(UTC)
-        return checkpoint(upserts.reservation_changes(self.stored_reservations, self.accepted, self.known_rooms, now))
+        """Kept as a table of known size, so that a few changes do not shuffle all stored reservations."""
+        changes = upserts.reservation_changes(
+            self.stored_reservations, self.accepted, self.known_rooms, synced_at=datetime.now(UTC)
+        )
+        return scratch_table(changes)
 
     @cached_property
     def overwritten(self) -> DataFrame:

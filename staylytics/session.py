@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of compressed JSON is seconds of work, so small partitions are still worth a core each.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "200k",
+    # Stream state never expires, so it is kept off the heap and only its changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs dozens of plans, so compiling their generated code should be quick and done once.
     "spark.sql.artifact.isolation.enabled": "false",

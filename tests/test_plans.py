@@ -75,6 +75,13 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, configure):
     assert "skew=true" in physical_plan(splittable) and "skew=true" not in physical_plan(plain)
 
 
+@pytest.mark.parametrize("name", ["upsert_reservations", "cascade_delete"])
+def test_few_changes_do_not_shuffle_the_stored_reservations(spark, sample_dir, plans, name):
+    all_queries()[name](spark, sample_dir)
+    [rewrite] = [plan for plan in plans if "Sort [year" in plan]
+    assert "hashpartitioning" not in rewrite
+
+
 def test_the_plan_check_notices_what_it_is_meant_to(spark):
     rows = spark.range(10)
     for bad in (rows.crossJoin(rows), rows.selectExpr("rank() OVER (ORDER BY -id)")):

@@ -77,7 +77,8 @@ class Warehouse:
         if not self.is_published(name):
             return self._seed.read(name)
         table = self._state["tables"][name]
-        return self.spark.read.load(self.folders(name), table["format"], StructType.fromJson(table["schema"]))
+        schema = StructType.fromJson(table["schema"])
+        return self.spark.read.load(self.folders(name), table["format"], schema, recursiveFileLookup=True)
 
     def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the table yet. Appending only these makes a rerun harmless."""
@@ -151,8 +152,9 @@ class Warehouse:
         folder = self._fresh_folder(name)
         # Opening the files is the main cost, so spread them over every core however small they are.
         spread = rows.repartition(self.spark.sparkContext.defaultParallelism, "property_id")
+        writer = spread.withColumn("property", F.col("property_id")).write.partitionBy("property")
         with self.transaction():
-            spread.write.partitionBy("property_id").format(file_format).save(f"{self.location}/{folder}")
+            writer.format(file_format).save(f"{self.location}/{folder}")
             self._record(name, rows, file_format, [folder])
 
     def _fresh_folder(self, name: str) -> str:

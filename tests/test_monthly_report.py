@@ -69,9 +69,9 @@ def test_a_failed_property_does_not_stop_the_others(run):
 
 
 def test_the_stored_record_is_ready_to_display(run):
-    [path] = Path(run[0].folders("owner_reports/2025-02")[0]).glob("property_id=p1/*.json")
+    [path] = Path(run[0].folders("owner_reports/2025-02")[0]).glob("property=p1/*.json")
     record = json.loads(path.read_text(encoding="utf-8"))
-    assert record["report_key"] == "p1/2025-02"
+    assert (record["property_id"], record["report_key"]) == ("p1", "p1/2025-02")
     assert [(card["value"], card["mom"], card.get("mom_direction"), card["yoy"]) for card in record["cards"]] == [
         ("£2,000.00", "+0.0%", "pos", "—"),
         ("10.7%", "+66.1%", "pos", "—"),

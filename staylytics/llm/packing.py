@@ -75,7 +75,7 @@ def best_cuts(boundaries: Sequence[int], penalties: Sequence[int], length: int)
 
 
 def _choose_cuts(sentence_ends: np.ndarray, doc_bounds: np.ndarray, rules: PackingRules) -> np.ndarray:
-    natural = np.union1d(sentence_ends, doc_bounds)
+    natural = np.sort(np.concatenate([sentence_ends, doc_bounds]))
     extra = (np.diff(natural) - 1) // rules.longest_sentence
     steps = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
     forced = np.repeat(natural[:-1], extra) + steps * rules.longest_sentence
@@ -93,9 +93,10 @@ def _pack_run(run: list[tuple], ends_sentence: np.ndarray, rules: PackingRules)
     ending = np.array([rules.end_of_document], ID_TYPE)
     stream = np.concatenate([part for ids in documents for part in (ids, ending)])
     doc_bounds = np.cumsum([0, *(len(ids) + 1 for ids in documents)])
+    is_sentence_end = ends_sentence[stream]
     # A document's last sentence keeps the end marker with it.
-    sentence_ends = np.setdiff1d(np.flatnonzero(ends_sentence[stream]) + 1, doc_bounds - 1, assume_unique=True)
-    cuts = _choose_cuts(sentence_ends, doc_bounds, rules)
+    is_sentence_end[doc_bounds[1:] - 1] = is_sentence_end[doc_bounds[1:] - 2] = False
+    cuts = _choose_cuts(np.flatnonzero(is_sentence_end) + 1, doc_bounds, rules)
 
     edges = np.union1d(cuts, doc_bounds)
     document = np.searchsorted(doc_bounds, edges[:-1], "right") - 1

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.llm import exact_duplicates, mixing, packing, quality, tokens
+from staylytics.llm import exact_duplicates, fuzzy_lines, mixing, near_duplicates, packing, quality, tokens
 
 CONTEXT_LENGTH = 2048
 # Weights at the start, middle and end of training, with means of 5, 2 and 1: the heavy sources lead
@@ -45,6 +45,17 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates.exact_duplicate_groups(read_documents(spark, data_dir))
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its component of near copies, of which the smallest id stays."""
+    return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier line of the corpus."""
+    cleaned = fuzzy_lines.drop_fuzzy_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed_lines"))
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of `docs` in sequences of the context length, with their token ids and a checksum of those."""
     pieces = packing.pack_documents(docs, tokens.load_vocabulary(), packing.PackingRules(CONTEXT_LENGTH))

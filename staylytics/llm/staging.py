@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylytics.sources.scratch import scratch_table
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_NARROW_ROWS_PER_TASK = 500_000
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -25,7 +26,14 @@ def stage(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
-def with_totals_before(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), **amounts: Column) -> DataFrame:
+def sized(table: DataFrame, rows_per_task: int = _NARROW_ROWS_PER_TASK) -> DataFrame:
+    """A staged table in as many tasks as its own rows need, which may be far fewer than the corpus did."""
+    return table.coalesce(table.count() // rows_per_task + 1)
+
+
+def with_totals_before(
+    rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), **amounts: Column
+) -> DataFrame:
     """Add, for each of `amounts`, its sum over the earlier rows of the same `within` group.
 
     A group of any size is spread over range partitions, and only one subtotal for each partition meets

@@ -33,7 +33,7 @@ _NORMALIZERS = [
 ]
 _SPLIT_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Latin letters and trailing marks, which those two turn into the lower-cased letters and the marks.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!#$%&*,.:;?|]*)")
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[!#$%&*,.:;?|]*)$"
 _SLICE_BYTES = 4 << 20
 _REMEMBERED = 400_000
 
@@ -69,13 +69,13 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 class Encoder:
-    """Encodes the texts of one task. Each distinct word of a slice is encoded once, in bounded memory."""
+    """Encodes the texts of one task in slices of bounded size, and each distinct word of a slice once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._merge = self.tokenizer.model.tokenize
-        self._whole = {text: _pack([token_id]) for text, token_id in vocabulary.whole_tokens.items()} | {"": b""}
-        self._merged: dict[str, bytes] = {}
+        self._whole = {pre_token: _pack([token_id]) for pre_token, token_id in vocabulary.whole_tokens.items()}
+        self._seen, self._seen_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
         added = self.tokenizer.get_added_tokens_decoder()
         self._special = {token.content: _pack([token_id]) for token_id, token in added.items()}
         self._around_special = re.compile(f"({'|'.join(map(re.escape, self._special)) or '(?!)'})")
@@ -83,35 +83,49 @@ class Encoder:
         self._byte_level = [as_bytes(chr(code))[0][0] for code in range(256)]
 
     def _pre_token_ids(self, pre_token: str) -> bytes:
-        ids = self._whole.get(pre_token)
-        if ids is None and (ids := self._merged.get(pre_token)) is None:
-            ids = self._merged[pre_token] = _pack([token.id for token in self._merge(pre_token)])
-        return ids
-
-    def _word_ids(self, word: str) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word):
-            letters = plain[1].lower()
-            pre_token = letters if letters.isascii() else letters.translate(self._byte_level)
-            return self._pre_token_ids(pre_token) + self._pre_token_ids(plain[2])
-        return b"".join(self._special.get(part) or self._other_ids(part) for part in self._around_special.split(word))
-
-    def _other_ids(self, text: str) -> bytes:
-        split = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))
-        return b"".join(self._pre_token_ids(pre_token) for pre_token, _ in split)
+        return self._whole.get(pre_token) or _pack([token.id for token in self._merge(pre_token)])
+
+    def _latin_ids(self, pre_tokens: pa.Array) -> pa.Array:
+        """The ids of many pre-tokens at once. The task remembers the earliest, which include all frequent ones."""
+        places = pc.index_in(pre_tokens, self._seen)
+        fresh = pre_tokens.filter(places.is_null()).dictionary_encode()
+        fresh_ids = [
+            self._pre_token_ids(text if text.isascii() else text.translate(self._byte_level))
+            for text in fresh.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        places = pc.replace_with_mask(places.cast("int64"), places.is_null(), pc.add(fresh.indices, len(self._seen)))
+        known_ids = pa.concat_arrays([self._seen_ids, pa.array(fresh_ids, pa.large_binary())])
+        self._seen = pa.concat_arrays([self._seen, fresh.dictionary])[:_REMEMBERED]
+        self._seen_ids = known_ids[:_REMEMBERED]
+        return known_ids.take(places)
+
+    def _any_word_ids(self, word: str) -> bytes:
+        """The ids of a word in any script, whose pre-tokens come from the tokenizer's own rules."""
+        ids = []
+        for part in self._around_special.split(word):
+            if part in self._special:
+                ids.append(self._special[part])
+            else:
+                split = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(part))
+                ids.extend(self._pre_token_ids(pre_token) for pre_token, _ in split)
+        return b"".join(ids)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        parts = pc.extract_regex(words, _PLAIN_WORD)
+        letters, marks = (part.fill_null("") for part in parts.flatten())
+        both = self._latin_ids(pa.concat_arrays([pc.utf8_lower(letters), marks]))
+        plain = pc.binary_join_element_wise(both[: len(words)], both[len(words) :], pa.scalar(b"", both.type))
+        others = [self._any_word_ids(word) for word in words.filter(parts.is_null()).to_pylist()]
+        return pc.replace_with_mask(plain, parts.is_null(), pa.array(others, both.type))
 
     def _slices(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For each run of texts: the ids of its distinct words, which one each word is, and where texts start."""
         filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _SLICE_BYTES
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(texts)]):
-            # Frequent words came early, so forgetting the latest keeps what is most useful.
-            while len(self._merged) > _REMEMBERED:
-                self._merged.popitem()
-            words = pc.ascii_split_whitespace(texts[start:end])
+            words = pc.ascii_split_whitespace(texts[start:end].cast(pa.string()))
             coded = words.flatten().dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-            ids = pa.array(list(map(self._word_ids, distinct)), pa.large_binary())
-            yield ids, coded.indices.to_numpy(), words.offsets.to_numpy()
+            yield self._word_ids(coded.dictionary), coded.indices.to_numpy(), words.offsets.to_numpy()
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text, without laying out their ids."""

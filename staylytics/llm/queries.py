@@ -1,9 +1,20 @@
 """Ready-made corpus queries. Each takes a session and a folder of tables, and reads all of `documents`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.llm import exact_duplicates, fuzzy_lines, mixing, near_duplicates, packing, quality, tokens
+from staylytics.llm import (
+    exact_duplicates,
+    fuzzy_lines,
+    licence_model,
+    licences,
+    mixing,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    tokens,
+)
 
 CONTEXT_LENGTH = 2048
 # Weights at the start, middle and end of training, with means of 5, 2 and 1: the heavy sources lead
@@ -25,6 +36,19 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.withColumns(moments).drop("positions").orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, and how many of its paragraphs looked like or were one."""
+    scanned = licences.scan_licences(read_documents(spark, data_dir), licence_model.built_in_model(spark))
+    confirmed = F.filter("findings", lambda found: found["confirmed"])
+    return scanned.select(
+        "doc_id",
+        F.array_join("licences", ",").alias("licences"),
+        F.size("findings").cast("long").alias("n_predicted"),
+        F.size(confirmed).cast("long").alias("n_confirmed"),
+        F.array_max(confirmed["probability"]).alias("probability"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than the context."""
     counted = tokens.count_tokens(read_documents(spark, data_dir), tokens.load_vocabulary())
@@ -40,6 +64,25 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that fixed patterns found."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("spans", lambda span: span["by_pattern"])
+    return pii.find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of identical texts, of which the largest id stays."""
     return exact_duplicates.exact_duplicate_groups(read_documents(spark, data_dir))

@@ -7,13 +7,13 @@ Jaccard similarity, and union-find leaves one line for each component.
 
 import random
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylytics.llm.columns import WORD, let, once, text_or_empty, unpack_row, whole_row
-from staylytics.llm.linking import SKETCH_BITS, VALUES_PER_WORD, link_components, may_be_similar, shared_buckets
+from staylytics.llm.linking import PARITY, Similarity, link_components, may_be_similar, shared_buckets
 from staylytics.llm.staging import stage
 from staylytics.operators.joins import join_summary
 
@@ -62,7 +62,7 @@ def _masks(matching: LineMatching) -> list[int]:
 
 
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each distinct line's key, `copies`, `buckets` and `sketch`.
+    """Each distinct line's key, `copies` and `buckets`.
 
     Merging identical lines leaves them partitioned by key, so the shingles are reduced where they are made.
     """
@@ -79,24 +79,29 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
     minima = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))") for mask in _masks(matching)]
     buckets = [F.xxhash64(F.lit(band), *minima[band :: matching.bands]) for band in range(matching.bands)]
-    nibbles = [
-        F.shiftleft(minimum.bitwiseAND(2**SKETCH_BITS - 1), place % VALUES_PER_WORD * SKETCH_BITS)
-        for place, minimum in enumerate(minima)
-    ]
-    sketch = [
-        reduce(lambda word, nibble: word.bitwiseOR(nibble), nibbles[start : start + VALUES_PER_WORD])
-        for start in range(0, len(nibbles), VALUES_PER_WORD)
-    ]
-    signature = [F.array(*buckets).alias("buckets"), F.array(*sketch).alias("sketch")]
-    return shingles.groupBy(*_LINE_KEY, "copies").agg(*signature)
+    return shingles.groupBy(*_LINE_KEY, "copies").agg(F.array(*buckets).alias("buckets"))
 
 
-def _confirm(pairs: DataFrame, matching: LineMatching) -> DataFrame:
-    def shingles(chars: Column) -> Column:
+def _shingles(line: str, matching: LineMatching) -> Column:
+    def cut(chars: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(chars, matching), F.lit(_CHAR_BYTES))
         return F.transform(starts, lambda start: _shingle(chars, start, matching))
 
-    both = F.struct(*(let(_fixed_width(name), shingles).alias(name) for name in ("text", "partner_text")))
+    return let(_fixed_width(line), cut)
+
+
+def _describe(nodes: DataFrame, matching: LineMatching) -> DataFrame:
+    shingles = nodes.select("node", F.explode(F.array_distinct(_shingles("text", matching))).alias("shingle"))
+    bits = shingles.selectExpr(
+        "node", f"pmod(shiftright(shingle, 6), {len(PARITY)}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
+    )
+    parity = (F.expr(f"bit_xor(if(word = {word}, bit, 0)) AS {name}") for word, name in enumerate(PARITY))
+    described = bits.groupBy("node").agg(F.count("*").alias("n_shingles"), *parity)
+    return nodes.drop("text").join(described, "node")
+
+
+def _confirm(pairs: DataFrame, matching: LineMatching) -> DataFrame:
+    both = F.struct(*(_shingles(name, matching).alias(name) for name in ("text", "partner_text")))
     sets = ("shingles.text", "shingles.partner_text")
     similar = 100 * F.size(F.array_intersect(*sets)).cast("long") >= (
         matching.similarity_percent * F.size(F.array_union(*sets)).cast("long")
@@ -124,20 +129,17 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     signed = stage(_signatures(lines, matching).withColumn("node", F.monotonically_increasing_id()))
     # Variants gather round the most copied line of a bucket, which is usually their original.
     entries = signed.select("node", "copies", F.explode("buckets").alias("bucket"))
-    members = stage(shared_buckets(entries, F.col("copies")).select("bucket", "node", "hub"))
+    members = stage(shared_buckets(entries, F.col("copies")).drop("copies"))
 
     suspects = members.select("node", F.lit(True).alias("is_suspect")).distinct()
     involved = signed.drop("buckets").join(suspects, "node", "left").where("is_suspect OR copies > 1")
     found = lines.join(involved.hint("shuffle_hash"), _LINE_KEY)
-    found = stage(found.select("document", "line_no", "node", "sketch", F.expr("if(is_suspect, text, null) AS text")))
-    nodes = stage(found.where("text IS NOT NULL").select("node", "sketch", "text").distinct())
-    roots = link_components(
-        members,
-        nodes,
-        members.where("node != hub").groupBy("node").agg(F.mode("hub").alias("partner")),
-        may_be_similar(matching.values, matching.similarity_percent),
-        lambda pairs: _confirm(pairs, matching),
-    )
+    found = stage(found.select("document", "line_no", "node", F.expr("if(is_suspect, text, null) AS text")))
+    nodes = stage(found.where("text IS NOT NULL").select("node", "text").distinct())
+    likely = members.where("node != hub").groupBy("node").agg(F.max_by("hub", "crowd").alias("partner"))
+    screen = may_be_similar(matching.similarity_percent)
+    similarity = Similarity(partial(_describe, matching=matching), screen, partial(_confirm, matching=matching))
+    roots = link_components(members, nodes, likely, similarity)
 
     places = found.join(roots, "node", "left").select(
         F.coalesce("root", "node").alias("root"), F.struct("document", "line_no").alias("place")

@@ -2,13 +2,14 @@
 
 A few likely pairs for each node are confirmed first, which joins nearly all of a group of near copies at a
 cost in proportion to its size. Only pairs that could still join two components are then looked for, so no
-link that matters is lost and no bucket is capped.
+link that matters is lost and no bucket is capped. That search compares a few words of bits inside a join,
+and only a pair that these cannot rule out becomes a row.
 """
 
-import math
 from collections.abc import Callable
 from functools import reduce
-from operator import add
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,35 +18,36 @@ from staylytics.llm.staging import stage
 from staylytics.llm.union_find import find_roots
 from staylytics.operators.joins import join_summary
 
-# A sketch keeps four bits of each MinHash value, sixteen values to a long.
-SKETCH_BITS = 4
-VALUES_PER_WORD = 16
-_LOWEST_BITS = 0x1111_1111_1111_1111
-_MISS_CHANCE = 1e-6
+# A text's parity is a bitmap in which each of its distinct shingles flips one bit. Its words are
+# columns, which a join reads many times faster than the elements of an array.
+PARITY = [f"parity_{word}" for word in range(32)]
+PARITY_BITS = 64 * len(PARITY)
 _TILE_MEMBERS = 512
 
 
-def _most_disagreements(values: int, similarity: float) -> int:
-    """How many of its MinHash values a pair of that similarity may differ in, but for `_MISS_CHANCE`."""
-    tail = 0.0
-    for count in range(values, 0, -1):
-        tail += math.comb(values, count) * (1 - similarity) ** count * similarity ** (values - count)
-        if tail > _MISS_CHANCE:
-            return count
-    return 0
+class Similarity(NamedTuple):
+    """How an operator compares texts.
 
+    `describe` replaces each node's `text` by what `screen` reads of the pair `one` and `other`.
+    `confirm` filters pairs by their `text` and `partner_text`.
+    """
+
+    describe: Callable[[DataFrame], DataFrame]
+    screen: Column
+    confirm: Callable[[DataFrame], DataFrame]
 
-def may_be_similar(values: int, percent: int) -> Column:
-    """Whether `one.sketch` and `other.sketch` agree well enough for a Jaccard similarity of `percent`."""
 
-    def disagreements(word: int) -> Column:
-        bits = F.get("one.sketch", word).bitwiseXOR(F.get("other.sketch", word))
-        for shift in (2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        return F.bit_count(bits.bitwiseAND(_LOWEST_BITS))
+def may_be_similar(percent: int) -> Column:
+    """Whether `one` and `other` can have a Jaccard similarity of `percent`, by `n_shingles` and parity.
 
-    different = reduce(add, map(disagreements, range(math.ceil(values / VALUES_PER_WORD))))
-    return different <= _most_disagreements(values, percent / 100)
+    Common shingles cancel out between two bitmaps, so the bits that differ never outnumber the shingles that
+    do (Sandes, Teodoro and Melo, "Bitmap Filter", 2017). No similar pair fails this test.
+    """
+    differing_bits = F.expr(" + ".join(f"bit_count(one.{word} ^ other.{word})" for word in PARITY))
+    sizes = F.col("one.n_shingles"), F.col("other.n_shingles")
+    allowance = (100 - percent) * (sizes[0] + sizes[1])
+    differences = (F.abs(sizes[0] - sizes[1]), differing_bits)
+    return reduce(and_, ((100 + percent) * at_least <= allowance for at_least in differences))
 
 
 def shared_buckets(entries: DataFrame, rank: Column) -> DataFrame:
@@ -54,57 +56,60 @@ def shared_buckets(entries: DataFrame, rank: Column) -> DataFrame:
     return join_summary(entries, buckets.where("crowd > 1").hint("shuffle_hash"), ["bucket"])
 
 
-def unordered_pairs(pairs: DataFrame) -> DataFrame:
+def _unordered(pairs: DataFrame) -> DataFrame:
     ordered = pairs.selectExpr("greatest(node, partner) AS node", "least(node, partner) AS partner")
     return ordered.where("node != partner").distinct()
 
 
-def with_both_texts(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _with_both_texts(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add `text` and `partner_text`. Partners are joined last, since one may be the hub of any number of nodes."""
     partners = nodes.selectExpr("node AS partner", "text AS partner_text")
     return pairs.join(nodes.select("node", "text"), "node").join(partners, "partner")
 
 
-def _open_pairs(members: DataFrame, nodes: DataFrame, roots: DataFrame, screen: Column) -> DataFrame:
-    """The pairs that share a bucket, lie in different components and pass `screen`.
-
-    The largest component of a bucket is never compared with itself. A crowded bucket is cut into tiles,
-    and its other members visit each tile, so the comparisons spread over the cluster.
-    """
-    rooted = nodes.drop("text").join(roots, "node", "left")
-    members = members.select("bucket", "node").join(rooted.withColumn("root", F.coalesce("root", "node")), "node")
-    members = stage(members)
+def _mixed_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets with several components, each with its `root`, the bucket's `main` one and `tiles`."""
+    rooted = members.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = (
-        members.groupBy("bucket", "root")
+        rooted.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "root"))["root"].alias("main"),
+            F.max_by("root", "count").alias("main"),
             F.ceil(F.sum("count") / _TILE_MEMBERS).alias("tiles"),
             F.count("*").alias("components"),
         )
-        .where("components > 1")
-    )
-    members = join_summary(members, mixed, ["bucket"])
-    hosts = members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    visitors = members.where("root != main").withColumn("tile", F.explode(F.expr("sequence(0L, tiles - 1)")))
-    meet_once = F.expr("one.bucket = other.bucket AND one.tile = other.tile") & F.expr(
-        "other.root = other.main OR one.root < other.root"
     )
-    met = visitors.alias("one").join(hosts.alias("other"), meet_once & screen)
-    return unordered_pairs(met.selectExpr("one.node", "other.node AS partner"))
+    return stage(join_summary(rooted, mixed.where("components > 1").drop("components"), ["bucket"]))
 
 
-def link_components(
-    members: DataFrame, nodes: DataFrame, likely: DataFrame, screen: Column, confirm: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Each linked `node` with its `root`, as if every pair of a bucket had been screened and confirmed.
+def _open_pairs(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of `_mixed_members` that share a bucket, lie in different components and pass the screen.
 
-    `members` holds `bucket` and `node`; `nodes` holds `node`, `text` and what `screen` needs; `likely`
-    holds the `node` and `partner` to try first. `confirm` filters pairs by `text` and `partner_text`.
+    The largest component of a bucket is never compared with itself. A crowded bucket is cut into tiles,
+    and its other members visit each tile, so the comparisons spread over the cluster. A pair is taken
+    only from the lowest bucket that it shares.
+    """
+    memberships = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    described = members.join(stage(similarity.describe(nodes.join(memberships, "node"))), "node")
+    hosts = described.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    visitors = described.where("root != main").withColumn("tile", F.explode(F.expr("sequence(0L, tiles - 1)")))
+    meet = F.expr("one.bucket = other.bucket AND one.tile = other.tile")
+    are_apart = F.expr("other.root = other.main OR one.root < other.root")
+    first_time = F.expr("one.bucket = array_min(array_intersect(one.buckets, other.buckets))")
+    # Nesting the tests makes Spark try the cheap ones first.
+    is_open = F.when(are_apart, F.when(similarity.screen, first_time))
+    met = visitors.alias("one").join(hosts.alias("other"), meet & is_open)
+    return met.selectExpr("greatest(one.node, other.node) AS node", "least(one.node, other.node) AS partner")
+
+
+def link_components(members: DataFrame, nodes: DataFrame, likely: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each linked `node` with its `root`, as if every pair of a bucket had been confirmed.
+
+    `members` holds `bucket` and `node`; `nodes` holds `node` and `text`; `likely` holds the `node` and
+    `partner` to try first.
     """
-    likely = stage(unordered_pairs(likely))
-    roots = find_roots(confirm(with_both_texts(likely, nodes)))
-    untried = _open_pairs(members, nodes, roots, screen).join(likely, ["node", "partner"], "left_anti")
-    late_links = confirm(with_both_texts(untried, nodes)).select("node", "partner")
+    roots = find_roots(similarity.confirm(_with_both_texts(_unordered(likely), nodes)))
+    open_pairs = _open_pairs(_mixed_members(members, roots), nodes, similarity)
+    late_links = similarity.confirm(_with_both_texts(open_pairs, nodes)).select("node", "partner")
     return find_roots(late_links.unionByName(roots.withColumnRenamed("root", "partner")))

@@ -7,8 +7,11 @@ regions, which gathers copies that resemble their original more than each other.
 two components within a region is tried afterwards. Every link is confirmed on the full shingle sets.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +21,16 @@ from xxhash import xxh3_64_intdigest
 
 from staylytics.functions.workers import self_contained
 from staylytics.llm.columns import text_or_empty, unpack_row, whole_row
-from staylytics.llm.linking import SKETCH_BITS, VALUES_PER_WORD, link_components, may_be_similar, shared_buckets
+from staylytics.llm.linking import PARITY, PARITY_BITS, Similarity, link_components, may_be_similar, shared_buckets
 from staylytics.llm.staging import stage
 from staylytics.operators.joins import join_summary
 
 # Below its region a label goes on for this many signature values, a byte of each.
 _DEEPER_LEVELS = 8
+# A sketch keeps four bits of each MinHash value, sixteen values to a long.
+_SKETCH_BITS = 4
+_VALUES_PER_WORD = 16
+_SKETCH_MISS_CHANCE = 1e-6
 _SHINGLES_AT_ONCE = 1024
 _GOLDEN_RATIO = np.uint64(0x9E37_79B9_7F4A_7C15)
 _SIGNATURE = pa.struct(
@@ -89,8 +96,8 @@ def _sign(texts: pa.Array, forest: Forest) -> pa.Array:
     regions = _hash_rows([trees, *map(level, range(forest.min_depth))])
     # The last byte of a little-endian long sorts first, so the deepest level is stored first.
     tails = np.stack([level(forest.min_depth + depth).astype(np.uint8) for depth in range(_DEEPER_LEVELS)][::-1], 1)
-    nibbles = np.pad(minima.astype(np.uint8) >> SKETCH_BITS, [(0, 0), (0, -forest.values % VALUES_PER_WORD)])
-    sketches = nibbles[:, ::2] << SKETCH_BITS | nibbles[:, 1::2]
+    nibbles = np.pad(minima.astype(np.uint8) >> _SKETCH_BITS, [(0, 0), (0, -forest.values % _VALUES_PER_WORD)])
+    sketches = nibbles[:, ::2] << _SKETCH_BITS | nibbles[:, 1::2]
     lists = [_long_lists(part, len(texts)) for part in (regions, tails, sketches)]
     return pa.StructArray.from_arrays([sizes, *lists], fields=list(_SIGNATURE))
 
@@ -127,6 +134,34 @@ def _likely_pairs(members: DataFrame) -> DataFrame:
     return deepest.unionByName(spokes.groupBy("node").agg(F.mode("hub").alias("partner")))
 
 
+def _describe(nodes: DataFrame, forest: Forest) -> DataFrame:
+    def parity(texts: pa.Array) -> pa.Array:
+        bitmaps = np.zeros((len(texts), PARITY_BITS // 8), np.uint8)
+        for row, text in enumerate(texts):
+            bits = (shingle_set(text.as_py(), forest.shingle_words) % PARITY_BITS).astype(np.int64)
+            bitmaps[row] = np.packbits(np.bincount(bits, minlength=PARITY_BITS) & 1)
+        return _long_lists(bitmaps, len(texts))
+
+    described = nodes.withColumn("parity", F.arrow_udf(self_contained(parity), "array<long>")("text"))
+    words = {name: F.get("parity", word) for word, name in enumerate(PARITY)}
+    return described.withColumns(words).drop("text", "parity")
+
+
+def _sketches_agree(forest: Forest) -> Column:
+    """Rules out pairs of texts so long that their bitmaps are full, by how many MinHash values differ."""
+
+    def differing(word: int) -> Column:
+        bits = F.get("one.sketch", word).bitwiseXOR(F.get("other.sketch", word))
+        for shift in (2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        return F.bit_count(bits.bitwiseAND(0x1111_1111_1111_1111))
+
+    agree, values = forest.similarity_percent / 100, forest.values
+    chances = [math.comb(values, n) * (1 - agree) ** n * agree ** (values - n) for n in range(values + 1)]
+    most = next(count for count in range(values + 1) if sum(chances[count + 1 :]) <= _SKETCH_MISS_CHANCE)
+    return reduce(add, map(differing, range(math.ceil(values / _VALUES_PER_WORD)))) <= most
+
+
 def _confirm(pairs: DataFrame, forest: Forest) -> DataFrame:
     def similar(texts: pa.Array, partner_texts: pa.Array) -> pa.Array:
         verdicts, partner, theirs = [], None, None
@@ -168,10 +203,9 @@ def _components(docs: DataFrame, forest: Forest) -> DataFrame:
     )
     nodes = docs.select(_digest(), text).join(suspects.hint("shuffle_hash"), "digest")
     nodes = stage(nodes.drop("digest").dropDuplicates(["node"]))
-    sizes = ("one.n_shingles", "other.n_shingles")
-    close_in_size = 100 * F.least(*sizes) >= forest.similarity_percent * F.greatest(*sizes)
-    screen = close_in_size & may_be_similar(forest.values, forest.similarity_percent)
-    roots = link_components(members, nodes, _likely_pairs(members), screen, lambda pairs: _confirm(pairs, forest))
+    screen = may_be_similar(forest.similarity_percent) & _sketches_agree(forest)
+    similarity = Similarity(partial(_describe, forest=forest), screen, partial(_confirm, forest=forest))
+    roots = link_components(members, nodes, _likely_pairs(members), similarity)
 
     classes = distinct.join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS root")
     rows = rows.select("doc_id", "digest", "n_shingles", "serial").join(classes, "digest", "left")
@@ -200,8 +234,8 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all of their columns unchanged."""
     identity = F.struct("doc_id", "digest").alias("identity")
-    verdicts = _components(docs, forest).groupBy(identity).agg(F.count_if("kept").alias("kept"), F.count("*").alias("n"))
-    losses = stage(verdicts.where("kept < n"))
+    counts = (F.count_if("kept").alias("kept"), F.count("*").alias("copies"))
+    losses = stage(_components(docs, forest).groupBy(identity).agg(*counts).where("kept < copies"))
     rows = docs.select(whole_row(), "doc_id", _digest()).select("row", identity)
     survivors = rows.join(losses, "identity", "left_anti")
     # Rows that are equal in id and text cannot be told apart by a key, so one of them is picked separately.

@@ -7,23 +7,26 @@ from pyspark.sql import functions as F
 
 from staylytics.sources.scratch import scratch_table
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # A shuffle of texts is as large as the corpus, and Spark would keep it until its next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM only ever interprets a longer method, which makes a wide expression ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 _NARROW_ROWS_PER_TASK = 500_000
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and let Spark drop the shuffle files that led to them.
-
-    A shuffle of texts is as large as the corpus. Once its result is written nothing can need it again,
-    but Spark would keep it until its next garbage collection.
-    """
+    """Write `rows` to the shared folder and let Spark drop the shuffle files that led to them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _WHILE_WRITING}
     try:
+        for name, value in _WHILE_WRITING.items():
+            settings.set(name, value)
         return scratch_table(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def sized(table: DataFrame, rows_per_task: int = _NARROW_ROWS_PER_TASK) -> DataFrame:

@@ -184,4 +184,5 @@ def pack_documents(
     splits = pieces.groupBy("split").agg((F.max("sequence") + 1).alias("sequences"))
     numbered = stage(with_totals_before(splits, ["split"], earlier=F.col("sequences")))
     sequence_id = (F.col("earlier") + F.col("sequence")).alias("sequence_id")
-    return pieces.join(numbered, "split").select("doc_id", "start", "length", "ids", "doc_tokens", sequence_id, "offset")
+    placed = pieces.join(numbered, "split")
+    return placed.select("doc_id", "start", "length", "ids", "doc_tokens", sequence_id, "offset")

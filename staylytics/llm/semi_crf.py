@@ -118,10 +118,10 @@ def fit(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 4, seed: i
     labelled = list(_labelled_passages(examples, kinds))
     seen = Counter(name for candidates, _ in labelled for segment in candidates for name in segment.features)
     features = {name: row for row, name in enumerate((name for name, count in seen.items() if count > 1), 1)}
-    model = SpanModel(kinds, features, np.zeros((len(features) + 1, len(kinds))), np.zeros((len(kinds) + 1, len(kinds))))
+    parameters = np.zeros((len(features) + 1, len(kinds))), np.zeros((len(kinds) + 1, len(kinds)))
+    model = SpanModel(kinds, features, *parameters)
     encoded = [([segment[:2] for segment in found], model.feature_rows(found), chosen) for found, chosen in labelled]
 
-    parameters = (model.weights, model.transitions)
     squares = [np.full_like(parameter, 0.01) for parameter in parameters]
     chance = np.random.default_rng(seed)
     for _ in range(epochs):

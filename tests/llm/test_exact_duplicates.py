@@ -27,7 +27,8 @@ def test_only_verified_frequent_digests_are_broadcast(spark):
 def test_heavy_and_ordinary_digests_are_settled_alike(spark, spread_out):
     ids = {text: [at for at, other in SKEWED if other == text] for _, text in SKEWED}
     expected = [
-        (at, ids[text][-1], len(ids[text]), at == ids[text][-1], sha256(text.encode()).hexdigest()) for at, text in SKEWED
+        (at, ids[text][-1], len(ids[text]), at == ids[text][-1], sha256(text.encode()).hexdigest())
+        for at, text in SKEWED
     ]
     docs = documents(spark, SKEWED)
     assert values(exact_duplicate_groups(docs, support=0.1)) == expected

@@ -29,7 +29,8 @@ def test_variants_of_lines_go_as_brute_force_says(spark):
 def test_nulls_long_lines_repeated_rows_and_clashing_columns(spark):
     long = prose(random.Random(2), 60_000)
     rows = [(None, "shared line\nown"), (1, None), (2, ""), (3, f"{long}\nshared line\n{long} more")]
-    docs = documents(spark, rows + [(4, "twin\ntwin")] * 2).withColumns({"removed": F.lit(1), "removed_lines": F.lit(2)})
+    docs = documents(spark, rows + [(4, "twin\ntwin")] * 2)
+    docs = docs.withColumns({"removed": F.lit(1), "removed_lines": F.lit(2)})
     assert values(drop_fuzzy_lines(docs), "doc_id", "text", "removed", "removed_lines") == [
         (None, "own", 1, [0]),
         (1, None, 1, []),

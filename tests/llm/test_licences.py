@@ -49,7 +49,7 @@ def test_wordings_that_were_not_trained_on(spark, model):
     expected = {
         "# This library is made available\n# under the GNU Lesser General\n# Public Licence, version 2.1.": ["lgpl"],
         "Photos may be shared under CC BY-SA 4.0 unless noted.": ["cc-by-sa"],
-        f"{filler}\nThe code is offered under the MIT licence.\n\n© Example. ALL RIGHTS RESERVED": ["mit", "proprietary"],
+        f"{filler}\nIt is offered under the MIT licence.\n\n© Example. ALL RIGHTS RESERVED": ["mit", "proprietary"],
         "Anglers need a license under the new by-laws, the public was told.": [],
         "Licensed under the Example Community License, Version 7.": [],
         "Er kam mit der Bahn und mit dem Bus.": [],

@@ -54,8 +54,8 @@ def test_the_stream_follows_each_schedule_whatever_the_partitioning(spark):
     for source, schedule in weights.items():
         for moment in (0.1, 0.5, 0.7, 1.0):
             demand = np.interp(np.linspace(0, moment, 9999), np.linspace(0, 1, len(schedule)), schedule).mean() * moment
-            served = sum(len(row["text"]) // 5 for row in stream if row["source"] == source and row["position"] <= moment)
-            assert served == pytest.approx(per_weight * demand, abs=10)
+            served = [row["text"] for row in stream if row["source"] == source and row["position"] <= moment]
+            assert len("".join(served).split()) == pytest.approx(per_weight * demand, abs=10)
     assert records(mix_sources(documents(spark, rows[::-1], 1), schedules_of(spark, weights), 1.5, 3)) == stream
 
 

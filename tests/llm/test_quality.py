@@ -73,5 +73,6 @@ def test_the_sample_is_measured_exactly_and_judged_like_its_labels(spark, sample
     for doc in sample_documents(sample_dir):
         assert plain_measures(doc["text"]).items() <= rows[doc["doc_id"]].items()
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
-    verdicts = Counter((one["quality"], rows[one["doc_id"]]["kept"]) for one in labels if not rows[one["doc_id"]]["base_failed"])
+    judged = [(label["quality"], rows[label["doc_id"]]) for label in labels]
+    verdicts = Counter((quality, row["kept"]) for quality, row in judged if not row["base_failed"])
     assert verdicts[1, False] == 0 and verdicts[0, True] <= 0.1 * verdicts[0, False]

@@ -57,5 +57,6 @@ def test_nulls_long_texts_repeated_rows_clashing_columns_and_no_rows(spark, voca
 
 
 def test_the_sample_is_counted_as_the_library_does(spark, sample_dir, library_ids):
-    lengths = [(doc["doc_id"], len(doc["text"].encode()), len(library_ids(doc["text"]))) for doc in sample_documents(sample_dir)]
+    docs = sample_documents(sample_dir)
+    lengths = [(doc["doc_id"], len(doc["text"].encode()), len(library_ids(doc["text"]))) for doc in docs]
     assert values(queries.token_counts(spark, sample_dir)) == sorted((*row, row[2] > 2048) for row in lengths)

@@ -75,7 +75,7 @@ def test_validators_decide_and_only_permitted_headers_are_merged(spark):
 def test_a_hot_url_with_tied_times_equals_brute_force(spark, spread_out, plans):
     chance = random.Random(1)
     urls = ["http://hot.example/"] * 8 + [f"http://{host}.example/" for host in "abcdefgh"]
-    events = [(f"{at:03}", chance.choice(urls), chance.randrange(90), chance.choice((200, 304, 304))) for at in range(400)]
+    events = [(f"{at:03}", *map(chance.choice, (urls, range(90), (200, 304, 304)))) for at in range(400)]
 
     def latest(url: str, minute: int) -> str | None:
         earlier = [(at, name) for name, other, at, status in events if (other, status) == (url, 200) and at < minute]
@@ -90,7 +90,8 @@ def test_a_hot_url_with_tied_times_equals_brute_force(spark, spread_out, plans):
 def test_broken_and_repeated_records_clashing_columns_and_no_rows(spark):
     twins = [record("full", "http://a.example/", 0, 200, TAG), record("twin", "http://a.example/", 1, 304, TAG)] * 2
     broken = [None, b"", b"\xff\xfe", record("no url", "", 1, 304, TAG), record("", "", 0, 200, TAG)]
-    broken += [record("no date", "http://a.example/", 1, 304, TAG, Date="soon"), record("", "http://a.example/", 1, 304)]
+    broken += [record("no date", "http://a.example/", 1, 304, TAG, Date="soon")]
+    broken += [record("", "http://a.example/", 1, 304)]
     records = parsed(spark, twins + broken).withColumns({name: F.lit(0) for name in ("url", "capture", "outcome")})
     assert values(resolve_revisits(records), "record_id", "outcome") == [
         (None, "no_validator"),

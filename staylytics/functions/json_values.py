@@ -5,6 +5,7 @@ from `checkin`, the number 0 from the string "0", and a null from an absent key.
 raises on bad input; an unreadable value is null.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from staylytics.functions.money import MONEY
 
+# Drawn anew in each process, so that no text can bring the marker itself.
+_END_MARKER = uuid.uuid4().hex
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
 
 
@@ -35,8 +38,9 @@ def with_json_values(rows: DataFrame, text: str, paths: Mapping[str, str]) -> Da
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Reaching a marker behind the text shows that the
     # object was all there was.
-    marked = F.when(F.col(text).rlike(r"^\s*\{"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
-    is_object = F.try_variant_get("_marked", "$[1]", "string").eqNullSafe("end")
+    with_marker = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
+    marked = F.when(F.col(text).rlike(r"^\s*\{"), F.try_parse_json(with_marker))
+    is_object = F.try_variant_get("_marked", "$[1]", "string").eqNullSafe(_END_MARKER)
     found = {name: F.when(is_object, json_at("_marked", f"$[0].{path}")) for name, path in paths.items()}
     parsed = rows.withColumn("_marked", marked)
     return with_computed_once(parsed, found | {"is_object": is_object}).drop("_marked")

@@ -4,21 +4,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# What the jobs need at scale, and can still be set on a session that is already running.
+_SCALE_SETTINGS = {
     # One property, guest or booking can hold a third of the rows. Split its join partition even
     # when that costs the next step a shuffle.
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A megabyte of compressed JSON is seconds of work, so small partitions are still worth a core each.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "200k",
     # Stream state never expires, so it is kept off the heap and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+SETTINGS = _SCALE_SETTINGS | {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of compressed JSON is seconds of work, so small partitions are still worth a core each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "200k",
+    # Listing the monthly folders of ten years is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs dozens of plans, so compiling their generated code should be quick and done once.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -30,6 +35,13 @@ SETTINGS = {
 }
 
 
+def prepare_for_scale(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere those of the scale settings that its owner has not chosen."""
+    for name, value in _SCALE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def build_session(name: str = "staylytics", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to the caller."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylytics.functions.stays import stay_nights
+from staylytics.session import prepare_for_scale
 from staylytics.sources.folders import Folder
 from staylytics.sources.schemas import TABLES
 
@@ -42,6 +43,9 @@ class Exports:
     location: str
     file_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        prepare_for_scale(self.spark)
+
     def has(self, name: str) -> bool:
         return name in TABLES and Folder(self.spark, self.location).holds(self._file_name(name))
 
@@ -51,9 +55,12 @@ class Exports:
         return with_derived_columns(rows, name)
 
     def read_conformed(self, name: str) -> DataFrame:
-        """Scan a table that may lack columns, refusing or filling them as `conform_table` does."""
+        """Scan a table that may lack columns, refusing or filling them as `conform_table` does.
+
+        A column that any file has is present, and null in the others. CSV files must share one header.
+        """
         declared = TABLES[name].columns
-        present = self._load(self.spark.read, self._file_name(name)).columns
+        present = self._load(self.spark.read.option("mergeSchema", True), self._file_name(name)).columns
         schema = ", ".join(f"`{column}` {declared.get(column, 'string')}" for column in present)
         return conform_table(self._load(self.spark.read.schema(schema), self._file_name(name)), name)
 

@@ -127,31 +127,52 @@ def _possible_variants(names: DataFrame) -> DataFrame:
         .where(F.col("letters") >= MIN_LINKED_NAME_LENGTH)
         .selectExpr("property_id", "name_key", f"explode(array({', '.join(digests)})) AS digest")
     )
-    return checkpoint(_sharing_a_digest(outlines).distinct())
+    # Writing the table pins the serial numbers.
+    return scratch_table(_sharing_a_digest(outlines).distinct().withColumn("serial", F.monotonically_increasing_id()))
+
+
+def _stems(variants: DataFrame) -> DataFrame:
+    """For each place in a name, digests of what comes before it and after it: with its letter, and without.
+
+    Letters are hashed with their distance from the start or from the end and combined by a running
+    exclusive-or, so no stem is ever spelled out and the work grows with a name's length.
+    """
+    # A closing mark gives a place to a letter that is added at the very end.
+    letters = variants.select(
+        "property_id", "serial", F.posexplode(F.split(F.concat("name_key", F.lit("$")), "")).alias("place", "letter")
+    )
+    name = Window.partitionBy("serial").orderBy("place")
+    so_far = name.rowsBetween(Window.unboundedPreceding, 0)
+    whole = name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_end = F.max("place").over(whole) - F.col("place")
+    hashed = letters.withColumns({"early": F.xxhash64("place", "letter"), "late": F.xxhash64(from_end, "letter")})
+    before = F.bit_xor("early").over(so_far).bitwiseXOR(F.col("early"))
+    after = F.bit_xor("late").over(whole).bitwiseXOR(F.bit_xor("late").over(so_far))
+    return hashed.withColumns({"before": before, "after": after}).selectExpr(
+        "serial",
+        "explode(array(xxhash64(property_id, before, after), xxhash64(property_id, before, after ^ late))) AS digest",
+        "place",
+    )
 
 
 def spelling_links(names: DataFrame) -> DataFrame:
     """Edges that connect all names of a property that are one edit apart, without comparing pairs.
 
-    Two names differ by one replaced letter if cutting the same place from both leaves the same
-    stem, and by one inserted letter if one is a stem of the other. All names around one stem are
-    tied to one of them, which connects them as well as all their pairs would.
+    Names that agree before and after one place are a replaced or an inserted letter apart. All names around
+    such a stem are tied to one of them, which connects them as well as all their pairs would.
     """
-    stems = (
-        _possible_variants(names)
-        .withColumn("cut", F.expr("explode(sequence(0, length(name_key)))"))
-        .withColumn("stem", F.expr("left(name_key, cut - 1) || substr(name_key, cut + 1)"))
-        .withColumn("digest", F.xxhash64("property_id", "stem"))
-    )
-    # A stem has at most one name for each place and letter of the alphabet, whatever the table's size.
-    around_stem = Window.partitionBy("property_id", "stem").orderBy("cut")
-    is_a_name = F.first("cut").over(around_stem) == 0
-    lowest_with_same_cut = F.min("name_key").over(around_stem.rangeBetween(0, 0))
+    variants = _possible_variants(names)
+    # A stem has at most one name for each letter of the alphabet, whatever the table's size.
+    hub = F.min("serial").over(Window.partitionBy("digest", "place")).alias("hub")
+    stems = _stems(variants).select("serial", "place", hub).where("serial != hub")
     return (
-        _sharing_a_digest(stems)
-        .withColumn("hub", F.when(is_a_name, F.col("stem")).otherwise(lowest_with_same_cut))
-        .where("hub != name_key")
-        .selectExpr("property_id", "greatest(name_key, hub) AS node", "least(name_key, hub) AS parent")
+        stems.groupBy("serial", "hub")
+        .agg(F.min("place").alias("place"))
+        .join(variants, "serial")
+        .join(variants.selectExpr("property_id", "serial AS hub", "name_key AS hub_key"), ["property_id", "hub"])
+        .withColumn("rest", F.expr("greatest(length(name_key), length(hub_key)) - place - 1"))
+        .where("left(name_key, place) = left(hub_key, place) AND right(name_key, rest) = right(hub_key, rest)")
+        .selectExpr("property_id", "greatest(name_key, hub_key) AS node", "least(name_key, hub_key) AS parent")
     )
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from staylytics.functions.dates import month_of
 from staylytics.functions.stays import has_nights
+from staylytics.operators.joins import join_summary
 from staylytics.operators.kpis import PROPERTY_MONTH, available_room_nights
 from staylytics.operators.scope import active_units, live_reservations
 from staylytics.sources.scratch import checkpoint
 
-_PERIOD_DAYS = 64
+_HOLDERS_PER_LOT = 64
+_CLASH_DETAILS = ("id", "check_in", "check_out", "guest_name")
 
 
 def blocked_nights(availability: DataFrame) -> DataFrame:
@@ -40,22 +42,15 @@ def strict_occupancy(sales: DataFrame, units: DataFrame, availability: DataFrame
     )
 
 
-def _clashing_stays(reservations: DataFrame) -> DataFrame:
-    """Each `stay` that overlaps another on its unit, once for each `period` of the calendar that both touch.
-
-    One walk in check-in order finds them, and the periods split that walk for a busy unit.
-    """
-    first, last = (F.floor(F.unix_date(day) / _PERIOD_DAYS) for day in ("check_in", F.date_sub("check_out", 1)))
-    in_order = Window.partitionBy("unit_id", "period").orderBy("check_in")
-    held_until = F.max("check_out").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    clashes = (F.col("check_in") < held_until) | (F.lead("check_in").over(in_order) < F.col("check_out"))
-    return (
-        unit_stays(reservations)
-        .withColumn("period", F.explode(F.sequence(first, last)))
-        .withColumn("clashes", clashes)
-        .where("clashes")
-        .select("unit_id", "period", F.struct("id", "check_in", "check_out", "guest_name").alias("stay"))
+def _contested_nights(reservations: DataFrame) -> DataFrame:
+    """Each `holder` of a unit and night that several stays hold and one of them arrives on, with their count."""
+    nights = F.expr("explode(sequence(unix_date(check_in), unix_date(check_out) - 1))").alias("day")
+    stays = unit_stays(reservations).select("unit_id", nights, F.struct(*_CLASH_DETAILS).alias("holder"))
+    held = stays.selectExpr("unit_id", "date_from_unix_date(day) AS night", "holder")
+    counts = held.groupBy("unit_id", "night").agg(
+        F.count("*").alias("holders"), F.expr("bool_or(night = holder.check_in) AS has_arrival")
     )
+    return checkpoint(join_summary(held, counts.where("holders > 1 AND has_arrival"), ["unit_id", "night"]))
 
 
 def double_bookings(reservations: DataFrame) -> DataFrame:
@@ -63,16 +58,17 @@ def double_bookings(reservations: DataFrame) -> DataFrame:
 
     Two stays overlap exactly when the later check-in is a night of the other stay. Joining nights
     to check-ins finds just those pairs, so stays of a unit that do not clash are never compared.
+    The holders of a crowded night are dealt into lots, and its arrivals meet each lot in another task.
     """
-    nights = F.expr("explode(sequence(unix_date(stay.check_in), unix_date(stay.check_out) - 1))")
-    held = checkpoint(
-        _clashing_stays(reservations)
-        .withColumn("day", nights)
-        .where(F.floor(F.col("day") / _PERIOD_DAYS) == F.col("period"))
-        .selectExpr("unit_id", "date_from_unix_date(day) AS night", "stay AS holder")
+    held = _contested_nights(reservations).withColumn("lots", F.ceil(F.col("holders") / _HOLDERS_PER_LOT))
+    holding = held.selectExpr("unit_id", "night", "pmod(xxhash64(holder.id), lots) AS lot", "holder")
+    arriving = held.where("night = holder.check_in").selectExpr(
+        "unit_id", "night", "explode(sequence(0L, lots - 1)) AS lot", "holder AS arrival"
     )
-    arriving = held.where("night = holder.check_in").withColumnRenamed("holder", "arrival")
-    clashes = held.join(arriving, ["unit_id", "night"]).where("holder.check_in < night OR holder.id < arrival.id")
+    # Few rows can make very many pairs here, so the tasks are not merged by the size of their input.
+    tasks, key = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["unit_id", "night", "lot"]
+    met = holding.repartition(tasks, *key).join(arriving.repartition(tasks, *key), key)
+    clashes = met.where("holder.check_in < night OR holder.id < arrival.id")
     return clashes.selectExpr(
         "least(holder.id, arrival.id) AS first_id",
         "greatest(holder.id, arrival.id) AS second_id",

@@ -1,12 +1,18 @@
-"""Joining rows, of which one key may hold a third, to an aggregate over that key."""
+"""Ways to bring tables together that hold up when one key has a third of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, with nulls in the columns that one lacks. Grouping these replaces outer joins."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `summary` with one row per key, in a way that lets Spark split a hot key.
 

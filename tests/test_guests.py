@@ -64,6 +64,14 @@ def test_clusters_equal_brute_force(spark, exports):
     assert values(queries.guest_name_clusters(spark, exports(reservations=stays + ignored).location)) == expected
 
 
+def test_very_long_names_are_linked_without_spelling_out_their_stems(spark, exports):
+    long = "".join(random.Random(6).choices("ab", k=150_000))
+    names = [long, long + "z", long[:70_000] + "z" + long[70_001:], "zz" + long]
+    stays = [stay("2025-02-01", "2025-02-02", guest_name=name) for name in names]
+    clusters = queries.guest_name_clusters(spark, exports(reservations=stays).location)
+    assert values(clusters, "name_key", "cluster_names") == sorted(zip(names, (3, 3, 3, 1)))
+
+
 def test_a_long_chain_in_random_order_becomes_one_component(spark):
     chain = random.Random(4).sample(range(300), 300)
     rows = ", ".join(f"('g', {max(pair)}, {min(pair)})" for pair in itertools.pairwise(chain))

@@ -9,8 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from staylytics.operators.channels import LOOK_BACK_DAYS
+from staylytics.operators.pricing import HORIZON_DAYS
 from staylytics.operators.scope import property_scope
-from staylytics.plans import dashboards, kpi_tables, maintenance, monthly_report, sync
+from staylytics.plans import catch_up, dashboards, kpi_tables, maintenance, monthly_report, sync
 from staylytics.queries.catalog import all_queries
 from staylytics.session import build_session
 from staylytics.sources.exports import FORMAT_OPTIONS, Exports
@@ -27,6 +29,14 @@ STREAMS = {
     "forward-occupancy": (monitors.stream_forward_occupancy, "reservations"),
     "booking-pickup": (monitors.stream_booking_pickup, "reservations"),
 }
+# These join a batch's pages to its details, so they must get all files of a batch at once.
+WHOLE_BATCH_STREAMS = ("sync", "cancellations")
+# Options of `query` that are handed to a query which has a parameter of that name.
+QUERY_OPTIONS = ("property_id", "horizon", "look_back", "first", "last")
+
+
+class UsageError(ValueError):
+    """The options do not go together."""
 
 
 def _exports(args: argparse.Namespace) -> Exports:
@@ -55,13 +65,20 @@ def _create_warehouse(args: argparse.Namespace) -> bool:
 
 
 def _sync(args: argparse.Namespace) -> bool:
-    """Merge the landed responses and refresh the KPI tables; fails if a page could not be read."""
+    """Merge the batches not yet applied and refresh the KPI tables; fails if a page could not be read."""
     warehouse = _warehouse(args)
     job = sync.delta_sync if args.delta else sync.daily_sync
     result = job(warehouse, warehouse.read("pms_responses"), args.as_of, keep_history=args.history)
     return "failed" not in _count_by(result.closed_runs, "status")
 
 
+def _catch_up(args: argparse.Namespace) -> bool:
+    """Sync each day of a range in turn, as it would have run on that day; fails if any of them does."""
+    warehouse = _warehouse(args)
+    days = catch_up.catch_up_sync(warehouse, warehouse.read("pms_responses"), args.first, args.last or args.as_of)
+    return "failed" not in _count_by(days, "status")
+
+
 def _refresh_kpis(args: argparse.Namespace) -> bool:
     """Rebuild the KPI tables from the stored reservations."""
     kpi_tables.refresh_kpi_tables(_warehouse(args), args.as_of)
@@ -77,16 +94,43 @@ def _monthly_report(args: argparse.Namespace) -> bool:
         test_mode=args.test_mode,
         test_recipient=args.test_recipient,
         model=args.model,
+        export_files=args.export_files,
     )
     return "failed" not in _count_by(monthly_report.monthly_report_run(_warehouse(args), options), "outcome")
 
 
-def _dashboards(args: argparse.Namespace) -> bool:
-    """Publish the tables behind the owner portal and the revenue pages."""
-    dashboards.publish_dashboards(_warehouse(args), args.as_of)
+def _reissue_reports(args: argparse.Namespace) -> bool:
+    """Produce every missing or outdated report of past months; fails if any of them does."""
+    outcomes = monthly_report.reissue_reports(_warehouse(args), args.as_of, args.portal_url)
+    return "failed" not in _count_by(outcomes, "outcome")
+
+
+def _show_report(args: argparse.Namespace) -> bool:
+    """Print the stored report with a key, as JSON or as a document; fails if there is none."""
+    report = monthly_report.find_report(Warehouse(build_session(), args.warehouse), args.report_key).first()
+    print(report["document" if args.document else "record"] if report else "none")
+    return report is not None
+
+
+def _owner_portal(args: argparse.Namespace) -> bool:
+    """Publish the tabs of the owner portal for a picked statement month and reservation dates."""
+    choices = dashboards.PortalChoices(args.as_of, args.month, args.first, args.last)
+    dashboards.publish_owner_portal(_warehouse(args), choices)
+    return True
+
+
+def _revenue_dashboard(args: argparse.Namespace) -> bool:
+    """Publish the manager's pages for a property or all, a pricing horizon and a channel look-back."""
+    choices = dashboards.DashboardChoices(args.as_of, args.property_id, args.horizon, args.look_back)
+    dashboards.publish_revenue_dashboard(_warehouse(args), choices)
     return True
 
 
+def _dashboards(args: argparse.Namespace) -> bool:
+    """Publish both the manager's pages and the owner portal."""
+    return _revenue_dashboard(args) and _owner_portal(args)
+
+
 def _append_expenses(args: argparse.Namespace) -> bool:
     """Append the acceptable expense forms and quarantine the others."""
     warehouse = _warehouse(args)
@@ -109,6 +153,8 @@ def _check(args: argparse.Namespace) -> bool:
 
 def _stream(args: argparse.Namespace) -> bool:
     """Follow an input table, picking up where the last run on this warehouse stopped."""
+    if args.max_files is not None and args.name in WHOLE_BATCH_STREAMS:
+        raise UsageError(f"--max-files could part a page from its details in {args.name}; use catch-up for a backlog")
     start, table = STREAMS[args.name]
     rows = _exports(args).stream(table, args.max_files)
     _dated(start, args.as_of)(rows, _warehouse(args), every=args.every).awaitTermination()
@@ -125,7 +171,14 @@ def _superseded(args: argparse.Namespace) -> bool:
 def _query(args: argparse.Namespace) -> bool:
     """Run a ready-made query on Parquet exports, and show its first rows or write all of them."""
     query = _dated(all_queries()[args.name], args.as_of)
-    rows = property_scope(query(build_session(), args.input), args.property)
+    given = {name: value for name in QUERY_OPTIONS if (value := getattr(args, name)) is not None}
+    taken = {name: given.pop(name) for name in list(given) if name in inspect.signature(query).parameters}
+    if given.keys() - {"property_id"}:
+        raise UsageError(f"{args.name} has no use for {', '.join(given)}")
+    rows = query(build_session(), args.input, **taken)
+    if given and "property_id" not in rows.columns:
+        raise UsageError(f"{args.name} covers the whole portfolio and cannot be narrowed to a property")
+    rows = property_scope(rows, given.get("property_id"))
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -152,6 +205,16 @@ def _parser() -> argparse.ArgumentParser:
     )
     publishing.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="file format of the input")
 
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--from", dest="first", type=date.fromisoformat, help="first check-in to list")
+    dated.add_argument("--to", dest="last", type=date.fromisoformat, help="last check-in to list")
+    for_owners = argparse.ArgumentParser(add_help=False, parents=[dated])
+    for_owners.add_argument("--month", type=date.fromisoformat, help="any day of the statement's month")
+    for_manager = argparse.ArgumentParser(add_help=False)
+    for_manager.add_argument("--property", dest="property_id", help="id of an active property; default: all")
+    for_manager.add_argument("--horizon", type=int, default=HORIZON_DAYS, help="days to price, 14 to 90")
+    for_manager.add_argument("--look-back", type=int, default=LOOK_BACK_DAYS, help="days of channels, 30 to 365")
+
     parser = argparse.ArgumentParser(prog="staylytics", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -164,6 +227,9 @@ def _parser() -> argparse.ArgumentParser:
     syncing = command("sync", _sync, publishing)
     syncing.add_argument("--delta", action="store_true", help="take only bookings modified since the last success")
     syncing.add_argument("--history", action="store_true", help="also record each change in reservation_history")
+    catching_up = command("catch-up", _catch_up, publishing)
+    catching_up.add_argument("--from", dest="first", type=date.fromisoformat, required=True, help="first day to sync")
+    catching_up.add_argument("--to", dest="last", type=date.fromisoformat, help="last day; default: --as-of")
     command("refresh-kpis", _refresh_kpis, publishing)
     report = command("monthly-report", _monthly_report, publishing)
     report.add_argument("--portal-url", required=True, help="address of the owner portal, for links")
@@ -171,23 +237,38 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--test-mode", action="store_true", help="address every report to the test recipient")
     report.add_argument("--test-recipient")
     report.add_argument("--model", type=pkgutil.resolve_name, help="module:function that writes missing commentary")
-    command("dashboards", _dashboards, publishing)
+    report.add_argument("--export-files", action="store_true", help="also write each record to a JSON file of its own")
+    reissue = command("reissue-reports", _reissue_reports, publishing)
+    reissue.add_argument("--portal-url", required=True, help="address of the owner portal, for links")
+    show = command("show-report", _show_report)
+    show.add_argument("warehouse")
+    show.add_argument("report_key", help="<property id>/<YYYY-MM>")
+    show.add_argument("--document", action="store_true", help="print the HTML instead of the record")
+    command("owner-portal", _owner_portal, publishing, for_owners)
+    command("revenue-dashboard", _revenue_dashboard, publishing, for_manager)
+    command("dashboards", _dashboards, publishing, for_owners, for_manager)
     command("append-expenses", _append_expenses, publishing)
     command("offboard", _offboard, publishing)
     command("check", _check, publishing)
     stream = command("stream", _stream, publishing)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    stream.add_argument("--max-files", type=int, help="most files in one micro-batch")
+    stream.add_argument("--max-files", type=int, help="most files in one micro-batch; not for sync or cancellations")
     command("superseded", _superseded).add_argument("warehouse")
-    query = command("query", _query, reading)
+    query = command("query", _query, reading, dated)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--output", help="new folder for the result as Parquet")
-    query.add_argument("--property", help="keep the rows of this property id only")
+    query.add_argument("--property", dest="property_id", help="answer for this property id only")
+    query.add_argument("--horizon", type=int, help="days to price")
+    query.add_argument("--look-back", type=int, help="days of channel history")
     command("list-queries", _list_queries)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
-    return 0 if args.run(args) else 1
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        return 0 if args.run(args) else 1
+    except UsageError as error:
+        parser.error(str(error))

@@ -6,7 +6,7 @@ Look-backs in days, and the lead-time profile, also take in future stays unless
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylytics.functions.channels import (
@@ -25,6 +25,9 @@ from staylytics.functions.money import TOTAL, rounded, total
 from staylytics.functions.stays import is_cancelled, is_priced, lead_days, nightly_rate, stay_nights
 from staylytics.operators.ordering import with_position
 from staylytics.operators.scope import checking_in, live_reservations
+from staylytics.sources.scratch import checkpoint
+
+LOOK_BACK_DAYS = 90
 
 # Lead-time buckets and the greatest lead in each but the last. Only a booking made after check-in
 # is "Same day"; a lead of 0 falls under "1-7 days".
@@ -50,10 +53,16 @@ def with_commission_rate(rows: DataFrame, rates: Rates = COMMISSION_RATES) -> Da
     return with_channel.withColumn("fee_rate", commission_rate(F.col("_channel"), rates)).drop("_channel")
 
 
+def commission_rates(spark: SparkSession, rates: Rates = COMMISSION_RATES) -> DataFrame:
+    """Each agency with its standard `fee_rate`."""
+    sources = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(rates))).alias("source"))
+    return with_commission_rate(sources, rates)
+
+
 def channel_totals(
     reservations: DataFrame,
     as_of: date,
-    days_back: int = 90,
+    days_back: int = LOOK_BACK_DAYS,
     until: date | None = None,
     rates: Rates = COMMISSION_RATES,
 ) -> DataFrame:
@@ -67,7 +76,7 @@ def channel_totals(
 
 def channel_mix(totals: DataFrame) -> DataFrame:
     """`channel_totals` ranked by revenue, with shares. There are no rows if nothing was earned."""
-    ranked = with_position(totals, [F.desc("revenue"), "source"])
+    ranked = with_position(checkpoint(totals), [F.desc("revenue"), "source"])
     with_whole = ranked.withColumn("whole", ranked.agg(total("revenue")).scalar())
     return with_whole.where("whole != 0").select(
         "source",
@@ -104,7 +113,7 @@ def source_quality(reservations: DataFrame, as_of: date, months: int = 6) -> Dat
         rounded(mean_nights, precision=12).alias("avg_nights"),
         _percent(F.count_if(is_cancelled()), F.count("*")).alias("cancel_pct"),
     )
-    ranked = with_position(by_source, [F.desc("bookings"), "source"])
+    ranked = with_position(checkpoint(by_source), [F.desc("bookings"), "source"])
     return ranked.select("source", F.col("position").cast("int"), *by_source.columns[1:])
 
 

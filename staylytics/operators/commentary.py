@@ -1,6 +1,5 @@
 """The written part of a report: a digest goes out to a text model, and its reply comes back in."""
 
-import re
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -72,24 +71,30 @@ def commentary_inputs(pack: DataFrame, top: int = 5) -> DataFrame:
     return pack.withColumn("symbol", currency_symbol(F.col("currency"))).select(*PROPERTY_MONTH, digest.alias("digest"))
 
 
-def template_writer(instructions: str, digest: str) -> str:
-    """A `TextModel` for running without a language model: it fills fixed sentences from the digest."""
-    rows = (line.split(" | ") for line in digest.split("\n"))
-    figures = {row[0]: row[1:] for row in rows if len(row) == len(PERIODS) + 1}
-    revenue, occupancy, rate, revpar, bookings, nights = (figures[label] for label in DIGEST_LABELS.values())
-    leader = re.search(r"^  (.*): (\S+)$", digest.rpartition(DIGEST_SOURCES_HEADER)[2], re.MULTILINE)
-    channel = f"The largest channel was {leader[1]}, with {leader[2]}." if leader else "No channel sold a night."
-    advice = (
-        "As revenue fell, consider lower rates for the empty nights of the next two weeks."
-        if "(-" in revenue[1]
-        else "Consider inviting returning guests to book direct, which saves the commission."
+def template_commentary(pack: DataFrame) -> DataFrame:
+    """Three paragraphs of fixed sentences with each pack's figures, for when there is no language model."""
+    revenue, occupancy, rate, revpar, bookings, nights = (
+        {period: _digest_cell(period, measure) for period in PERIODS} for measure in DIGEST_LABELS
     )
-    return (
-        f"Revenue was {revenue[0]}, against {revenue[1]} the month before and {revenue[2]} a year earlier.\n\n"
-        f"Occupancy went from {occupancy[1]} to {occupancy[0]} and the average daily rate from {rate[1]} to "
-        f"{rate[0]}, which makes {revpar[0]} per available room. Bookings went from {bookings[1]} to "
-        f"{bookings[0]}, and the average stay in nights was {nights[0]}.\n\n{channel} {advice}"
+    leader = F.get("sources", 0)
+    leader_revenue = or_text(format_currency(leader["revenue"], F.col("symbol"), places=0), UNKNOWN)
+    paragraphs = F.format_string(
+        "Revenue was %s, against %s the month before and %s a year earlier.\n\n"
+        "Occupancy went from %s to %s and the average daily rate from %s to %s, which makes %s per available room. "
+        "Bookings went from %s to %s, and the average stay in nights was %s.\n\n%s %s",
+        *revenue.values(),
+        *(occupancy["prev"], occupancy["this"], rate["prev"], rate["this"], revpar["this"]),
+        *(bookings["prev"], bookings["this"], nights["this"]),
+        F.when(leader.isNull(), "No channel sold a night.").otherwise(
+            F.format_string("The largest channel was %s, with %s.", leader["source"], leader_revenue)
+        ),
+        F.when(
+            F.col("this.kpis.room_revenue") < F.col("prev.kpis.room_revenue"),
+            "As revenue fell, consider lower rates for the empty nights of the next two weeks.",
+        ).otherwise("Consider inviting returning guests to book direct, which saves the commission."),
     )
+    priced = pack.withColumn("symbol", currency_symbol(F.col("currency")))
+    return priced.select(*PROPERTY_MONTH, paragraphs.alias("commentary"))
 
 
 def _ask(model: TextModel, digest: str, attempts: int, pause: float) -> tuple[str | None, str | None]:

@@ -12,8 +12,9 @@ from staylytics.functions.dates import month_start
 from staylytics.functions.formatting import date_label, pct_change
 from staylytics.functions.money import rounded, settled
 from staylytics.operators.finance import idle_pnl
+from staylytics.operators.joins import stack
 from staylytics.operators.kpis import KPI_MEASURES, PROPERTY_MONTH, MonthRange, ranked_sources
-from staylytics.operators.scope import active_properties, all_properties
+from staylytics.operators.scope import active_properties
 
 # Each period as an offset in months from the report month.
 PERIODS = {"this": 0, "prev": -1, "yoy": -12}
@@ -47,50 +48,63 @@ def month_kpis(kpis: DataFrame, keys: DataFrame) -> DataFrame:
     return keys.join(kpis, PROPERTY_MONTH, "left").selectExpr(*keys.columns, *measures)
 
 
-def _side_by_side(periods: DataFrame, *extra: Column | str) -> DataFrame:
-    """One row per property, with a struct `(month, kpis, *extra)` named after each period."""
-    figures = F.struct("month", F.struct(*KPI_MEASURES).alias("kpis"), *extra)
+def kpi_pack(properties: DataFrame, kpis: DataFrame, month: date) -> DataFrame:
+    """The KPI part of `comparison_pack` alone, for one month."""
+    figures = F.struct("month", F.struct(*KPI_MEASURES).alias("kpis"))
     by_period = F.map_from_entries(F.collect_list(F.struct("period", figures))).alias("periods")
     structs = (f"periods['{name}'] AS {name}" for name in PERIODS)
+    periods = month_kpis(kpis, period_keys(properties, month))
     return periods.groupBy("property_id").agg(by_period).selectExpr("property_id", *structs)
 
 
-def kpi_pack(properties: DataFrame, kpis: DataFrame, month: date) -> DataFrame:
-    """The KPI part of `comparison_pack` alone."""
-    return _side_by_side(month_kpis(kpis, period_keys(properties, month)))
+def _calendars(facts: dict[str, DataFrame]) -> DataFrame:
+    """One row per property, with a map from month to value for each kind of fact. The calendar bounds the maps."""
+    stacked = stack(table.select(*PROPERTY_MONTH, name) for name, table in facts.items())
+    entries = {name: F.collect_list(F.when(F.isnotnull(name), F.struct("month", name))) for name in facts}
+    return stacked.groupBy("property_id").agg(*(F.map_from_entries(entries[name]).alias(name) for name in facts))
 
 
-def _as_list(rows: DataFrame, name: str) -> DataFrame:
-    fields = [column for column in rows.columns if column not in ("property_id", "position")]
-    return rows.groupBy("property_id").agg(F.sort_array(F.collect_list(F.struct("position", *fields))).alias(name))
+def _trend_point(month: Column, kpis: Column) -> list[Column]:
+    return [
+        date_label(month, "short_month").alias("month_label"),
+        rounded(kpis["room_revenue"]).alias("room_revenue"),
+        rounded(kpis["occupancy_rate"] * 100, 1).alias("occupancy_pct"),
+        rounded(kpis["adr"]).alias("adr"),
+    ]
 
 
 def comparison_pack(
-    properties: DataFrame, month: date, kpis: DataFrame, mix: DataFrame, books: DataFrame, alos: DataFrame
+    reports: DataFrame, kpis: DataFrame, mix: DataFrame, alos: DataFrame, books: DataFrame | None = None
 ) -> DataFrame:
-    """Everything that one month's report needs, as one row per active property.
+    """Everything that a report needs, for each row of `reports`: a property's columns and any `month`.
 
-    Beside the property's own columns are the structs `this`, `prev` and `yoy`, each holding `month`,
-    `kpis`, `pnl` and `alos`; the month's ranked `sources`; and the 13-month `trend`.
+    Added are the structs `this`, `prev` and `yoy`, each holding `month`, `kpis`, `alos` and, given `books`,
+    `pnl`; the month's ranked `sources`; and the 13-month `trend`.
     """
-    fees = all_properties(properties).select("property_id", "mgmt_fee_pct")
-    periods = (
-        month_kpis(kpis, period_keys(properties, month))
-        .join(books.select(*PROPERTY_MONTH, "report"), PROPERTY_MONTH, "left")
-        .join(alos, PROPERTY_MONTH, "left")
-        .join(fees, "property_id")
-    )
-    compared = _side_by_side(periods, F.coalesce("report", idle_pnl("report")).alias("pnl"), "alos")
-    sources = _as_list(ranked_sources(mix.where(F.col("month") == month)).drop("month"), "sources")
-    trend = _as_list(revenue_trend(kpis, month), "trend")
-    return (
-        active_properties(properties)
-        .withColumn("month", F.lit(month))
-        .join(compared, "property_id")
-        .join(sources, "property_id", "left")
-        .join(trend, "property_id", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("sources", "trend")})
-    )
+    ranking = F.sort_array(F.collect_list(F.struct("position", "source", "revenue", "nights"))).alias("sources")
+    facts = {
+        "kpis": kpis.withColumn("kpis", F.struct(*KPI_MEASURES)),
+        "sources": ranked_sources(mix).groupBy(PROPERTY_MONTH).agg(ranking),
+        "alos": alos,
+    } | ({} if books is None else {"report": books})
+
+    def figures(offset: int) -> Column:
+        month = F.add_months("month", offset)
+        found = {name: F.try_element_at(name, month) for name in facts}
+        sold = found["kpis"]
+        measures = (F.when(sold.isNull(), 0).otherwise(sold[name]).alias(name) for name in KPI_MEASURES)
+        pnl = [] if books is None else [F.coalesce(found["report"], idle_pnl("report")).alias("pnl")]
+        return F.struct(month.alias("month"), F.struct(*measures).alias("kpis"), *pnl, found["alos"].alias("alos"))
+
+    first_month = F.add_months("month", 1 - TREND_MONTHS)
+    sold_months = F.sort_array(F.filter(F.map_keys("kpis"), lambda month: month.between(first_month, F.col("month"))))
+    lists = {
+        "sources": F.try_element_at("sources", F.col("month")),
+        "trend": F.transform(sold_months, lambda month: F.struct(*_trend_point(month, F.element_at("kpis", month)))),
+    }
+    added = {name: figures(offset) for name, offset in PERIODS.items()}
+    added |= {name: F.coalesce(items, F.array()) for name, items in lists.items()}
+    return reports.join(_calendars(facts), "property_id", "left").withColumns(added).drop("kpis", "alos", "report")
 
 
 def change_from(period: str, measure: str) -> Column:
@@ -127,10 +141,7 @@ def revenue_trend(kpis: DataFrame, end_month: date, months_back: int = TREND_MON
     return recent.select(
         *PROPERTY_MONTH,
         F.row_number().over(Window.partitionBy("property_id").orderBy("month")).alias("position"),
-        date_label("month", "short_month").alias("month_label"),
-        rounded(F.col("room_revenue")).alias("room_revenue"),
-        rounded(F.expr("occupancy_rate * 100"), 1).alias("occupancy_pct"),
-        rounded(F.col("adr")).alias("adr"),
+        *_trend_point(F.col("month"), F.struct(*KPI_MEASURES)),
     )
 
 

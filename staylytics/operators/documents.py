@@ -99,9 +99,9 @@ def _table_row(*cells: Column) -> Column:
     return F.format_string(f"<tr>{'<td>%s</td>' * len(cells)}</tr>", *cells)
 
 
-def render_documents(reports: DataFrame, portal_url: str) -> DataFrame:
-    """The `document` of each `owner_report` record. Names, sources and commentary are escaped."""
-    document = F.format_string(
+def document(portal_url: str) -> Column:
+    """The document of an `owner_report` record. Names, sources and commentary are escaped."""
+    return F.format_string(
         _DOCUMENT,
         _escaped(F.col("title")),
         F.lit(_STYLE),
@@ -115,4 +115,7 @@ def render_documents(reports: DataFrame, portal_url: str) -> DataFrame:
         _each("paragraphs", lambda paragraph: F.format_string("<p>%s</p>", _escaped(paragraph))),
         F.lit(html.escape(portal_url)),
     )
-    return reports.select("property_id", "month", "report_key", document.alias("document"))
+
+
+def render_documents(reports: DataFrame, portal_url: str) -> DataFrame:
+    return reports.select("property_id", "month", "report_key", document(portal_url).alias("document"))

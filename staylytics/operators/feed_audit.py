@@ -1,11 +1,20 @@
-"""Checks on what the PMS sends: drifting fields, and properties that only one side knows."""
+"""Checks on what the PMS sends: drifting fields, missing calls, and properties that only one side knows."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylytics.functions.json_values import json_fields, json_type
+from staylytics.functions.json_values import json_elements, json_fields, json_type
+from staylytics.operators.joins import stack
+from staylytics.operators.normalize import backfill_totals
+from staylytics.operators.scope import active_properties, of_active_properties
+from staylytics.sources.feed import read_reservation_details, read_reservation_pages
 from staylytics.sources.scratch import checkpoint
 
+# A page with this many records is not the last one.
+FULL_PAGE = 100
+_CALLER = ["batch", "property_id"]
+_PAGES_PER_BLOCK = 4096
+
 
 def feed_field_profile(records: DataFrame) -> DataFrame:
     """How many of each batch's records send each top-level key with each JSON type."""
@@ -31,6 +40,45 @@ def feed_field_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def _missing_pages(good: DataFrame, callers: DataFrame) -> DataFrame:
+    """The runs of pages that lie between the good ones, a page 0 before them, and the end of the list.
+
+    Blocks of pages are searched separately, and then the gaps between blocks, so no task gets a whole list.
+    """
+    pages = good.where("endpoint = 'reservations' AND page >= 1").select(
+        *_CALLER, F.col("page").cast("long"), (F.array_size(json_elements("data")) >= FULL_PAGE).alias("is_full")
+    )
+    pages = pages.union(callers.select(*_CALLER, F.lit(0), F.lit(True)))
+    blocks = pages.groupBy(*_CALLER, F.floor(F.col("page") / _PAGES_PER_BLOCK).alias("block")).agg(
+        F.sort_array(F.collect_set("page")).alias("pages"), F.expr("max(page) FILTER (WHERE is_full) AS last_full")
+    )
+    past_the_end = F.expr("array_max(pages) + if(last_full = array_max(pages), 2, 1)")
+    in_order = Window.partitionBy(_CALLER).orderBy("block")
+    following = F.coalesce(F.lead(F.array_min("pages")).over(in_order), past_the_end)
+    gaps = "transform(pages, (page, at) -> struct(page + 1, coalesce(get(pages, at + 1), following) - 1))"
+    runs = blocks.withColumn("following", following).selectExpr(*_CALLER, f"inline({gaps}) AS (first_page, last_page)")
+    return runs.where("first_page <= last_page")
+
+
+def missing_calls(parsed: DataFrame, properties: DataFrame) -> DataFrame:
+    """What each batch needed of each active property and has no good response for, landed or not.
+
+    That is its room list, each run of missing reservation pages, and the detail of each booking without a total.
+    """
+    # One number for each daily run.
+    batches = parsed.agg(F.collect_set("batch")).scalar()
+    callers = active_properties(properties).select("property_id", batches.alias("batches"))
+    callers = callers.select(F.explode("batches").alias("batch"), "property_id")
+    good = of_active_properties(parsed.where("reason IS NULL"), properties)
+
+    rooms = callers.join(good.where("endpoint = 'rooms'").select(_CALLER).distinct(), _CALLER, "left_anti")
+    bookings = backfill_totals(read_reservation_pages(good), read_reservation_details(good))
+    unpriced = bookings.where("lacks_total AND NOT detail_found AND external_id IS NOT NULL")
+    details = unpriced.selectExpr(*_CALLER, "external_id AS reservation_id").distinct()
+    gaps = {"rooms": rooms, "reservations": _missing_pages(good, callers), "detail": details}
+    return stack(rows.withColumn("endpoint", F.lit(endpoint)) for endpoint, rows in gaps.items())
+
+
 def compare_hotels(hotels: DataFrame, properties: DataFrame) -> DataFrame:
     """Match the account's property list with the managed properties, on the PMS id."""
     stored = properties.selectExpr("external_id", "id AS property_id", "name AS stored_name")

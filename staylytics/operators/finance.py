@@ -5,6 +5,7 @@ rates and charges cleaning and linen for each booking. The *dashboard* shows onl
 `monthly_books` works out both in one pass; the statements are projections of it.
 """
 
+from datetime import date
 from decimal import Decimal
 from functools import reduce
 from operator import add
@@ -155,6 +156,14 @@ def idle_pnl(layout: str) -> Column:
     return F.struct(*(F.expr(f"{needs_fee.get(name, zero)} AS {name}") for name in STATEMENT_LAYOUTS[layout]))
 
 
+def month_books(books: DataFrame, properties: DataFrame, month: date) -> DataFrame:
+    """The books of one month for each of `properties`, with zeros where nothing was sold or spent."""
+    found = books.where(F.col("month") == month).select("property_id", *STATEMENT_LAYOUTS)
+    pnls = (F.coalesce(layout, idle_pnl(layout)).alias(layout) for layout in STATEMENT_LAYOUTS)
+    listed = all_properties(properties).join(found, "property_id", "left")
+    return listed.select("property_id", F.lit(month).alias("month"), "mgmt_fee_pct", *pnls)
+
+
 def statement_lines(pnl: Column, fee_pct: Column, layout: str) -> Column:
     """A P&L as an array of `(label, amount)` with costs negative. A report omits a zero "Other"."""
     fee_text = format_short(fee_pct) if layout == "report" else fee_pct.cast("string")

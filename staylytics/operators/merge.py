@@ -1,4 +1,4 @@
-"""Insert-or-update as DataFrame functions, for tables whose key is unique."""
+"""Insert-or-update as DataFrame functions. If stored rows share a key, each of them is updated."""
 
 from collections.abc import Sequence
 
@@ -32,7 +32,7 @@ def first_and_last(versions: DataFrame, key: str, order: Sequence[str]) -> DataF
 
 def with_action(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Mark each incoming row as an `insert` or an `update`. Only the stored keys are read."""
-    known = stored.select(*key, F.lit("update").alias("action"))
+    known = stored.select(*key).distinct().withColumn("action", F.lit("update"))
     return incoming.join(known, list(key), "left").fillna({"action": "insert"})
 
 

@@ -10,9 +10,9 @@ from staylytics.functions.formatting import date_label
 from staylytics.functions.money import total
 from staylytics.functions.stays import stay_nights
 from staylytics.functions.text import stable_id
-from staylytics.operators.comparisons import latest_kpis
+from staylytics.operators.comparisons import COMPARED_MEASURES, latest_kpis
 from staylytics.operators.finance import idle_pnl
-from staylytics.operators.joins import join_summary
+from staylytics.operators.joins import join_summary, stack
 from staylytics.operators.kpis import PROPERTY_MONTH, active_unit_counts
 from staylytics.operators.ordering import with_position
 from staylytics.operators.scope import active_properties, all_properties, checking_in
@@ -68,9 +68,9 @@ def property_settings(properties: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def listing_period(as_of: date) -> tuple[date, date]:
-    """The check-in dates that the portal lists unless told otherwise."""
-    return shift_months(as_of, -3), shift_months(as_of, 2)
+def listing_period(as_of: date, first: date | None = None, last: date | None = None) -> tuple[date, date]:
+    """The check-in dates that the portal lists: three months back to two ahead, unless others are picked."""
+    return first or shift_months(as_of, -3), last or shift_months(as_of, 2)
 
 
 def reservation_list(reservations: DataFrame, first: date, last: date) -> DataFrame:
@@ -104,22 +104,22 @@ def owner_dashboard(
 
     Figures are worked out once per property and then handed to each email that may see it.
     """
-    latest = latest_kpis(kpis, as_of).withColumnRenamed("month", "latest_month")
-    listed = checking_in(reservations, *listing_period(as_of)).groupBy("property_id").agg(F.count("*").alias("listed"))
-    last_month = books.where(F.col("month") == report_month(as_of)).select("property_id", "dashboard")
-    downloads = report_history(reports).groupBy("property_id").agg(F.count_if("available").alias("downloads"))
-    figures = latest
-    for tab in (listed, last_month, downloads):
-        figures = figures.join(tab, "property_id", "full")
+    tabs = (
+        latest_kpis(kpis, as_of).select("property_id", F.struct("month", *COMPARED_MEASURES).alias("latest")),
+        checking_in(reservations, *listing_period(as_of)).groupBy("property_id").agg(F.count("*").alias("listed")),
+        books.where(F.col("month") == report_month(as_of)).select("property_id", "dashboard"),
+        report_history(reports).select("property_id", "available"),
+    )
+    figures = stack(tabs).groupBy("property_id").agg(
+        *(F.max(name).alias(name) for name in ("latest", "listed", "dashboard")),
+        F.count_if("available").alias("downloads"),
+    )
     return join_summary(visible, figures, ["property_id"], "left").select(
         "email",
         "property_id",
         "is_admin",
-        "latest_month",
-        "room_revenue",
-        "occupancy_rate",
-        "adr",
-        "revpar",
+        F.col("latest.month").alias("latest_month"),
+        *(f"latest.{name}" for name in ("room_revenue", "occupancy_rate", "adr", "revpar")),
         F.zeroifnull("listed").alias("listed_reservations"),
         F.coalesce("dashboard", idle_pnl("dashboard"))["net_profit_owner"].alias("net_profit_owner"),
         F.zeroifnull("downloads").alias("reports_available"),

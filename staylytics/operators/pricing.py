@@ -153,10 +153,10 @@ def pricing_recommendations(advice: DataFrame, baselines: DataFrame) -> DataFram
     )
 
 
-def pricing_buckets(advice: DataFrame, properties: DataFrame) -> DataFrame:
-    """The advice as portfolio-wide work lists, one per bucket, in date order and with their sizes."""
+def pricing_buckets(advice: DataFrame, properties: DataFrame, *more: str) -> DataFrame:
+    """The advice as work lists, one per bucket, in date order, with their sizes and any `more` of its columns."""
     named = advice.join(properties.selectExpr("id AS property_id", "name AS property_name"), "property_id")
-    details = ("property_id", "property_name", "night", "day_name", "booked_text", "rate_change")
+    details = ("property_id", "property_name", "night", "day_name", "booked_text", "rate_change", *more)
     items = named.withColumn("day_name", date_label("night", "short_day")).select("bucket", *details)
     listed = with_position(items, ["night", "property_name", "property_id"], within=["bucket"], size="bucket_size")
     return listed.select("bucket", "position", "bucket_size", *details)

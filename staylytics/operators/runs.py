@@ -1,8 +1,11 @@
 """The sync log. Each batch of the feed is one run, and its id is derived from the batch number."""
 
-from pyspark.sql import DataFrame
+from datetime import UTC, date, datetime, time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylytics.functions.dates import utc_date
 from staylytics.functions.text import stable_id
 from staylytics.operators.merge import replace_rows
 from staylytics.operators.ordering import top_rows
@@ -11,12 +14,16 @@ from staylytics.operators.scope import of_active_properties
 MAX_ERROR_LENGTH = 500
 
 
+def run_id() -> Column:
+    return stable_id("sync_run", F.col("batch").cast("string"))
+
+
 def landed_runs(responses: DataFrame) -> DataFrame:
     """One run per batch, from its first call to its last."""
     spans = responses.groupBy("batch").agg(
         F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("finished_at")
     )
-    return spans.withColumn("id", stable_id("sync_run", F.col("batch").cast("string")))
+    return spans.withColumn("id", run_id())
 
 
 def as_running(runs: DataFrame) -> DataFrame:
@@ -49,6 +56,22 @@ def as_aborted(runs: DataFrame, error: str) -> DataFrame:
     return _closed(runs.withColumns({"records": F.lit(0), "error": F.lit(error)}))
 
 
+def _idle_run_id() -> Column:
+    return stable_id("idle_sync_run", utc_date("started_at").cast("string"))
+
+
+def idle_run(spark: SparkSession, day: date) -> DataFrame:
+    """The log row of a day on which a sync found nothing to apply."""
+    midnight = F.lit(datetime.combine(day, time(), UTC))
+    facts = {"started_at": midnight, "finished_at": midnight, "records": F.lit(0)}
+    unknown = {"batch": F.expr("int(NULL)"), "error": F.expr("string(NULL)")}
+    return _closed(spark.range(0, 1, numPartitions=1).withColumns(facts | unknown).withColumn("id", _idle_run_id()))
+
+
+def without_idle_runs(log: DataFrame) -> DataFrame:
+    return log.where(~F.col("id").eqNullSafe(_idle_run_id()))
+
+
 def sync_run_log(runs: DataFrame, accepted: DataFrame, failures: DataFrame, properties: DataFrame) -> DataFrame:
     """Close each run with its count of accepted records, repeats included, and its first error.
 
@@ -64,8 +87,8 @@ def sync_run_log(runs: DataFrame, accepted: DataFrame, failures: DataFrame, prop
 
 
 def upsert_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
-    """The log with these runs added or brought up to date."""
-    return replace_rows(log, runs.drop("batch"), ["id"])
+    """The log with these runs added or brought up to date, in the log's own column types."""
+    return replace_rows(log, runs.select(*(F.col(name).cast(data_type) for name, data_type in log.dtypes)), ["id"])
 
 
 def last_successful_sync(log: DataFrame) -> DataFrame:

@@ -39,6 +39,6 @@ def checking_in(reservations: DataFrame, first: date, last: date | None = None)
     return recent if last is None else recent.where(F.col("check_in") <= last)
 
 
-def property_scope(rows: DataFrame, property_id: str | None = None) -> DataFrame:
+def property_scope(rows: DataFrame, property_id: str | None = None, column: str = "property_id") -> DataFrame:
     """Narrow any per-property input or result to one property. The filter reaches the scans."""
-    return rows if property_id is None else rows.where(F.col("property_id") == property_id)
+    return rows if property_id is None else rows.where(F.col(column) == property_id)

@@ -1,17 +1,57 @@
 """The tables behind the two dashboards: the owners' portal and the manager's revenue pages."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylytics.functions.dates import report_month
-from staylytics.functions.money import unrounded_as_double
+from staylytics.functions.dates import month_start, report_month
+from staylytics.functions.money import rounded, unrounded_as_double
 from staylytics.operators import channels, comparisons, finance, guests, kpis, portal, portfolio, pricing, runs
+from staylytics.operators.scope import active_properties, all_properties, property_scope
 from staylytics.plans.kpi_tables import read_ledger
 from staylytics.sources.exports import Tables
-from staylytics.sources.scratch import checkpoint
-from staylytics.sources.warehouse import Warehouse
+from staylytics.sources.scratch import checkpoint, scratch_table
+from staylytics.sources.warehouse import Warehouse, read_between
+
+OWNER_PAGES = "dashboards/owner"
+MANAGER_PAGES = "dashboards/manager"
+HORIZON_CHOICES = range(14, 91)
+LOOK_BACK_CHOICES = range(30, 366)
+
+
+@dataclass(frozen=True)
+class PortalChoices:
+    """What owners have picked: any day of the statement's `month`, and the check-ins to list.
+
+    The defaults are last month, and three months back to two ahead.
+    """
+
+    as_of: date
+    month: date | None = None
+    first: date | None = None
+    last: date | None = None
+
+    @property
+    def statement_month(self) -> date:
+        return month_start(self.month or report_month(self.as_of))
+
+
+@dataclass(frozen=True)
+class DashboardChoices:
+    """What the manager has picked: one property or all, the days to price, and the days of channels to look back."""
+
+    as_of: date
+    property_id: str | None = None
+    horizon: int = pricing.HORIZON_DAYS
+    look_back: int = channels.LOOK_BACK_DAYS
+
+    def __post_init__(self) -> None:
+        ranges = {"horizon": (self.horizon, HORIZON_CHOICES), "look-back": (self.look_back, LOOK_BACK_CHOICES)}
+        for name, (days, allowed) in ranges.items():
+            if days not in allowed:
+                raise ValueError(f"The {name} must be {allowed[0]} to {allowed[-1]} days, not {days}")
 
 
 def _logins(tables: Tables) -> list[DataFrame]:
@@ -36,55 +76,91 @@ def owner_dashboard(tables: Tables, as_of: date) -> DataFrame:
         portal.visible_properties(*_logins(tables)),
         _recent_kpis(tables, as_of),
         books,
-        tables.read("reservations"),
+        read_between(tables, "reservations", *portal.listing_period(as_of)),
         tables.read("monthly_reports"),
         as_of,
     )
 
 
-def owner_pages(tables: Tables, as_of: date) -> dict[str, DataFrame]:
-    """One table for each tab of the portal. `access` says which rows a login may be shown."""
-    books = finance.monthly_books(read_ledger(tables), tables.read("expenses"), tables.read("rental_properties"))
+def owner_pages(tables: Tables, choices: PortalChoices) -> dict[str, DataFrame]:
+    """One table for each tab of the portal, for the properties that some login may see. `access` says which."""
+    as_of, month = choices.as_of, choices.statement_month
+    access = scratch_table(portal.user_access(*_logins(tables)))
+    visible = scratch_table(access.select("property_id", "mgmt_fee_pct").distinct())
+
+    def shown(rows: DataFrame) -> DataFrame:
+        return rows.join(visible, "property_id", "left_semi")
+
+    spent = tables.read("expenses").where(F.col("month") == month)
+    books = finance.monthly_books(read_ledger(tables, (month, month)), spent, tables.read("rental_properties"))
+    listed = portal.listing_period(as_of, choices.first, choices.last)
     return {
-        "access": portal.user_access(*_logins(tables)),
+        "access": access,
         "summary": owner_dashboard(tables, as_of),
-        "trend": comparisons.overview_trend(_recent_kpis(tables, as_of), as_of),
-        "reservations": portal.reservation_list(tables.read("reservations"), *portal.listing_period(as_of)),
-        "statement": finance.pnl_statement(books).where("layout = 'dashboard'"),
-        "reports": portal.report_history(tables.read("monthly_reports")),
+        "overview": comparisons.overview_trend(shown(_recent_kpis(tables, as_of)), as_of),
+        "reservations": portal.reservation_list(shown(read_between(tables, "reservations", *listed)), *listed),
+        "pnl": finance.pnl_statement(finance.month_books(books, visible, month)).where("layout = 'dashboard'"),
+        "reports": portal.report_history(shown(tables.read("monthly_reports"))),
     }
 
 
-def manager_pages(tables: Tables, as_of: date) -> dict[str, DataFrame]:
-    """One table for each panel of the portfolio, pricing, channel, trend and settings pages."""
+def _scoped_pages(tables: Tables, choices: DashboardChoices) -> dict[str, DataFrame]:
+    """The portfolio and pricing pages. A chosen property narrows their inputs, so the filter reaches the scans."""
+    as_of, properties = choices.as_of, tables.read("rental_properties")
+    if choices.property_id is not None:
+        properties = properties.where(F.col("id") == choices.property_id)
+        if active_properties(properties).isEmpty():
+            raise ValueError(f"{choices.property_id} is not an active property")
+    reservations = property_scope(tables.read("reservations"), choices.property_id)
+    arrivals = property_scope(read_between(tables, "reservations", month_start(as_of)), choices.property_id)
+
+    names = all_properties(properties).selectExpr("property_id", "name AS property_name")
+    advice = pricing.rate_advice(pricing.forward_occupancy(reservations, properties, as_of, choices.horizon))
+    rates = checkpoint(pricing.pricing_recommendations(advice, pricing.baseline_rates(reservations, properties, as_of)))
+    headline = portfolio.portfolio_headline(arrivals, properties, as_of)
+    return {
+        "headline": headline.where(F.col("scope") == (choices.property_id or portfolio.WHOLE_PORTFOLIO)),
+        "alerts": names.join(portfolio.alert_feed(reservations, properties, as_of), "property_id"),
+        "property_cards": portfolio.property_cards(arrivals, properties, as_of),
+        "pricing": pricing.pricing_buckets(
+            rates, properties, "occupancy_text", "suggestion", "baseline_rate", "target_rate", "rate_text"
+        ),
+    }
+
+
+def manager_pages(tables: Tables, choices: DashboardChoices) -> dict[str, DataFrame]:
+    """One table for each panel of the portfolio, pricing, channel, performance and settings pages."""
+    as_of, scoped = choices.as_of, _scoped_pages(tables, choices)
     reservations, properties = tables.read("reservations"), tables.read("rental_properties")
-    advice = pricing.rate_advice(pricing.forward_occupancy(reservations, properties, as_of))
-    channel_totals = checkpoint(channels.channel_totals(reservations, as_of))
+    recent = read_between(tables, "reservations", month_start(as_of, -12))
+    channel_totals = checkpoint(channels.channel_totals(recent, as_of, choices.look_back))
     sales = kpis.monthly_sales(read_ledger(tables, comparisons.pivot_months(as_of)))
-    return {
-        "headline": portfolio.portfolio_headline(reservations, properties, as_of),
-        "alerts": portfolio.alert_feed(reservations, properties, as_of),
-        "property_cards": portfolio.property_cards(reservations, properties, as_of),
-        "pricing": pricing.pricing_recommendations(advice, pricing.baseline_rates(reservations, properties, as_of)),
+    return scoped | {
         "channel_mix": channels.channel_mix(channel_totals),
         "channel_summary": channels.channel_summary(channel_totals),
         "repeat_guests": guests.repeat_ota_guests(reservations),
         "revenue_matrix": comparisons.revenue_pivot(sales, properties, as_of),
-        "weekdays": channels.dow_profile(reservations, as_of),
-        "lead_times": channels.lead_time_distribution(reservations, as_of),
-        "source_quality": channels.source_quality(reservations, as_of),
+        "weekdays": channels.dow_profile(recent, as_of),
+        "lead_times": channels.lead_time_distribution(recent, as_of),
+        "source_quality": channels.source_quality(recent, as_of),
         "settings": portal.property_settings(properties, tables.read("rental_units")),
         "sync_status": runs.sync_status(tables.read("sync_runs"), reservations),
+        "commission_rates": channels.commission_rates(reservations.sparkSession),
     }
 
 
-def publish_dashboards(warehouse: Warehouse, as_of: date) -> None:
-    """Publish every page as `dashboards/<owner or manager>/<page>`, all from the same state of the data."""
-    dashboards = {"owner": owner_pages(warehouse, as_of), "manager": manager_pages(warehouse, as_of)}
-    warehouse.publish(
-        {
-            f"dashboards/{audience}/{page}": unrounded_as_double(rows)
-            for audience, pages in dashboards.items()
-            for page, rows in pages.items()
-        }
-    )
+def _publish(warehouse: Warehouse, folder: str, pages: dict[str, DataFrame]) -> None:
+    warehouse.publish({f"{folder}/{page}": unrounded_as_double(rows) for page, rows in pages.items()})
+
+
+def publish_owner_portal(warehouse: Warehouse, choices: PortalChoices) -> None:
+    """Replace every tab of the portal, as `dashboards/owner/<tab>`, in one transaction."""
+    pages = owner_pages(warehouse, choices)
+    # Cents are taken from the exact revenue, which is published only as a floating-point number.
+    pages["overview"] = pages["overview"].withColumn("shown_revenue", rounded(F.col("room_revenue")))
+    _publish(warehouse, OWNER_PAGES, pages)
+
+
+def publish_revenue_dashboard(warehouse: Warehouse, choices: DashboardChoices) -> None:
+    """Replace every panel of the manager's pages, as `dashboards/manager/<panel>`, in one transaction."""
+    _publish(warehouse, MANAGER_PAGES, manager_pages(warehouse, choices))

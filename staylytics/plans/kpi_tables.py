@@ -9,7 +9,7 @@ from staylytics.functions.dates import month_of
 from staylytics.operators import kpis
 from staylytics.operators.kpis import MonthRange
 from staylytics.sources.exports import Tables
-from staylytics.sources.warehouse import Warehouse
+from staylytics.sources.warehouse import Periods, Warehouse
 
 LEDGER = "stay_ledger"
 
@@ -36,27 +36,30 @@ def refresh_kpi_tables(warehouse: Warehouse, as_of: date) -> None:
 def update_kpi_tables(warehouse: Warehouse, as_of: date, before: DataFrame, after: DataFrame) -> None:
     """Bring the published tables up to date now that the stays `before` have become the stays `after`.
 
-    The changed stays are reversed and entered anew in the ledger, and only their years of nights are
-    written again.
+    The changed stays are reversed and entered anew in the ledger, and only the months in which they had
+    or have nights are written again.
     """
-    since = warehouse.rewrite_start("unit_nights", before.select("check_in").union(after.select("check_in")))
-    nights = kpis.unit_nights(warehouse.read("reservations").where(F.col("check_out") > since))
-    _publish(warehouse, as_of, kpis.restate(warehouse.read(LEDGER), before, after), nights, since)
+    gone, added = kpis.unit_nights(before), kpis.unit_nights(after)
+    months = warehouse.periods_of("unit_nights", gone.union(added))
+    changed_ids = before.selectExpr("id AS reservation_id")
+    staying = warehouse.read("unit_nights", months).join(changed_ids, "reservation_id", "left_anti")
+    _publish(warehouse, as_of, kpis.restate(warehouse.read(LEDGER), before, after), staying.union(added), months)
 
 
-def _publish(
-    warehouse: Warehouse, as_of: date, ledger: DataFrame, nights: DataFrame, since: date | None = None
-) -> None:
+def _publish(warehouse: Warehouse, as_of: date, ledger: DataFrame, nights: DataFrame, months: Periods = None) -> None:
     with warehouse.transaction():
         # Sorted files let Parquet statistics skip the months that a reader does not ask for.
-        warehouse.publish({LEDGER: ledger.sortWithinPartitions("month"), "unit_nights": nights}, since=since)
-        written = warehouse.read(LEDGER)
-        warehouse.publish(
-            {
-                "monthly_kpis": kpis.monthly_kpis(written, warehouse.read("rental_units"), as_of),
-                "monthly_source_mix": kpis.monthly_source_mix(written),
-            }
-        )
+        tables = {LEDGER: ledger.sortWithinPartitions("month"), "unit_nights": nights}
+        warehouse.publish(tables, periods={"unit_nights": months})
+        publish_monthly_tables(warehouse, as_of)
+
+
+def publish_monthly_tables(warehouse: Warehouse, as_of: date) -> None:
+    """Sum up the published ledger, against the capacity calendar of `as_of`."""
+    ledger, units = warehouse.read(LEDGER), warehouse.read("rental_units")
+    warehouse.publish(
+        {"monthly_kpis": kpis.monthly_kpis(ledger, units, as_of), "monthly_source_mix": kpis.monthly_source_mix(ledger)}
+    )
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

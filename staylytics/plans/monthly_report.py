@@ -1,18 +1,28 @@
-"""The monthly job: build, store, address and audit one report for every active property."""
+"""The monthly job: build, store, address and audit one report for every active property.
+
+Every current report is one row of `owner_reports`, with its `record` as JSON and its printable `document`.
+"""
 
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylytics.functions.dates import month_start, report_month
+from staylytics.functions.dates import month_of, month_start, report_month
+from staylytics.functions.money import rounded
 from staylytics.operators import commentary, comparisons, documents, finance, kpis, reports
-from staylytics.operators.scope import checking_in
+from staylytics.operators.kpis import PROPERTY_MONTH
+from staylytics.operators.merge import replace_rows
+from staylytics.operators.scope import active_properties
 from staylytics.plans.kpi_tables import read_ledger
 from staylytics.sources.exports import Tables
-from staylytics.sources.scratch import checkpoint
-from staylytics.sources.warehouse import Warehouse
+from staylytics.sources.scratch import checkpoint, scratch_table
+from staylytics.sources.warehouse import Warehouse, by_period, read_between
+
+OWNER_REPORTS = "owner_reports"
+REISSUED_OUTBOX = "outbox/reissued"
+REISSUE_OUTCOMES = "report_outcomes/reissued"
 
 
 @dataclass(frozen=True)
@@ -20,7 +30,8 @@ class ReportOptions:
     """How to run the job. Bad options are refused here, before anything is read or written.
 
     In `test_mode` every report goes to `test_recipient`. With a `model`, commentary is requested
-    during the run for the reports that have no usable reply in `commentary_replies`.
+    during the run for the reports that have no usable reply in `commentary_replies`. `export_files`
+    also writes each record to a JSON file of its own.
     """
 
     as_of: date
@@ -29,6 +40,7 @@ class ReportOptions:
     test_mode: bool = False
     test_recipient: str | None = None
     model: commentary.TextModel | None = None
+    export_files: bool = False
 
     def __post_init__(self) -> None:
         if self.test_mode and not self.test_recipient:
@@ -44,19 +56,23 @@ class ReportOptions:
         return f"{kind}/{self.month:%Y-%m}"
 
 
-def report_pack(tables: Tables, options: ReportOptions) -> DataFrame:
+def report_pack(tables: Tables, options: ReportOptions, with_pnl: bool = True) -> DataFrame:
     """The `comparison_pack` of every active property, with its report's outcome and address."""
     first, last = months = comparisons.trend_months(options.month)
+    compared = [month_start(options.month, offset) for offset in comparisons.PERIODS.values()]
     properties = tables.read("rental_properties")
     ledger = checkpoint(kpis.consolidate(read_ledger(tables, months)))
-    arrivals = checking_in(tables.read("reservations"), first, month_start(last, 1) - timedelta(days=1))
+    arrivals = read_between(tables, "reservations", first, month_start(last, 1) - timedelta(days=1))
+    books = None
+    if with_pnl:
+        is_compared = F.col("month").isin(compared)
+        books = finance.monthly_books(ledger.where(is_compared), tables.read("expenses").where(is_compared), properties)
     pack = comparisons.comparison_pack(
-        properties,
-        options.month,
-        kpis=kpis.monthly_kpis(ledger, tables.read("rental_units"), options.as_of),
-        mix=kpis.monthly_source_mix(ledger),
-        books=finance.monthly_books(ledger, tables.read("expenses").where(F.col("month").between(*months)), properties),
-        alos=kpis.alos(arrivals),
+        active_properties(properties).withColumn("month", F.lit(options.month)),
+        kpis.monthly_kpis(ledger, tables.read("rental_units"), options.as_of),
+        kpis.monthly_source_mix(ledger.where(F.col("month") == options.month)),
+        kpis.alos(arrivals.where(month_of("check_in").isin(compared))),
+        books,
     )
     test_recipient = options.test_recipient if options.test_mode else None
     return reports.with_outcome(pack, F.col("this.kpis.room_revenue"), test_recipient)
@@ -73,38 +89,100 @@ def commented_pack(tables: Tables, options: ReportOptions) -> DataFrame:
     return checkpoint(commentary.attach_commentary(pack, replies))
 
 
+def _stored_reports(produced: DataFrame, portal_url: str) -> DataFrame:
+    records = checkpoint(reports.owner_report(produced))
+    record = F.to_json(F.struct(*records.columns)).alias("record")
+    return records.select(*PROPERTY_MONTH, "report_key", record, documents.document(portal_url).alias("document"))
+
+
+def find_report(warehouse: Warehouse, report_key: str) -> DataFrame:
+    """The one current report with a key, as an outbox message or an audit row names it. One month is opened."""
+    month = date.fromisoformat(f"{report_key.rpartition('/')[2]}-01")
+    return read_between(warehouse, OWNER_REPORTS, month, month).where(F.col("report_key") == report_key)
+
+
 def export_reports(warehouse: Warehouse, records: DataFrame, options: ReportOptions) -> None:
-    """Store each `owner_report` record as JSON under its month and property, replacing that month's."""
-    warehouse.publish_per_property(options.table("owner_reports"), records, "json")
+    """Hand out each `owner_report` record as a JSON file under its month and property, replacing that month's."""
+    warehouse.publish_per_property(options.table("report_exports"), records, "json")
 
 
-def audit_reports(warehouse: Warehouse, produced: DataFrame, options: ReportOptions) -> DataFrame:
-    """Merge the produced reports into `monthly_reports`, and return the changes."""
-    audit = warehouse.read("monthly_reports")
-    changes = checkpoint(reports.audit_changes(audit, produced, options.portal_url, datetime.now(UTC)))
-    warehouse.publish({"monthly_reports": reports.upsert_report_audit(audit, changes)})
+def audit_reports(warehouse: Warehouse, produced: DataFrame, portal_url: str) -> DataFrame:
+    """Merge the produced reports into their months of `monthly_reports`, and return the changes."""
+    months = warehouse.periods_of("monthly_reports", produced)
+    audit = warehouse.read("monthly_reports", months)
+    changes = checkpoint(reports.audit_changes(audit, produced, portal_url, datetime.now(UTC)))
+    merged = by_period("monthly_reports", reports.upsert_report_audit(audit, changes))
+    warehouse.publish({"monthly_reports": merged}, periods={"monthly_reports": months})
     return changes
 
 
-def _outcomes(pack: DataFrame) -> DataFrame:
-    amounts = (
-        f"if(outcome = 'produced', this.pnl.{name}, NULL) AS {name}" for name in ("gross_revenue", "net_profit_owner")
-    )
-    return pack.selectExpr("property_id", "month", "outcome", "recipient", "report_key", *amounts)
+def _outcomes(pack: DataFrame, *leading: str, **more: Column) -> DataFrame:
+    figures = {name: F.col(f"this.pnl.{name}") for name in ("gross_revenue", "net_profit_owner")} | more
+    if_produced = (F.when(F.col("outcome") == "produced", value).alias(name) for name, value in figures.items())
+    return pack.select(*PROPERTY_MONTH, *leading, *if_produced)
 
 
 def monthly_report_run(warehouse: Warehouse, options: ReportOptions) -> DataFrame:
     """Run the job, and publish and return one outcome per active property. A failed one stops no other."""
     pack = commented_pack(warehouse, options)
     produced = reports.report_candidates(pack)
-    records = checkpoint(reports.owner_report(produced))
     tables = {
-        "report_documents": documents.render_documents(records, options.portal_url),
-        "outbox": reports.delivery_outbox(produced, options.portal_url),
-        "report_outcomes": _outcomes(pack),
+        OWNER_REPORTS: _stored_reports(produced, options.portal_url),
+        options.table("outbox"): reports.delivery_outbox(produced, options.portal_url),
+        options.table("report_outcomes"): _outcomes(pack, "outcome", "recipient", "report_key"),
     }
     with warehouse.transaction():
-        export_reports(warehouse, records, options)
-        warehouse.publish({options.table(kind): rows for kind, rows in tables.items()})
-        audit_reports(warehouse, produced, options)
+        warehouse.publish(tables, periods={OWNER_REPORTS: [str(options.month)]})
+        audit_reports(warehouse, produced, options.portal_url)
+        if options.export_files:
+            export_reports(warehouse, reports.owner_report(produced), options)
     return warehouse.read(options.table("report_outcomes"))
+
+
+def reissue_reports(warehouse: Warehouse, as_of: date, portal_url: str) -> DataFrame:
+    """Produce every past report that is missing or whose revenue has changed, all months in one plan.
+
+    Each is stored, added to `outbox/reissued` and audited under its own month, and all other reports stay as
+    they are. Publishes and returns an outcome for each, so a rerun finds only what failed or was skipped.
+    """
+    properties = warehouse.read("rental_properties")
+    ledger = scratch_table(kpis.consolidate(read_ledger(warehouse)))
+    audit = warehouse.read("monthly_reports")
+    states = reports.report_restatements(kpis.monthly_sales(ledger), audit, properties, as_of)
+    outdated = states.where("state IN ('missing', 'restated') AND day(month) = 1")
+    due = scratch_table(outdated.select(*PROPERTY_MONTH, "state").distinct())
+
+    def of_due(rows: DataFrame) -> DataFrame:
+        return rows.join(due, "property_id", "left_semi")
+
+    ledger = of_due(ledger)
+    pack = comparisons.comparison_pack(
+        due.join(active_properties(properties), "property_id"),
+        kpis.monthly_kpis(ledger, warehouse.read("rental_units"), as_of),
+        kpis.monthly_source_mix(ledger),
+        of_due(kpis.alos(warehouse.read("reservations"))),
+        finance.monthly_books(ledger, warehouse.read("expenses"), properties),
+    )
+    pack = reports.with_outcome(pack, F.col("this.kpis.room_revenue"))
+    pack = checkpoint(commentary.attach_commentary(pack, warehouse.read("commentary_replies")))
+    outcomes = _outcomes(
+        pack,
+        *("state", "outcome", "report_key", "recipient"),
+        mom_pct=rounded(comparisons.change_from("prev", "room_revenue"), 1),
+        yoy_pct=rounded(comparisons.change_from("yoy", "room_revenue"), 1),
+        trend_months=F.size("trend").cast("long"),
+        is_fallback=F.col("is_fallback"),
+    )
+
+    produced = reports.report_candidates(pack)
+    stored, months = _stored_reports(produced, portal_url), warehouse.periods_of(OWNER_REPORTS, produced)
+    if warehouse.has(OWNER_REPORTS):
+        stored = replace_rows(warehouse.read(OWNER_REPORTS, months), stored, ["report_key"])
+    with warehouse.transaction():
+        warehouse.publish(
+            replace={OWNER_REPORTS: by_period(OWNER_REPORTS, stored), REISSUE_OUTCOMES: outcomes},
+            append={REISSUED_OUTBOX: reports.delivery_outbox(produced, portal_url)},
+            periods={OWNER_REPORTS: months},
+        )
+        audit_reports(warehouse, produced, portal_url)
+    return warehouse.read(REISSUE_OUTCOMES)

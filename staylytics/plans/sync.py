@@ -1,33 +1,37 @@
 """The sync: landed responses in; merged units and reservations, KPI tables and a run log out.
 
 Everything but the opening of the log is published in one transaction. A sync that is stopped has
-changed nothing else, and applying the same responses twice changes only `synced_at`.
+changed nothing else. Each applied response leaves a receipt, so the landing folder may keep growing:
+a later sync reads no body of a batch that it has all of, and leaves that batch's log row alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, time, timedelta
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylytics.operators import history, normalize, runs, upserts
+from staylytics.operators.joins import join_summary
 from staylytics.operators.merge import replace_rows
-from staylytics.operators.scope import checking_in
-from staylytics.plans.kpi_tables import has_current_ledger, refresh_kpi_tables, update_kpi_tables
+from staylytics.plans import kpi_tables
 from staylytics.sources import feed
-from staylytics.sources.exports import Tables
 from staylytics.sources.scratch import checkpoint, scratch_table
 from staylytics.sources.warehouse import Warehouse
 
+RECEIPTS = "state/sync/receipts"
+_SENT_BOOKINGS = "state/sync/sent_bookings"
 HISTORY = "reservation_history"
 _HISTORY_RECEIPTS = f"state/{HISTORY}/receipts"
 
 FAILED_PAGES = "quarantine/failed_pages"
 REJECTED_ROOMS = "quarantine/rooms"
 REJECTED_RESERVATIONS = "quarantine/reservations"
+SHADOWED_RESERVATIONS = "quarantine/stored_reservations"
 _QUARANTINE_KEYS = {
+    SHADOWED_RESERVATIONS: ("id",),
     FAILED_PAGES: ("response_id",),
     REJECTED_ROOMS: ("response_id", "position"),
     REJECTED_RESERVATIONS: ("response_id", "position"),
@@ -41,20 +45,49 @@ FIRST_DELTA = timedelta(days=7)
 class Sync:
     """What some responses would do to the stored tables as they are now.
 
-    Each part is worked out when first asked for, and checkpointed if several others read it.
+    Each part is worked out when first asked for, and written down if several others read it.
+    `reopened` names the batches that were applied before and have had a late response since.
     """
 
-    def __init__(self, tables: Tables, responses: DataFrame, as_of: date, modified_from: datetime | None = None):
-        self.properties = tables.read("rental_properties")
-        self.stored_units = tables.read("rental_units")
-        self.stored_reservations = tables.read("reservations")
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        responses: DataFrame,
+        as_of: date,
+        modified_from: datetime | None = None,
+        reopened: Sequence[int] = (),
+    ):
         self.as_of = as_of
         self.modified_from = modified_from
+        self._warehouse = warehouse
         self._responses = responses
+        self._reopened = list(reopened)
+
+    @cached_property
+    def properties(self) -> DataFrame:
+        return self._warehouse.read("rental_properties")
+
+    @cached_property
+    def stored_units(self) -> DataFrame:
+        return self._warehouse.read("rental_units")
+
+    @cached_property
+    def shadowed(self) -> DataFrame | None:
+        """The ids of stored reservations that repeat another's PMS id; None once a sync has set those aside."""
+        if self._warehouse.is_published(SHADOWED_RESERVATIONS):
+            return None
+        return scratch_table(upserts.shadowed_reservations(self._warehouse.read("reservations")))
+
+    def without_shadowed(self, stored: DataFrame) -> DataFrame:
+        return stored if self.shadowed is None else stored.join(self.shadowed, "id", "left_anti")
+
+    @cached_property
+    def stored_reservations(self) -> DataFrame:
+        return self.without_shadowed(self._warehouse.read("reservations"))
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return checkpoint(feed.parse_responses(self._responses))
+        return feed.parsed_table(self._responses)
 
     @cached_property
     def rooms(self) -> DataFrame:
@@ -62,15 +95,28 @@ class Sync:
 
     @cached_property
     def records(self) -> DataFrame:
-        return checkpoint(normalize.booking_records(self.parsed))
+        return scratch_table(normalize.booking_records(self.parsed))
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return upserts.accepted_records(self.records, self.properties, self.as_of, self.modified_from)
+        """The records to apply. A reopened batch leaves alone the bookings that a later one has sent."""
+        accepted = upserts.accepted_records(self.records, self.properties, self.as_of, self.modified_from)
+        if not self._reopened:
+            return accepted
+        sent = self._warehouse.read(_SENT_BOOKINGS).where(F.col("batch") > min(self._reopened))
+        latest = sent.groupBy("external_id").agg(F.max("batch").alias("latest_batch"))
+        is_overtaken = F.col("batch").isin(self._reopened) & F.expr("(latest_batch > batch) IS TRUE")
+        return join_summary(accepted, latest, ["external_id"], "left").where(~is_overtaken).drop("latest_batch")
 
     @cached_property
     def unit_changes(self) -> DataFrame:
-        return checkpoint(upserts.unit_changes(self.stored_units, self.rooms, self.properties))
+        """A reopened batch may add rooms, but does not bring back their old names."""
+        rooms = self.rooms
+        if self._reopened:
+            stored = self.stored_units.selectExpr("external_room_id AS stored_room")
+            is_old = F.col("batch").isin(self._reopened) & F.expr("external_room_id = stored_room")
+            rooms = rooms.join(stored, is_old, "left_anti")
+        return checkpoint(upserts.unit_changes(self.stored_units, rooms, self.properties))
 
     @cached_property
     def known_rooms(self) -> DataFrame:
@@ -87,11 +133,12 @@ class Sync:
     @cached_property
     def overwritten(self) -> DataFrame:
         """The stored reservations that the sync changes, as they were."""
-        return history.of_bookings(self.stored_reservations.select(*history.REVENUE_COLUMNS), self.reservation_changes)
+        stored = self.stored_reservations.select("id", "unit_id", *history.REVENUE_COLUMNS)
+        return scratch_table(history.of_bookings(stored, self.reservation_changes))
 
     @cached_property
     def landed_runs(self) -> DataFrame:
-        return checkpoint(runs.landed_runs(self._responses))
+        return checkpoint(runs.landed_runs(self._responses.where(~F.col("batch").isin(self._reopened))))
 
     @cached_property
     def closed_runs(self) -> DataFrame:
@@ -100,6 +147,21 @@ class Sync:
         )
 
 
+def pending_sync(
+    warehouse: Warehouse, responses: DataFrame, as_of: date, modified_from: datetime | None = None
+) -> Sync | None:
+    """The sync of the batches that hold a response without a receipt; None if there is no such batch."""
+    receipts = responses.limit(0) if not warehouse.has(RECEIPTS) else warehouse.read(RECEIPTS)
+    applied = receipts.select("batch", F.lit(True).alias("is_reopened")).distinct()
+    fresh = warehouse.unseen(RECEIPTS, responses, ["response_id"]).select("batch").distinct()
+    # A row for each daily run that is due. As a literal filter, their numbers let the scan skip older files.
+    due = dict(fresh.join(applied, "batch", "left").collect())
+    if not due:
+        return None
+    reopened = [batch for batch, is_reopened in due.items() if is_reopened]
+    return Sync(warehouse, responses.where(F.col("batch").isin(list(due))), as_of, modified_from, reopened)
+
+
 def quarantine(warehouse: Warehouse, rejects: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The rows to append to each quarantine table: those that it does not hold yet."""
     return {name: warehouse.unseen(name, rows, _QUARANTINE_KEYS[name]) for name, rows in rejects.items()}
@@ -119,11 +181,20 @@ def merge_reservations(warehouse: Warehouse, sync: Sync) -> None:
         REJECTED_RESERVATIONS: normalize.rejected_reservations(sync.records),
     }
     changes, stored = sync.reservation_changes, sync.stored_reservations
-    since = warehouse.rewrite_start(
-        "reservations", changes.select("check_in").union(sync.overwritten.select("check_in"))
+    leaving = []
+    if sync.shadowed is not None:
+        leaving = [warehouse.read("reservations").join(sync.shadowed, "id", "left_semi")]
+        rejects[SHADOWED_RESERVATIONS] = leaving[0].withColumn("reason", F.lit("repeated_external_id"))
+    months = None
+    if warehouse.is_published("reservations"):
+        touched = (rows.select("check_in") for rows in (changes, sync.overwritten, *leaving))
+        months = warehouse.periods_of("reservations", reduce(DataFrame.union, touched))
+        stored = sync.without_shadowed(warehouse.read("reservations", months))
+    warehouse.publish(
+        replace={"reservations": upserts.upsert_reservations(stored, changes)},
+        append=quarantine(warehouse, rejects),
+        periods={"reservations": months},
     )
-    merged = upserts.upsert_reservations(stored if since is None else checking_in(stored, since), changes)
-    warehouse.publish(replace={"reservations": merged}, append=quarantine(warehouse, rejects), since=since)
 
 
 def record_history(warehouse: Warehouse, sync: Sync) -> None:
@@ -139,35 +210,49 @@ def record_history(warehouse: Warehouse, sync: Sync) -> None:
     warehouse.publish(replace={HISTORY: rows}, append={_HISTORY_RECEIPTS: accepted.select("response_id").distinct()})
 
 
+def _log(warehouse: Warehouse, rows: DataFrame) -> None:
+    warehouse.publish({"sync_runs": runs.upsert_runs(warehouse.read("sync_runs"), rows)})
+
+
 @contextmanager
 def logged(warehouse: Warehouse, sync: Sync) -> Iterator[None]:
     """Log the sync's runs as running, then close them in one transaction with the block's writes."""
-
-    def log(rows: DataFrame) -> None:
-        warehouse.publish({"sync_runs": runs.upsert_runs(warehouse.read("sync_runs"), rows)})
-
-    log(runs.as_running(sync.landed_runs))
+    _log(warehouse, runs.as_running(sync.landed_runs))
     try:
         with warehouse.transaction():
             yield
-            log(sync.closed_runs)
+            _log(warehouse, sync.closed_runs)
     except Exception as error:
-        log(runs.as_aborted(sync.landed_runs, f"{type(error).__name__}: {error}"))
+        _log(warehouse, runs.as_aborted(sync.landed_runs, f"{type(error).__name__}: {error}"))
         raise
 
 
 def apply_sync(warehouse: Warehouse, sync: Sync, keep_history: bool = False) -> None:
-    """Merge units, then reservations, and bring the KPI tables up to date."""
-    can_update_kpis = has_current_ledger(warehouse)
-    merge_units(warehouse, sync)
-    merge_reservations(warehouse, sync)
-    if can_update_kpis:
-        before = checkpoint(sync.overwritten)
-        update_kpi_tables(warehouse, sync.as_of, before, upserts.upsert_reservations(before, sync.reservation_changes))
-    else:
-        refresh_kpi_tables(warehouse, sync.as_of)
-    if keep_history:
-        record_history(warehouse, sync)
+    """Merge units, then reservations, bring the KPI tables up to date, and log the runs and their receipts."""
+    with logged(warehouse, sync):
+        had_ledger = kpi_tables.has_current_ledger(warehouse)
+        merge_units(warehouse, sync)
+        merge_reservations(warehouse, sync)
+        if had_ledger and (sync.shadowed is None or sync.shadowed.isEmpty()):
+            after = upserts.upsert_reservations(sync.overwritten, sync.reservation_changes)
+            kpi_tables.update_kpi_tables(warehouse, sync.as_of, sync.overwritten, after)
+        else:
+            kpi_tables.refresh_kpi_tables(warehouse, sync.as_of)
+        if keep_history:
+            record_history(warehouse, sync)
+        receipts = sync.parsed.select("response_id", "batch", F.lit(sync.as_of).alias("applied_on"))
+        warehouse.publish(append={RECEIPTS: receipts, _SENT_BOOKINGS: sync.accepted.select("external_id", "batch")})
+
+
+def _idle_sync(warehouse: Warehouse, nothing: Sync) -> None:
+    """Move the KPI calendar on to the day, and log the day unless something was applied on it already."""
+    with warehouse.transaction():
+        if warehouse.has(RECEIPTS) and kpi_tables.has_current_ledger(warehouse):
+            kpi_tables.publish_monthly_tables(warehouse, nothing.as_of)
+        else:
+            apply_sync(warehouse, nothing)
+        if warehouse.read(RECEIPTS).where(F.col("applied_on") == nothing.as_of).isEmpty():
+            _log(warehouse, runs.idle_run(warehouse.spark, nothing.as_of))
 
 
 def daily_sync(
@@ -177,16 +262,22 @@ def daily_sync(
     modified_from: datetime | None = None,
     keep_history: bool = False,
 ) -> Sync:
-    """Apply the responses to the warehouse. Bad pages and records are set aside and stop nothing."""
-    sync = Sync(warehouse, responses, as_of, modified_from)
-    with logged(warehouse, sync):
+    """Apply the batches that have not been applied yet. Bad pages and records are set aside and stop nothing."""
+    if sync := pending_sync(warehouse, responses, as_of, modified_from):
         apply_sync(warehouse, sync, keep_history)
+    else:
+        sync = Sync(warehouse, responses.limit(0), as_of, modified_from)
+        _idle_sync(warehouse, sync)
     return sync
 
 
 def delta_start(log: DataFrame, as_of: date) -> datetime:
-    """The modification time from which a delta sync takes records. Failed runs do not move it."""
-    last_success = runs.last_successful_sync(log).select(F.unix_micros("last_success_at")).first()[0]
+    """The modification time from which a delta sync takes records.
+
+    Neither a failed run moves it nor a day on which nothing landed, since the changes of that day are still due.
+    """
+    latest = runs.last_successful_sync(runs.without_idle_runs(log))
+    last_success = latest.select(F.unix_micros("last_success_at")).first()[0]
     if last_success is None:
         return datetime.combine(as_of, time(), UTC) - FIRST_DELTA
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last_success) - DELTA_OVERLAP
@@ -194,6 +285,7 @@ def delta_start(log: DataFrame, as_of: date) -> datetime:
 
 def delta_sync(warehouse: Warehouse, responses: DataFrame, as_of: date, keep_history: bool = False) -> Sync:
     """A `daily_sync` of only the bookings that were modified since the last successful run."""
-    # An earlier attempt at these same batches must not change which records they bring.
-    other_runs = warehouse.read("sync_runs").join(runs.landed_runs(responses), "id", "left_anti")
+    # A batch that a late response reopens must not move its own starting point.
+    due = warehouse.unseen(RECEIPTS, responses, ["response_id"]).select("batch").distinct()
+    other_runs = warehouse.read("sync_runs").join(due.select(runs.run_id().alias("id")), "id", "left_anti")
     return daily_sync(warehouse, responses, as_of, delta_start(other_runs, as_of), keep_history)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from staylytics.operators import channels, guests
+from staylytics.operators.channels import LOOK_BACK_DAYS
 from staylytics.queries.defaults import AS_OF
 from staylytics.sources.exports import scan_table
 
@@ -13,19 +14,23 @@ def _reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "reservations")
 
 
-def channel_mix(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Revenue by channel for check-ins from 90 days ago on, with shares and estimated fees."""
-    return channels.channel_mix(channels.channel_totals(_reservations(spark, data_dir), as_of))
+def channel_mix(spark: SparkSession, data_dir: str, as_of: date = AS_OF, look_back: int = LOOK_BACK_DAYS) -> DataFrame:
+    """Revenue by channel for check-ins from `look_back` days ago on, with shares and estimated fees."""
+    return channels.channel_mix(channels.channel_totals(_reservations(spark, data_dir), as_of, look_back))
 
 
-def channel_mix_to_date(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """`channel_mix` over the last 90 days only, leaving out future bookings."""
-    return channels.channel_mix(channels.channel_totals(_reservations(spark, data_dir), as_of, until=as_of))
+def channel_mix_to_date(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, look_back: int = LOOK_BACK_DAYS
+) -> DataFrame:
+    """`channel_mix` over the last `look_back` days only, leaving out future bookings."""
+    return channels.channel_mix(channels.channel_totals(_reservations(spark, data_dir), as_of, look_back, until=as_of))
 
 
-def channel_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def channel_summary(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, look_back: int = LOOK_BACK_DAYS
+) -> DataFrame:
     """Total agency fees, the direct share of revenue, and the saving if that share reached 25%."""
-    return channels.channel_summary(channels.channel_totals(_reservations(spark, data_dir), as_of))
+    return channels.channel_summary(channels.channel_totals(_reservations(spark, data_dir), as_of, look_back))
 
 
 def with_commission_rate(spark: SparkSession, data_dir: str) -> DataFrame:

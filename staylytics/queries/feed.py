@@ -59,6 +59,12 @@ def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quarantined(spark, data_dir, sync.FAILED_PAGES, failures).drop("response")
 
 
+def missing_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that each batch needed and has no good response for, including those that never landed."""
+    parsed = feed.parsed_table(scan_table(spark, data_dir, "pms_responses"))
+    return feed_audit.missing_calls(parsed, scan_table(spark, data_dir, "rental_properties"))
+
+
 def normalize_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Room records as typed rows, whichever spelling of each key they use."""
     return normalize.normalize_rooms(feed.read_room_pages(_parsed(spark, data_dir))).drop("raw_payload")

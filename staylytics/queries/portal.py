@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylytics.functions.money import unrounded_as_double
+from staylytics.functions.money import TOTAL, unrounded_as_double
 from staylytics.operators import portal, scope
 from staylytics.plans import dashboards, maintenance
 from staylytics.queries.defaults import AS_OF, trial_warehouse
@@ -43,9 +43,12 @@ def property_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return portal.property_settings(*scan_tables(spark, data_dir, "rental_properties", "rental_units"))
 
 
-def reservation_list(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each property's bookings of any status from three months back to two ahead, newest first."""
-    return portal.reservation_list(scan_table(spark, data_dir, "reservations"), *portal.listing_period(as_of))
+def reservation_list(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """Each property's bookings of any status, newest first; by default from three months back to two ahead."""
+    reservations = scan_table(spark, data_dir, "reservations")
+    return portal.reservation_list(reservations, *portal.listing_period(as_of, first, last))
 
 
 def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,37 @@ def owner_dashboard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return unrounded_as_double(dashboards.owner_dashboard(Exports(spark, data_dir), as_of))
 
 
+def publish_owner_portal(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    month: date = date(2025, 1, 1),
+    first: date = date(2024, 7, 1),
+    last: date = date(2025, 6, 30),
+) -> DataFrame:
+    """Publish the portal's tabs for a picked month and dates, and return each property's numbered lines."""
+    warehouse = trial_warehouse(spark, data_dir)
+    dashboards.publish_owner_portal(warehouse, dashboards.PortalChoices(as_of, month, first, last))
+
+    def lines(tab: str, position: str, day: str, label: str = "NULL", amount: str = "NULL") -> DataFrame:
+        return warehouse.read(f"{dashboards.OWNER_PAGES}/{tab}").selectExpr(
+            "property_id",
+            f"'{tab}' AS tab",
+            f"bigint({position}) AS position",
+            f"{day} AS line_date",
+            f"string({label}) AS label",
+            f"CAST({amount} AS {TOTAL}) AS amount",
+        )
+
+    oldest_first = "row_number() OVER (PARTITION BY property_id ORDER BY month)"
+    return (
+        lines("overview", oldest_first, "month", amount="shown_revenue")
+        .union(lines("reservations", "position", "check_in", "reservation_id", "net_amount"))
+        .union(lines("pnl", "line_no", "month", "label", "amount"))
+        .union(lines("reports", "position", "month", "if(available, pdf_url, NULL)"))
+    )
+
+
 def append_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the submitted expense forms, append the good ones, and return the outcome of each."""
     warehouse = trial_warehouse(spark, data_dir)

@@ -1,6 +1,6 @@
 """Queries that run the monthly owner reports, whole or in parts."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ def monthly_report_test_run(
     return job.monthly_report_run(trial_warehouse(spark, data_dir), options)
 
 
+def reissue_reports(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Produce every missing or outdated report of all past months, and return the outcome of each."""
+    return job.reissue_reports(trial_warehouse(spark, data_dir), as_of, PORTAL_URL)
+
+
 def report_candidates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The properties that get a report for last month, and where each goes."""
     return _candidates(spark, data_dir, as_of).select("property_id", "month", "recipient", "report_key")
@@ -87,18 +92,14 @@ def render_report_documents(spark: SparkSession, data_dir: str, as_of: date = AS
 
 def commentary_inputs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The text digest of each report's figures, which a commentary service takes as input."""
-    pack = job.report_pack(Exports(spark, data_dir), job.ReportOptions(as_of, PORTAL_URL))
+    pack = job.report_pack(Exports(spark, data_dir), job.ReportOptions(as_of, PORTAL_URL), with_pnl=False)
     return commentary.commentary_inputs(reports.report_candidates(pack)).drop("month")
 
 
-def generate_commentary(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, model: commentary.TextModel = commentary.template_writer
-) -> DataFrame:
-    """Have `model` write each report's commentary. The default fills a template; pass a language model."""
-    pack = job.report_pack(Exports(spark, data_dir), job.ReportOptions(as_of, PORTAL_URL))
-    produced = checkpoint(reports.report_candidates(pack))
-    replies = commentary.generate_commentary(commentary.commentary_inputs(produced), model, datetime.now(UTC))
-    return commentary.attach_commentary(produced, replies).select("property_id", "month", "commentary", "is_fallback")
+def template_commentary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each report's figures in three paragraphs of fixed sentences, for when there is no language model."""
+    pack = job.report_pack(Exports(spark, data_dir), job.ReportOptions(as_of, PORTAL_URL), with_pnl=False)
+    return commentary.template_commentary(checkpoint(reports.report_candidates(pack)))
 
 
 def attach_commentary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -121,7 +122,7 @@ def delivery_outbox(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def upsert_report_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Merge last month's reports into the audit, and return every audit row with what happened to it."""
     warehouse, options = trial_warehouse(spark, data_dir), job.ReportOptions(as_of, PORTAL_URL)
-    changes = job.audit_reports(warehouse, _produced(spark, data_dir, options), options)
+    changes = job.audit_reports(warehouse, _produced(spark, data_dir, options), PORTAL_URL)
     return with_action_taken(warehouse.read("monthly_reports"), changes, kpis.PROPERTY_MONTH).select(
         *kpis.PROPERTY_MONTH, "id", "action", "emailed_to", "ai_commentary", "kpis_snapshot", "pdf_url", "emailed_at"
     )

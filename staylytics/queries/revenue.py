@@ -4,48 +4,89 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylytics.functions.money import unrounded_as_double
+from staylytics.functions.money import TOTAL, unrounded_as_double
 from staylytics.operators import portfolio, pricing
-from staylytics.operators.scope import of_active_properties
-from staylytics.queries.defaults import AS_OF
-from staylytics.sources.exports import scan_table, scan_tables
+from staylytics.operators.pricing import HORIZON_DAYS
+from staylytics.operators.scope import of_active_properties, property_scope
+from staylytics.plans import dashboards
+from staylytics.queries.defaults import AS_OF, trial_warehouse
+from staylytics.sources.exports import scan_table
 
 _ADVICE = ("property_id", "night", "booked", "occupancy_pct", "bucket", "rate_change", "baseline_rate", "target_rate")
 
 
-def _stays_and_properties(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return scan_tables(spark, data_dir, "reservations", "rental_properties")
+def _stays(spark: SparkSession, data_dir: str, property_id: str | None = None) -> DataFrame:
+    return property_scope(scan_table(spark, data_dir, "reservations"), property_id)
 
 
-def _recommendations(spark: SparkSession, data_dir: str, as_of: date, count_empty_as_zero: bool = False) -> DataFrame:
-    tables = _stays_and_properties(spark, data_dir)
-    advice = pricing.rate_advice(pricing.forward_occupancy(*tables, as_of), count_empty_as_zero)
+def _stays_and_properties(spark: SparkSession, data_dir: str, property_id: str | None = None) -> list[DataFrame]:
+    properties = property_scope(scan_table(spark, data_dir, "rental_properties"), property_id, "id")
+    return [_stays(spark, data_dir, property_id), properties]
+
+
+def _recommendations(tables: list[DataFrame], as_of: date, horizon: int, count_empty_as_zero: bool) -> DataFrame:
+    advice = pricing.rate_advice(pricing.forward_occupancy(*tables, as_of, horizon), count_empty_as_zero)
     return pricing.pricing_recommendations(advice, pricing.baseline_rates(*tables, as_of))
 
 
-def portfolio_headline(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def publish_revenue_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    property_id: str | None = None,
+    horizon: int = 90,
+    look_back: int = 365,
+) -> DataFrame:
+    """Publish the manager's five pages, and return the lines of the headline, alerts, pricing and channels."""
+    warehouse = trial_warehouse(spark, data_dir)
+    dashboards.publish_revenue_dashboard(warehouse, dashboards.DashboardChoices(as_of, property_id, horizon, look_back))
+
+    def page(name: str) -> DataFrame:
+        return warehouse.read(f"{dashboards.MANAGER_PAGES}/{name}")
+
+    def lines(rows: DataFrame, section: str, **values: str) -> DataFrame:
+        types = dict.fromkeys(("property_id", "item", "property_name", "tag", "detail"), "string") | {"amount": TOTAL}
+        typed = (f"CAST({values.get(name, 'NULL')} AS {data_type}) AS {name}" for name, data_type in types.items())
+        return rows.selectExpr(f"'{section}' AS section", *typed)
+
+    measures = page("headline").unpivot("scope", None, "measure", "value")
+    named = {"property_id": "property_id", "property_name": "property_name"}
+    return (
+        lines(measures, "headline", item="measure", amount="value")
+        .union(lines(page("alerts"), "alerts", item="kind", tag="level", detail="message", **named))
+        .union(lines(page("pricing"), "pricing", item="night", tag="bucket", detail="rate_text", **named))
+        .union(lines(page("channel_mix"), "channels", item="source", amount="revenue"))
+    )
+
+
+def portfolio_headline(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, property_id: str | None = None
+) -> DataFrame:
     """Month-to-date revenue, its pace, agency fees and revenue ahead, overall and per active property."""
-    return portfolio.portfolio_headline(*_stays_and_properties(spark, data_dir), as_of)
+    headline = portfolio.portfolio_headline(*_stays_and_properties(spark, data_dir, property_id), as_of)
+    return property_scope(headline, property_id, "scope")
 
 
-def mtd_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def mtd_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF, property_id: str | None = None) -> DataFrame:
     """The portfolio's revenue and bookings for the month to date."""
-    return portfolio.mtd_summary(scan_table(spark, data_dir, "reservations"), as_of)
+    return portfolio.mtd_summary(_stays(spark, data_dir, property_id), as_of)
 
 
-def pace_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def pace_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF, property_id: str | None = None) -> DataFrame:
     """The portfolio's revenue for this month if it keeps its pace."""
-    return portfolio.pace_forecast(scan_table(spark, data_dir, "reservations"), as_of)
+    return portfolio.pace_forecast(_stays(spark, data_dir, property_id), as_of)
 
 
-def ota_leakage_mtd(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def ota_leakage_mtd(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, property_id: str | None = None
+) -> DataFrame:
     """What the portfolio has lost to agency fees so far this month."""
-    return portfolio.ota_leakage_mtd(scan_table(spark, data_dir, "reservations"), as_of)
+    return portfolio.ota_leakage_mtd(_stays(spark, data_dir, property_id), as_of)
 
 
-def booked_ahead(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def booked_ahead(spark: SparkSession, data_dir: str, as_of: date = AS_OF, property_id: str | None = None) -> DataFrame:
     """The portfolio's revenue from check-ins in the next 90 days."""
-    return portfolio.booked_ahead(scan_table(spark, data_dir, "reservations"), as_of)
+    return portfolio.booked_ahead(_stays(spark, data_dir, property_id), as_of)
 
 
 def property_cards(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -78,9 +119,11 @@ def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.booking_pace(scan_table(spark, data_dir, "reservations"))
 
 
-def forward_occupancy(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The stays on tonight and each of the next 60 nights at every active property."""
-    return pricing.forward_occupancy(*_stays_and_properties(spark, data_dir), as_of)
+def forward_occupancy(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, property_id: str | None = None, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """The stays on tonight and each of the next `horizon` nights at every active property."""
+    return pricing.forward_occupancy(*_stays_and_properties(spark, data_dir, property_id), as_of, horizon)
 
 
 def baseline_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -105,19 +148,26 @@ def baseline_rate_overall(spark: SparkSession, data_dir: str, as_of: date = AS_O
     return unrounded_as_double(of_active_properties(pricing.baseline_rate_overall(reservations, as_of), properties))
 
 
-def pricing_recommendations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def pricing_recommendations(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, property_id: str | None = None, horizon: int = HORIZON_DAYS
+) -> DataFrame:
     """A rate change and target price for each active property and coming night."""
-    return unrounded_as_double(_recommendations(spark, data_dir, as_of).select(*_ADVICE, "suggestion", "rate_text"))
+    advice = _recommendations(_stays_and_properties(spark, data_dir, property_id), as_of, horizon, False)
+    return unrounded_as_double(advice.select(*_ADVICE, "suggestion", "rate_text"))
 
 
-def pricing_recommendations_corrected(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def pricing_recommendations_corrected(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, property_id: str | None = None, horizon: int = HORIZON_DAYS
+) -> DataFrame:
     """The advice with empty nights counted as empty, and where that overturns the default advice."""
-    advice = _recommendations(spark, data_dir, as_of, count_empty_as_zero=True)
+    advice = _recommendations(_stays_and_properties(spark, data_dir, property_id), as_of, horizon, True)
     return unrounded_as_double(advice.select(*_ADVICE, "advice_differs"))
 
 
-def pricing_buckets(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def pricing_buckets(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, property_id: str | None = None, horizon: int = HORIZON_DAYS
+) -> DataFrame:
     """The advice as raise, drop and steady work lists, each in date order with its size."""
-    reservations, properties = _stays_and_properties(spark, data_dir)
-    advice = pricing.rate_advice(pricing.forward_occupancy(reservations, properties, as_of))
+    reservations, properties = _stays_and_properties(spark, data_dir, property_id)
+    advice = pricing.rate_advice(pricing.forward_occupancy(reservations, properties, as_of, horizon))
     return pricing.pricing_buckets(advice, properties)

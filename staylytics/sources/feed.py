@@ -16,6 +16,7 @@ from staylytics.functions.json_values import (
     with_computed_once,
     with_json_values,
 )
+from staylytics.sources.scratch import scratch_table
 
 ARRIVAL_ORDER = ("batch", "response_id", "position")
 _DETAIL_KEY = ("batch", "property_id", "reservation_id")
@@ -44,6 +45,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return opened.withColumn("response", F.when(F.isnotnull("reason"), F.col("response")))
 
 
+def parsed_table(responses: DataFrame) -> DataFrame:
+    """`parse_responses`, written down by endpoint so that each reader loads only its own rows and columns."""
+    # Inside an array a variant is stored as it is. Otherwise Parquet would split it into typed columns by key.
+    boxed = parse_responses(responses).withColumn("data", F.array("data")).sortWithinPartitions("endpoint")
+    return scratch_table(boxed).withColumn("data", F.get("data", 0))
+
+
 def failed_pages(parsed: DataFrame) -> DataFrame:
     """Refused and unreadable responses, with what is needed to look into them and fetch them again."""
     return parsed.where("reason IS NOT NULL").select(

@@ -4,7 +4,7 @@ Plain Parquet cannot be updated in place, and overwriting a folder destroys it b
 is complete. So each write goes to a fresh folder, and a small manifest says which folders are
 current. A job that stops half way has published nothing, and readers keep the earlier tables.
 
-    <location>/<table>/<write id>/[year=<year>/]part-*.parquet
+    <location>/<table>/<write id>/[period=<first day>/]part-*.parquet
     <location>/_manifests/<version>.json
 
 Nothing is ever deleted here. One job writes to a warehouse at a time.
@@ -13,23 +13,50 @@ Nothing is ever deleted here. One job writes to a warehouse at a time.
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staylytics.functions.dates import month_of, month_start, utc_date
 from staylytics.sources.exports import Tables
 from staylytics.sources.folders import Folder
 
-# The tables that grow without end, each with the date by whose year it is split into folders and
-# by which its files are sorted. A job rewrites only the years it changes, and a date filter skips
-# the other files by their Parquet statistics.
-YEARLY_TABLES = {"reservations": "check_in", "unit_nights": "night", "booking_pickup": "period_start"}
+
+class Split(NamedTuple):
+    """A table has a folder for each month of a date `column`, or for each UTC day of a timestamp."""
+
+    column: str
+    by_day: bool = False
+
+    def period(self) -> Column:
+        first_day = utc_date(self.column) if self.by_day else month_of(self.column)
+        return F.coalesce(first_day.cast("string"), F.lit("undated"))
+
+
+# The tables that grow without end. A job reads and rewrites only the periods that it needs.
+SPLITS = {
+    "reservations": Split("check_in"),
+    "unit_nights": Split("night"),
+    "monthly_reports": Split("month"),
+    "owner_reports": Split("month"),
+    "booking_pickup": Split("period_start"),
+    "live_source_mix": Split("month"),
+    "state/live_source_mix/ledger": Split("month"),
+    "feed_health": Split("hour_start", by_day=True),
+    "state/feed_health/calls": Split("hour_start", by_day=True),
+}
+# Every eighth append takes in the seven before it, every 64th the seven such merges before it, and so on.
+_APPENDS_PER_MERGE = 8
+
+# Some periods of a split table, or None for the whole table.
+Periods = Collection[str] | None
 
 
 class Warehouse:
@@ -71,14 +98,33 @@ class Warehouse:
                     unused = set(self._data_folders(name, f"{name}/{write_id}")) - set(table["folders"])
                     yield from (f"{self.location}/{folder}" for folder in sorted(unused))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, periods: Periods = None) -> DataFrame:
+        return self._read_folders(name, lambda period: periods is None or period in periods)
+
+    def read_between(self, name: str, first: date, last: date) -> DataFrame:
+        """The periods of a split table that reach from `first` to `last`. No other folder is opened."""
+        return self._read_folders(name, lambda period: str(month_start(first)) <= period <= str(last))
+
+    def _read_folders(self, name: str, is_wanted: Callable[[str], bool]) -> DataFrame:
         if not self.has(name):
             raise LookupError(f"There is no table {name} in {self.location} or its input")
         if not self.is_published(name):
             return self._seed.read(name)
+        folders = self.folders(name)
+        if self._is_split(name):
+            folders = [folder for folder in folders if is_wanted(_period_of(folder))]
         table = self._state["tables"][name]
         schema = StructType.fromJson(table["schema"])
-        return self.spark.read.load(self.folders(name), table["format"], schema, recursiveFileLookup=True)
+        return self.spark.read.load(folders, table["format"], schema, recursiveFileLookup=True)
+
+    def _is_split(self, name: str) -> bool:
+        return name in SPLITS and self.is_published(name) and all("/period=" in path for path in self.folders(name))
+
+    def periods_of(self, name: str, changed: DataFrame) -> Periods:
+        """The periods of a table in which the `changed` rows lie; None if it has to be written whole."""
+        if not self._is_split(name):
+            return None
+        return [period for [period] in changed.select(SPLITS[name].period()).distinct().collect()]
 
     def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the table yet. Appending only these makes a rerun harmless."""
@@ -109,43 +155,43 @@ class Warehouse:
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
-        since: date | None = None,
+        periods: Mapping[str, Periods] | None = None,
     ) -> None:
         """Replace some tables and add rows to others. The writes run side by side.
 
-        With `since` from `rewrite_start`, a yearly table keeps its earlier years as they are.
+        Of a table that is named in `periods`, only those are replaced, and its rows must lie in them.
         """
         writes = {}
         for name, rows in (replace or {}).items():
-            writes[name] = (rows, [])
-            if since is not None and name in YEARLY_TABLES:
-                folders = self._state["tables"][name]["folders"]
-                earlier = [folder for folder in folders if int(folder.rpartition("=")[2]) < since.year]
-                writes[name] = (rows.where(F.col(YEARLY_TABLES[name]) >= since), earlier)
+            replaced, kept = (periods or {}).get(name), []
+            if replaced is not None and self.is_published(name):
+                kept = [path for path in self._state["tables"][name]["folders"] if _period_of(path) not in replaced]
+            writes[name] = (rows, kept, 1)
         for name, rows in (append or {}).items():
-            if self.is_published(name):
-                writes[name] = (rows, self._state["tables"][name]["folders"])
-            else:
-                writes[name] = (self.read(name).unionByName(rows) if self.has(name) else rows, [])
+            writes[name] = self._appended(name, rows)
 
         def write(name: str) -> None:
-            rows, kept_folders = writes[name]
-            self._record(name, rows, "parquet", kept_folders + self._write_parquet(name, rows))
+            rows, kept_folders, appends = writes[name]
+            self._record(name, rows, "parquet", kept_folders + self._write_parquet(name, rows), appends)
 
         with self.transaction(), ThreadPoolExecutor() as pool:
             jobs = [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in writes]
             for job in jobs:
                 job.result()
 
-    def rewrite_start(self, name: str, changed_days: DataFrame) -> date | None:
-        """The first of January from which a yearly table must be written to cover a column of days.
-
-        It is None if the table has not been published yet and has to be written whole.
-        """
+    def _appended(self, name: str, rows: DataFrame) -> tuple[DataFrame, list[str], int]:
+        """The rows to write, the folders to keep and the count of appends. Folders grow with its logarithm."""
         if not self.is_published(name):
-            return None
-        earliest = changed_days.toDF("day").agg(F.min("day")).first()[0]
-        return date((earliest or date.max).year, 1, 1)
+            return self.read(name).unionByName(rows) if self.has(name) else rows, [], 1
+        table = self._state["tables"][name]
+        appends, kept = table.get("appends", 1) + 1, len(table["folders"])
+        merges = _APPENDS_PER_MERGE
+        while appends % merges == 0:
+            kept, merges = max(kept - _APPENDS_PER_MERGE + 1, 0), merges * _APPENDS_PER_MERGE
+        if taken_in := self.folders(name)[kept:]:
+            earlier = self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*taken_in)
+            rows = rows.unionByName(earlier)
+        return rows, table["folders"][:kept], appends
 
     def publish_per_property(self, name: str, rows: DataFrame, file_format: str) -> None:
         """Replace a table that is handed out property by property, giving each its own folder."""
@@ -153,6 +199,8 @@ class Warehouse:
         # Opening the files is the main cost, so spread them over every core however small they are.
         spread = rows.repartition(self.spark.sparkContext.defaultParallelism, "property_id")
         writer = spread.withColumn("property", F.col("property_id")).write.partitionBy("property")
+        # Nobody sees the folder until it is published, so each task may move its own files into place.
+        writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
         with self.transaction():
             writer.format(file_format).save(f"{self.location}/{folder}")
             self._record(name, rows, file_format, [folder])
@@ -162,22 +210,40 @@ class Warehouse:
 
     def _write_parquet(self, name: str, rows: DataFrame) -> list[str]:
         folder = self._fresh_folder(name)
-        if day := YEARLY_TABLES.get(name):
-            by_year = rows.withColumn("year", F.zeroifnull(F.year(day))).sortWithinPartitions("year", day)
-            by_year.write.partitionBy("year").parquet(f"{self.location}/{folder}")
+        if split := SPLITS.get(name):
+            by_period = rows.withColumn("period", split.period()).sortWithinPartitions("period", split.column)
+            by_period.write.partitionBy("period").parquet(f"{self.location}/{folder}")
         else:
             rows.write.parquet(f"{self.location}/{folder}")
         return self._data_folders(name, folder)
 
     def _data_folders(self, name: str, folder: str) -> list[str]:
-        if name not in YEARLY_TABLES:
+        if name not in SPLITS:
             return [folder]
-        return [f"{folder}/{year}" for year in Folder(self.spark, f"{self.location}/{folder}").names("year=*")]
+        return [f"{folder}/{period}" for period in Folder(self.spark, f"{self.location}/{folder}").names("*=*")]
 
-    def _record(self, name: str, rows: DataFrame, file_format: str, folders: list[str]) -> None:
+    def _record(self, name: str, rows: DataFrame, file_format: str, folders: list[str], appends: int = 1) -> None:
         self._state["tables"][name] = {
             "version": self._state["version"] + 1,
             "folders": folders,
             "format": file_format,
             "schema": rows.schema.jsonValue(),
+            "appends": appends,
         }
+
+
+def _period_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def by_period(name: str, rows: DataFrame) -> DataFrame:
+    """Gather the rows of a summary table into a few well-filled files for each of its periods."""
+    if name not in SPLITS:
+        return rows
+    return rows.withColumn("period", SPLITS[name].period()).hint("rebalance", "period").drop("period")
+
+
+def read_between(tables: Tables, name: str, first: date, last: date = date.max) -> DataFrame:
+    """The rows of a table that is split by month whose date lies from `first` to `last`, from any source."""
+    rows = tables.read_between(name, first, last) if isinstance(tables, Warehouse) else tables.read(name)
+    return rows.where(F.col(SPLITS[name].column).between(first, last))

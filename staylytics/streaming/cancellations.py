@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylytics.operators import history
 from staylytics.operators.merge import first_and_last
+from staylytics.operators.upserts import shadowed_reservations
 from staylytics.plans.sync import Sync
 from staylytics.sources.feed import ARRIVAL_ORDER
-from staylytics.sources.scratch import checkpoint
+from staylytics.sources.scratch import checkpoint, scratch_table
 from staylytics.sources.warehouse import Warehouse
-from staylytics.streaming.sinks import StreamState, start_stream
+from staylytics.streaming.sinks import StreamState, key_range, start_stream
 
 CANCELLATIONS = "cancellation_events"
 
@@ -26,12 +27,15 @@ def stream_cancellations(
     The stored reservations must date from before the responses, so do not sync the same warehouse.
     """
     state = StreamState(warehouse, CANCELLATIONS)
+    stored = warehouse.read("reservations")
+    stored = stored.join(scratch_table(shadowed_reservations(stored)), "id", "left_anti")
 
-    def apply(landed: DataFrame) -> None:
+    def apply(landed: DataFrame, _: int) -> None:
         sync = Sync(warehouse, state.unapplied(landed), as_of)
         arrived = sync.accepted.select(*history.VERSION_COLUMNS)
-        earlier = history.of_bookings(state.read_or_empty("versions", like=arrived), arrived)
-        versions = checkpoint(history.booking_versions(sync.stored_reservations, arrived.unionByName(earlier)))
+        is_near = key_range(arrived, "external_id")("external_id")
+        earlier = history.of_bookings(state.read_or_empty("versions", like=arrived).where(is_near), arrived)
+        versions = checkpoint(history.booking_versions(stored.where(is_near), arrived.unionByName(earlier)))
         events = history.cancellations(versions).join(sync.parsed, "response_id", "left_semi")
         remembered = {state.table("versions"): first_and_last(arrived, "external_id", ARRIVAL_ORDER)}
         warehouse.publish(append={CANCELLATIONS: events} | remembered | state.receipts(sync.parsed))

@@ -10,13 +10,12 @@ from staylytics.functions.dates import utc_date, utc_hour
 from staylytics.functions.json_values import json_elements, json_fields
 from staylytics.functions.money import carried, total
 from staylytics.functions.stays import listed_units, nightly_rate, stay_nights
-from staylytics.operators.joins import join_summary
 from staylytics.operators.pricing import HORIZON_DAYS, coming_nights
 from staylytics.operators.scope import active_properties, live_reservations
 from staylytics.sources.feed import open_envelopes
 from staylytics.sources.scratch import scratch_table
-from staylytics.sources.warehouse import Warehouse
-from staylytics.streaming.sinks import StreamState, merge_groups, start_aggregate, start_stream
+from staylytics.sources.warehouse import Warehouse, by_period
+from staylytics.streaming.sinks import StreamState, start_aggregate, start_stream
 
 BOOKING_PICKUP = "booking_pickup"
 FEED_HEALTH = "feed_health"
@@ -71,20 +70,22 @@ def stream_booking_pickup(
 def stream_feed_health(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the feed's volume, repeats and failures per hour and endpoint in `feed_health`.
 
-    Spark's state counts the copies of each call. Bodies and copies are reduced to counts where they
-    are read, so neither is shuffled. The hours that a micro-batch touches are then summed up again.
+    Bodies and copies are reduced to counts where they are read, so neither is shuffled. The counts are kept
+    by day, and only the days that a micro-batch touches are read and summed up again.
     """
     key, state = ["hour_start", "endpoint"], StreamState(warehouse, FEED_HEALTH)
     call = [*key, "response_id", "reason", "records"]
     record_count = F.coalesce(F.array_size(json_elements("data")), json_fields("data").isNotNull().cast("int"))
     landed = open_envelopes(responses).withColumns({"hour_start": utc_hour("fetched_at"), "records": record_count})
 
-    def apply(batch: DataFrame) -> None:
-        changed = scratch_table(batch, warehouse.spark)
-        earlier = join_summary(
-            state.read_or_empty("calls", like=changed), changed.select(key).distinct(), key, "left_semi"
-        )
-        calls = changed.unionByName(earlier).groupBy(call).agg(F.max("count").alias("copies"))
+    def apply(batch: DataFrame, number: int) -> None:
+        counted = batch.groupBy(call).count().withColumn("micro_batch", F.lit(number).cast("long"))
+        counted = scratch_table(counted, warehouse.spark)
+        days = warehouse.periods_of(state.table("calls"), counted)
+        # A micro-batch that is delivered again takes the place of its first delivery.
+        earlier = state.read_or_empty("calls", counted, days).where(F.col("micro_batch") != number)
+        counts = counted.unionByName(earlier)
+        calls = counts.groupBy(call).agg(F.sum("count").alias("copies"))
         hours = calls.groupBy(key).agg(
             F.expr("count(*) AS responses"),
             F.expr("sum(copies - 1) AS repeats"),
@@ -92,8 +93,8 @@ def stream_feed_health(responses: DataFrame, warehouse: Warehouse, every: str |
             F.expr("count(reason) / count(*) AS failure_rate"),
             F.expr("sum(records) AS records"),
         )
-        with warehouse.transaction():
-            merge_groups(warehouse, FEED_HEALTH, key, hours)
-            warehouse.publish(append={state.table("calls"): changed})
+        tables = {FEED_HEALTH: hours, state.table("calls"): counts}
+        gathered = {name: by_period(name, rows) for name, rows in tables.items()}
+        warehouse.publish(gathered, periods=dict.fromkeys(tables, days))
 
-    return start_stream(landed.groupBy(call).count(), warehouse, FEED_HEALTH, apply, every, "update")
+    return start_stream(landed.select(call), warehouse, FEED_HEALTH, apply, every)

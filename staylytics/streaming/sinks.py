@@ -1,25 +1,25 @@
 """How a stream writes to a warehouse."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylytics.operators.merge import replace_rows
 from staylytics.sources.scratch import scratch_table
-from staylytics.sources.warehouse import YEARLY_TABLES, Warehouse
+from staylytics.sources.warehouse import Periods, Warehouse, by_period
 
 
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply: Callable[[DataFrame], None],
+    apply: Callable[[DataFrame, int], None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `apply` with each micro-batch, keeping the stream's progress beside the tables it writes.
+    """Call `apply` with each micro-batch and its number, keeping the stream's progress beside the tables it writes.
 
     The stream stops once it has caught up, unless `every` gives an interval such as '5 minutes'.
     """
@@ -27,28 +27,42 @@ def start_stream(
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(apply)
         .trigger(**trigger)
         .start()
     )
 
 
 def merge_groups(warehouse: Warehouse, name: str, key: Sequence[str], changed: DataFrame) -> None:
-    """Replace or add the changed rows of table `name`."""
+    """Replace or add the changed rows of table `name`, rewriting only the periods that they lie in."""
     if not warehouse.is_published(name):
-        warehouse.publish({name: changed})
+        warehouse.publish({name: by_period(name, changed)})
         return
     # The merge reads the changes repeatedly, but a stateful micro-batch should run only once.
     changed = scratch_table(changed, warehouse.spark)
-    since = warehouse.rewrite_start(name, changed.select(YEARLY_TABLES[name])) if name in YEARLY_TABLES else None
-    warehouse.publish({name: replace_rows(warehouse.read(name), changed, key)}, since=since)
+    periods = warehouse.periods_of(name, changed)
+    merged = replace_rows(warehouse.read(name, periods), changed, key)
+    warehouse.publish({name: by_period(name, merged)}, periods={name: periods})
 
 
 def start_aggregate(
     groups: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
     """Keep table `name` equal to a streaming aggregate."""
-    return start_stream(groups, warehouse, name, partial(merge_groups, warehouse, name, key), every, "update")
+
+    def apply(changed: DataFrame, _: int) -> None:
+        merge_groups(warehouse, name, key, changed)
+
+    return start_stream(groups, warehouse, name, apply, every, "update")
+
+
+def key_range(rows: DataFrame, key: str) -> Callable[[str], Column]:
+    """A test of whether a column lies between the lowest and highest `key` of a micro-batch.
+
+    The PMS numbers its calls and bookings in order, so Parquet statistics then skip most older files.
+    """
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return lambda column: F.col(column).between(lowest, highest)
 
 
 class StreamState:
@@ -64,16 +78,19 @@ class StreamState:
     def has(self, part: str) -> bool:
         return self._warehouse.is_published(self.table(part))
 
-    def read(self, part: str) -> DataFrame:
-        return self._warehouse.read(self.table(part))
+    def read(self, part: str, periods: Periods = None) -> DataFrame:
+        return self._warehouse.read(self.table(part), periods)
 
-    def read_or_empty(self, part: str, like: DataFrame) -> DataFrame:
+    def read_or_empty(self, part: str, like: DataFrame, periods: Periods = None) -> DataFrame:
         """A state table or, before the first micro-batch, no rows of the same shape as `like`."""
-        return self.read(part) if self.has(part) else like.limit(0)
+        return self.read(part, periods) if self.has(part) else like.limit(0)
 
     def unapplied(self, responses: DataFrame) -> DataFrame:
         """The responses for which no `receipts` have been published."""
-        return self._warehouse.unseen(self.table("receipts"), responses, ["response_id"])
+        if not self.has("receipts"):
+            return responses
+        receipts = self.read("receipts").where(key_range(responses, "response_id")("response_id"))
+        return responses.join(receipts, "response_id", "left_anti")
 
     def receipts(self, parsed: DataFrame) -> dict[str, DataFrame]:
         """What to append, in the transaction that applies these responses, so that each counts once."""

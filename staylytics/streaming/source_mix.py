@@ -2,16 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from staylytics.operators import history, kpis, normalize, upserts
-from staylytics.operators.merge import first_and_last, replace_rows
-from staylytics.plans.kpi_tables import read_ledger
+from staylytics.operators.merge import first_and_last
 from staylytics.sources import feed
-from staylytics.sources.scratch import checkpoint
-from staylytics.sources.warehouse import Warehouse
-from staylytics.streaming.sinks import StreamState, start_stream
+from staylytics.sources.scratch import checkpoint, scratch_table
+from staylytics.sources.warehouse import Warehouse, by_period
+from staylytics.streaming.sinks import StreamState, key_range, start_stream
 
 SOURCE_MIX = "live_source_mix"
 
@@ -20,21 +19,11 @@ def _priced(records: DataFrame, details: DataFrame) -> DataFrame:
     return normalize.type_bookings(normalize.backfill_totals(records, feed.last_details(details)))
 
 
-def _deciding_records(state: StreamState, parsed: DataFrame, properties: DataFrame, as_of: date) -> DataFrame:
-    """The first and last accepted record of each booking that the responses name, priced as now known."""
-    pages, details = feed.read_reservation_pages(parsed).drop("page"), feed.detail_responses(parsed)
-    named = pages.select("external_id").union(details.select("reservation_id"))
-    if state.has("details"):
-        named = checkpoint(named.distinct())
-        details = details.unionByName(
-            state.read("details").join(named.toDF("reservation_id"), "reservation_id", "left_semi")
-        )
-    columns = (*history.VERSION_COLUMNS, "record")
-    records = upserts.accepted_records(_priced(pages, details), properties, as_of).select(*columns)
-    if state.has("records"):
-        remembered = history.of_bookings(state.read("records"), named).select(pages.columns)
-        records = records.union(_priced(remembered, details).select(*columns))
-    return checkpoint(first_and_last(records, "external_id", feed.ARRIVAL_ORDER))
+def _remembered(state: StreamState, part: str, like: DataFrame, named: DataFrame, is_near: Column) -> DataFrame:
+    """What earlier micro-batches left of the `named` bookings."""
+    if not state.has(part):
+        return like.limit(0)
+    return checkpoint(state.read(part).where(is_near).join(named, named.columns, "left_semi"))
 
 
 def stream_source_mix(
@@ -45,30 +34,42 @@ def stream_source_mix(
     Responses may come in any order. The stream remembers the first and last record of each booking
     as sent, and the detail responses, so a late detail can still price its booking. A micro-batch
     reworks only the bookings it names: they leave the ledger as they were and enter it as they are.
+    It appends what it has to remember, and rewrites only the months of those stays.
     The stored reservations are its starting point and must not change afterwards.
     """
     if 0 < warehouse.version(SOURCE_MIX) < warehouse.version("reservations"):
         raise ValueError("The reservations have changed under this stream; start it on a warehouse of its own")
     state = StreamState(warehouse, SOURCE_MIX)
+    stored, properties = warehouse.read("reservations"), warehouse.read("rental_properties")
+    stored = stored.join(scratch_table(upserts.shadowed_reservations(stored)), "id", "left_anti")
 
-    def apply(landed: DataFrame) -> None:
-        parsed = checkpoint(feed.parse_responses(landed))
-        records = _deciding_records(state, parsed, warehouse.read("rental_properties"), as_of)
-        remembered = state.read_or_empty("records", like=records)
-        stored = history.of_bookings(warehouse.read("reservations"), records)
-        ledger = kpis.restate(
-            state.read("ledger") if state.has("ledger") else read_ledger(warehouse),
-            before=history.current_stays(history.as_versions(stored, history.of_bookings(remembered, records))),
-            after=history.current_stays(history.as_versions(stored, records)),
-        )
+    def apply(landed: DataFrame, _: int) -> None:
+        parsed = feed.parsed_table(landed)
+        pages, details = feed.read_reservation_pages(parsed).drop("page"), feed.detail_responses(parsed)
+        accepted = upserts.accepted_records(_priced(pages, details), properties, as_of).select(pages.columns)
+        records = checkpoint(first_and_last(accepted, "external_id", feed.ARRIVAL_ORDER))
+
+        named = scratch_table(records.select("external_id").union(details.select("reservation_id")).distinct())
+        is_near = key_range(named, "external_id")
+        old_records = _remembered(state, "records", records, named, is_near("external_id"))
+        old_details = _remembered(state, "details", details, named.toDF("reservation_id"), is_near("reservation_id"))
+        nearby = stored.where(is_near("external_id")).select(*history.REVENUE_COLUMNS)
+        origins = scratch_table(history.of_bookings(nearby, named))
+
+        def stays(sent: DataFrame, prices: DataFrame) -> DataFrame:
+            return checkpoint(history.current_stays(history.as_versions(origins, _priced(sent, prices))))
+
+        before = stays(old_records, old_details)
+        after = stays(records.unionByName(old_records), details.unionByName(old_details))
+        months = warehouse.periods_of(SOURCE_MIX, kpis.stay_months(before.union(after)))
+        ledger = state.read("ledger", months) if state.has("ledger") else kpis.stay_months(stored)
         with warehouse.transaction():
             warehouse.publish(
-                replace={
-                    state.table("ledger"): ledger,
-                    state.table("records"): replace_rows(remembered, records, ["external_id"]),
-                },
-                append={state.table("details"): feed.detail_responses(parsed)},
+                replace={state.table("ledger"): by_period(SOURCE_MIX, kpis.restate(ledger, before, after))},
+                append={state.table("records"): records, state.table("details"): details},
+                periods={state.table("ledger"): months},
             )
-            warehouse.publish({SOURCE_MIX: kpis.monthly_source_mix(state.read("ledger"))})
+            mix = by_period(SOURCE_MIX, kpis.monthly_source_mix(state.read("ledger", months)))
+            warehouse.publish({SOURCE_MIX: mix}, periods={SOURCE_MIX: months})
 
     return start_stream(responses.where("endpoint IN ('reservations', 'detail')"), warehouse, SOURCE_MIX, apply, every)

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from staylytics.plans.sync import Sync, apply_sync, logged
+from staylytics.plans.sync import apply_sync, pending_sync
 from staylytics.sources.warehouse import Warehouse
-from staylytics.streaming.sinks import StreamState, start_stream
+from staylytics.streaming.sinks import start_stream
 
 _NAME = "incremental_sync"
 
@@ -20,14 +20,9 @@ def incremental_sync(
     Each batch must land whole, and batches in ascending order. A changed stay is taken out of its
     old months in the KPI tables, and a response that lands again is not applied again.
     """
-    state = StreamState(warehouse, _NAME)
 
-    def apply(landed: DataFrame) -> None:
-        sync = Sync(warehouse, state.unapplied(landed), as_of)
-        if sync.landed_runs.isEmpty():
-            return
-        with logged(warehouse, sync):
+    def apply(landed: DataFrame, _: int) -> None:
+        if sync := pending_sync(warehouse, landed, as_of):
             apply_sync(warehouse, sync)
-            warehouse.publish(append=state.receipts(sync.parsed))
 
     return start_stream(responses, warehouse, _NAME, apply, every)

@@ -5,16 +5,18 @@ from datetime import date
 import pytest
 
 from staylytics.cli import main
+from staylytics.plans import kpi_tables
 from staylytics.queries.catalog import all_queries
-from tests.builders import booking, land, page, prop, response, stay
-from tests.compare import values
+from staylytics.sources import feed
+from tests.builders import booking, detail, land, page, prop, response, stay
+from tests.compare import records, values
 
 
 @pytest.fixture
 def run(spark, tmp_path):
-    def run_command(*arguments: str) -> int:
+    def run_command(*arguments: str, as_of: str = "2025-03-14") -> int:
         folders = ("--input", str(tmp_path / "input"), "--output", str(tmp_path / "warehouse"))
-        return main([*arguments, *folders, "--as-of", "2025-03-14"])
+        return main([*arguments, *folders, "--as-of", as_of])
 
     return run_command
 
@@ -33,6 +35,7 @@ def test_a_day_of_jobs_on_one_warehouse(run, exports, open_warehouse):
     assert run("stream", "feed-health") == 0
     warehouse = open_warehouse()
     assert main(["superseded", warehouse.location]) == 0
+    assert [main(["show-report", warehouse.location, key]) for key in ("p1/2025-02", "p1/2025-01")] == [0, 1]
     assert values(
         warehouse.read("dashboards/owner/summary"), "latest_month", "net_profit_owner"
     ) == [(date(2025, 2, 1), 400)]
@@ -50,6 +53,83 @@ def test_problems_show_in_the_exit_status(run, exports, open_warehouse):
     assert values(open_warehouse().read("report_outcomes/2025-02"), "property_id", "outcome") == [("p1", "failed")]
 
 
+def test_delta_syncs_over_a_growing_folder_with_a_crash_and_an_idle_day(run, exports, open_warehouse, monkeypatch):
+    def sent(batch: int, day: int, *bookings: dict) -> list[dict]:
+        return [page(batch, *bookings, batch=batch, fetched_at=f"2025-03-{day} 03:00:00")]
+
+    def edge_stay(check_in: str, modified: str, status: str) -> dict:
+        dates = {"startDate": check_in, "endDate": "2024-03-22", "dateModified": modified}
+        return booking("edge", total=200, status=status, **dates)
+
+    def noting_parse(responses):
+        parsed_batches.extend(sorted(batch for [batch] in responses.select("batch").collect()))
+        return parse(responses)
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    parsed_batches, parse = [], feed.parsed_table
+    monkeypatch.setattr(feed, "parsed_table", noting_parse)
+    first = sent(1, 12, edge_stay("2024-03-20", "2025-03-11", "confirmed"))
+    second = sent(2, 13, edge_stay("2024-03-15", "2025-03-12", "cancelled"))
+    seed = exports(rental_properties=[prop()], pms_responses=first + second)
+    assert run("sync", "--delta") == 0
+    closed = records(open_warehouse().read("sync_runs"))
+
+    assert run("sync", "--delta", as_of="2025-03-17") == 0
+    changed = [booking("due", total=50, dateModified="2025-03-14"), booking("old", dateModified="2025-03-12")]
+    land(seed.location, "pms_responses", sent(3, 25, *changed))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(kpi_tables, "update_kpi_tables", fail)
+        run("sync", "--delta", as_of="2025-03-25")
+    assert values(open_warehouse().read("sync_runs"), "status") == [("failed",), *[("success",)] * 3]
+
+    for _ in range(2):
+        assert run("sync", "--delta", as_of="2025-03-25") == 0
+        warehouse, log = open_warehouse(), open_warehouse().read("sync_runs")
+        stored = values(warehouse.read("reservations"), "external_id", "status")
+        assert stored == [("due", "confirmed"), ("edge", "cancelled")]
+        assert values(warehouse.read("monthly_kpis"), "room_revenue") == [(50,)]
+        days = values(log.where("status = 'success'").selectExpr("day(started_at)", "records_upserted"))
+        assert days == [(12, 1), (13, 1), (17, 0), (25, 1)] and log.count() == 4
+        assert all(row in records(log) for row in closed) and log.dtypes == seed.read("sync_runs").dtypes
+    assert parsed_batches == [1, 2, 3, 3]
+
+
+def test_catching_up_in_overlapping_ranges_runs_each_day_once(run, exports, open_warehouse):
+    far = booking("a year ahead", startDate="2026-03-11", endDate="2026-03-13", total=80)
+    refusal = response(4, "rooms", {"success": False}, batch=3)
+    exports(rental_properties=[prop()], pms_responses=[page(1, far), page(3, far, batch=3), refusal])
+    assert run("catch-up", "--from", "2025-03-10", "--to", "2025-03-11") == 0
+    assert run("catch-up", "--from", "2025-03-10", as_of="2025-03-12") == 1
+    assert values(open_warehouse().read("sync_days")) == [
+        (date(2025, 3, 10), 1, "success", 0, 0, 0, 0, 0),
+        (date(2025, 3, 11), 0, "success", 0, 0, 0, 0, 0),
+        (date(2025, 3, 12), 1, "failed", 1, 0, 1, 2, 80),
+    ]
+    assert open_warehouse().read("sync_runs").count() == 3
+
+
+def test_a_stream_never_parts_a_page_from_its_detail(run, exports, open_warehouse):
+    seed = exports(rental_properties=[prop()], pms_responses=[page(1, booking("a"))])
+    land(seed.location, "pms_responses", [detail(2, "a", {"total": 500})])
+    for name in ("sync", "cancellations"):
+        with pytest.raises(SystemExit):
+            run("stream", name, "--max-files", "1")
+    assert run("stream", "source-mix", "--max-files", "1") == run("stream", "sync") == 0
+    assert values(open_warehouse().read("live_source_mix"), "revenue") == [(500,)]
+    assert values(open_warehouse().read("reservations"), "net_amount") == [(500,)]
+
+
+def test_a_portfolio_total_can_be_asked_for_one_property(run, exports, spark, tmp_path):
+    exports(reservations=[stay("2025-03-14", "2025-03-15", 140), stay("2025-03-14", "2025-03-15", property_id="p2")])
+    for unfit in (("dow_profile", "--property", "p1"), ("mtd_summary", "--horizon", "14")):
+        with pytest.raises(SystemExit):
+            run("query", *unfit)
+    assert run("query", "mtd_summary", "--property", "p1") == 0
+    assert values(spark.read.parquet(str(tmp_path / "warehouse"))) == [(140, 1)]
+
+
 def test_a_query_is_run_by_name(run, exports, spark, tmp_path):
     exports(rental_properties=[prop("p1"), prop("p2")], reservations=[stay("2025-03-14", "2025-03-15", 140)])
     assert run("query", "property_cards", "--property", "p1") == 0

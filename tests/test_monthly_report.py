@@ -9,7 +9,14 @@ from xml.etree import ElementTree
 import pytest
 
 from staylytics.operators import commentary
-from staylytics.plans.monthly_report import ReportOptions, commented_pack, monthly_report_run
+from staylytics.plans.monthly_report import (
+    REISSUED_OUTBOX,
+    ReportOptions,
+    commented_pack,
+    find_report,
+    monthly_report_run,
+    reissue_reports,
+)
 from staylytics.queries import reports as queries
 from staylytics.sources.exports import Exports
 from staylytics.sources.warehouse import Warehouse
@@ -18,6 +25,7 @@ from tests.compare import keyed, records, sql_result, values
 
 OPTIONS = ReportOptions(TODAY, "https://portal.example")
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
+SPLIT_BY_MONTH = ("owner_reports", "monthly_reports")
 SVG = "{http://www.w3.org/2000/svg}"
 
 
@@ -56,7 +64,7 @@ def seed(spark, tmp_path_factory) -> Exports:
 @pytest.fixture(scope="module")
 def run(spark, seed, tmp_path_factory) -> tuple[Warehouse, list[tuple]]:
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("reported")), seed)
-    return warehouse, values(monthly_report_run(warehouse, OPTIONS).drop("month"))
+    return warehouse, values(monthly_report_run(warehouse, replace(OPTIONS, export_files=True)).drop("month"))
 
 
 def test_a_failed_property_does_not_stop_the_others(run):
@@ -69,8 +77,10 @@ def test_a_failed_property_does_not_stop_the_others(run):
 
 
 def test_the_stored_record_is_ready_to_display(run):
-    [path] = Path(run[0].folders("owner_reports/2025-02")[0]).glob("property=p1/*.json")
+    [path] = Path(run[0].folders("report_exports/2025-02")[0]).glob("property=p1/*.json")
+    [stored] = records(find_report(run[0], "p1/2025-02"))
     record = json.loads(path.read_text(encoding="utf-8"))
+    assert json.loads(stored["record"]) == record
     assert (record["property_id"], record["report_key"]) == ("p1", "p1/2025-02")
     assert [(card["value"], card["mom"], card.get("mom_direction"), card["yoy"]) for card in record["cards"]] == [
         ("£2,000.00", "+0.0%", "pos", "—"),
@@ -99,9 +109,7 @@ def test_the_stored_record_is_ready_to_display(run):
 
 
 def test_the_document_is_well_formed_and_escapes_what_people_wrote(run):
-    document = ElementTree.fromstring(
-        keyed(run[0].read("report_documents/2025-02"), "report_key")["p1/2025-02"]["document"]
-    )
+    document = ElementTree.fromstring(find_report(run[0], "p1/2025-02").first()["document"])
     figures, trends, text = document.findall("body/section")
     assert figures.findtext("h1") == "Sea & <Sky> 100%"
     assert len(figures.findall("div/div")) == 6
@@ -135,16 +143,33 @@ def test_a_test_run_addresses_no_owner_and_a_rerun_replaces_only_its_month(seed,
     assert values(open_warehouse().read("outbox/2025-01"), "recipient") == [("check@ops.example",)] * 3
 
     monthly_report_run(open_warehouse(seed), OPTIONS)
-    february = open_warehouse().folders("owner_reports/2025-02")
+    february = [open_warehouse().read(name, ["2025-02-01"]).inputFiles() for name in SPLIT_BY_MONTH]
     monthly_report_run(open_warehouse(seed), replace(trial, test_mode=False))
     warehouse = open_warehouse()
     assert values(warehouse.read("outbox/2025-01"), "recipient") == [("p1@owners.example",)]
-    assert values(warehouse.read("owner_reports/2025-01"), "report_key") == [("p1/2025-01",)]
-    assert warehouse.read("report_documents/2025-01").count() == 1
-    assert warehouse.folders("owner_reports/2025-02") == february
+    keys = values(warehouse.read("outbox/2025-01").union(warehouse.read("outbox/2025-02")), "report_key")
+    assert values(warehouse.read("owner_reports"), "report_key") == keys
+    assert [find_report(warehouse, key).count() for [key] in keys] == [1, 1, 1]
+    assert [warehouse.read(name, ["2025-02-01"]).inputFiles() for name in SPLIT_BY_MONTH] == february
     assert len(keyed(warehouse.read("monthly_reports"), "property_id", "month")) == 6
 
 
+def test_reissuing_stores_each_outdated_month_once_and_leaves_the_rest(seed, open_warehouse):
+    monthly_report_run(open_warehouse(seed), OPTIONS)
+    february = open_warehouse().folders("owner_reports")
+    for produced in ([("p1/2025-01", "missing", 2000, 2)], []):
+        outcomes = reissue_reports(open_warehouse(seed), TODAY, OPTIONS.portal_url)
+        reissued = outcomes.where("outcome = 'produced'")
+        assert values(reissued, "report_key", "state", "gross_revenue", "trend_months") == produced
+        assert values(outcomes.where("outcome = 'failed'"), "property_id", "month") == [("no fee", FEBRUARY)]
+    warehouse = open_warehouse()
+    [message] = records(warehouse.read(REISSUED_OUTBOX))
+    [report] = records(find_report(warehouse, message["report_key"]))
+    assert "January 2025" in message["subject"] and json.loads(report["record"])["month_label"] == "January 2025"
+    assert set(february) < set(warehouse.folders("owner_reports"))
+    assert len(keyed(warehouse.read("monthly_reports"), "property_id", "month")) == 4
+
+
 @pytest.mark.parametrize(
     "mistake", [{"test_mode": True}, {"month_override": "2025-13"}, {"month_override": "2025-02-01"}]
 )
@@ -176,14 +201,14 @@ def test_a_failing_model_is_retried_and_then_reported(spark):
     ]
 
 
-def test_the_template_writer_quotes_each_digest(spark, sample_dir):
-    written = keyed(queries.generate_commentary(spark, sample_dir), "property_id")
+def test_the_template_quotes_each_digest(spark, sample_dir):
+    written = keyed(queries.template_commentary(spark, sample_dir), "property_id")
     digests = sql_result(sample_dir, "commentary_inputs")
     assert len(written) == len(digests) > 0
     for row in digests:
         text = written[row["property_id"]]
         revenue = row["digest"].split("\nRevenue | ")[1].split(" | ")[0]
-        assert not text["is_fallback"] and revenue in text["commentary"]
+        assert revenue in text["commentary"]
         assert len(text["commentary"].split("\n\n")) == 3
 
 

@@ -8,6 +8,7 @@ from staylytics.operators.joins import join_summary
 from staylytics.operators.scope import property_scope
 from staylytics.queries import feed, kpis, revenue
 from staylytics.queries.catalog import all_queries, has_sql
+from tests.builders import land
 from tests.compare import assert_same_rows, records, sql_result
 from tests.plan_checks import assert_scalable, physical_plan
 
@@ -57,11 +58,39 @@ def test_each_response_is_parsed_once_however_it_is_filtered(spark, sample_dir,
     assert physical_plan(frame).count("parseJson") == 2
 
 
+@pytest.mark.parametrize(
+    "name", ["mtd_summary", "pace_forecast", "ota_leakage_mtd", "booked_ahead", "portfolio_headline"]
+)
+def test_a_chosen_property_reaches_the_scan_of_a_portfolio_total(spark, sample_dir, scans, name):
+    [(filters, _)] = scans(all_queries()[name](spark, sample_dir, property_id="p1"), "reservations")
+    assert "EqualTo(property_id,p1)" in filters
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if not has_sql(name)])
-def test_queries_without_sql_have_scalable_plans_and_take_empty_tables(spark, exports, plans, name):
-    result = all_queries()[name](spark, exports().location)
+def test_queries_without_sql_have_scalable_plans_and_take_empty_tables(spark, sample_dir, exports, plans, name):
+    result = all_queries()[name](spark, sample_dir)
     assert_scalable([*plans, physical_plan(result)])
-    assert records(result) == []
+    assert not result.isEmpty()
+    of_nothing = records(all_queries()[name](spark, exports().location))
+    # A dashboard shows its five headline figures even then.
+    assert [row["amount"] for row in of_nothing] == [0] * (5 if name == "publish_revenue_dashboard" else 0)
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("commentary_inputs", "rental_units reservations"),
+        ("upsert_units", "pms_responses rental_units"),
+        ("sync_run_log", "pms_responses sync_runs"),
+        ("reservation_history", "pms_responses reservations"),
+        ("sync_revenue_impact", "pms_responses reservations monthly_reports"),
+        ("stream_cancellations", "pms_responses reservations"),
+    ],
+)
+def test_a_part_of_a_job_needs_only_the_tables_that_it_uses(spark, tmp_path, name, tables):
+    for table in ("rental_properties", *tables.split()):
+        land(tmp_path, table, [])
+    assert records(all_queries()[name](spark, str(tmp_path))) == []
 
 
 @pytest.mark.usefixtures("spread_out")
@@ -78,7 +107,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, configure):
 @pytest.mark.parametrize("name", ["upsert_reservations", "cascade_delete"])
 def test_few_changes_do_not_shuffle_the_stored_reservations(spark, sample_dir, plans, name):
     all_queries()[name](spark, sample_dir)
-    [rewrite] = [plan for plan in plans if "Sort [year" in plan]
+    [rewrite] = [plan for plan in plans if re.search(r"Sort \[period.*check_in", plan)]
     assert "hashpartitioning" not in rewrite
 
 

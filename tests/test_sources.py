@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staylytics.sources.database import Database
 from staylytics.sources.exports import FORMAT_OPTIONS, Exports, conform_table
 from staylytics.sources.scratch import shared_folder
+from staylytics.sources.warehouse import read_between
 from tests.builders import prop, stay, write_rows
 from tests.compare import assert_same_rows, records, values
 
@@ -51,6 +52,26 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark):
         conform_table(rows.drop("owner_email"), "rental_properties")
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
+def test_a_column_that_only_some_files_have_keeps_its_values(spark, tmp_path, file_format):
+    required = "'x' external_id, 'House' name, 'o@owners.example' owner_email"
+    for columns in ("'a' id, 'EUR' currency", "'b' id, false active"):
+        writer = spark.sql(f"SELECT {required}, {columns}").write.format(file_format).mode("append")
+        writer.save(str(tmp_path / f"rental_properties.{file_format}"))
+    loaded = Exports(spark, str(tmp_path), file_format).read_conformed("rental_properties")
+    settings = values(loaded, "id", "currency", "active", "mgmt_fee_pct")
+    assert settings == [("a", "EUR", None, 20), ("b", None, False, 20)]
+
+
+def test_a_session_from_elsewhere_gets_the_scale_settings_that_its_owner_left_open(spark):
+    skew, store = "spark.sql.adaptive.forceOptimizeSkewedJoin", "spark.sql.streaming.stateStore.providerClass"
+    other = spark.newSession()
+    other.conf.set(skew, "false")
+    other.conf.unset(store)
+    Exports(other, "anywhere")
+    assert other.conf.get(skew) == "false" and "RocksDB" in other.conf.get(store)
+
+
 @pytest.mark.parametrize("connections", [1, 2, 5])
 def test_the_ranges_read_from_a_database_hold_each_row_once(spark, connections):
     logins = spark.range(200).selectExpr("if(id > 0, md5(string(id)), NULL) AS id")
@@ -94,12 +115,34 @@ def test_only_folders_that_nothing_needs_are_listed_as_superseded(exports, open_
     rows, warehouse = exports(reservations=stays).read("reservations"), open_warehouse()
     warehouse.publish({"reservations": rows, "copy": rows})
     [old_copy], [_, old_2025] = warehouse.folders("copy"), warehouse.folders("reservations")
-    warehouse.publish({"reservations": rows, "copy": rows}, since=date(2025, 1, 1))
+    recent = rows.where("year(check_in) = 2025")
+    warehouse.publish({"reservations": recent, "copy": rows}, periods={"reservations": ["2025-05-01"]})
     with warehouse.transaction():
         warehouse.publish({"copy": rows})
         assert sorted(open_warehouse().superseded_folders()) == [old_copy, old_2025]
 
 
+def test_a_range_of_dates_opens_only_its_months(exports, open_warehouse):
+    days = ("2024-12-31", "2025-01-09", "2025-01-10", "2025-02-01", "2025-02-02", "2025-03-01")
+    seed = exports(reservations=[stay(day, "2025-04-01") for day in days])
+    warehouse = open_warehouse()
+    warehouse.publish({"reservations": seed.read("reservations")})
+    for tables in (seed, warehouse):
+        chosen = read_between(tables, "reservations", date(2025, 1, 10), date(2025, 2, 1))
+        assert values(chosen, "check_in") == [(date(2025, 1, 10),), (date(2025, 2, 1),)]
+    assert {path.split("/")[-2] for path in chosen.inputFiles()} == {"period=2025-01-01", "period=2025-02-01"}
+
+
+def test_appends_are_merged_so_that_folders_stay_few(spark, open_warehouse, monkeypatch):
+    monkeypatch.setattr("staylytics.sources.warehouse._APPENDS_PER_MERGE", 3)
+    folders = []
+    for number in range(10):
+        open_warehouse().publish(append={"log": spark.range(number, number + 1, numPartitions=1)})
+        folders.append(len(open_warehouse().folders("log")))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert values(open_warehouse().read("log")) == [(number,) for number in range(10)]
+
+
 def test_a_writer_that_missed_a_publication_is_refused(spark, open_warehouse):
     first, second = open_warehouse(), open_warehouse()
     first.publish({"a": spark.range(1)})

@@ -2,12 +2,14 @@
 
 import random
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from staylytics.functions.dates import shift_months
 from staylytics.functions.money import unrounded_as_double
 from staylytics.sources.warehouse import Warehouse
 from staylytics.streaming import cancellations, monitors, source_mix
@@ -112,6 +114,35 @@ def test_syncing_batch_by_batch_equals_one_sync(deliver, open_warehouse):
     assert warehouse.read("unit_nights").count() == len(sql_result(data_dir, "merged_nights"))
 
 
+def equal_day(number: int, source: str) -> list[dict]:
+    """The same amount of new input for each number, a month after the one before."""
+    day = shift_months(date(2024, 4, 10), number)
+    dates = {"startDate": str(day), "endDate": str(day + timedelta(days=2))}
+    if source == "reservations":
+        return [stay(*dates.values(), booked_at=f"{day} 12:00:00") for _ in range(3)]
+    sent = [booking(f"{number}-{at // 2}", status=("confirmed", "cancelled")[at % 2], **dates) for at in range(5)]
+    return [page(number, *sent, batch=number, fetched_at=f"{day} 03:00:00")]
+
+
+@pytest.mark.parametrize(
+    ("start", "source"),
+    [
+        (dated(source_mix.stream_source_mix), "pms_responses"),
+        (dated(cancellations.stream_cancellations), "pms_responses"),
+        (monitors.stream_feed_health, "pms_responses"),
+        (monitors.stream_booking_pickup, "reservations"),
+    ],
+)
+def test_equal_micro_batches_write_equally_many_rows(exports, open_warehouse, start, source):
+    seed, written = exports(rental_properties=[prop()]), [0]
+    for number in range(4):
+        land(seed.location, source, equal_day(number, source))
+        start(seed.stream(source), open_warehouse(seed)).awaitTermination()
+        files = Path(open_warehouse().location).rglob("*.parquet")
+        written.append(sum(pq.read_metadata(path).num_rows for path in files))
+    assert written[1] > 0 and written == [written[1] * count for count in range(5)]
+
+
 def test_an_old_batch_that_lands_again_does_not_undo_a_newer_one(exports, open_warehouse):
     old, new = page(1, booking("a", total=10)), page(2, booking("a", total=20), batch=2)
     seed = exports(rental_properties=[prop()], pms_responses=[old, new])

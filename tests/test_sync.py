@@ -11,7 +11,7 @@ from staylytics.plans.kpi_tables import control_totals, refresh_kpi_tables
 from staylytics.plans.maintenance import create_warehouse
 from staylytics.sources.exports import Exports
 from staylytics.sources.warehouse import Warehouse
-from tests.builders import TODAY, booking, land, moment, page, prop, response, stay, unit, write_tables
+from tests.builders import TODAY, booking, detail, land, moment, page, prop, response, stay, unit, write_tables
 from tests.compare import assert_same_rows, keyed, records, values
 
 PUBLISHED = ("rental_units", "reservations", "unit_nights", "monthly_kpis", "monthly_source_mix", "sync_runs")
@@ -116,7 +116,7 @@ def test_a_crash_a_stop_and_a_rerun_end_in_the_same_tables(seed, synced, open_wa
 
         with monkeypatch.context() as patch:
             if interruption:
-                patch.setattr(job, "update_kpi_tables", interrupt)
+                patch.setattr(job.kpi_tables, "update_kpi_tables", interrupt)
             job.daily_sync(open_warehouse(seed), seed.read("pms_responses"), TODAY)
 
     def new_runs() -> list[tuple]:
@@ -140,9 +140,9 @@ def test_a_crash_a_stop_and_a_rerun_end_in_the_same_tables(seed, synced, open_wa
 
 
 def test_a_delta_sync_takes_what_was_modified_since_the_last_success(seed, open_warehouse):
-    for _ in range(2):
+    for start in ("2025-03-09 03:00", "2025-03-10 02:00"):
         sync = job.delta_sync(open_warehouse(seed), seed.read("pms_responses"), TODAY)
-        assert sync.modified_from == moment("2025-03-09 03:00")
+        assert sync.modified_from == moment(start)
         assert values(open_warehouse().read("reservations"), "external_id", "status", "net_amount") == [
             ("moved", "confirmed", 100),
             ("roomed", "confirmed", 80),
@@ -172,13 +172,14 @@ def test_history_grows_from_sync_to_sync_and_not_on_a_rerun(seed, open_warehouse
         ]
 
 
-def test_a_sync_rewrites_only_the_years_it_changes(exports, open_warehouse):
+def test_one_changed_booking_rewrites_only_its_old_and_new_months(exports, open_warehouse):
     seed = exports(
         rental_properties=[prop()],
         reservations=[
             stay("2022-06-01", "2022-06-03"),
-            stay("2023-12-30", "2024-01-03"),
+            stay("2024-11-30", "2024-12-03"),
             stay("2024-12-31", "2025-01-02", external_id="moved"),
+            stay("2025-01-20", "2025-01-21"),
             stay("2025-05-01", "2025-05-02"),
         ],
         pms_responses=[page(1, booking("moved", total=50))],
@@ -186,12 +187,57 @@ def test_a_sync_rewrites_only_the_years_it_changes(exports, open_warehouse):
     warehouse, rebuilt = open_warehouse(seed), open_warehouse(seed, name="rebuilt")
     create_warehouse(warehouse, seed)
     refresh_kpi_tables(warehouse, TODAY)
-    before = {name: warehouse.folders(name) for name in ("reservations", "unit_nights")}
+    before = {name: set(warehouse.folders(name)) for name in ("reservations", "unit_nights")}
     for target in (warehouse, rebuilt):
         job.daily_sync(target, seed.read("pms_responses"), TODAY)
     assert_same_tables(warehouse, rebuilt)
-    for name, folders in before.items():
-        assert [folder[-4:] for folder in warehouse.folders(name) if folder in folders] == ["2022", "2023"]
+    changed = {name: {path[-10:-3] for path in paths ^ set(warehouse.folders(name))} for name, paths in before.items()}
+    assert changed == {"reservations": {"2024-12", "2025-02"}, "unit_nights": {"2024-12", "2025-01", "2025-02"}}
+
+
+def test_a_late_response_completes_its_batch_and_undoes_no_later_one(exports, open_warehouse):
+    seed = exports(
+        rental_properties=[prop()],
+        pms_responses=[
+            page(10, {"roomID": "r", "roomName": "Old"}, endpoint="rooms"),
+            page(11, booking("unpriced"), booking("dropped", total=70)),
+            page(20, {"roomID": "r", "roomName": "New"}, endpoint="rooms", batch=2),
+            page(21, booking("dropped", status="cancelled", total=70), batch=2),
+        ],
+    )
+    job.daily_sync(open_warehouse(seed), seed.read("pms_responses"), TODAY)
+    log = records(open_warehouse().read("sync_runs"))
+    land(seed.location, "pms_responses", [detail(12, "unpriced", {"total": 500}), page(13, booking("late", total=5))])
+    job.daily_sync(open_warehouse(seed), seed.read("pms_responses"), TODAY)
+    warehouse = open_warehouse()
+    assert values(warehouse.read("reservations"), "external_id", "status", "net_amount") == [
+        ("dropped", "cancelled", 70),
+        ("late", "confirmed", 5),
+        ("unpriced", "confirmed", 500),
+    ]
+    assert values(warehouse.read("rental_units"), "name") == [("New",)]
+    assert values(warehouse.read("monthly_kpis"), "room_revenue") == [(505,)]
+    assert_same_rows(records(warehouse.read("sync_runs")), log)
+
+
+def test_of_stored_rows_with_one_pms_id_only_the_lowest_counts(exports, open_warehouse):
+    seed = exports(
+        rental_properties=[prop()],
+        rental_units=[unit(name, external_room_id="shared") for name in ("u2", "u1")],
+        reservations=[
+            stay("2025-01-10", "2025-01-11", id="a", external_id="twice"),
+            stay("2024-06-10", "2024-06-11", id="b", external_id="twice"),
+        ],
+        pms_responses=[page(1, booking("twice", total=30), booking("new", total=5, roomID="shared"))],
+    )
+    warehouse = open_warehouse(seed)
+    create_warehouse(warehouse, seed)
+    refresh_kpi_tables(warehouse, TODAY)
+    job.daily_sync(warehouse, seed.read("pms_responses"), TODAY)
+    merged = keyed(warehouse.read("reservations"), "external_id")
+    assert (merged["twice"]["id"], merged["twice"]["net_amount"], merged["new"]["unit_id"]) == ("a", 30, "u1")
+    assert values(warehouse.read(job.SHADOWED_RESERVATIONS), "id", "reason") == [("b", "repeated_external_id")]
+    assert values(warehouse.read("monthly_kpis"), "room_revenue") == [(35,)]
 
 
 def test_a_ledger_from_older_exports_is_not_carried_forward(exports, open_warehouse):

@@ -22,7 +22,7 @@ worded AS (
 ),
 sets AS (
     SELECT doc_id, list_distinct(list_transform(
-        range(1, greatest(len(words) - 4, least(len(words), 1)) + 1), i -> array_to_string(words[i:i + 4], ' ')
+        range(1, greatest(len(words) - 4, least(len(words), 1)) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
     )) AS shingles
     FROM worded
 ),

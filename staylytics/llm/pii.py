@@ -11,7 +11,7 @@ from staylytics.functions.workers import self_contained
 from staylytics.llm import semi_crf
 from staylytics.llm.columns import text_or_empty
 from staylytics.llm.pii_examples import invented_examples
-from staylytics.llm.pii_patterns import Span, pattern_spans
+from staylytics.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from staylytics.llm.pii_segments import segments
 from staylytics.llm.semi_crf import SpanModel
 
@@ -46,8 +46,8 @@ def _all_spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:
         spans.append((*span, True))
         covered[span.start : span.end] = b"\1" * (span.end - span.start)
     spans += [(*span, False) for span in model.tag(text) if 0 in covered[span.start : span.end]]
-    # The sort is stable, so spans with one start stay in the order of their kinds, with the model's last.
-    return sorted(spans, key=lambda span: span[1])
+    rank = {kind: place for place, kind in enumerate(PATTERN_KINDS)}
+    return sorted(spans, key=lambda span: (span[1], rank.get(span[0], len(rank)), span[2]))
 
 
 def _masked(text: str, model: SpanModel) -> str:
@@ -66,7 +66,7 @@ def _on_executors(function: Callable, result_type: str) -> Callable[..., Column]
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
-    """Add `spans`, each with its `kind`, `start` and `end` in code points, and `by_pattern`, ordered by start.
+    """Add `spans`, each with its `kind`, `start` and `end` in code points, and `by_pattern`, by start and kind.
 
     Pattern matches always stay, and the model only adds to them. A null or empty text has no spans, and
     long texts are read whole. Rows are scanned one by one without a shuffle, so ids may be null or repeat,

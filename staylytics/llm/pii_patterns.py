@@ -13,6 +13,8 @@ class Span(NamedTuple):
     end: int
 
 
+PATTERN_KINDS = ("email", "ip", "card", "phone")
+
 # The first two also consume a run that leads to nothing. Retrying from each of its characters could
 # not succeed either, and would take time in the square of its length.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++)?")

@@ -77,7 +77,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     by_pattern = F.filter("spans", lambda span: span["by_pattern"])
     return pii.find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
-        *map(count, ("email", "ip", "card", "phone")),
+        *map(count, pii.PATTERN_KINDS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )

@@ -18,6 +18,7 @@ from staylytics.operators.scope import active_properties
 from staylytics.plans.kpi_tables import read_ledger
 from staylytics.sources.exports import Tables
 from staylytics.sources.scratch import checkpoint, scratch_table
+from staylytics.sources.threads import side_by_side
 from staylytics.sources.warehouse import Warehouse, by_period, read_between
 
 OWNER_REPORTS = "owner_reports"
@@ -126,14 +127,17 @@ def monthly_report_run(warehouse: Warehouse, options: ReportOptions) -> DataFram
     """Run the job, and publish and return one outcome per active property. A failed one stops no other."""
     pack = commented_pack(warehouse, options)
     produced = reports.report_candidates(pack)
-    tables = {
-        OWNER_REPORTS: _stored_reports(produced, options.portal_url),
-        options.table("outbox"): reports.delivery_outbox(produced, options.portal_url),
-        options.table("report_outcomes"): _outcomes(pack, "outcome", "recipient", "report_key"),
-    }
-    with warehouse.transaction():
+
+    def store_and_address() -> None:
+        tables = {
+            OWNER_REPORTS: _stored_reports(produced, options.portal_url),
+            options.table("outbox"): reports.delivery_outbox(produced, options.portal_url),
+            options.table("report_outcomes"): _outcomes(pack, "outcome", "recipient", "report_key"),
+        }
         warehouse.publish(tables, periods={OWNER_REPORTS: [str(options.month)]})
-        audit_reports(warehouse, produced, options.portal_url)
+
+    with warehouse.transaction():
+        side_by_side(warehouse.spark, store_and_address, lambda: audit_reports(warehouse, produced, options.portal_url))
         if options.export_files:
             export_reports(warehouse, reports.owner_report(produced), options)
     return warehouse.read(options.table("report_outcomes"))

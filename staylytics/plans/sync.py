@@ -8,7 +8,7 @@ a later sync reads no body of a batch that it has all of, and leaves that batch'
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, time, timedelta
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from staylytics.operators.merge import replace_rows
 from staylytics.plans import kpi_tables
 from staylytics.sources import feed
 from staylytics.sources.scratch import checkpoint, scratch_table
+from staylytics.sources.threads import side_by_side
 from staylytics.sources.warehouse import Warehouse
 
 RECEIPTS = "state/sync/receipts"
@@ -146,12 +147,19 @@ class Sync:
             runs.sync_run_log(self.landed_runs, self.accepted, feed.failed_pages(self.parsed), self.properties)
         )
 
+    def work_out(self) -> None:
+        """Compute all that a whole sync needs, with the parts that do not depend on each other side by side."""
+        spark = self._warehouse.spark
+        side_by_side(spark, lambda: self.parsed, lambda: self.stored_reservations)
+        side_by_side(spark, lambda: self.records, lambda: self.unit_changes)
+        side_by_side(spark, lambda: self.reservation_changes, lambda: self.closed_runs)
+
 
 def pending_sync(
     warehouse: Warehouse, responses: DataFrame, as_of: date, modified_from: datetime | None = None
 ) -> Sync | None:
     """The sync of the batches that hold a response without a receipt; None if there is no such batch."""
-    receipts = responses.limit(0) if not warehouse.has(RECEIPTS) else warehouse.read(RECEIPTS)
+    receipts = warehouse.read(RECEIPTS) if warehouse.has(RECEIPTS) else responses.limit(0)
     applied = receipts.select("batch", F.lit(True).alias("is_reopened")).distinct()
     fresh = warehouse.unseen(RECEIPTS, responses, ["response_id"]).select("batch").distinct()
     # A row for each daily run that is due. As a literal filter, their numbers let the scan skip older files.
@@ -210,6 +218,11 @@ def record_history(warehouse: Warehouse, sync: Sync) -> None:
     warehouse.publish(replace={HISTORY: rows}, append={_HISTORY_RECEIPTS: accepted.select("response_id").distinct()})
 
 
+def _keep_receipts(warehouse: Warehouse, sync: Sync) -> None:
+    receipts = sync.parsed.select("response_id", "batch", F.lit(sync.as_of).alias("applied_on"))
+    warehouse.publish(append={RECEIPTS: receipts, _SENT_BOOKINGS: sync.accepted.select("external_id", "batch")})
+
+
 def _log(warehouse: Warehouse, rows: DataFrame) -> None:
     warehouse.publish({"sync_runs": runs.upsert_runs(warehouse.read("sync_runs"), rows)})
 
@@ -231,8 +244,9 @@ def apply_sync(warehouse: Warehouse, sync: Sync, keep_history: bool = False) ->
     """Merge units, then reservations, bring the KPI tables up to date, and log the runs and their receipts."""
     with logged(warehouse, sync):
         had_ledger = kpi_tables.has_current_ledger(warehouse)
-        merge_units(warehouse, sync)
-        merge_reservations(warehouse, sync)
+        sync.work_out()
+        merges = (merge_units, merge_reservations, _keep_receipts)
+        side_by_side(warehouse.spark, *(partial(merge, warehouse, sync) for merge in merges))
         if had_ledger and (sync.shadowed is None or sync.shadowed.isEmpty()):
             after = upserts.upsert_reservations(sync.overwritten, sync.reservation_changes)
             kpi_tables.update_kpi_tables(warehouse, sync.as_of, sync.overwritten, after)
@@ -240,8 +254,6 @@ def apply_sync(warehouse: Warehouse, sync: Sync, keep_history: bool = False) ->
             kpi_tables.refresh_kpi_tables(warehouse, sync.as_of)
         if keep_history:
             record_history(warehouse, sync)
-        receipts = sync.parsed.select("response_id", "batch", F.lit(sync.as_of).alias("applied_on"))
-        warehouse.publish(append={RECEIPTS: receipts, _SENT_BOOKINGS: sync.accepted.select("external_id", "batch")})
 
 
 def _idle_sync(warehouse: Warehouse, nothing: Sync) -> None:

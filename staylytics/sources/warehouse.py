@@ -14,12 +14,11 @@ import copy
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +26,7 @@ from pyspark.sql.types import StructType
 from staylytics.functions.dates import month_of, month_start, utc_date
 from staylytics.sources.exports import Tables
 from staylytics.sources.folders import Folder
+from staylytics.sources.threads import side_by_side
 
 
 class Split(NamedTuple):
@@ -134,7 +134,10 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish the writes of the block together or not at all. Reads in the block see them."""
+        """Publish the writes of the block together or not at all. Reads in the block see them.
+
+        Within a block, different tables may be published from several threads.
+        """
         if self._in_transaction:
             yield
             return
@@ -174,10 +177,8 @@ class Warehouse:
             rows, kept_folders, appends = writes[name]
             self._record(name, rows, "parquet", kept_folders + self._write_parquet(name, rows), appends)
 
-        with self.transaction(), ThreadPoolExecutor() as pool:
-            jobs = [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in writes]
-            for job in jobs:
-                job.result()
+        with self.transaction():
+            side_by_side(self.spark, *(partial(write, name) for name in writes))
 
     def _appended(self, name: str, rows: DataFrame) -> tuple[DataFrame, list[str], int]:
         """The rows to write, the folders to keep and the count of appends. Folders grow with its logarithm."""

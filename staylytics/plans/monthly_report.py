@@ -22,6 +22,7 @@ from staylytics.sources.threads import side_by_side
 from staylytics.sources.warehouse import Warehouse, by_period, read_between
 
 OWNER_REPORTS = "owner_reports"
+REPORT_EXPORTS = "report_exports"
 REISSUED_OUTBOX = "outbox/reissued"
 REISSUE_OUTCOMES = "report_outcomes/reissued"
 
@@ -104,7 +105,7 @@ def find_report(warehouse: Warehouse, report_key: str) -> DataFrame:
 
 def export_reports(warehouse: Warehouse, records: DataFrame, options: ReportOptions) -> None:
     """Hand out each `owner_report` record as a JSON file under its month and property, replacing that month's."""
-    warehouse.publish_per_property(options.table("report_exports"), records, "json")
+    warehouse.publish_per_property(options.table(REPORT_EXPORTS), records, "json")
 
 
 def audit_reports(warehouse: Warehouse, produced: DataFrame, portal_url: str) -> DataFrame:

@@ -264,7 +264,7 @@ def _idle_sync(warehouse: Warehouse, nothing: Sync) -> None:
         else:
             apply_sync(warehouse, nothing)
         if warehouse.read(RECEIPTS).where(F.col("applied_on") == nothing.as_of).isEmpty():
-            _log(warehouse, runs.idle_run(warehouse.spark, nothing.as_of))
+            _log(warehouse, checkpoint(runs.idle_run(warehouse.spark, nothing.as_of)))
 
 
 def daily_sync(

@@ -71,7 +71,7 @@ def export_reports(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     """Export last month's report records as JSON, and list what the exported files hold."""
     warehouse, options = trial_warehouse(spark, data_dir), job.ReportOptions(as_of, PORTAL_URL)
     job.export_reports(warehouse, reports.owner_report(_produced(spark, data_dir, options)), options)
-    return warehouse.read(options.table("owner_reports")).selectExpr(
+    return warehouse.read(options.table(job.REPORT_EXPORTS)).selectExpr(
         "property_id",
         "report_key",
         "size(statement) AS statement_lines",

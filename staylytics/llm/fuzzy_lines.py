@@ -52,34 +52,46 @@ def _shingle(chars: Column, start: Column, matching: LineMatching) -> Column:
     return F.xxhash64(F.substring(chars, start, matching.shingle_chars * _CHAR_BYTES))
 
 
-def _masks(matching: LineMatching) -> list[int]:
-    """Exclusive-or with a mask reorders random hashes, which makes a MinHash function of one instruction.
+def _bin_minima(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each distinct line's key, `copies` and `minima`, by one-permutation hashing (Li, Owen and Zhang, 2012).
 
-    Masks that begin alike would favour the same shingle, so they are spread evenly over the range.
+    A shingle's hash puts it in one bin, and each bin keeps its lowest hash. Merging identical lines leaves
+    them partitioned by key, so the shingles are reduced where they are made.
     """
-    chance, stride = random.Random(matching.seed), 2**64 // matching.values
-    return [place * stride + chance.randrange(stride // 4) - 2**63 for place in range(matching.values)]
-
-
-def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each distinct line's key, `copies` and `buckets`.
-
-    Merging identical lines leaves them partitioned by key, so the shingles are reduced where they are made.
-    """
-    chars = F.col("chars")
+    chars, steps = F.col("chars"), range(_SHINGLES_PER_ROW)
     last = _last_start(chars, matching)
-    starts = [F.least(F.col("start") + step * _CHAR_BYTES, last) for step in range(_SHINGLES_PER_ROW)]
-    hashes = {f"shingle_{step}": _shingle(chars, start, matching) for step, start in enumerate(starts)}
+    starts = (F.least(F.col("start") + step * _CHAR_BYTES, last) for step in steps)
     shingles = (
         lines.groupBy(*_LINE_KEY)
         .agg(F.count("*").alias("copies"), F.any_value("text").alias("text"))
         .withColumn("chars", _fixed_width("text"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES))))
-        .withColumns(hashes)
+        .withColumns({f"hash_{step}": _shingle(chars, start, matching) for step, start in enumerate(starts)})
+        .selectExpr("*", *(f"int((hash_{step} >>> 32) * {matching.values} >> 32) AS bin_{step}" for step in steps))
+        .withColumn("bins", F.expr(" | ".join(f"(1L << bin_{step})" for step in steps)))
     )
-    minima = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))") for mask in _masks(matching)]
-    buckets = [F.xxhash64(F.lit(band), *minima[band :: matching.bands]) for band in range(matching.bands)]
-    return shingles.groupBy(*_LINE_KEY, "copies").agg(F.array(*buckets).alias("buckets"))
+
+    def lowest(bin_no: int) -> Column:
+        in_bin = ", ".join(f"if(bin_{step} = {bin_no}, hash_{step}, NULL)" for step in steps)
+        return F.expr(f"min(least({in_bin})) FILTER (WHERE bins & (1L << {bin_no}) != 0)")
+
+    return shingles.groupBy(*_LINE_KEY, "copies").agg(F.array(*map(lowest, range(matching.values))).alias("minima"))
+
+
+def _buckets(matching: LineMatching) -> Column:
+    """A hash of each band of `minima`. An empty bin borrows from the others in its own fixed random order,
+    which keeps its chance of agreeing at the similarity (Shrivastava, "Optimal Densification", 2017)."""
+    chance = random.Random(matching.seed)
+
+    def value(bin_no: int) -> Column:
+        lenders = [bin_no, *chance.sample(range(matching.values), matching.values)]
+        # The first few nearly always suffice, and reading them directly is far cheaper than a search.
+        first_few = ", ".join(f"minima[{lender}]" for lender in lenders[:5])
+        search = f"minima[filter(array{tuple(lenders)}, lender -> minima[lender] IS NOT NULL)[0]]"
+        return F.expr(f"coalesce({first_few}, {search})")
+
+    values = list(map(value, range(matching.values)))
+    return F.array(*(F.xxhash64(F.lit(band), *values[band :: matching.bands]) for band in range(matching.bands)))
 
 
 def _shingles(line: str, matching: LineMatching) -> Column:
@@ -126,7 +138,8 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     """Each line that has to go: its `document` and `line_no`, and as `first` those of the line that stays."""
     lines = _lines(docs)
     # Writing the table pins the serial numbers that serve as nodes.
-    signed = stage(_signatures(lines, matching).withColumn("node", F.monotonically_increasing_id()))
+    signature = {"buckets": _buckets(matching), "node": F.monotonically_increasing_id()}
+    signed = stage(_bin_minima(lines, matching).withColumns(signature).drop("minima"))
     # Variants gather round the most copied line of a bucket, which is usually their original.
     entries = signed.select("node", "copies", F.explode("buckets").alias("bucket"))
     members = stage(shared_buckets(entries, F.col("copies")).drop("copies"))

@@ -1,4 +1,4 @@
-"""Running totals that live in Spark's own streaming state."""
+"""Running totals: booked nights ahead, booking pickup and the health of the feed."""
 
 from datetime import date
 

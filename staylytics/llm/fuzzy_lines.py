@@ -6,13 +6,14 @@ Jaccard similarity, and union-find leaves one line for each component.
 """
 
 import random
+import string
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylytics.llm.columns import WORD, let, once, text_or_empty, unpack_row, whole_row
+from staylytics.llm.columns import let, once, text_or_empty, unpack_row, whole_row
 from staylytics.llm.linking import PARITY, Similarity, link_components, may_be_similar, shared_buckets
 from staylytics.llm.staging import stage
 from staylytics.operators.joins import join_summary
@@ -103,11 +104,11 @@ def _shingles(line: str, matching: LineMatching) -> Column:
 
 
 def _describe(nodes: DataFrame, matching: LineMatching) -> DataFrame:
-    shingles = nodes.select("node", F.explode(F.array_distinct(_shingles("text", matching))).alias("shingle"))
-    bits = shingles.selectExpr(
-        "node", f"pmod(shiftright(shingle, 6), {len(PARITY)}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
-    )
-    parity = (F.expr(f"bit_xor(if(word = {word}, bit, 0)) AS {name}") for word, name in enumerate(PARITY))
+    # Exploding a finished column keeps the aggregate in generated code, which array functions are not.
+    sets = nodes.select("node", F.array_distinct(_shingles("text", matching)).alias("shingles"))
+    shingles = sets.select("node", F.explode_outer("shingles").alias("shingle")).fillna({"shingle": 0})
+    bits = shingles.selectExpr("node", f"(shingle >> 6) & {len(PARITY) - 1} AS word", "1L << int(shingle & 63) AS bit")
+    parity = (F.expr(f"bit_xor(bit) FILTER (WHERE word = {word}) AS {name}") for word, name in enumerate(PARITY))
     described = bits.groupBy("node").agg(F.count("*").alias("n_shingles"), *parity)
     return nodes.drop("text").join(described, "node")
 
@@ -121,6 +122,14 @@ def _confirm(pairs: DataFrame, matching: LineMatching) -> DataFrame:
     return pairs.select("node", "partner", once(both).alias("shingles")).where(similar)
 
 
+def _likely_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each line with the most copied line of its buckets, which is usually its original, if they meet often."""
+    weighed = members.join(nodes.select("node", "copies"), "node")
+    hubs = weighed.groupBy("bucket").agg(F.max_by("node", "copies").alias("hub"))
+    meetings = join_summary(members, hubs, ["bucket"]).where("node != hub").groupBy("node", "hub").count()
+    return meetings.where("count > 1").groupBy("node").agg(F.max_by("hub", "count").alias("partner"))
+
+
 def _document() -> Column:
     """Tells documents apart even if ids are null or repeat, and sorts them by id with null last."""
     parts = (F.isnull("doc_id").alias("is_unnamed"), "doc_id", F.xxhash64("text").alias("mark"))
@@ -131,7 +140,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(_document(), F.split(text_or_empty(), "\n").alias("lines"))
     lines = lines.select("document", F.posexplode_outer("lines").alias("line_no", "text"))
     keys = {name: F.xxhash64(F.lit(name), "text") for name in _LINE_KEY}
-    return lines.where(F.col("text").rlike(WORD)).withColumns(keys)
+    return lines.where(F.ltrim("text", F.lit(string.whitespace)) != "").withColumns(keys)
 
 
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -140,19 +149,16 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     # Writing the table pins the serial numbers that serve as nodes.
     signature = {"buckets": _buckets(matching), "node": F.monotonically_increasing_id()}
     signed = stage(_bin_minima(lines, matching).withColumns(signature).drop("minima"))
-    # Variants gather round the most copied line of a bucket, which is usually their original.
-    entries = signed.select("node", "copies", F.explode("buckets").alias("bucket"))
-    members = stage(shared_buckets(entries, F.col("copies")).drop("copies"))
+    members = stage(shared_buckets(signed.select("node", F.explode("buckets").alias("bucket"))))
 
     suspects = members.select("node", F.lit(True).alias("is_suspect")).distinct()
     involved = signed.drop("buckets").join(suspects, "node", "left").where("is_suspect OR copies > 1")
     found = lines.join(involved.hint("shuffle_hash"), _LINE_KEY)
     found = stage(found.select("document", "line_no", "node", F.expr("if(is_suspect, text, null) AS text")))
-    nodes = stage(found.where("text IS NOT NULL").select("node", "text").distinct())
-    likely = members.where("node != hub").groupBy("node").agg(F.max_by("hub", "crowd").alias("partner"))
+    nodes = stage(found.where("text IS NOT NULL").groupBy("node", "text").agg(F.count("*").alias("copies")))
     screen = may_be_similar(matching.similarity_percent)
     similarity = Similarity(partial(_describe, matching=matching), screen, partial(_confirm, matching=matching))
-    roots = link_components(members, nodes, likely, similarity)
+    roots = link_components(members, nodes.drop("copies"), _likely_pairs(members, nodes), similarity)
 
     places = found.join(roots, "node", "left").select(
         F.coalesce("root", "node").alias("root"), F.struct("document", "line_no").alias("place")

@@ -50,9 +50,9 @@ def may_be_similar(percent: int) -> Column:
     return reduce(and_, ((100 + percent) * at_least <= allowance for at_least in differences))
 
 
-def shared_buckets(entries: DataFrame, rank: Column) -> DataFrame:
-    """The entries whose `bucket` holds another node too, with its size `crowd` and its top-ranked node `hub`."""
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), F.max_by("node", rank).alias("hub"))
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries whose `bucket` holds another one too, with its size as `crowd`."""
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("crowd"))
     return join_summary(entries, buckets.where("crowd > 1").hint("shuffle_hash"), ["bucket"])
 
 
@@ -91,7 +91,9 @@ def _open_pairs(members: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     only from the lowest bucket that it shares.
     """
     memberships = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
-    described = members.join(stage(similarity.describe(nodes.join(memberships, "node"))), "node")
+    features = stage(similarity.describe(nodes.join(memberships, "node")))
+    # A word in which no shingle fell is 0. Without nulls, each comparison also needs far less generated code.
+    described = members.join(features.withColumns({word: F.coalesce(word, F.lit(0)) for word in PARITY}), "node")
     hosts = described.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     visitors = described.where("root != main").withColumn("tile", F.explode(F.expr("sequence(0L, tiles - 1)")))
     meet = F.expr("one.bucket = other.bucket AND one.tile = other.tile")

@@ -197,7 +197,7 @@ def _components(docs: DataFrame, forest: Forest) -> DataFrame:
     signed = rows.withColumnRenamed("serial", "node").join(distinct, "node", "left_semi")
 
     entries = signed.select("node", F.inline(F.arrays_zip("regions", "tails")).alias("bucket", "tail"))
-    members = stage(shared_buckets(entries, F.col("node")).drop("hub"))
+    members = stage(shared_buckets(entries))
     suspects = rows.selectExpr("serial AS node", "digest", "n_shingles", "sketch").join(
         members.select("node").distinct(), "node"
     )

@@ -26,6 +26,18 @@ def test_variants_of_lines_go_as_brute_force_says(spark):
     assert dict(values(drop_fuzzy_lines(documents(spark, texts.items())), "doc_id", "text")) == plain_dedup(texts)
 
 
+def test_nearly_all_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
+    chance, rows, similar = random.Random(3), [], set()
+    for at in range(2000):
+        line = prose(chance, chance.choice((4, 10, 60)))
+        variant = line + prose(chance, 30)[: (len(line) - 7) // 4 + at % 2]
+        rows.append((at, f"{line}\n{variant}"))
+        if 100 * len(windows(line, 8, str)) >= 80 * len(windows(variant, 8, str)):
+            similar.add(at)
+    found = {at for [at] in values(drop_fuzzy_lines(documents(spark, rows)).where("size(removed_lines) > 0"), "doc_id")}
+    assert found <= similar and len(found) >= 0.98 * len(similar) > 900
+
+
 def test_nulls_long_lines_repeated_rows_and_clashing_columns(spark):
     long = prose(random.Random(2), 60_000)
     rows = [(None, "shared line\nown"), (1, None), (2, ""), (3, f"{long}\nshared line\n{long} more")]

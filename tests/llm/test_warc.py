@@ -1,11 +1,15 @@
 """The records in this file, including the broken ones, are made up for the tests."""
 
+import gzip
+import io
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylytics.llm.warc import canonical_url, parse_records, resolve_revisits
+from staylytics.llm.warc_files import read_records, split_records
 from tests.compare import keyed, values
 from tests.plan_checks import assert_scalable
 
@@ -100,3 +104,40 @@ def test_broken_and_repeated_records_clashing_columns_and_no_rows(spark):
         *[("twin", "resolved")] * 2,
     ]
     assert resolve_revisits(records.limit(0)).count() == 0
+
+
+def test_revisits_resolve_across_plain_and_compressed_files(spark, tmp_path):
+    # A page may itself hold what looks like a record.
+    page = bytes(range(256)) * 9000 + b"\r\n\r\n" + record("forged", "http://a.example/", 1, 200, TAG)
+    files = {
+        "first day.warc.gz": [record("full", "http://a.example/", 0, 200, TAG, body=page), record("b", "", 0, 200)],
+        "second.warc": [record("again", "http://a.example/", 2, 304, TAG)] * 2,
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_bytes(b"".join(map(gzip.compress if name.endswith(".gz") else bytes, records)))
+    (tmp_path / "empty.warc").touch()
+    raw = read_records(spark, str(tmp_path))
+    assert [row.record for row in raw.orderBy("file", "record_no").collect()] == sum(files.values(), [])
+    assert values(resolve_revisits(parse_records(raw)), "original_id", "payload") == [("full", page)] * 2
+
+
+@pytest.mark.parametrize(
+    "damage, error",
+    [
+        (b"<html>\r\n", "does not start"),
+        (b"WARC/1.1\r\nWARC-Type: response\r\n\r\n", "Content-Length"),
+        (b"WARC/1.1\r\nWARC-Type: resp", "header"),
+        (b"WARC/1.1\r\nContent-Length: 999999999999\r\n\r\nshort", "ends inside"),
+    ],
+)
+def test_damage_is_reported_after_the_records_before_it(damage, error):
+    good = record("good", "http://a.example/", 0, 200)
+    first, (missing, reason) = split_records(io.BytesIO(good + damage))
+    assert first == (good, None) and missing is None and error in reason
+
+
+def test_reading_goes_on_after_junk_and_stops_where_compressed_data_is_cut():
+    good = record("good", "http://a.example/", 0, 200)
+    assert [found for found, _ in split_records(io.BytesIO(good + b"junk\nmore\n" + good))] == [good, None, good]
+    cut = gzip.compress(good) + gzip.compress(good)[:60]
+    assert [found for found, _ in split_records(io.BytesIO(cut))] == [good, None]

@@ -122,6 +122,16 @@ def _confirm(pairs: DataFrame, matching: LineMatching) -> DataFrame:
     return pairs.select("node", "partner", once(both).alias("shingles")).where(similar)
 
 
+def _similarity(matching: LineMatching) -> Similarity:
+    return Similarity(
+        percent=matching.similarity_percent,
+        shingles=F.array_distinct(_shingles("text", matching)),
+        describe=partial(_describe, matching=matching),
+        screen=may_be_similar(matching.similarity_percent),
+        confirm=partial(_confirm, matching=matching),
+    )
+
+
 def _likely_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each line with the most copied line of its buckets, which is usually its original, if they meet often."""
     weighed = members.join(nodes.select("node", "copies"), "node")
@@ -156,9 +166,7 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     found = lines.join(involved.hint("shuffle_hash"), _LINE_KEY)
     found = stage(found.select("document", "line_no", "node", F.expr("if(is_suspect, text, null) AS text")))
     nodes = stage(found.where("text IS NOT NULL").groupBy("node", "text").agg(F.count("*").alias("copies")))
-    screen = may_be_similar(matching.similarity_percent)
-    similarity = Similarity(partial(_describe, matching=matching), screen, partial(_confirm, matching=matching))
-    roots = link_components(members, nodes.drop("copies"), _likely_pairs(members, nodes), similarity)
+    roots = link_components(members, nodes.drop("copies"), _likely_pairs(members, nodes), _similarity(matching))
 
     places = found.join(roots, "node", "left").select(
         F.coalesce("root", "node").alias("root"), F.struct("document", "line_no").alias("place")

@@ -4,6 +4,9 @@ A few likely pairs for each node are confirmed first, which joins nearly all of
 cost in proportion to its size. Only pairs that could still join two components are then looked for, so no
 link that matters is lost and no bucket is capped. That search compares a few words of bits inside a join,
 and only a pair that these cannot rule out becomes a row.
+
+Pages that share a template without being near copies crowd a bucket with many components. Such a crowd is
+thinned first, in linear time, by counting the shingles that each text cannot have in common with another.
 """
 
 from collections.abc import Callable
@@ -16,22 +19,27 @@ from pyspark.sql import functions as F
 
 from staylytics.llm.staging import stage
 from staylytics.llm.union_find import find_roots
-from staylytics.operators.joins import join_summary
+from staylytics.operators.joins import join_summary, stack
 
 # A text's parity is a bitmap in which each of its distinct shingles flips one bit. Its words are
 # columns, which a join reads many times faster than the elements of an array.
 PARITY = [f"parity_{word}" for word in range(32)]
 PARITY_BITS = 64 * len(PARITY)
 _TILE_MEMBERS = 512
+# With more members than this outside a bucket's largest component, counting shingles is cheaper than comparing.
+_CROWD_MEMBERS = 4096
 
 
 class Similarity(NamedTuple):
     """How an operator compares texts.
 
+    Two texts are linked from a Jaccard similarity of `percent` between their distinct `shingles`.
     `describe` replaces each node's `text` by what `screen` reads of the pair `one` and `other`.
     `confirm` filters pairs by their `text` and `partner_text`.
     """
 
+    percent: int
+    shingles: Column
     describe: Callable[[DataFrame], DataFrame]
     screen: Column
     confirm: Callable[[DataFrame], DataFrame]
@@ -69,7 +77,8 @@ def _with_both_texts(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _mixed_members(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets with several components, each with its `root`, the bucket's `main` one and `tiles`."""
-    rooted = members.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = members.select("bucket", "node", "slack").join(roots, "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     mixed = (
         rooted.groupBy("bucket", "root")
         .count()
@@ -77,27 +86,50 @@ def _mixed_members(members: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(
             F.max_by("root", "count").alias("main"),
             F.ceil(F.sum("count") / _TILE_MEMBERS).alias("tiles"),
+            (F.sum("count") - F.max("count") > _CROWD_MEMBERS).alias("is_crowd"),
             F.count("*").alias("components"),
         )
     )
     return stage(join_summary(rooted, mixed.where("components > 1").drop("components"), ["bucket"]))
 
 
+def _slacks(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` with its `slack`. Two nodes with different roots can be similar only if theirs add up to 0 or more.
+
+    A similar pair may differ in (100 - percent) / (100 + percent) of its shingles. Each text brings its part of
+    that allowance, and is sure to spend some on the shingles that no other component holds.
+    """
+    sets = stage(nodes.select("node", "root", similarity.shingles.alias("shingles")))
+    shingles = sets.select("node", "root", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg((F.min("root") == F.max("root")).alias("is_own"))
+    slack = (100 - similarity.percent) * F.count("*") - (100 + similarity.percent) * F.count_if("is_own")
+    # The planner cannot tell how many rows the sets explode into, and might otherwise broadcast them.
+    return join_summary(shingles, holders.hint("merge"), ["shingle"]).groupBy("node").agg(slack.alias("slack"))
+
+
+def _hopeful_members(crowds: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that have enough slack for their bucket's `hub`, which is the member with the most."""
+    slacks = _slacks(nodes.join(crowds.select("node", "root").distinct(), "node"), similarity)
+    measured = stage(crowds.select("bucket", "node", "root").join(slacks, "node"))
+    hubs = measured.groupBy("bucket").agg(F.max(F.struct("slack", "node", "root")).alias("hub"))
+    return stage(join_summary(measured, hubs, ["bucket"]).where("slack + hub.slack >= 0"))
+
+
 def _open_pairs(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of `_mixed_members` that share a bucket, lie in different components and pass the screen.
 
-    The largest component of a bucket is never compared with itself. A crowded bucket is cut into tiles,
-    and its other members visit each tile, so the comparisons spread over the cluster. A pair is taken
-    only from the lowest bucket that it shares.
+    The largest component of a bucket is never compared with itself, nor are the other members that lack slack.
+    A large bucket is cut into tiles, and the members outside that component visit each tile, so the comparisons
+    spread over the cluster. A pair is taken only from the lowest bucket that it shares.
     """
     memberships = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
     features = stage(similarity.describe(nodes.join(memberships, "node")))
     # A word in which no shingle fell is 0. Without nulls, each comparison also needs far less generated code.
     described = members.join(features.withColumns({word: F.coalesce(word, F.lit(0)) for word in PARITY}), "node")
-    hosts = described.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    hosts = described.where("root = main OR slack >= 0").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     visitors = described.where("root != main").withColumn("tile", F.explode(F.expr("sequence(0L, tiles - 1)")))
     meet = F.expr("one.bucket = other.bucket AND one.tile = other.tile")
-    are_apart = F.expr("other.root = other.main OR one.root < other.root")
+    are_apart = F.expr("one.root != other.root AND (other.root = other.main OR one.slack < 0 OR one.root < other.root)")
     first_time = F.expr("one.bucket = array_min(array_intersect(one.buckets, other.buckets))")
     # Nesting the tests makes Spark try the cheap ones first.
     is_open = F.when(are_apart, F.when(similarity.screen, first_time))
@@ -111,7 +143,20 @@ def link_components(members: DataFrame, nodes: DataFrame, likely: DataFrame, sim
     `members` holds `bucket` and `node`; `nodes` holds `node` and `text`; `likely` holds the `node` and
     `partner` to try first.
     """
-    roots = find_roots(similarity.confirm(_with_both_texts(_unordered(likely), nodes)))
-    open_pairs = _open_pairs(_mixed_members(members, roots), nodes, similarity)
-    late_links = similarity.confirm(_with_both_texts(open_pairs, nodes)).select("node", "partner")
-    return find_roots(late_links.unionByName(roots.withColumnRenamed("root", "partner")))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return similarity.confirm(_with_both_texts(pairs, nodes)).select("node", "partner")
+
+    def extended(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        return find_roots(confirmed(pairs).unionByName(roots.withColumnRenamed("root", "partner")))
+
+    roots = find_roots(confirmed(_unordered(likely)))
+    # Slack is only measured in crowds. Elsewhere it is 0, which rules nothing out.
+    mixed = _mixed_members(members.withColumn("slack", F.lit(0)), roots)
+    crowds = mixed.where("is_crowd")
+    if not crowds.isEmpty():
+        hopeful = _hopeful_members(crowds, nodes, similarity)
+        spokes = hopeful.where("root != hub.root").selectExpr("node", "hub.node AS partner")
+        roots = extended(roots, _unordered(spokes))
+        mixed = _mixed_members(stack([mixed.where("NOT is_crowd"), hopeful]), roots)
+    return extended(roots, _open_pairs(mixed, nodes, similarity))

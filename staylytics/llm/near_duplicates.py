@@ -176,6 +176,20 @@ def _confirm(pairs: DataFrame, forest: Forest) -> DataFrame:
     return pairs.where(F.arrow_udf(self_contained(similar), "boolean")("text", "partner_text"))
 
 
+def _similarity(forest: Forest) -> Similarity:
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = [shingle_set(text.as_py(), forest.shingle_words).view(np.int64) for text in texts]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    return Similarity(
+        percent=forest.similarity_percent,
+        shingles=F.arrow_udf(self_contained(shingles), "array<long>")("text"),
+        describe=partial(_describe, forest=forest),
+        screen=may_be_similar(forest.similarity_percent) & _sketches_agree(forest),
+        confirm=partial(_confirm, forest=forest),
+    )
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 224)).alias("digest")
 
@@ -203,9 +217,7 @@ def _components(docs: DataFrame, forest: Forest) -> DataFrame:
     )
     nodes = docs.select(_digest(), text).join(suspects.hint("shuffle_hash"), "digest")
     nodes = stage(nodes.drop("digest").dropDuplicates(["node"]))
-    screen = may_be_similar(forest.similarity_percent) & _sketches_agree(forest)
-    similarity = Similarity(partial(_describe, forest=forest), screen, partial(_confirm, forest=forest))
-    roots = link_components(members, nodes, _likely_pairs(members), similarity)
+    roots = link_components(members, nodes, _likely_pairs(members), _similarity(forest))
 
     classes = distinct.join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS root")
     rows = rows.select("doc_id", "digest", "n_shingles", "serial").join(classes, "digest", "left")

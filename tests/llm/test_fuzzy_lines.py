@@ -1,8 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from staylytics.llm import queries
+from staylytics.llm import linking, queries
 from staylytics.llm.fuzzy_lines import drop_fuzzy_lines
 from tests.compare import keyed, values
 from tests.llm.corpus import assert_native, brute_force_components, documents, edited, prose, sample_documents, windows
@@ -16,7 +17,9 @@ def plain_dedup(texts: dict[int, str]) -> dict[int, str]:
     return {doc_id: "\n".join(line for owner, line in staying if owner == doc_id) for doc_id in texts}
 
 
-def test_variants_of_lines_go_as_brute_force_says(spark):
+@pytest.mark.parametrize("crowd", [0, 4096])
+def test_variants_of_lines_go_as_brute_force_says(spark, monkeypatch, plans, crowd):
+    monkeypatch.setattr(linking, "_CROWD_MEMBERS", crowd)
     chance = random.Random(1)
     originals = [prose(chance, chance.randint(25, 60)) for _ in range(12)]
     lines = [edited(chance, line, chance.randint(0, 3)) for line in originals for _ in range(12)]
@@ -24,6 +27,7 @@ def test_variants_of_lines_go_as_brute_force_says(spark):
     chance.shuffle(lines)
     texts = {at: "\n".join(lines[at::40]) for at in range(40)}
     assert dict(values(drop_fuzzy_lines(documents(spark, texts.items())), "doc_id", "text")) == plain_dedup(texts)
+    assert_native(plans)
 
 
 def test_nearly_all_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):

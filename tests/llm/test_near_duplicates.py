@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylytics.llm import linking, queries
@@ -15,7 +16,9 @@ def test_the_sample_equals_a_comparison_of_all_pairs_in_sql(spark, sample_dir, p
     assert_scalable(plans)
 
 
-def test_stars_chains_shared_passages_and_odd_texts_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [3, 4096])
+def test_stars_chains_shared_passages_and_odd_texts_equal_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(linking, "_CROWD_MEMBERS", crowd)
     monkeypatch.setattr(linking, "_TILE_MEMBERS", 8)
     chance = random.Random(1)
     original, passage, chain = prose(chance, 100), prose(chance, 80), [prose(chance, 100)]
@@ -32,6 +35,29 @@ def test_stars_chains_shared_passages_and_odd_texts_equal_brute_force(spark, mon
     assert values(near_duplicate_groups(documents(spark, enumerate(texts)))) == expected
 
 
+def test_pages_of_one_template_are_settled_without_comparing_them_in_pairs(spark, monkeypatch, plans):
+    monkeypatch.setattr(linking, "_CROWD_MEMBERS", 20)
+    mixed_members, outsiders = linking._mixed_members, []
+
+    def counting_outsiders(*tables):
+        members = mixed_members(*tables)
+        per_bucket = members.where("root != main").groupBy("bucket").count()
+        outsiders.append(per_bucket.agg(F.max("count")).first()[0] or 0)
+        return members
+
+    monkeypatch.setattr(linking, "_mixed_members", counting_outsiders)
+    chance = random.Random(3)
+    template = prose(chance, 124)
+    texts = [f"{template} {prose(chance, chance.randint(15, 45))}" for _ in range(600)]
+    expected = brute_force_components({at: windows(text.split(), 5) for at, text in enumerate(texts)}, 75)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert dict(values(groups, "doc_id", "component_id")) == expected
+    assert 300 < len(set(expected.values())) < 500
+    before_thinning, after_thinning = outsiders
+    assert before_thinning > 100 and after_thinning <= 20
+    assert_scalable(plans)
+
+
 def test_one_row_of_each_component_stays_despite_null_ids_repeats_and_clashing_columns(spark):
     chance = random.Random(2)
     long, twin, lone = prose(chance, 100_000), prose(chance, 50), prose(chance, 50)

@@ -153,10 +153,12 @@ def link_components(members: DataFrame, nodes: DataFrame, likely: DataFrame, sim
     roots = find_roots(confirmed(_unordered(likely)))
     # Slack is only measured in crowds. Elsewhere it is 0, which rules nothing out.
     mixed = _mixed_members(members.withColumn("slack", F.lit(0)), roots)
-    crowds = mixed.where("is_crowd")
-    if not crowds.isEmpty():
-        hopeful = _hopeful_members(crowds, nodes, similarity)
+    crowded = mixed.where("is_crowd").select("node")
+    if not crowded.isEmpty():
+        # The texts of a crowd meet again in many smaller buckets, so those are thinned with it.
+        crowds = stage(mixed.join(crowded, "node", "left_semi").select("bucket").distinct())
+        hopeful = _hopeful_members(mixed.join(crowds, "bucket"), nodes, similarity)
         spokes = hopeful.where("root != hub.root").selectExpr("node", "hub.node AS partner")
         roots = extended(roots, _unordered(spokes))
-        mixed = _mixed_members(stack([mixed.where("NOT is_crowd"), hopeful]), roots)
+        mixed = _mixed_members(stack([mixed.join(crowds, "bucket", "left_anti"), hopeful]), roots)
     return extended(roots, _open_pairs(mixed, nodes, similarity))

@@ -1,6 +1,6 @@
 """Finding and masking personal data: fixed patterns, and a trained span model for what they miss."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -39,20 +39,24 @@ def train_model(labelled: DataFrame, max_examples: int = TRAINING_EXAMPLES) -> S
     return semi_crf.fit([(text, [Span(s.kind, s.start, s.end) for s in spans or []]) for text, spans in rows])
 
 
-def _all_spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:
+def _tagged(texts: pa.Array, model: SpanModel) -> Iterator[tuple[str | None, list[Span]]]:
+    return zip((text.as_py() for text in texts), model.tag_all(text.as_py() or "" for text in texts))
+
+
+def _all_spans(text: str, entities: list[Span]) -> list[tuple[str, int, int, bool]]:
     """The pattern matches, and each of the model's entities that they do not cover already."""
     spans, covered = [], bytearray(len(text))
     for span in pattern_spans(text):
         spans.append((*span, True))
         covered[span.start : span.end] = b"\1" * (span.end - span.start)
-    spans += [(*span, False) for span in model.tag(text) if 0 in covered[span.start : span.end]]
+    spans += [(*span, False) for span in entities if 0 in covered[span.start : span.end]]
     rank = {kind: place for place, kind in enumerate(PATTERN_KINDS)}
     return sorted(spans, key=lambda span: (span[1], rank.get(span[0], len(rank)), span[2]))
 
 
-def _masked(text: str, model: SpanModel) -> str:
+def _masked(text: str, entities: list[Span]) -> str:
     parts, done = [], 0
-    for kind, start, end, _ in _all_spans(text, model):
+    for kind, start, end, _ in _all_spans(text, entities):
         if start >= done:
             parts += [text[done:start], f"[{kind.upper()}]"]
         done = max(done, end)
@@ -75,7 +79,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     model = model or built_in_model()
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([_all_spans(text.as_py(), model) for text in texts], _ARROW_SPANS)
+        return pa.array([_all_spans(text, entities) for text, entities in _tagged(texts, model)], _ARROW_SPANS)
 
     return docs.withColumn("spans", _on_executors(scan, _SPANS)(text_or_empty()))
 
@@ -88,6 +92,6 @@ def mask_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     model = model or built_in_model()
 
     def mask(texts: pa.Array) -> pa.Array:
-        return pa.array([text and _masked(text, model) for text in texts.to_pylist()], pa.string())
+        return pa.array([text and _masked(text, entities) for text, entities in _tagged(texts, model)], pa.string())
 
     return docs.withColumn("text", _on_executors(mask, "string")("text"))

@@ -1,7 +1,7 @@
 """Labelled sentences made by rule, from which the built-in span model learns. Nothing in them is real.
 
 In a form, # is a digit, ~ a hexadecimal digit, ^ a capital, % a letter or digit, {w} a word, {W} a
-capitalised word, {n} a small number and {b} a number below 256.
+capitalised word, {G} a common given name, {n} a small number and {b} a number below 256.
 """
 
 import random
@@ -14,7 +14,8 @@ from staylytics.llm.pii_patterns import Span, digits_of, passes_luhn
 ENTITIES = {
     "email": (
         ("{w}@{w}.com", "{w}.{w}@{w}.org", "{w}.##@{w}#.{w}.com", "{w}_{w}@{w}.net", "{w} @ {w}.com")
-        + ("{w} at {w} dot com", "{w} at {w} dot org", "{w} [at] {w} [dot] com", "{w}(at){w}(dot)net"),
+        + ("{w} at {w} dot com", "{w} at {w} dot org", "{w} [at] {w} [dot] com", "{w}(at){w}(dot)net")
+        + ("{w} [AT] {w} [DOT] com", "{w} AT {w} DOT org", "{w} [at] {w}.com", "{w} [at] {w}.org"),
         ("", "", "email ", "write to ", "contact: "),
     ),
     "ip": (
@@ -34,9 +35,10 @@ ENTITIES = {
     "iban": (("^^## #### #### #### #### ##", "^^####################", "^^## ^^^^ #### #### #### ##"), ("", "IBAN ")),
     "secret": (("~" * 40, "~" * 32, "%" * 30 + "#%"), ('token = "', 'secret = "', "api key: ", "password=", "Bearer ")),
     "name": (
-        ("{W} {W}", "{W} {W}", "{W}", "{W} ^. {W}", "{W} {W}-{W}"),
+        ("{W} {W}", "{W} {W}", "{G} {W}", "{W}", "{W} ^. {W}", "{W} {W}-{W}"),
         ("Mr ", "Mr. ", "Mrs. ", "Ms ", "Dr. ", "Prof. ", "Herr ", "Frau ", "Mme ", "Sr. ", "Sra. ", "Dear ")
-        + ("my name is ", "Name: ", "Regards, "),
+        + ("my name is ", "Name: ", "Regards, ", "Regards,\r\n", "Sincerely,\n", "Thanks, ")
+        + ("Hi ", "Hello ", "Please call ", "ask ", "contact "),
     ),
     "address": (
         ("{n} {W} Street", "{n} {W} Road", "{n} {W} Avenue", "{n} {W} {W} Lane", "{n} {W} Drive", "{n} rue {W}"),
@@ -50,7 +52,12 @@ DECOYS = (
     *("order ########", "ISBN 978-#-###-#####-#", "9##.9##.{b}.{b}", "commit " + "~" * 40, "19##-20##", "## ## ##"),
     *("the dot {w}", "at the dot", "@{w}", "Dear {w}", "Dear all", "Dear Sir", "the name is {w}", "#,###,###"),
     *("{n} and {W}", "{n} {w} {W}", "{W} {n} of {W} {n}"),
+    *("{W} {W}", "the {W} {W}", "{W} {W} {W}", "{w}. {W} {W}", "^^^ ^^^^", "Hi all", "Hello {w}", "Please call {w}"),
+    *("{w}*** {w}&&& {w}$$$", "^^^!! ^^!!", "| {w} | {W} |", "{w} at {w}", "{w} at {w}. {W}", "[{w}] {w}"),
 )
+_GIVEN_NAMES = (
+    "Anna Maria John James David Sarah Emma Peter Laura Michael Thomas Julia Carlos Sofia Pierre Ahmed Fatima Priya"
+).split()
 _COMMON_WORDS = "the of and to a in is that it for on with as at by was this from de la der und en".split()
 _SYLLABLES = "an ba ce di el fo ga hi in jo ka le mi no or pa qu re so th un ve wa ly".split()
 _ALPHABETS = {
@@ -68,13 +75,15 @@ def _fill(form: str, chance: random.Random) -> str:
             return chance.choice(_ALPHABETS[placeholder[0]])
         word = "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4)))
         small = chance.randint(1, chance.choice((9, 99, 999)))
-        return placeholder[0].format(w=word, W=word.title(), n=small, b=chance.randrange(256))
+        given = chance.choice(_GIVEN_NAMES)
+        return placeholder[0].format(w=word, W=word.title(), G=given, n=small, b=chance.randrange(256))
 
     return _PLACEHOLDER.sub(value, form)
 
 
 def _prose(chance: random.Random) -> str:
-    forms = chance.choices(("", "{w}", "{w},", "{w}. {W}", "{W}"), (8, 8, 1, 1, 1), k=chance.randint(0, 3))
+    choices = ("", "{w}", "{w},", "{w}. {W}", "{w}.\n{W}", "{W}")
+    forms = chance.choices(choices, (8, 8, 1, 1, 1, 1), k=chance.randint(0, 3))
     return " ".join(_fill(form, chance) or chance.choice(_COMMON_WORDS) for form in forms)
 
 
@@ -88,19 +97,20 @@ def _example(chance: random.Random) -> tuple[str, list[Span]]:
     text, spans = _prose(chance), []
     for _ in range(chance.choice((1, 1, 1, 2))):
         text += " " if text and not text.endswith(" ") else ""
-        kind = chance.choice([*ENTITIES, "wrong checksum", *["decoy"] * 5])
+        kind = chance.choice([*ENTITIES, "name", "bare name", "wrong checksum", *["decoy"] * 5])
         if kind == "decoy":
             text += _fill(chance.choice(DECOYS), chance)
         elif kind == "wrong checksum":
             text += _card_number(chance.choice(ENTITIES["card"][0]), False, chance)
         else:
-            form, lead = map(chance.choice, ENTITIES[kind])
+            form, lead = ("{G} {W}", "") if kind == "bare name" else map(chance.choice, ENTITIES[kind])
+            kind = kind.removeprefix("bare ")
             entity = _card_number(form, True, chance) if kind == "card" else _fill(form, chance)
             spans.append(Span(kind, len(text + lead), len(text + lead + entity)))
             text += lead + entity + '"' * lead.count('"')
-        after = chance.choice((" ", " ", " ", ", ", ". ", "! ")) + _prose(chance)
+        after = chance.choice((" ", " ", " ", ", ", ". ", "! ", "\n")) + _prose(chance)
         # A capitalised word right after a name would be a part of it.
-        text += after.lower() if kind == "name" else after
+        text += after.lower() if kind == "name" and after[0] == " " else after
     return text.strip(), spans
 
 

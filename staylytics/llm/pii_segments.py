@@ -1,22 +1,35 @@
-"""The candidate entities of a text and the whole-span features that describe them."""
+"""Every run of up to `MAX_ENTITY_TOKENS` tokens of a text, and the features that describe it.
+
+A feature is named `family=value`. Most follow from a run's first token, from its last, or from its length and
+traits, and can be looked up for all runs at once. Of the others, length and traits settle at least the family.
+"""
 
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+
 from staylytics.llm.pii_patterns import digits_of, is_ipv4, passes_luhn
 
 MAX_ENTITY_TOKENS = 15
 
-_TOKEN = re.compile(r"\w+|\S")
-# Every entity holds a cue: a digit, an at sign, a spelled-out dot, or the word after a title or a greeting.
-_CUE = re.compile(
-    r"[0-9@]|[ (\[]dot\b|(?:Mrs?|Ms|Mme|Dr|Dear|Prof|Herr|Frau|Sra?|[Nn]ame is|[Nn]ame:|[Rr]egards,)\.?\s\w"
-)
-_CONTEXT_CHARS = 80
+# A token is a run of word characters, or one other character that is not blank.
+_SPACE, _NEWLINE, _WORD, _OTHER = range(4)
+# So many empty tokens follow each text, which is as far as any feature looks.
+_PADDING_TOKENS = 3
 _SHAPES = ((re.compile(r"[^\W\dA-ZÀ-Þ_]+"), "a"), (re.compile(r"[A-ZÀ-Þ]+"), "A"), (re.compile(r"\d"), "9"))
+_PLAIN_WORD = re.compile(r"([A-ZÀ-Þ])?[a-zß-öø-ÿ]+")
 _MIXED_SHAPE = re.compile(r"[aA9_]{12,}")
 _DIGIT_RUN = re.compile("9+")
+_TITLES = {"mr", "mrs", "ms", "mme", "dr", "dear", "prof", "herr", "frau", "sr", "sra", "name", "regards"}
+
+# The traits of a run are bits that say what any of its tokens holds. A run with `PADDING` is in no text.
+_MARKS = {mark: 1 << bit for bit, mark in enumerate(("@", "at", "dot", ":", "-", "/", ",", "(", ")", "="))}
+_NUMBER, _CAPITAL, _LOWER, _PERIOD, _SYMBOL, _LINE_BREAK, PADDING = (1 << len(_MARKS) + bit for bit in range(7))
+_CUES = _NUMBER | _MARKS["@"] | _MARKS["dot"]
 
 
 class Segment(NamedTuple):
@@ -29,69 +42,186 @@ class Segment(NamedTuple):
     features: list[str]
 
 
-def passages(text: str) -> Iterator[tuple[int, str]]:
-    """The stretches of a text that lie near a cue, with their offsets. The rest can hold no entity."""
-    start = end = 0
-    for cue in _CUE.finditer(text):
-        if cue.start() - _CONTEXT_CHARS > end:
-            if end:
-                yield start, text[start:end]
-            start = cue.start() - _CONTEXT_CHARS
-        if cue.end() + _CONTEXT_CHARS > end:
-            last_token = _TOKEN.search(text, cue.end() + _CONTEXT_CHARS)
-            end = last_token.end() if last_token else len(text)
-    if end:
-        yield start, text[start:end]
+class Coded(NamedTuple):
+    """A value for each token, as its place among `values`, so that work is done once for each distinct one."""
+
+    codes: np.ndarray
+    values: np.ndarray
+
+    def map(self, function: Callable[[str], str]) -> "Coded":
+        mapped = _coded(list(map(function, self.values)))
+        return Coded(mapped.codes.take(self.codes), mapped.values)
+
+    def numbers(self, function: Callable[[str], int]) -> np.ndarray:
+        return np.fromiter(map(function, self.values), np.int64, len(self.values)).take(self.codes)
+
+    def shifted(self, places: int) -> "Coded":
+        """For each token, the value of the one that many places later."""
+        return Coded(np.roll(self.codes, -places), self.values)
+
+    def replaced(self, where: np.ndarray, value: str) -> "Coded":
+        return Coded(np.where(where, len(self.values), self.codes), np.append(self.values, value))
+
+
+def _coded(strings: list[str]) -> Coded:
+    encoded = pa.array(strings, pa.large_string()).dictionary_encode()
+    return Coded(encoded.indices.to_numpy(), encoded.dictionary.to_numpy(zero_copy_only=False))
+
+
+def _feature(family: str, *parts: Coded) -> Coded:
+    if len(parts) == 1:
+        return Coded(parts[0].codes, f"{family}=" + parts[0].values)
+    sizes = [len(part.values) for part in parts]
+    encoded = pa.array(np.ravel_multi_index([part.codes for part in parts], sizes)).dictionary_encode()
+    values = (part.values[codes] for part, codes in zip(parts, np.unravel_index(encoded.dictionary.to_numpy(), sizes)))
+    return Coded(encoded.indices.to_numpy(), f"{family}=" + np.array(list(map("|".join, zip(*values))), object))
 
 
 def _shape(token: str) -> str:
     """Digits become 9 and runs of letters a or A. A long jumble of both becomes x."""
+    if word := _PLAIN_WORD.fullmatch(token):
+        return "Aa" if word[1] else "a"
     for pattern, symbol in _SHAPES:
         token = pattern.sub(symbol, token)
     return "x" if _MIXED_SHAPE.fullmatch(token) and not token[1:].isdecimal() else token[:40]
 
 
-def segments(passage: str) -> Iterator[Segment]:
-    """Each run of up to `MAX_ENTITY_TOKENS` tokens on one line that holds a cue, in the order of their ends."""
-    cue_ends = {cue.end() for cue in _CUE.finditer(passage)}
-    bounds = [token.span() for token in _TOKEN.finditer(passage)]
-    # Two blanks at the end stand for what lies beyond either side.
-    lowered = [passage[start:end].lower() for start, end in bounds] + ["", ""]
-    shapes = [_shape(passage[start:end]) for start, end in bounds] + ["", ""]
-    gaps = [" ", *(passage[left[1] : right[0]] for left, right in zip(bounds, bounds[1:])), " ", " "]
-
-    def describe(first: int, last: int, shape: str) -> list[str]:
-        text = passage[bounds[first][0] : bounds[last][1]]
-        digits, outline = digits_of(text), _DIGIT_RUN.sub("9", shape)
-        left, right = shapes[first - 1][:2] + gaps[first][:1], gaps[last + 1][:1] + shapes[last + 1][:2]
-        inner = set(lowered[first : last + 1])
-        features = {
-            "bias": "",
-            "shape": shape,
-            "outline": outline,
-            "tokens": last - first,
-            "digits": (min(len(digits), 24), "a" in outline.lower()),
-            "checksum": 14 <= len(digits) <= 19 and "a" not in outline.lower() and str(passes_luhn(digits)),
-            "ipv4": outline == "9.9.9.9" and str(is_ipv4(text)),
-            "marks": sorted(inner & {"@", "at", "dot", ":", "-", "/", ",", "(", ")", "="}),
-            "first": lowered[first] if lowered[first].isalpha() else shapes[first],
-            "last": lowered[last] if lowered[last].isalpha() else shapes[last],
-            "left": (left, shapes[first][:2], gaps[first] or shapes[first - 2][:1] + gaps[first - 1][:1]),
-            "right": (shapes[last][:2], right, gaps[last + 1] or gaps[last + 2][:1] + shapes[last + 2][:1]),
-            "lead": (next(filter(str.isalpha, reversed(lowered[max(first - 3, 0) : first])), ""), outline[0]),
-        }
-        return [f"{name}={value}" for name, value in features.items()]
-
-    last_cue = line_start = -1
-    for last, (token_start, end) in enumerate(bounds):
-        if "\n" in gaps[last]:
-            line_start = last
-        if not cue_ends.isdisjoint(range(token_start + 1, end + 1)):
-            last_cue = last
-        if last_cue <= last - MAX_ENTITY_TOKENS or not lowered[last][-1].isalnum():
-            continue
-        shape = ""
-        for first in range(last, max(last - MAX_ENTITY_TOKENS, line_start - 1, -1), -1):
-            shape = shapes[first] + (gaps[first + 1][:1] + shape if shape else "")
-            if first <= last_cue and (lowered[first][0].isalnum() or lowered[first] in "(+"):
-                yield Segment(first, last + 1, bounds[first][0], end, describe(first, last, shape))
+def _traits(shape: str) -> int:
+    if "9" in shape or shape == "x":
+        return _NUMBER
+    if shape.isalpha():
+        return _CAPITAL if shape[0] == "A" else _LOWER
+    return {"": PADDING, ".": _PERIOD}.get(shape, _SYMBOL)
+
+
+def _char_class(char: str) -> int:
+    if char.isspace():
+        return _NEWLINE if char in "\r\n" else _SPACE
+    return _WORD if char.isalnum() or char == "_" else _OTHER
+
+
+def _tokenise(joined: str, padding: np.ndarray) -> tuple[np.ndarray, np.ndarray, Coded, Coded]:
+    """Each token's start, end and text, and the gap before it. The spaces at `padding` become empty tokens."""
+    chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
+    counts = np.bincount(chars)
+    table = np.zeros(len(counts), np.uint8)
+    table[counts > 0] = [_char_class(chr(char)) for char in np.flatnonzero(counts)]
+    classes = table.take(chars)
+    classes[padding] = _OTHER
+    is_solid, continues = classes >= _WORD, (classes == _WORD) & np.roll(classes == _WORD, 1)
+    starts, ends = np.flatnonzero(is_solid & ~continues), np.flatnonzero(is_solid & ~np.roll(continues, -1)) + 1
+
+    buffers = [None, pa.py_buffer(np.append(0, np.cumsum(ends - starts)) * 4), pa.py_buffer(chars[is_solid])]
+    encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    listed = "\n".encode("utf-32-le").join(encoded.dictionary.to_numpy(zero_copy_only=False))
+    words = np.array(listed.decode("utf-32-le", "surrogatepass").replace(" ", "").split("\n"), object)
+
+    # The edge of a text counts as the edge of a line.
+    gaps, is_padding = (starts > np.roll(ends, 1)).astype(np.int8), chars[starts] == ord(" ")
+    gaps[np.searchsorted(starts, np.flatnonzero(classes == _NEWLINE))] = gaps[is_padding | np.roll(is_padding, 1)] = 2
+    return starts, ends, Coded(encoded.indices.to_numpy(), words), Coded(gaps, np.array(["", " ", "\n"], object))
+
+
+def content_features(length: int, traits: int) -> tuple[list[str], list[str]]:
+    """The features that all runs of this length and these traits share, and the families in which they differ."""
+    shared = [
+        "bias=",
+        f"tokens={length}",
+        f"marks={traits % _NUMBER}",
+        f"holds={traits // _NUMBER}",
+        f"cue={bool(traits & _CUES)}",
+        f"broken={bool(traits & _LINE_BREAK)}",
+    ]
+    of_form, of_number = [f"shape/{length}/{traits}", f"outline/{length}/{traits}"], ["digits", "checksum", "ipv4"]
+    if traits & _NUMBER:
+        return shared, of_form + of_number
+    return shared + [f"no {family}=" for family in of_number], of_form
+
+
+class Tokens:
+    """The tokens of some texts, end to end, with the features of a run `opening` or `closing` at each."""
+
+    def __init__(self, texts: Sequence[str]):
+        self._offsets = np.cumsum([0, *(len(text) + _PADDING_TOKENS for text in texts)])
+        padding = self._offsets[1:, None] - 1 - np.arange(_PADDING_TOKENS)
+        self._starts, self._ends, words, gaps = _tokenise((" " * _PADDING_TOKENS).join([*texts, ""]), padding)
+        self.texts, self.text_starts = texts, np.searchsorted(self._starts, self._offsets[:-1]).tolist()
+        shapes, is_word = words.map(_shape), words.numbers(str.isalpha) > 0
+        self._shapes, self._gaps = shapes, gaps
+        is_apart, starts_line = gaps.numbers(len) > 0, gaps.numbers(lambda gap: gap == "\n") > 0
+
+        # A word goes by its lower case, and any other token by its shape.
+        spellings = np.array([*map(str.lower, words.values), *shapes.values], object)
+        names = Coded(np.where(is_word, words.codes, len(words.values) + shapes.codes), spellings)
+        marks = names.numbers(lambda name: _MARKS.get(name, 0))
+        self._traits = np.where(marks, marks, shapes.numbers(_traits))
+        self._later_traits = self._traits | _LINE_BREAK * starts_line
+
+        lead = names.replaced(np.ones_like(is_word), "")
+        for back in (3, 2, 1):
+            np.copyto(lead.codes, np.roll(names.codes, back), where=np.roll(is_word, back))
+        brief, initial = shapes.map(lambda shape: shape[:2]), shapes.map(lambda shape: shape[:1])
+        before = brief.shifted(-1).replaced(starts_line, "")
+        after = brief.replaced(starts_line, "").shifted(1)
+        # What lies beyond a neighbour matters only if the neighbour touches the run.
+        far_before = _feature("far", initial.shifted(-1), gaps).shifted(-1).replaced(is_apart, "")
+        far_after = _feature("far", gaps, initial).shifted(1).replaced(is_apart, "").shifted(1)
+        left, right = _feature("left", before, gaps, brief), _feature("right", brief, gaps.shifted(1), after)
+        self.opening = [
+            _feature("first", names),
+            left,
+            _feature("wide", left, far_before),
+            _feature("lead", lead, initial),
+            _feature("titled", Coded(lead.numbers(_TITLES.__contains__), np.array(["no", "yes"], object)), initial),
+        ]
+        self.closing = [_feature("last", names), right, _feature("wide", right, far_after)]
+
+    def __len__(self) -> int:
+        return len(self._traits)
+
+    def runs(self, first: int, stop: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each length, with the traits of the runs of that length that begin from `first` up to `stop`."""
+        traits = self._traits[first:stop]
+        for length in range(1, MAX_ENTITY_TOKENS + 1):
+            yield length, traits
+            following = self._later_traits[first + length : stop + length]
+            traits = traits[: len(following)] | following
+
+    def segment(self, text_no: int, first: int, length: int, traits: int) -> Segment:
+        """A run with all its features, placed within its own text."""
+        last, offset = first + length - 1, self._offsets[text_no]
+        start, end = int(self._starts[first] - offset), int(self._ends[last] - offset)
+        shapes, gaps = (part.values[part.codes[first : last + 1]].tolist() for part in (self._shapes, self._gaps))
+        shape = shapes[0] + "".join(map(str.__add__, gaps[1:], shapes[1:]))
+        outline = _DIGIT_RUN.sub("9", shape)
+        values = [shape, outline]
+        if traits & _NUMBER:
+            text = self.texts[text_no][start:end]
+            digits, has_letters = digits_of(text), "a" in outline.lower()
+            values += [
+                (min(len(digits), 24), has_letters),
+                14 <= len(digits) <= 19 and not has_letters and ("right" if passes_luhn(digits) else "wrong"),
+                outline == "9.9.9.9" and ("right" if is_ipv4(text) else "wrong"),
+            ]
+        features, families = content_features(length, traits)
+        features += [f"{family}={value}" for family, value in zip(families, values, strict=True)]
+        features += [names[codes[first]] for codes, names in self.opening]
+        features += [names[codes[last]] for codes, names in self.closing]
+        first -= self.text_starts[text_no]
+        return Segment(first, first + length, start, end, list(map(sys.intern, features)))
+
+    def segments(self, text_no: int) -> list[Segment]:
+        """Every run of one of the texts, in the order of their ends."""
+        first, stop = [*self.text_starts[text_no : text_no + 2], len(self)][:2]
+        found = (
+            self.segment(text_no, place, length, held)
+            for length, traits in self.runs(first, stop)
+            for place, held in enumerate(traits.tolist(), first)
+            if not held & PADDING
+        )
+        return sorted(found, key=lambda segment: segment.stop)
+
+
+def segments(text: str) -> list[Segment]:
+    """Each run of up to `MAX_ENTITY_TOKENS` tokens, whatever it holds, in the order of their ends."""
+    return Tokens([text]).segments(0)

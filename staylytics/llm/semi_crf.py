@@ -1,25 +1,32 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over candidate segments.
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over all segments of a text.
 
 A labelling cuts a passage into entities of bounded length and single outside tokens. Its score is the sum of
 its entities' feature weights and of a transition weight for each entity, given what comes just before it.
-Outside tokens score nothing, so a passage without candidates needs no work.
+Outside tokens score nothing. Decoding passes over a segment only if the weights prove that any labelling
+would score higher with outside tokens in its place, so the result is that of trying them all.
 """
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import attrgetter
+from functools import cached_property
+from itertools import groupby, repeat
 
 import numpy as np
 
 from staylytics.llm.pii_patterns import Span
-from staylytics.llm.pii_segments import MAX_ENTITY_TOKENS, Segment, passages, segments
+from staylytics.llm.pii_segments import MAX_ENTITY_TOKENS, PADDING, Coded, Segment, Tokens, content_features
 
 # States are the kinds of entity and then, last, the outside.
 _OUTSIDE = -1
 _BATCH_PASSAGES = 50
 _LEARNING_RATE = 0.5
+# Texts are tokenised together until they reach this size, and bounded in slices that fit the processor's cache.
+_BLOCK_CHARS = 1_500_000
+_SLICE_TOKENS = 16_384
+# Bounds are summed in single precision. This share of the largest weight covers their rounding many times over.
+_ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -31,39 +38,123 @@ class SpanModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    @cached_property
+    def highest_weights(self) -> dict[str, np.ndarray]:
+        """For each family of features and each kind, the highest weight of any value, known or not."""
+        families = {}
+        family_nos = [families.setdefault(name.partition("=")[0], len(families)) for name in self.features]
+        highest = np.tile(self.weights[0], (len(families), 1))
+        np.maximum.at(highest, family_nos, self.weights[list(self.features.values())])
+        return dict(zip(families, highest))
+
     def feature_rows(self, candidates: Iterable[Segment]) -> np.ndarray:
         return np.array([[self.features.get(name, 0) for name in segment.features] for segment in candidates])
 
     def tag(self, text: str) -> Iterator[Span]:
         """The entities of the best labelling of a text."""
-        for offset, passage in passages(text):
-            for kind, start, end in self._viterbi(passage):
-                yield Span(self.kinds[kind], offset + start, offset + end)
-
-    def _viterbi(self, passage: str) -> Iterator[tuple[int, int, int]]:
+        return iter(next(self.tag_all([text])))
+
+    def tag_all(self, texts: Iterable[str]) -> Iterator[list[Span]]:
+        """The entities of each text in turn. Much quicker than tagging short texts one by one."""
+        bound = _Bound(self)
+        for block in _blocks(texts):
+            entities = [[] for _ in block]
+            for text_no, found in groupby(bound.contenders(Tokens(block)), lambda contender: contender[0]):
+                entities[text_no] = self._viterbi(sorted((entry[1:] for entry in found), key=lambda e: e[0].stop))
+            yield from entities
+
+    def _viterbi(self, scored: Iterable[tuple[Segment, np.ndarray]]) -> list[Span]:
         """Choose boundaries and kinds together. A path is a linked list of its entities, latest first."""
         kinds = len(self.kinds)
-        scores, paths = {0: np.append(np.full(kinds, -np.inf), 0.0)}, {0: [None] * (kinds + 1)}
-        reached = 0
-        for stop, ending in groupby(segments(passage), attrgetter("stop")):
-            for reached in range(reached + 1, stop + 1):
-                state = scores[reached - 1].argmax()
-                scores[reached] = np.append(np.full(kinds, -np.inf), scores[reached - 1][state])
-                paths[reached] = [None] * kinds + [paths[reached - 1][state]]
-            ending = list(ending)
-            entering = np.array([scores[segment.first] for segment in ending])[:, :, None] + self.transitions
-            totals = entering.max(axis=1) + self.weights[self.feature_rows(ending)].sum(axis=1)
-            scores[stop][:kinds], came_from = totals.max(axis=0), entering.argmax(axis=1)
-            for kind, choice in enumerate(totals.argmax(axis=0)):
-                best = ending[choice]
-                paths[stop][kind] = ((kind, best.start, best.end), paths[best.first][came_from[choice, kind]])
-            for passed in [place for place in scores if place < stop - MAX_ENTITY_TOKENS]:
-                del scores[passed], paths[passed]
-
-        path = paths[reached][scores[reached].argmax()]
+        nothing = np.full(kinds, -np.inf), [None] * kinds
+        # `ended` has the best path for each kind of entity at a stop, and `leaders` the best of all up to each.
+        stops, ended, leaders = [], {}, [(0.0, None)]
+        for stop, ending in groupby(scored, lambda entry: entry[0].stop):
+            scores, paths = nothing[0].copy(), nothing[1].copy()
+            for segment, own in ending:
+                outside, outside_path = leaders[bisect_left(stops, segment.first)]
+                adjacent, adjacent_paths = ended.get(segment.first, nothing)
+                entering = np.append(adjacent, outside)[:, None] + self.transitions
+                totals, came_from = entering.max(axis=0) + own, entering.argmax(axis=0)
+                for kind in np.flatnonzero(totals > scores):
+                    entity = Span(self.kinds[kind], segment.start, segment.end)
+                    scores[kind], paths[kind] = totals[kind], (entity, [*adjacent_paths, outside_path][came_from[kind]])
+            stops.append(stop)
+            ended[stop] = scores, paths
+            leaders.append(max(leaders[-1], (scores.max(), paths[scores.argmax()]), key=lambda leader: leader[0]))
+
+        entities, path = [], leaders[-1][1]
         while path:
             entity, path = path
-            yield entity
+            entities.append(entity)
+        return entities[::-1]
+
+
+class _Bound:
+    """The most that a segment can add to any labelling, from the model's weights alone."""
+
+    def __init__(self, model: SpanModel):
+        self._model, self._weights = model, model.weights.astype(np.float32)
+        # An entity brings its own transition, and changes that of an entity right after it.
+        for_next = (model.transitions[:_OUTSIDE] - model.transitions[_OUTSIDE]).max(axis=1).clip(min=0)
+        largest = max(np.abs(model.weights).max(), np.abs(model.transitions).max())
+        self._allowance = model.transitions.max(axis=0) + for_next + _ROUNDING * largest
+        # The ceiling of a length and traits is worked out when first met. Row 0 is for runs that leave their text.
+        self._places = np.zeros((MAX_ENTITY_TOKENS + 1, 2 * PADDING), np.int32)
+        self._places[:, :PADDING] = -1
+        self._ceilings = np.full((1, len(model.kinds)), -np.inf, np.float32)
+
+    def _rows(self, names: Iterable[str]) -> np.ndarray:
+        return np.fromiter(map(self._model.features.get, names, repeat(0)), np.int32)
+
+    def _ceiling(self, length: int, traits: int) -> np.ndarray:
+        weights, (shared, families) = self._model.weights, content_features(length, traits)
+        at_most = sum(self._model.highest_weights.get(family, weights[0]) for family in families)
+        return weights[self._rows(shared)].sum(axis=0) + at_most + self._allowance
+
+    def _content(self, length: int, traits: np.ndarray) -> np.ndarray:
+        places = self._places[length]
+        if len(new := np.unique(traits[places[traits] < 0])):
+            places[new] = len(self._ceilings) + np.arange(len(new))
+            ceilings = np.array([self._ceiling(length, held) for held in new.tolist()], np.float32)
+            self._ceilings = np.concatenate([self._ceilings, ceilings])
+        return self._ceilings.take(places[traits], axis=0)
+
+    def contenders(self, tokens: Tokens) -> Iterator[tuple[int, Segment, np.ndarray]]:
+        """The text, the place and the score as each kind of every segment that may add something, by text."""
+
+        def rows(features: list[Coded]) -> list[np.ndarray]:
+            return [self._rows(names)[codes] for codes, names in features]
+
+        opening_rows, closing_rows = rows(tokens.opening), rows(tokens.closing)
+        for start in range(0, len(tokens), _SLICE_TOKENS):
+            stop, hopeful = start + _SLICE_TOKENS, []
+            opening = sum(self._weights.take(part[start:stop], axis=0) for part in opening_rows)
+            closing = sum(self._weights.take(part[start : stop + MAX_ENTITY_TOKENS], axis=0) for part in closing_rows)
+            for length, traits in tokens.runs(start, stop):
+                at_most = self._content(length, traits)
+                at_most += opening[: len(traits)]
+                at_most += closing[length - 1 :][: len(traits)]
+                places = np.unique(np.flatnonzero(at_most > 0) // len(self._model.kinds))
+                hopeful += zip((start + places).tolist(), repeat(length), traits[places].tolist())
+            for first, length, traits in sorted(hopeful):
+                text_no = bisect_right(tokens.text_starts, first) - 1
+                segment = tokens.segment(text_no, first, length, traits)
+                scores = self._model.weights[self._rows(segment.features)].sum(axis=0)
+                if (scores + self._allowance).max() > 0:
+                    yield text_no, segment._replace(features=[]), scores
+
+
+def _blocks(texts: Iterable[str]) -> Iterator[list[str]]:
+    block, chars = [], 0
+    for text in texts:
+        block.append(text)
+        chars += len(text) + 1
+        if chars >= _BLOCK_CHARS:
+            yield block
+            block, chars = [], 0
+    if block:
+        yield block
 
 
 def entity_probabilities(model: SpanModel, bounds: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -72,23 +163,26 @@ def entity_probabilities(model: SpanModel, bounds: np.ndarray, rows: np.ndarray)
     `bounds` holds each candidate's passage, first token and stop, and `rows` its features.
     """
     passage, first, stop = bounds.T
-    steps = model.weights[rows].sum(axis=1)[:, None, :] + model.transitions
+    own = sum(model.weights.take(column, axis=0) for column in rows.T)
     length = stop.max()
     forward = np.full((passage.max() + 1, length + 1, len(model.kinds) + 1), -np.inf)
-    backward = np.zeros_like(forward)
+    backward, entering = np.zeros_like(forward), np.zeros_like(forward[:, :, :_OUTSIDE])
     forward[:, 0, _OUTSIDE] = 0
     for place in range(1, length + 1):
+        entering[:, place - 1] = _log_sum(forward[:, place - 1, :, None] + model.transitions, axis=1)
         forward[:, place, _OUTSIDE] = _log_sum(forward[:, place - 1], axis=1)
-        ending = stop == place
-        arriving = _log_sum(forward[passage[ending], first[ending], :, None] + steps[ending], axis=1)
+        ending = np.flatnonzero(stop == place)
+        arriving = entering[passage[ending], first[ending]] + own[ending]
         np.logaddexp.at(forward[:, place, :_OUTSIDE], passage[ending], arriving)
     for place in range(length - 1, -1, -1):
-        backward[:, place] = backward[:, place + 1, _OUTSIDE, None]
-        starting = first == place
-        leaving = _log_sum(steps[starting] + backward[passage[starting], stop[starting], None, :_OUTSIDE], axis=2)
-        np.logaddexp.at(backward[:, place], passage[starting], leaving)
-    through = forward[passage, first, :, None] + steps + backward[passage, stop, None, :_OUTSIDE]
-    return np.exp(through - backward[passage, 0, _OUTSIDE, None, None])
+        starting, leaving = np.flatnonzero(first == place), np.full_like(entering[:, 0], -np.inf)
+        onward = own[starting] + backward[passage[starting], stop[starting], :_OUTSIDE]
+        np.logaddexp.at(leaving, passage[starting], onward)
+        by_entity = np.logaddexp.reduce(leaving[:, None] + model.transitions, axis=2)
+        backward[:, place] = np.logaddexp(backward[:, place + 1, _OUTSIDE, None], by_entity)
+    came_from = np.exp(forward[:, :-1, :, None] + model.transitions - entering[:, :-1, None])
+    through = entering[passage, first] + own + backward[passage, stop, :_OUTSIDE]
+    return came_from[passage, first] * np.exp(through - backward[passage, 0, _OUTSIDE, None])[:, None]
 
 
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
@@ -96,18 +190,18 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(values - top).sum(axis=axis)) + top.squeeze(axis)
 
 
-def _labelled_passages(examples: Iterable[tuple[str, Sequence[Span]]], kinds: list[str]) -> Iterator[tuple]:
-    """Each passage's candidates, with the (candidate, earlier state, kind) of its true entities."""
-    for text, spans in examples:
+def _labelled_passages(examples: Sequence[tuple[str, Sequence[Span]]], kinds: list[str]) -> Iterator[tuple]:
+    """Each text's segments, with the (segment, earlier state, kind) of its true entities."""
+    tokens = Tokens([text for text, _ in examples])
+    for text_no, (_, spans) in enumerate(examples):
         truth = {(span.start, span.end): kinds.index(span.kind) for span in spans}
-        for offset, passage in passages(text):
-            candidates, chosen, kind_before = list(segments(passage)), [], {}
-            for index, segment in enumerate(candidates):
-                if (kind := truth.get((offset + segment.start, offset + segment.end))) is not None:
-                    chosen.append((index, kind_before.get(segment.first, _OUTSIDE), kind))
-                    kind_before[segment.stop] = kind
-            if candidates:
-                yield candidates, chosen
+        candidates, chosen, kind_before = tokens.segments(text_no), [], {}
+        for index, segment in enumerate(candidates):
+            if (kind := truth.get((segment.start, segment.end))) is not None:
+                chosen.append((index, kind_before.get(segment.first, _OUTSIDE), kind))
+                kind_before[segment.stop] = kind
+        if candidates:
+            yield candidates, chosen
 
 
 def fit(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 4, seed: int = 0) -> SpanModel:

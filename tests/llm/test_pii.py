@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylytics.llm import pii, queries
+from staylytics.llm import pii, queries, semi_crf
 from staylytics.llm.pii_examples import invented_examples
-from staylytics.llm.pii_patterns import pattern_spans
-from staylytics.llm.pii_segments import segments
+from staylytics.llm.pii_patterns import Span, pattern_spans
+from staylytics.llm.pii_segments import MAX_ENTITY_TOKENS, segments
 from staylytics.llm.semi_crf import SpanModel, entity_probabilities
 from tests.compare import keyed, values
 from tests.llm.corpus import documents, sample_documents
@@ -94,6 +94,54 @@ def test_the_model_adds_what_patterns_miss_and_leaves_other_numbers(spark):
     }
 
 
+def test_every_run_of_tokens_is_a_segment():
+    found = [segment[:2] for segment in segments("just plain words ,\n" * 5)]
+    runs = [(first, stop) for first in range(20) for stop in range(first + 1, 21) if stop - first <= MAX_ENTITY_TOKENS]
+    assert sorted(found) == runs
+
+
+def test_entities_without_a_digit_an_at_sign_or_a_title_are_masked(spark):
+    filler = "and so it went on " * 50
+    masked = {
+        "Please call Anna Schmidt": "Please call [NAME]",
+        "Hi Anna Schmidt,": "Hi [NAME],",
+        "Hello Zoltan Kovacs, welcome": "Hello [NAME], welcome",
+        "Regards,\r\nAnna Schmidt": "Regards,\r\n[NAME]",
+        "bob [AT] example [DOT] org": "[EMAIL]",
+        "bob [at] example.org": "[EMAIL]",
+        f"{filler}until Maria Keller left {filler}": f"{filler}until [NAME] left {filler}",
+    }
+    found = pii.mask_personal_data(documents(spark, enumerate(masked)))
+    assert values(found, "doc_id", "text") == list(enumerate(masked.values()))
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_bounds_blocks_and_slices_do_not_change_the_best_labelling(monkeypatch, seed):
+    monkeypatch.setattr(semi_crf, "_BLOCK_CHARS", 300)
+    monkeypatch.setattr(semi_crf, "_SLICE_TOKENS", 7)
+    texts, chance = [text for text, _ in invented_examples(12, seed)], np.random.default_rng(seed)
+    texts += ["", " \n", "\0 × ٣ 😀", "\r\n".join(texts)]
+    names = sorted({name for text in texts[::2] for segment in segments(text) for name in segment.features})
+    weights, transitions = chance.normal(-0.05 * seed, 0.5, (len(names) + 1, 2)), chance.normal(0, 1, (3, 2))
+    model = SpanModel(["one", "two"], {name: row for row, name in enumerate(names, 1)}, weights, transitions)
+    for text, found in zip(texts, model.tag_all(texts), strict=True):
+        best, score, kind_before = {0: np.array([-np.inf, -np.inf, 0])}, 0, {}
+        for segment in segments(text):
+            steps = weights[model.feature_rows([segment])[0]].sum(axis=0) + transitions
+            here = best.setdefault(segment.stop, np.array([-np.inf, -np.inf, best[segment.stop - 1].max()]))
+            here[:2] = np.maximum(here[:2], (best[segment.first][:, None] + steps).max(axis=0))
+            for kind, name in enumerate(model.kinds):
+                if (name, segment.start, segment.end) in found:
+                    score += steps[kind_before.get(segment.first, -1), kind]
+                    kind_before[segment.stop] = kind
+        assert score == pytest.approx(best[max(best)].max())
+
+
+def test_a_model_can_learn_plain_words_that_span_lines():
+    examples = [(f"{word} blue\nheron flies", [Span("alias", 4, 14)]) for word in ("the", "one", "our", "his") * 20]
+    assert list(semi_crf.fit(examples).tag("any blue\nheron flies")) == [("alias", 4, 14)]
+
+
 def test_a_model_can_be_trained_on_labelled_rows(spark):
     rows = [(f"badge B-{at} opens door {at}", [("badge", 6, 11)]) for at in range(100, 200)] + [(None, None)]
     labelled = spark.createDataFrame(rows, "text string, spans array<struct<kind string, start int, end int>>")

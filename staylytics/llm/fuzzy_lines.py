@@ -27,11 +27,11 @@ _LINE_KEY = ["key", "second_key"]
 
 @dataclass(frozen=True)
 class LineMatching:
-    """With these defaults 99.5% of pairs of similarity 0.8 share a band, and 99.998% of those of 0.9."""
+    """With these defaults the banding formula misses 3 in 100,000 pairs of similarity 0.8, and 1 in 10^9 at 0.9."""
 
     shingle_chars: int = 8
     similarity_percent: int = 80
-    bands: int = 10
+    bands: int = 20
     band_values: int = 4
     seed: int = 0
 
@@ -73,6 +73,7 @@ def _bin_minima(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
     def lowest(bin_no: int) -> Column:
+        # Shifts wrap at 64, so two bins may share a bit. The filter only saves work; `in_bin` tells them apart.
         in_bin = ", ".join(f"if(bin_{step} = {bin_no}, hash_{step}, NULL)" for step in steps)
         return F.expr(f"min(least({in_bin})) FILTER (WHERE bins & (1L << {bin_no}) != 0)")
 

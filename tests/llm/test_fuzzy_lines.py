@@ -39,7 +39,7 @@ def test_nearly_all_pairs_just_above_the_threshold_are_found_and_none_below_it(s
         if 100 * len(windows(line, 8, str)) >= 80 * len(windows(variant, 8, str)):
             similar.add(at)
     found = {at for [at] in values(drop_fuzzy_lines(documents(spark, rows)).where("size(removed_lines) > 0"), "doc_id")}
-    assert found <= similar and len(found) >= 0.98 * len(similar) > 900
+    assert found <= similar and len(found) >= 0.999 * len(similar) > 900
 
 
 def test_nulls_long_lines_repeated_rows_and_clashing_columns(spark):

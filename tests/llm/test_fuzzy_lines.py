@@ -69,3 +69,9 @@ def test_no_line_of_the_sample_is_left_twice(spark, sample_dir, plans):
     given = {line for doc in docs for line in doc["text"].split("\n")}
     assert len(rows) == len(docs) and len(left) == len(set(left)) and set(left) < given
     assert len(left) > 0.9 * len(given)
+
+
+def test_one_changed_character_is_forgiven_from_79_characters_on(spark):
+    lines = ["".join(chr(0x4E00 + 100 * size + at) for at in range(size)) for size in (78, 79)]
+    rows = [(len(line), f"{line}\n{line[:40]}x{line[41:]}") for line in lines]
+    assert values(drop_fuzzy_lines(documents(spark, rows)), "doc_id", "removed_lines") == [(78, []), (79, [1])]

@@ -1,10 +1,11 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from staylytics.llm import linking, queries
-from staylytics.llm.fuzzy_lines import drop_fuzzy_lines
+from staylytics.llm.fuzzy_lines import LineMatching, drop_fuzzy_lines
 from tests.compare import keyed, values
 from tests.llm.corpus import assert_native, brute_force_components, documents, edited, prose, sample_documents, windows
 from tests.plan_checks import assert_scalable, physical_plan
@@ -75,3 +76,11 @@ def test_one_changed_character_is_forgiven_from_79_characters_on(spark):
     lines = ["".join(chr(0x4E00 + 100 * size + at) for at in range(size)) for size in (78, 79)]
     rows = [(len(line), f"{line}\n{line[:40]}x{line[41:]}") for line in lines]
     assert values(drop_fuzzy_lines(documents(spark, rows)), "doc_id", "removed_lines") == [(78, []), (79, [1])]
+
+
+def test_a_long_signature_makes_no_aggregate_too_wide_to_compile_cheaply(spark, plans, configure):
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    line = prose(random.Random(4), 60)
+    cleaned = drop_fuzzy_lines(documents(spark, [(1, f"{line}\n{line} more")]), LineMatching(bands=22))
+    assert values(cleaned, "text") == [(line,)]
+    assert max(step.count("min(") for plan in plans for step in re.findall("HashAggregate.*", plan)) <= 32

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylytics.functions.dates import month_of
 from staylytics.operators import kpis
 from staylytics.operators.kpis import MonthRange
+from staylytics.session import small_splits
 from staylytics.sources.exports import Tables
 from staylytics.sources.warehouse import Periods, Warehouse
 
@@ -30,7 +31,8 @@ def read_ledger(tables: Tables, months: MonthRange | None = None) -> DataFrame:
 def refresh_kpi_tables(warehouse: Warehouse, as_of: date) -> None:
     """Rebuild `unit_nights`, `monthly_kpis` and `monthly_source_mix` from all reservations."""
     reservations = warehouse.read("reservations")
-    _publish(warehouse, as_of, kpis.consolidate(kpis.stay_months(reservations)), kpis.unit_nights(reservations))
+    ledger = kpis.by_property(kpis.consolidate(kpis.stay_months(reservations)))
+    _publish(warehouse, as_of, ledger, kpis.unit_nights(reservations))
 
 
 def update_kpi_tables(warehouse: Warehouse, as_of: date, before: DataFrame, after: DataFrame) -> None:
@@ -47,16 +49,16 @@ def update_kpi_tables(warehouse: Warehouse, as_of: date, before: DataFrame, afte
 
 
 def _publish(warehouse: Warehouse, as_of: date, ledger: DataFrame, nights: DataFrame, months: Periods = None) -> None:
-    with warehouse.transaction():
-        # Sorted files let Parquet statistics skip the months that a reader does not ask for.
-        tables = {LEDGER: ledger.sortWithinPartitions("month"), "unit_nights": nights}
+    with warehouse.transaction(), small_splits(warehouse.spark):
+        # Sorted files let Parquet statistics skip the years that a reader does not ask for.
+        tables = {LEDGER: ledger.sortWithinPartitions(F.year("month"), *kpis.LEDGER_KEY), "unit_nights": nights}
         warehouse.publish(tables, periods={"unit_nights": months})
         publish_monthly_tables(warehouse, as_of)
 
 
 def publish_monthly_tables(warehouse: Warehouse, as_of: date) -> None:
     """Sum up the published ledger, against the capacity calendar of `as_of`."""
-    ledger, units = warehouse.read(LEDGER), warehouse.read("rental_units")
+    ledger, units = kpis.by_property(warehouse.read(LEDGER)), warehouse.read("rental_units")
     warehouse.publish(
         {"monthly_kpis": kpis.monthly_kpis(ledger, units, as_of), "monthly_source_mix": kpis.monthly_source_mix(ledger)}
     )

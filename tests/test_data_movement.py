@@ -82,3 +82,21 @@ def test_nights_are_sorted_in_small_pieces_and_stored_stay_by_stay(
     [file] = map(pq.ParquetFile, Path(*warehouse.folders("unit_nights")).glob("*.parquet"))
     assert file.read()["reservation_id"].to_pylist() == ["a", "a", "b", "b"]
     assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_a_sieve_of_any_size_loses_no_row_and_no_match(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    rows = spark.range(2000).selectExpr("id", "string(nullif(id % 1000, 0)) AS key")
+    sieve = joins.key_sieve(rows.where("id < 30"), "key")
+    suspects, others = ([row.id for row in part.collect()] for part in joins.sift(rows, sieve, "key"))
+    assert sorted(suspects + others) == list(range(2000)) and all(at % 1000 >= 30 for at in others)
+    assert sieve.count() <= words and (words == 1 or len(suspects) == 60)
+
+
+def test_a_merge_shuffles_only_the_reservations_that_the_feed_names(spark, seed, written, shuffled):
+    merged = queries.upsert_reservations(spark, seed.location)
+    assert dict(values(merged.groupBy("action").count())) == {"insert": 1, "keep": STAYS - 1, "update": 1}
+    assert shuffled(written["reservations"]) < FEW
+    # Looking up the rooms is the one join that every row needs.
+    assert shuffled(merged) < STAYS + FEW

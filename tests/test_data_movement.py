@@ -100,3 +100,9 @@ def test_a_merge_shuffles_only_the_reservations_that_the_feed_names(spark, seed,
     assert shuffled(written["reservations"]) < FEW
     # Looking up the rooms is the one join that every row needs.
     assert shuffled(merged) < STAYS + FEW
+
+
+def test_a_delta_sync_reports_its_bookings_without_shuffling_the_others(spark, seed, written, shuffled):
+    changed = queries.delta_sync(spark, seed.location)
+    assert values(changed, "external_id", "records", "net_amount") == [("new", 1, 7), ("x-s1", 2, 50)]
+    assert shuffled(changed) < FEW and shuffled(written["reservations"]) < FEW

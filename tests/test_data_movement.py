@@ -106,3 +106,10 @@ def test_a_delta_sync_reports_its_bookings_without_shuffling_the_others(spark, s
     changed = queries.delta_sync(spark, seed.location)
     assert values(changed, "external_id", "records", "net_amount") == [("new", 1, 7), ("x-s1", 2, 50)]
     assert shuffled(changed) < FEW and shuffled(written["reservations"]) < FEW
+
+
+def test_a_streamed_sync_shuffles_few_reservations_and_compresses_what_it_opens(spark, seed, written, shuffled):
+    assert queries.incremental_sync(spark, seed.location).count() == STAYS + 1
+    assert shuffled(written["reservations"]) < FEW
+    opened = [pq.read_metadata(path.removeprefix("file://")) for path in written["state/sync/receipts"].inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in opened if file.num_rows} == {"ZSTD"}

@@ -113,3 +113,11 @@ def test_a_streamed_sync_shuffles_few_reservations_and_compresses_what_it_opens(
     assert shuffled(written["reservations"]) < FEW
     opened = [pq.read_metadata(path.removeprefix("file://")) for path in written["state/sync/receipts"].inputFiles()]
     assert {file.row_group(0).column(0).compression for file in opened if file.num_rows} == {"ZSTD"}
+
+
+def test_the_search_for_repeated_pms_ids_shuffles_only_the_row_ids_of_repeats(exports, shuffled):
+    width = 1000
+    stays = [stay("2025-02-01", "2025-02-02", id=f"{at:0{width}}", external_id=max(at, 1)) for at in range(STAYS)]
+    shadowed = upserts.shadowed_reservations(exports(reservations=stays).read("reservations"))
+    assert values(shadowed) == [(stays[1]["id"],)]
+    assert shuffled(shadowed, "dataSize") < STAYS * width / 4

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from staylytics.functions.dates import month_of
 from staylytics.operators import kpis
-from staylytics.operators.kpis import MonthRange
+from staylytics.operators.joins import key_sieve, sift
+from staylytics.operators.kpis import PROPERTY_MONTH, MonthRange
 from staylytics.session import small_splits
 from staylytics.sources.exports import Tables
+from staylytics.sources.scratch import scratch_table
 from staylytics.sources.warehouse import Periods, Warehouse
 
 LEDGER = "stay_ledger"
@@ -32,28 +34,50 @@ def refresh_kpi_tables(warehouse: Warehouse, as_of: date) -> None:
     """Rebuild `unit_nights`, `monthly_kpis` and `monthly_source_mix` from all reservations."""
     reservations = warehouse.read("reservations")
     ledger = kpis.by_property(kpis.consolidate(kpis.stay_months(reservations)))
-    _publish(warehouse, as_of, ledger, kpis.unit_nights(reservations))
+    with warehouse.transaction():
+        _publish(warehouse, ledger, kpis.unit_nights(reservations))
+        publish_monthly_tables(warehouse, as_of)
 
 
 def update_kpi_tables(warehouse: Warehouse, as_of: date, before: DataFrame, after: DataFrame) -> None:
     """Bring the published tables up to date now that the stays `before` have become the stays `after`.
 
     The changed stays are reversed and entered anew in the ledger, and only the months in which they had
-    or have nights are written again.
+    or have nights are written again. Nights and sums that the changes cannot touch are copied without a shuffle.
     """
-    gone, added = kpis.unit_nights(before), kpis.unit_nights(after)
-    months = warehouse.periods_of("unit_nights", gone.union(added))
+    touched = kpis.stay_months(before.unionByName(after))
+    months = warehouse.periods_of("unit_nights", touched.selectExpr("month AS night"))
     changed_ids = before.selectExpr("id AS reservation_id")
-    staying = warehouse.read("unit_nights", months).join(changed_ids, "reservation_id", "left_anti")
-    _publish(warehouse, as_of, kpis.restate(warehouse.read(LEDGER), before, after), staying.union(added), months)
+    stored_nights = warehouse.read("unit_nights", months)
+    suspects, other_nights = sift(stored_nights, key_sieve(changed_ids, "reservation_id"), "reservation_id")
+    staying = other_nights.union(suspects.join(changed_ids, "reservation_id", "left_anti"))
+    sieve = scratch_table(key_sieve(touched, *PROPERTY_MONTH))
+    entries, other_entries = sift(warehouse.read(LEDGER), sieve, *PROPERTY_MONTH)
+    ledger = other_entries.unionByName(kpis.restate(entries, before, after))
+    with warehouse.transaction():
+        _publish(warehouse, ledger, staying.union(kpis.unit_nights(after)), months)
+        _update_monthly_tables(warehouse, as_of, sieve)
+
+
+def _publish(warehouse: Warehouse, ledger: DataFrame, nights: DataFrame, months: Periods = None) -> None:
+    # Sorted files let Parquet statistics skip the years that a reader does not ask for.
+    tables = {LEDGER: ledger.sortWithinPartitions(F.year("month"), *kpis.LEDGER_KEY), "unit_nights": nights}
+    with small_splits(warehouse.spark):
+        warehouse.publish(tables, periods={"unit_nights": months})
 
 
-def _publish(warehouse: Warehouse, as_of: date, ledger: DataFrame, nights: DataFrame, months: Periods = None) -> None:
-    with warehouse.transaction(), small_splits(warehouse.spark):
-        # Sorted files let Parquet statistics skip the years that a reader does not ask for.
-        tables = {LEDGER: ledger.sortWithinPartitions(F.year("month"), *kpis.LEDGER_KEY), "unit_nights": nights}
-        warehouse.publish(tables, periods={"unit_nights": months})
-        publish_monthly_tables(warehouse, as_of)
+def _update_monthly_tables(warehouse: Warehouse, as_of: date, sieve: DataFrame) -> None:
+    """Sum up the property months in the sieve anew. The others keep their sales, and get the day's capacity."""
+    units = warehouse.read("rental_units")
+    entries, _ = sift(warehouse.read(LEDGER), sieve, *PROPERTY_MONTH)
+    _, sales = sift(warehouse.read("monthly_kpis"), sieve, *PROPERTY_MONTH)
+    _, mix = sift(warehouse.read("monthly_source_mix"), sieve, *PROPERTY_MONTH)
+    warehouse.publish(
+        {
+            "monthly_kpis": kpis.against_capacity(sales, units, as_of).union(kpis.monthly_kpis(entries, units, as_of)),
+            "monthly_source_mix": mix.union(kpis.monthly_source_mix(entries)),
+        }
+    )
 
 
 def publish_monthly_tables(warehouse: Warehouse, as_of: date) -> None:

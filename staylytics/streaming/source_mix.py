@@ -62,7 +62,7 @@ def stream_source_mix(
         before = stays(old_records, old_details)
         after = stays(records.unionByName(old_records), details.unionByName(old_details))
         months = warehouse.periods_of(SOURCE_MIX, kpis.stay_months(before.union(after)))
-        ledger = state.read("ledger", months) if state.has("ledger") else kpis.stay_months(stored)
+        ledger = state.read("ledger", months) if state.has("ledger") else kpis.consolidate(kpis.stay_months(stored))
         with warehouse.transaction():
             warehouse.publish(
                 replace={state.table("ledger"): by_period(SOURCE_MIX, kpis.restate(ledger, before, after))},

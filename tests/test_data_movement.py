@@ -108,6 +108,19 @@ def test_a_delta_sync_reports_its_bookings_without_shuffling_the_others(spark, s
     assert shuffled(changed) < FEW and shuffled(written["reservations"]) < FEW
 
 
+def test_a_later_day_shuffles_only_its_changes_and_equals_a_rebuild(seed, open_warehouse, written, shuffled):
+    warehouse = open_warehouse(seed)
+    catch_up_sync(warehouse, seed.read("pms_responses"), date(2025, 3, 10), date(2025, 3, 11))
+    updates = {name: written[name] for name in ("unit_nights", LEDGER, "monthly_kpis", "monthly_source_mix")}
+    updated = {name: warehouse.read(name) for name in updates}
+    refresh_kpi_tables(warehouse, date(2025, 3, 11))
+    for name, rows in updates.items():
+        assert updated[name].dtypes == warehouse.read(name).dtypes
+        assert_same_rows(records(updated[name]), records(warehouse.read(name)))
+        # Each property month has to meet the day's count of units once.
+        assert shuffled(rows) < FEW + (STAYS if name == "monthly_kpis" else 0), name
+
+
 def test_a_streamed_sync_shuffles_few_reservations_and_compresses_what_it_opens(spark, seed, written, shuffled):
     assert queries.incremental_sync(spark, seed.location).count() == STAYS + 1
     assert shuffled(written["reservations"]) < FEW

@@ -2,9 +2,10 @@ import random
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from staylytics.llm import linking, queries
+from staylytics.llm import fuzzy_lines, linking, queries, staging
 from staylytics.llm.fuzzy_lines import LineMatching, drop_fuzzy_lines
 from tests.compare import keyed, values
 from tests.llm.corpus import assert_native, brute_force_components, documents, edited, prose, sample_documents, windows
@@ -84,3 +85,47 @@ def test_a_long_signature_makes_no_aggregate_too_wide_to_compile_cheaply(spark,
     cleaned = drop_fuzzy_lines(documents(spark, [(1, f"{line}\n{line} more")]), LineMatching(bands=22))
     assert values(cleaned, "text") == [(line,)]
     assert max(step.count("min(") for plan in plans for step in re.findall("HashAggregate.*", plan)) <= 32
+
+
+@pytest.mark.parametrize("bands", [2, 20])
+def test_each_bin_holds_its_lowest_hash_even_if_a_line_leaves_most_bins_empty(spark, bands):
+    matching, chance = LineMatching(bands=bands), random.Random(5)
+    lines = ["a", "😀" * 9, *(prose(chance, n_words) for n_words in (2, 3, 5, 20, 300))]
+
+    def minima(line: str) -> list[int | None]:
+        bins = [[] for _ in range(matching.values)]
+        for shingle in windows(line, 8, str):
+            digest = xxhash.xxh64_digest(shingle.encode("utf-32-be"), seed=42)
+            bins[int.from_bytes(digest[:4]) * matching.values >> 32].append(int.from_bytes(digest, signed=True))
+        return [min(hashes, default=None) for hashes in bins]
+
+    signed = fuzzy_lines._bin_minima(fuzzy_lines._lines(documents(spark, enumerate(lines))), matching)
+    rows = signed.select("minima", fuzzy_lines._buckets(matching).alias("buckets")).collect()
+    assert {tuple(row.minima[: matching.values]) for row in rows} == {tuple(minima(line)) for line in lines}
+    assert len({bucket for row in rows for bucket in row.buckets}) == bands * len(lines)
+
+
+def test_a_shingle_is_not_copied_to_every_part_of_the_signature(spark):
+    lines = fuzzy_lines._lines(documents(spark, [(1, "a line of text")]))
+    signed = fuzzy_lines._bin_minima(lines, LineMatching())
+    assert physical_plan(signed).count("Generate ") == physical_plan(lines).count("Generate ") + 1
+
+
+def test_lines_that_repeat_nothing_are_left_out_of_the_lookup_of_repeats(spark, monkeypatch):
+    chance, joined, frame = random.Random(6), [], type(spark.range(0))
+    docs = documents(spark, [(at, prose(chance, 30)) for at in range(300)] + [(300, "twin\ntwin")])
+
+    def noting(rows, other, on=None, how=None, join=frame.join):
+        if isinstance(on, list) and on == fuzzy_lines._LINE_KEY:
+            joined.extend(values(rows, "text"))
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(frame, "join", noting)
+    assert values(fuzzy_lines.repeated_lines(docs), "line_no") == [(1,)]
+    assert joined == [("twin",)] * 2
+
+
+def test_signing_leaves_the_session_settings_as_they_were(spark):
+    before = {name: spark.conf.get(name) for name in fuzzy_lines._WHILE_SIGNING}
+    staging.stage(spark.range(1), fuzzy_lines._WHILE_SIGNING)
+    assert {name: spark.conf.get(name) for name in before} == before != fuzzy_lines._WHILE_SIGNING
